@@ -92,4 +92,4 @@ def days_before(moment: Column, days: int) -> Column:
 
 def epoch_seconds(moment: Column | str) -> Column:
     """Wall-clock seconds since 1970-01-01 00:00 as a decimal, fractions kept."""
-    return (as_column(moment) - F.lit("1970-01-01").cast("timestamp_ntz")).cast("decimal(20,6)")
+    return (as_column(moment) - F.lit("1970-01-01").cast("timestamp_ntz")).cast("decimal(18,6)")

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 # Spark never shortens a decimal result below six places, so sums, differences and whole
 # multiples of this type stay exact.
-EXACT = DecimalType(38, 6)
+EXACT = "decimal(38,6)"
 
 
 def as_column(value: Column | str) -> Column:
@@ -31,23 +30,23 @@ def percent(part: Column | str, whole: Column | str) -> Column:
     return ratio(part, whole) * 100
 
 
-def rounded_ratio(part: Column | str, whole: Column | str, places: int) -> Column:
-    """`part / whole` to `places` decimals, halves to even; null unless `whole` is positive.
+def rounded_ratio(part: str, whole: str, places: int) -> Column:
+    """One SQL expression divided by another to `places` decimals, halves to even; null unless `whole` is positive.
 
     Dividing first would cut the quotient to six places and turn near-halves into halves. The
     remainder over twice the divisor says exactly how far the quotient lies above an even number.
     """
-    scaled = as_column(part).cast(EXACT) * 10**places
-    divisor = as_column(whole).cast(EXACT)
-    excess = F.pmod(scaled, divisor * 2)
-    step = F.when(excess * 2 <= divisor, 0).when(excess * 2 < divisor * 3, 1).otherwise(2)
-    quotient = ((scaled - excess) / divisor + step) / 10**places
-    return F.when(divisor > 0, quotient).cast(DecimalType(38, places))
+    scaled = f"CAST({part} AS {EXACT}) * {10**places}"
+    divisor = f"CAST({whole} AS {EXACT})"
+    excess = f"pmod({scaled}, 2 * {divisor})"
+    step = f"CASE WHEN 2 * {excess} <= {divisor} THEN 0 WHEN 2 * {excess} < 3 * {divisor} THEN 1 ELSE 2 END"
+    quotient = f"(({scaled} - {excess}) / {divisor} + {step}) / {10**places}"
+    return F.expr(f"CAST(IF({divisor} > 0, {quotient}, NULL) AS decimal(38,{places}))")
 
 
-def rounded_percent(part: Column | str, whole: Column | str, places: int) -> Column:
-    """`part` as a percentage of `whole` to `places` decimals, halves to even, as a double."""
-    return rounded_ratio(as_column(part).cast(EXACT) * 100, whole, places).cast("double")
+def rounded_percent(part: str, whole: str, places: int) -> Column:
+    """One SQL expression as a percentage of another to `places` decimals, halves to even, as a double."""
+    return rounded_ratio(f"100 * CAST({part} AS {EXACT})", whole, places).cast("double")
 
 
 def whole_quotient(dividend: Column, divisor: Column | int) -> Column:

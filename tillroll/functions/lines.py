@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillroll.functions.exact import as_column
+
 SALE = "Sale"
 RETURN = "Return"
 
@@ -16,7 +18,9 @@ WHITE_SPACE = "\t\n\v\f\r \x85\xa0" + "".join(
 
 def stripped(text: Column | str) -> Column:
     """Text without Unicode white space at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    text = as_column(text)
+    # Trimming by a long list of characters is slow, and nearly every code is plain ASCII without spaces.
+    return F.when(text.rlike(r"\A[!-~]*\z"), text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def normalised(text: Column | str) -> Column:

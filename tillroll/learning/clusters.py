@@ -26,13 +26,14 @@ def rfm_clusters(rfm: DataFrame, k: int = 5, seed: int = 17) -> DataFrame:
     count, point = _standardised(customers)
     if count == 0:
         return customers.withColumn("Cluster", F.lit(1))
-    model = KMeans(k=k, seed=seed, tol=_TOLERANCE, maxIter=100).fit(training_rows(customers, count, point))
-    assigned = customers.withColumn("Cluster", _nearest(F.array(*point), [list(c) for c in model.clusterCenters()]))
+    # The block solver fails when there are fewer distinct points than clusters.
+    model = KMeans(k=k, seed=seed, tol=_TOLERANCE, maxIter=100, solver="row").fit(training_rows(customers, count, point))
+    assigned = customers.withColumn("Point", F.array(*point)).withColumn("Cluster", _nearest(model.clusterCenters()))
 
     groups = assigned.groupBy("Cluster").agg(F.sum("Monetary").alias("Spend"), F.count("*").alias("Size")).collect()
     by_spend = sorted(groups, key=lambda group: (Fraction(group.Spend) / group.Size, group.Cluster))
     number = F.array_position(F.lit([group.Cluster for group in by_spend]), F.col("Cluster"))
-    return assigned.withColumn("Cluster", number.cast("int"))
+    return assigned.withColumn("Cluster", number.cast("int")).drop("Point")
 
 
 def _standardised(customers: DataFrame) -> tuple[int, list[Column]]:
@@ -49,13 +50,10 @@ def _standardised(customers: DataFrame) -> tuple[int, list[Column]]:
     return count, point
 
 
-def _nearest(point: Column, centres: Sequence[Sequence[float]]) -> Column:
-    """The position of the closest centre."""
-
-    def squared_distance(centre: Column) -> Column:
-        squares = F.zip_with(point, centre, lambda own, other: (own - other) * (own - other))
-        return F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
-
-    listed = F.lit([[float(value) for value in centre] for centre in centres])
-    scored = F.transform(listed, lambda centre, index: F.struct(squared_distance(centre), index.alias("Index")))
-    return F.array_min(scored)["Index"]
+def _nearest(centres: Sequence[Sequence[float]]) -> Column:
+    """The position of the centre that is closest to Point."""
+    distances = [
+        " + ".join(f"pow(Point[{axis}] - {float(value)!r}D, 2)" for axis, value in enumerate(centre)) for centre in centres
+    ]
+    listed = f"array({', '.join(distances)})"
+    return F.expr(f"array_position({listed}, array_min({listed}))")

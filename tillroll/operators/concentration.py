@@ -32,12 +32,12 @@ def concentration_curve(spend: DataFrame) -> DataFrame:
 
 def pareto_share(spend: DataFrame, revenue_percent: int = 80) -> DataFrame:
     """How many of the biggest spenders stay within `revenue_percent` of all spend, and how many reach it."""
-    target = F.col("Total") * revenue_percent / 100
-    overshoots = (F.col("RunningTotal") > target).cast("int")
+    target = f"Total * {revenue_percent:d} / 100"
+    overshoots = F.expr(f"int(RunningTotal > {target})")
     customers, within, to_reach = total("RowCount"), total(F.col("Rank") - overshoots), total("Rank")
     return (
         _biggest_first(spend)
-        .reaching([target])
+        .reaching({"target": target})
         .agg(
             customers.alias("Customers"),
             within.alias("CustomersWithin"),

@@ -7,7 +7,9 @@ customer, so guests are 'Unknown' in both.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,24 +29,34 @@ SLICERS = ("Segment", "Month", "Country")
 UNLISTED = "Unlisted"
 
 
-def slice_facts(
-    facts: DataFrame,
-    customers: DataFrame,
-    segment: str | None = None,
-    month: str | None = None,
-    country: str | None = None,
-) -> DataFrame:
-    """The facts under one setting of the slicers; `month` is yyyy-MM. Every measure accepts the result."""
-    if month is not None:
-        first_day = int(month.replace("-", "")) * 100 + 1
-        facts = facts.where(F.col("DateKey").between(first_day, first_day + 30))
-    if segment is None and country is None:
-        return facts
-    for column, wanted in (("Segment", segment), ("Country", country)):
-        if wanted is not None:
-            customers = customers.where(F.col(column) == wanted)
-    chosen = customers.select("CustomerID", F.lit(True).alias("Chosen"))
-    return look_up(facts, chosen, "CustomerID").where("Chosen").select(facts.columns)
+@dataclass(frozen=True)
+class Slicers:
+    """One setting of the dashboard's filters; `month` is yyyy-MM. Slicing never rescores customers."""
+
+    segment: str | None = None
+    month: str | None = None
+    country: str | None = None
+
+    def __post_init__(self) -> None:
+        if self.month is not None and not re.fullmatch(r"[0-9]{4}-(0[1-9]|1[0-2])", self.month):
+            raise ValueError(f"month {self.month!r} is not of the form yyyy-MM")
+
+    def customers(self, customers: DataFrame) -> DataFrame:
+        """The customers of the chosen segment and home country."""
+        for column, wanted in (("Segment", self.segment), ("Country", self.country)):
+            if wanted is not None:
+                customers = customers.where(F.col(column) == wanted)
+        return customers
+
+    def facts(self, facts: DataFrame, customers: DataFrame) -> DataFrame:
+        """The chosen customers' facts in the chosen month. Every measure accepts the result."""
+        if self.month is not None:
+            first_day = int(self.month.replace("-", "")) * 100 + 1
+            facts = facts.where(F.col("DateKey").between(first_day, first_day + 30))
+        if self.segment is None and self.country is None:
+            return facts
+        chosen = self.customers(customers).select("CustomerID", F.lit(True).alias("Chosen"))
+        return look_up(facts, chosen, "CustomerID").where("Chosen").select(facts.columns)
 
 
 def kpi_summary(facts: DataFrame) -> DataFrame:
@@ -77,6 +89,12 @@ def kpi_month_over_month(facts: DataFrame) -> DataFrame:
     return compared.withColumn("Month", month_label("Month")).drop("GrossRevenue", "ReturnedValue")
 
 
+def kpi_cards(facts: DataFrame, customers: DataFrame, slicers: Slicers = Slicers()) -> DataFrame:
+    """The chosen month, or else the latest, against the month before, which the month slicer does not hide."""
+    months = kpi_month_over_month(replace(slicers, month=None).facts(facts, customers))
+    return months.where(F.col("Month") == slicers.month if slicers.month else F.col("IsLatest"))
+
+
 def kpi_slices(facts: DataFrame, customers: DataFrame) -> DataFrame:
     """The figures for every setting of the segment, month and country slicers, each on or off.
 

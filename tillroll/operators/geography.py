@@ -25,8 +25,8 @@ def country_revenue(sales: DataFrame, share_places: int = 2) -> DataFrame:
             F.count_distinct("CustomerID").alias("Customers"),
         )
     )
-    everywhere = constant(countries, F.sum("Revenue"))
-    return countries.withColumn("RevenueShare", rounded_percent("Revenue", everywhere, share_places))
+    with_total = countries.withColumn("Everywhere", constant(countries, F.sum("Revenue")))
+    return with_total.withColumn("RevenueShare", rounded_percent("Revenue", "Everywhere", share_places)).drop("Everywhere")
 
 
 def top_countries(sales: DataFrame, n: int = 10) -> DataFrame:

@@ -28,8 +28,8 @@ def segment_history(sales: DataFrame) -> DataFrame:
     per_month = cuts.agg(*(F.collect_list(F.when(F.col("Metric") == name, cut)).alias(f"{name}Cuts") for name in SEGMENT_METRICS))
 
     def quintile_of(metric: str) -> Column:
-        own_cuts = [F.element_at(f"{metric}Cuts", number) for number in CUTS]
-        return quintile(metric, [(own["Value"], own["CustomerID"]) for own in own_cuts])
+        own_cuts = [f"element_at({metric}Cuts, {number})" for number in CUTS]
+        return quintile(metric, [(f"{own}.Value", f"{own}.CustomerID") for own in own_cuts])
 
     segment = segment_label(recency_score(quintile_of("Recency")), quintile_of("Frequency"))
     return standings.join(F.broadcast(per_month), "Month").select("CustomerID", "Month", segment.alias("Segment"))

@@ -27,14 +27,14 @@ def column_profile(table: DataFrame) -> DataFrame:
     """Each column of any table with its place, type and missing values, from a single scan."""
     counts = table.agg(F.count("*").alias("RowCount"), F.array(*map(F.count, table.columns)).alias("Filled"))
     columns = counts.select("RowCount", F.posexplode("Filled").alias("Index", "NonNullCount"))
-    nulls = F.col("RowCount") - F.col("NonNullCount")
+    nulls = "RowCount - NonNullCount"
     return columns.select(
         F.get(F.lit(table.columns), "Index").alias("ColumnName"),
         (F.col("Index") + 1).alias("ColumnNo"),
         F.get(F.lit([kind for _, kind in table.dtypes]), "Index").alias("DataType"),
         "RowCount",
         "NonNullCount",
-        nulls.alias("NullCount"),
+        F.expr(nulls).alias("NullCount"),
         rounded_percent(nulls, "RowCount", 2).alias("NullPct"),
     )
 

@@ -6,14 +6,13 @@ quintile ends are found in a distributed sort. A score is then a comparison with
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.functions.dates import whole_days
-from tillroll.functions.exact import whole_quotient
 from tillroll.functions.lines import has_customer, line_value
 from tillroll.functions.segments import segment_label
 from tillroll.scale.ordering import SortedRanges
@@ -84,37 +83,25 @@ def approximate_scores(metrics: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
     A cut is off by at most 1 / `accuracy` of the customers, and equal values share a score.
     """
-    customers = F.lit(max(metrics.count(), 1))
+    customers = f"{max(metrics.count(), 1)}L"
     # Asking for the middle of a cut's rank makes the sketch exact for as long as it holds every value.
-    fractions = F.array(*((_last_rank(cut, customers) - 0.5) / customers for cut in CUTS))
-    values = {metric: F.col(metric).cast("double") for metric in METRICS}
-    (edges,) = metrics.agg(
-        *(F.percentile_approx(value, fractions, accuracy).alias(metric) for metric, value in values.items())
-    ).collect()
-    bins = {
-        metric: sum(((value > edge).cast("int") for edge in edges[metric] or ()), F.lit(1))
-        for metric, value in values.items()
-    }
+    fractions = ", ".join(f"({_last_rank(cut, customers)} - 0.5D) / {customers}" for cut in CUTS)
+    sketches = (f"percentile_approx(double({metric}), array({fractions}), {accuracy}) AS {metric}" for metric in METRICS)
+    (edges,) = metrics.selectExpr(*sketches).collect()
+    bins = {metric: _bin(f"double({metric}) > {edge!r}D" for edge in edges[metric] or ()) for metric in METRICS}
     return _scored(metrics, bins)
 
 
 def quintile_cuts(customers: DataFrame, metrics: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """The last customer of each of the four lower quintiles: `by`, Metric, Cut, Value and CustomerID."""
+    """The last customer of each of the four lower quintiles: `by`, Metric, Value and CustomerID."""
     values = customers.unpivot([*by, "CustomerID"], list(metrics), "Metric", "Value")
-    ranks = [_last_rank(cut, F.col("RowCount")) for cut in CUTS]
-    at_cuts = SortedRanges(values, ["Value", "CustomerID"], [*by, "Metric"]).reaching(ranks)
-    return (
-        at_cuts.withColumn("Cut", F.explode(F.lit(list(CUTS))))
-        .where(F.col("Rank") == _last_rank(F.col("Cut"), F.col("RowCount")))
-        .select(*by, "Metric", "Cut", "Value", "CustomerID")
-    )
+    ranks = {f"cut {cut}": _last_rank(cut, "RowCount") for cut in CUTS}
+    return SortedRanges(values, ["Value", "CustomerID"], [*by, "Metric"]).reaching(ranks).select(values.columns)
 
 
-def quintile(metric: str, cuts: Sequence[tuple[Column, Column]]) -> Column:
-    """A customer's quintile, 1 to 5, given the (value, CustomerID) of each cut."""
-    own = F.struct(F.col(metric).alias("Value"), "CustomerID")
-    passed = (own > F.struct(value.alias("Value"), customer.alias("CustomerID")) for value, customer in cuts)
-    return sum((is_past.cast("int") for is_past in passed), F.lit(1))
+def quintile(metric: str, cuts: Iterable[tuple[str, str]]) -> Column:
+    """A customer's quintile, 1 to 5, given SQL expressions for the value and CustomerID of each cut."""
+    return _bin(f"{metric} > {value} OR ({metric} = {value} AND CustomerID > {customer})" for value, customer in cuts)
 
 
 def recency_score(recency_quintile: Column) -> Column:
@@ -123,21 +110,27 @@ def recency_score(recency_quintile: Column) -> Column:
 
 
 def _exact_quintiles(customers: DataFrame, metrics: Sequence[str]) -> dict[str, Column]:
-    found = quintile_cuts(customers, metrics).collect()
-    bins = {}
-    for metric in metrics:
-        kind = customers.schema[metric].dataType
-        cuts = [(F.lit(cut.Value).cast(kind), F.lit(cut.CustomerID)) for cut in found if cut.Metric == metric]
-        bins[metric] = quintile(metric, cuts)
-    return bins
+    cuts = quintile_cuts(customers, metrics).collect()
+
+    def literal(cut: Row) -> str:
+        return f"{cut.Value:f}" if cut.Metric == "Monetary" else str(int(cut.Value))
+
+    return {
+        metric: quintile(metric, sorted((literal(cut), str(cut.CustomerID)) for cut in cuts if cut.Metric == metric))
+        for metric in metrics
+    }
+
+
+def _bin(cuts_passed: Iterable[str]) -> Column:
+    return F.expr(" + ".join(["1", *(f"int({is_past})" for is_past in cuts_passed)]))
 
 
-def _last_rank(cut: Column | int, customers: Column) -> Column:
+def _last_rank(cut: int, customers: str) -> str:
     """Quintiles are equal, right-closed slices of the span from rank 1 to rank n.
 
     That is not `ntile`: seven customers fall into 1, 1, 2, 3, 4, 5, 5.
     """
-    return whole_quotient((customers.cast("long") - 1) * cut, BINS) + 1
+    return f"(({customers} - 1) * {cut} div {BINS} + 1)"
 
 
 def _scored(metrics: DataFrame, bins: Mapping[str, Column]) -> DataFrame:

@@ -5,7 +5,7 @@ Totals over all segments are windows over the eleven aggregated rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.exact import percent, ratio, rounded_percent, rounded_ratio
@@ -35,21 +35,20 @@ def segment_shares(rfm: DataFrame, catalog: DataFrame) -> DataFrame:
         "Segment",
         "SortOrder",
         "Customers",
-        percent("Customers", _overall("Customers")).alias("CustomerPct"),
+        percent("Customers", F.expr("sum(Customers) OVER ()")).alias("CustomerPct"),
         "Revenue",
-        rounded_percent("Revenue", _overall("Revenue"), 1).alias("RevenuePct"),
+        rounded_percent("Revenue", "sum(Revenue) OVER ()", 1).alias("RevenuePct"),
     ).where(F.col("SortOrder").isNotNull())
 
 
 def segment_summary(rfm: DataFrame) -> DataFrame:
     """Size, mean metrics and revenue of each segment to one place. Shares are of the rounded totals."""
-    customers = F.count("*")
     segments = rfm.groupBy("Segment").agg(
-        customers.alias("Customers"),
-        *(rounded_ratio(F.sum(metric), customers, 1).alias(f"Avg_{metric}") for metric in _HABITS),
+        F.count("*").alias("Customers"),
+        *(rounded_ratio(f"sum({metric})", "count(*)", 1).alias(f"Avg_{metric}") for metric in _HABITS),
         F.bround(F.sum("Monetary"), 1).alias("Total_Revenue"),
     )
-    return segments.withColumn("Revenue_Share_Pct", rounded_percent("Total_Revenue", _overall("Total_Revenue"), 1))
+    return segments.withColumn("Revenue_Share_Pct", rounded_percent("Total_Revenue", "sum(Total_Revenue) OVER ()", 1))
 
 
 def segment_profiles(rfm: DataFrame) -> DataFrame:
@@ -98,7 +97,3 @@ def campaign_audience(
     )
     audience = with_catalog(rfm, catalog, "RecommendedAction").join(favourites, "CustomerID", "left")
     return audience.select("CustomerID", "Segment", "RecommendedAction", "Recency", "Monetary", *columns)
-
-
-def _overall(column: str) -> Column:
-    return F.sum(column).over(Window.partitionBy())

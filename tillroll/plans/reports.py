@@ -1,4 +1,4 @@
-"""The two analyst reports: a profile of a raw log, and a review of the scored customers.
+"""Three reports: a profile of a raw log, a review of the scored customers, and the dashboard's pages.
 
 A report writes each of its sections as a table of its own, ready for charting, and a digest that
 lists the figures of all sections in one long table.
@@ -16,7 +16,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tillroll.functions.lines import is_sale
-from tillroll.operators import cleaning, cohorts, concentration, geography, products, profiling, segments, trading
+from tillroll.operators import (
+    cleaning,
+    cohorts,
+    concentration,
+    dashboard,
+    geography,
+    model,
+    products,
+    profiling,
+    segments,
+    trading,
+)
+from tillroll.operators.dashboard import Slicers
 from tillroll.scale.parallel import side_by_side
 from tillroll.sources import folders, formats
 from tillroll.sources.inputs import Lookups
@@ -115,7 +127,34 @@ def segment_review(warehouse: Warehouse, lookups: Lookups, output: str, file_for
     return _publish(warehouse.spark, sections, output, file_format)
 
 
-def _section(topic: str, key: tuple[str, ...] | None, operator: Callable[..., DataFrame], *inputs: DataFrame) -> Section:
+def dashboard_pages(
+    warehouse: Warehouse, output: str, slicers: Slicers = Slicers(), file_format: str = "parquet"
+) -> DataFrame:
+    """Compute the dashboard from the stored model, write its tables below `output` and return the digest."""
+    everyone, catalog = warehouse.read("dim_customer"), warehouse.read("dim_segment")
+    stacked = model.stack_facts(warehouse.read("fact_sales"), warehouse.read("fact_returns"))
+    facts, customers = slicers.facts(stacked, everyone), slicers.customers(everyone)
+    scored = customers.where(F.col("RFM_Score").isNotNull())
+    briefed = catalog.where(F.col("Segment") == slicers.segment) if slicers.segment else catalog
+    by_segment = ("Segment",)
+    sections = [
+        _section("overview", (), dashboard.kpi_summary, facts),
+        _section("overview", ("Month",), dashboard.kpi_cards, stacked, everyone, slicers),
+        _section("overview", ("Hour",), dashboard.hourly_orders, facts),
+        _section("overview", ("Segment", "Country"), dashboard.net_revenue_by_country, facts, customers),
+        _section("overview", ("DateKey",), dashboard.daily_revenue_orders, facts),
+        _section("segments", by_segment, segments.segment_profiles, scored),
+        _section("segments", by_segment, segments.segment_shares, scored, briefed),
+        _section("segments", None, segments.segment_scatter, scored, catalog),
+        _section("campaigns", by_segment, dashboard.campaign_brief, facts, customers, briefed),
+        _section(
+            "campaigns", ("Segment", "Place"), dashboard.segment_top_products, facts, customers, warehouse.read("dim_product")
+        ),
+    ]
+    return _publish(warehouse.spark, sections, output, file_format)
+
+
+def _section(topic: str, key: tuple[str, ...] | None, operator: Callable[..., DataFrame], *inputs: object) -> Section:
     return Section(topic, operator.__name__, key, partial(operator, *inputs))
 
 

@@ -52,9 +52,9 @@ class Dataset:
         return cleaning.clean_transactions(self.log)
 
     @cached_property
-    def clean_table(self) -> DataFrame:
-        """The clean lines stored, for a query that reads them several times."""
-        return stored(self.clean)
+    def account_lines(self) -> DataFrame:
+        """The clean lines stored for a query that reads them several times, with their products left blank."""
+        return stored(self.clean.withColumns(dict.fromkeys(["StockCode", "Description"], F.lit(None).cast("string"))))
 
     @property
     def sales(self) -> DataFrame:

@@ -40,7 +40,7 @@ def dim_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the deliveries into the stored customer dimension, and show who is new or changed."""
     data = Dataset(spark, data_dir)
     loader = _loader(data, incremental.merge_customers)
-    loader.start(data.clean_table)
+    loader.start(data.account_lines)
     versions = _before_and_after(loader, data.feed, incremental.DIM_CUSTOMER)
     return with_doubles(deliveries.merge_report(*versions, key="CustomerID", previous="Segment"))
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import cleaning, dashboard, model, rfm
+from tillroll.plans import reports
 from tillroll.queries.dataset import Dataset, with_doubles
-from tillroll.sources.scratch import checkpoint
+from tillroll.sources.scratch import checkpoint, new_folder, stored
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,7 +18,7 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account with its scores, main country and purchase dates, and the member for guests."""
     data = Dataset(spark, data_dir)
-    return with_doubles(model.dim_customer(data.clean_table, _scores(data), data.lookups.country_codes))
+    return with_doubles(model.dim_customer(data.account_lines, _scores(data), data.lookups.country_codes))
 
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +37,12 @@ def fact_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(model.fact_returns(Dataset(spark, data_dir).clean))
 
 
+def dashboard_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every figure of the dashboard's overview, segment and campaign pages, from the stored model."""
+    warehouse = Dataset(spark, data_dir).refreshed("clean", "rfm", "model")
+    return reports.dashboard_pages(warehouse, new_folder(spark, "dashboard"))
+
+
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lifetime revenue, orders and returns."""
     return with_doubles(dashboard.kpi_summary(model.facts(Dataset(spark, data_dir).clean)))
@@ -44,7 +51,7 @@ def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpi_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, orders and returns for every setting of the segment, month and country slicers."""
     data = Dataset(spark, data_dir)
-    return with_doubles(dashboard.kpi_slices(model.facts(data.clean_table), checkpoint(_labels(data))))
+    return with_doubles(dashboard.kpi_slices(model.facts(data.account_lines), checkpoint(_labels(data))))
 
 
 def kpi_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,31 +74,31 @@ def segment_hourly_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def net_revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers' home countries ranked by net revenue, overall and within each segment."""
     data = Dataset(spark, data_dir)
-    return with_doubles(dashboard.net_revenue_by_country(model.facts(data.clean_table), _labels(data)))
+    return with_doubles(dashboard.net_revenue_by_country(model.facts(data.account_lines), _labels(data)))
 
 
 def campaign_brief(spark: SparkSession, data_dir: str) -> DataFrame:
     """One brief per segment: what it is, what it is worth and what to do."""
     data = Dataset(spark, data_dir)
-    return with_doubles(dashboard.campaign_brief(model.facts(data.clean_table), _scores(data), data.lookups.segment_catalog))
+    return with_doubles(dashboard.campaign_brief(model.facts(data.account_lines), _scores(data), data.lookups.segment_catalog))
 
 
 def segment_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten stock codes with the highest revenue in each segment, under their settled names."""
-    clean = Dataset(spark, data_dir).clean_table
+    clean = stored(Dataset(spark, data_dir).clean.drop("Country"))
     segments = rfm.segments_only(cleaning.sales(clean))
     return with_doubles(dashboard.segment_top_products(model.facts(clean), segments, model.product_names(clean)))
 
 
 def product_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returns against sales for every stock code."""
-    clean = Dataset(spark, data_dir).clean_table
+    clean = stored(Dataset(spark, data_dir).clean.drop("Country"))
     return with_doubles(dashboard.product_return_rates(model.facts(clean), model.product_names(clean)))
 
 
 def _scores(data: Dataset) -> DataFrame:
-    return rfm.customer_segments(cleaning.sales(data.clean_table))
+    return rfm.customer_segments(cleaning.sales(data.account_lines))
 
 
 def _labels(data: Dataset) -> DataFrame:
-    return model.customer_labels(data.clean_table, rfm.segments_only(cleaning.sales(data.clean_table)))
+    return model.customer_labels(data.account_lines, rfm.segments_only(cleaning.sales(data.account_lines)))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.scale.joins import look_up
-from tillroll.sources.scratch import checkpoint
+from tillroll.sources.scratch import checkpoint, stored
 
 
 def connected_components(pairs: DataFrame) -> DataFrame:
@@ -50,4 +50,6 @@ def _small_star(links: DataFrame) -> DataFrame:
     lowest = checkpoint(links.groupBy("High").agg(F.min("Low").alias("Lowest")))
     high = F.when(F.col("Low") == F.col("Lowest"), F.col("High")).otherwise(F.col("Low"))
     relinked = look_up(links, lowest, "High").select(high.alias("High"), F.col("Lowest").alias("Low"))
-    return checkpoint(relinked.distinct())
+    # A checkpoint would keep the planner's size estimate, which every join multiplies until its digits
+    # alone stall planning. A written table starts again from its real size.
+    return stored(relinked.distinct())

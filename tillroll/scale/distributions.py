@@ -49,16 +49,13 @@ class Distribution:
 
     def quantiles(self, percents: Mapping[str, int]) -> DataFrame:
         """One decimal column per named whole percentage, interpolated at position p * (n - 1)."""
-        running = F.col("RunningTotal")
-        before = running - F.col("Count")
-        marks, quantiles = [], []
+        marks, quantiles = {}, []
         for name, percent in percents.items():
-            hundredths = (F.col("Total") - 1) * percent
-            lower, upper_share = whole_quotient(hundredths, 100) + 1, hundredths % 100
-            shares = [(lower, 100 - upper_share), (lower + 1, upper_share)]
-            weight = sum(F.when((before < rank) & (rank <= running), share).otherwise(0) for rank, share in shares)
-            marks += [rank for rank, _ in shares]
-            quantiles.append((F.sum(F.col("Value") * weight) / 100).alias(name))
+            hundredths = f"(Total - 1) * {percent}"
+            marks[f"{name} below"] = f"{hundredths} div 100 + 1"
+            marks[f"{name} above"] = f"{hundredths} div 100 + 2"
+            share = f"CASE Mark WHEN '{name} below' THEN 100 - {hundredths} % 100 WHEN '{name} above' THEN {hundredths} % 100 END"
+            quantiles.append(F.expr(f"sum(Value * {share}) / 100").alias(name))
         return self._sorted.reaching(marks).groupBy(*self._keys).agg(*quantiles)
 
     def summary(self, expected: Iterable[Sequence[str]], places: Mapping[str, int] | None = None) -> DataFrame:
@@ -67,31 +64,22 @@ class Distribution:
         A group without values has a count of 0 and no statistics. With `places`, each named
         measure's statistics have that many decimals, halves to even.
         """
-        count = F.col("Count")
         # Measuring from the median keeps the squares small, so that their difference stays accurate.
-        distance = (F.col("Value") - F.col("Median")).cast("double")
+        distance = "double(Value - Median)"
+        squares = f"sum(Count * pow({distance}, 2)) - pow(sum(Count * {distance}), 2) / sum(Count)"
         sums = self._beside(FIVE_NUMBERS).agg(
-            F.sum(count).alias("ValueCount"),
-            F.sum(F.col("Value") * count).alias("_sum"),
-            F.sum(distance * count).alias("_distance"),
-            F.sum(distance * distance * count).alias("_squares"),
+            F.expr("sum(Count) AS ValueCount"),
+            F.expr("sum(Count * Value) AS Total"),
+            F.expr(f"sqrt(try_divide(greatest({squares}, 0), sum(Count) - 1)) AS StdDev"),
         )
-        spread = F.col("_squares") - ratio(F.pow("_distance", 2), "ValueCount")
-        deviation = F.sqrt(ratio(F.greatest(spread, F.lit(0.0)), F.col("ValueCount") - 1))
-        exact = {"StdDev": deviation, **{name: F.col(name) for name in FIVE_NUMBERS}}
-
-        figures = {"Mean": ratio("_sum", "ValueCount"), **{name: value.cast("double") for name, value in exact.items()}}
-        # A deviation that is exactly a half must not be tipped by the last bits of its square root.
-        exact["StdDev"] = deviation.cast("decimal(38,10)")
+        figures = {"Mean": ratio("Total", "ValueCount"), **{name: F.col(name) for name in ("StdDev", *FIVE_NUMBERS)}}
         for measure, decimals in (places or {}).items():
-            rounded = {name: F.bround(value, decimals) for name, value in exact.items()}
-            rounded["Mean"] = rounded_ratio("_sum", "ValueCount", decimals)
+            # The cast also keeps a deviation of exactly a half from being tipped by the last bits of its root.
+            rounded = {name: F.expr(f"bround(CAST({name} AS decimal(38,10)), {decimals})") for name in figures}
+            rounded["Mean"] = rounded_ratio("Total", "ValueCount", decimals)
             is_measure = F.col("Measure") == measure
-            figures = {
-                name: F.when(is_measure, rounded[name].cast("double")).otherwise(value)
-                for name, value in figures.items()
-            }
-        found = sums.select(*self._keys, "ValueCount", *(value.alias(name) for name, value in figures.items()))
+            figures = {name: F.when(is_measure, rounded[name]).otherwise(figure) for name, figure in figures.items()}
+        found = sums.select(*self._keys, "ValueCount", *(figure.cast("double").alias(name) for name, figure in figures.items()))
         groups = literal_table(sums.sparkSession, expected, schemas.schema(**dict.fromkeys(self._keys, schemas.TEXT)))
         return groups.join(F.broadcast(found), self._keys, "left").fillna(0, ["ValueCount"])
 

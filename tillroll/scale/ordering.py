@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.sources.scratch import checkpoint
 
-_BOOKKEEPING = ("_range", "_serial", "_rank_offset", "_weight_before", "_range_weight")
+_BOOKKEEPING = ("_range", "_serial", "_rank_offset", "_weight_before", "_weight_through")
 
 
 class SortedRanges:
@@ -45,51 +43,44 @@ class SortedRanges:
         """Every row with its Rank from 1 and RunningTotal, and its group's RowCount and Total."""
         return self._accumulate(self._ranges())
 
-    def reaching(self, marks: Sequence[Column]) -> DataFrame:
-        """The `ranked` rows at which the running total first reaches one of `marks`.
+    def reaching(self, marks: Mapping[str, str]) -> DataFrame:
+        """For each named mark, the `ranked` row at which the running total first reaches it, with that name as Mark.
 
-        Marks are expressions of Total and RowCount. Ranges that hold no mark are not shuffled.
+        Marks are SQL expressions of Total and RowCount. Ranges that hold no mark are not shuffled.
         """
-
-        def spans_mark(before: Column, after: Column) -> Column:
-            return reduce(operator.or_, [(before < mark) & (mark <= after) for mark in marks])
-
-        before = F.col("_weight_before")
-        rows = self._accumulate(self._ranges().where(spans_mark(before, before + F.col("_range_weight"))))
-        running = F.col("RunningTotal")
-        return rows.where(spans_mark(running - self._row_weight(), running))
-
-    def _row_weight(self) -> Column:
-        return F.col(self._weight) if self._weight else F.lit(1)
+        listed = ", ".join(f"struct('{name}' AS name, {mark} AS total)" for name, mark in marks.items())
+        in_range = f"filter(array({listed}), m -> m.total > _weight_before AND m.total <= _weight_through)"
+        in_row = f"filter(_marks, m -> m.total > RunningTotal - {self._weight or 1} AND m.total <= RunningTotal)"
+        ranges = self._ranges().withColumn("_marks", F.expr(in_range)).where("size(_marks) > 0")
+        return self._accumulate(ranges).withColumn("Mark", F.expr(f"explode({in_row}.name)")).drop("_marks")
 
     def _ranges(self) -> DataFrame:
+        """One row per range and group, with what lies before it in that group."""
         totals = self._sorted.groupBy("_range", *self._by).agg(
-            F.count("*").alias("_rows"),
-            F.min("_serial").alias("_first"),
-            F.sum(self._row_weight()).alias("_range_weight"),
+            F.expr("count(*) AS _rows"), F.expr("min(_serial) AS _first"), F.expr(f"sum({self._weight or 1}) AS _weight")
         )
-        in_order = Window.partitionBy(*self._by).orderBy("_range")
-        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return totals.select(
+        so_far, overall = _frame(self._by, "_range"), _frame(self._by, "_range", "UNBOUNDED FOLLOWING")
+        return totals.coalesce(1).selectExpr(
             "_range",
             *self._by,
-            "_range_weight",
-            (F.sum("_rows").over(so_far) - F.col("_rows") - F.col("_first") + 1).alias("_rank_offset"),
-            (F.sum("_range_weight").over(so_far) - F.col("_range_weight")).alias("_weight_before"),
-            F.sum("_rows").over(group).alias("RowCount"),
-            F.sum("_range_weight").over(group).alias("Total"),
+            f"sum(_rows) {so_far} - _rows - _first + 1 AS _rank_offset",
+            f"sum(_weight) {so_far} - _weight AS _weight_before",
+            f"sum(_weight) {so_far} AS _weight_through",
+            f"sum(_rows) {overall} AS RowCount",
+            f"sum(_weight) {overall} AS Total",
         )
 
     def _accumulate(self, ranges: DataFrame) -> DataFrame:
-        rank = F.col("_serial") + F.col("_rank_offset")
-        running = rank
-        if self._weight:
-            in_range = Window.partitionBy("_range", *self._by).orderBy("_serial")
-            so_far = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-            running = F.col("_weight_before") + F.sum(self._weight).over(so_far)
-        placed = self._sorted.join(F.broadcast(ranges), ["_range", *self._by])
-        return placed.withColumns({"Rank": rank, "RunningTotal": running}).drop(*_BOOKKEEPING)
+        key = ["_range", *self._by]
+        rank = "_serial + _rank_offset"
+        running = f"_weight_before + sum({self._weight}) {_frame(key, '_serial')}" if self._weight else rank
+        placed = self._sorted.join(F.broadcast(ranges), key)
+        return placed.selectExpr("*", f"{rank} AS Rank", f"{running} AS RunningTotal").drop(*_BOOKKEEPING)
+
+
+def _frame(partition: Sequence[str], order: str, end: str = "CURRENT ROW") -> str:
+    within = f"PARTITION BY {', '.join(partition)}" if partition else ""
+    return f"OVER ({within} ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND {end})"
 
 
 def top(df: DataFrame, order: Sequence[Column | str], n: int) -> DataFrame:

@@ -29,8 +29,8 @@ def read_declared(spark: SparkSession, path: str, declared: StructType, file_for
     if missing:
         raise MissingColumnsError(f"{path} lacks the columns {', '.join(missing)}")
 
-    as_stored = schemas.schema(**{name: _without_zone(found[name]) for name in declared.names})
-    table = formats.reader(spark, file_format).schema(as_stored).load(path)
+    as_stored = schemas.schema(**{name: _without_zone(kind) for name, kind in found.items()})
+    table = formats.reader(spark, file_format).schema(as_stored).load(path).select(declared.names)
     converted = {field.name: _converted(field) for field in declared if field != as_stored[field.name]}
     return table.withColumns(converted) if converted else table
 
