@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillroll import schemas
+from tillroll.operators import cleaning
 from tillroll.sources import defaults
 from tillroll.sources.invoice_files import HEADER
 
@@ -31,7 +32,9 @@ class Line(NamedTuple):
     Country: str | None
 
 
-def line(invoice="1", code="10A", name="MUG", quantity=1, at="2011-01-05 10:00", price="10", customer=1, country="France"):
+def line(
+    invoice="1", code="10A", name="MUG", quantity=1, at="2011-01-05 10:00", price="10", customer=1, country="France"
+) -> Line:
     unit_price = None if price is None else Decimal(price)
     return Line(str(invoice), code, name, quantity, datetime.fromisoformat(str(at)), unit_price, customer, country)
 
@@ -49,6 +52,10 @@ def log(spark: SparkSession, lines: Iterable[Line]) -> DataFrame:
     return table(spark, lines, schemas.LOG)
 
 
+def sales_of(spark: SparkSession, lines: Iterable[Line]) -> DataFrame:
+    return cleaning.sales(cleaning.clean_transactions(log(spark, lines)))
+
+
 def delivery(number: int, lines: Iterable[Line]) -> list[tuple]:
     return [(number, datetime(2012, 3, 1) + timedelta(days=number), *row) for row in lines]
 
@@ -171,6 +178,8 @@ EXPORT_RECORDS = [
 def odd_lines(count: int, seed: int) -> list[Line]:
     """Random lines full of ties, nulls, copies, misspellings and extreme values, a third from one account."""
     dice = random.Random(seed)
+    prices = ["1.25", "0.005", "0.015", "2", "19.999", "20"]
+    abroad = ["France", "france", " France", "All", "Unknown", "", "\N{LATIN SMALL LETTER O WITH STROKE}y", None]
 
     def rarely(usual, *unusual):
         return dice.choice(unusual) if dice.random() < 0.15 else usual
@@ -178,8 +187,10 @@ def odd_lines(count: int, seed: int) -> list[Line]:
     lines: list[Line] = []
     while len(lines) < count:
         number, is_return = dice.randrange(count // 3), dice.random() < 0.15
-        invoice = rarely(f"{'C' * is_return}{number}", f"A{number}", f" {number}", f"{number}\n", f"0{number}", "C", "c1", "")
-        at = datetime(2010, 11, 1) + timedelta(days=dice.choice([*range(60), *range(130, 480)]), hours=dice.randrange(24))
+        mistyped = (f"A{number}", f" {number}", f"{number}\n", f"0{number}", "C", "c1", "")
+        invoice = rarely(f"{'C' * is_return}{number}", *mistyped)
+        day = dice.choice([*range(60), *range(130, 480)])
+        at = datetime(2010, 11, 1) + timedelta(days=day, hours=dice.randrange(24))
         at = rarely(at, "2011-03-27 01:30", "2011-10-30 01:30", "2011-05-31 23:59:59.999999")
         customer = dice.choice([1, 1, None, *(dice.randrange(2, 60) for _ in range(3))])
         for _ in range(dice.choice([1, 1, 2, 3, 9])):
@@ -191,9 +202,9 @@ def odd_lines(count: int, seed: int) -> list[Line]:
                 rarely(f"ITEM {item}", *AWKWARD_TEXTS, f" item {item + 1}"),
                 rarely((-1) ** is_return * dice.choice([1, 2, 3, 5, 7]), None, 0, -4, 4, 60_000_000_000),
                 at,
-                rarely(dice.choice(["1.25", "0.005", "0.015", "2", "19.999", "20"]), None, "0", "-3", "0.001", "9999.999"),
+                rarely(dice.choice(prices), None, "0", "-3", "0.001", "9999.999"),
                 rarely(customer, customer, customer, None, 2**62),
-                rarely(HOME, "France", "france", " France", "All", "Unknown", "", "\N{LATIN SMALL LETTER O WITH STROKE}y", None),
+                rarely(HOME, *abroad),
             )
             lines += [made] * dice.choice([1] * 9 + [3])
     dice.shuffle(lines)

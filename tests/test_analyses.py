@@ -10,22 +10,19 @@ from pyspark.sql import functions as F
 
 from tests import samples
 from tests.comparison import assert_same_rows
-from tests.samples import HOME, line, log
+from tests.samples import HOME, line, log, sales_of
 from tillroll.operators import cleaning, cohorts, concentration, dashboard, geography, migration, model, rfm
 from tillroll.operators.dashboard import Slicers
 
 
-def sales_of(spark, lines):
-    return cleaning.sales(cleaning.clean_transactions(log(spark, lines)))
-
-
 @pytest.fixture
 def facts(shop):
     return model.stack_facts(shop.read("fact_sales"), shop.read("fact_returns"))
 
 
 def test_cleaning_keeps_or_explains_every_line(spark):
-    kept = [line(), line(code="\t10a "), line("0001"), line("C2", quantity=-1), line(name=None, customer=None, country=None)]
+    anonymous = line(name=None, customer=None, country=None)
+    kept = [line(), line(code="\t10a "), line("0001"), line("C2", quantity=-1), anonymous]
     dropped = [
         (line(), "duplicate"),
         (line("A5"), "adjustment"),
@@ -64,7 +61,7 @@ def test_shop_scores(shop):
 @pytest.mark.parametrize("customers", [2, 3, 4, 5, 7, 9, 203])
 def test_quintiles_equal_those_of_pandas(spark, customers):
     dice = random.Random(customers)
-    rows = [(key, dice.randrange(4), Decimal(dice.randrange(9)) / 8, dice.choice([1, 1, 2])) for key in range(customers)]
+    rows = [(n, dice.randrange(4), Decimal(dice.randrange(9)) / 8, dice.choice([1, 1, 2])) for n in range(customers)]
     metrics = samples.table(spark, rows, "CustomerID long, Recency long, Monetary decimal(38,3), Frequency long")
     scored = rfm.exact_scores(metrics).orderBy("CustomerID").toPandas()
     for metric, bins in (("Recency", 6 - scored.R_Score), ("Frequency", scored.F_Score), ("Monetary", scored.M_Score)):
@@ -77,7 +74,8 @@ def test_one_or_two_customers_can_be_scored(spark, score):
     lines = [line(1, customer=1), line(2, customer=2, at="2011-02-01"), line(3, customer=2)]
 
     def scores(count: int) -> list:
-        return sorted(score(rfm.rfm_metrics(sales_of(spark, lines[:count]))).select("R_Score", "F_Score", "M_Score").collect())
+        scored = score(rfm.rfm_metrics(sales_of(spark, lines[:count])))
+        return sorted(scored.select("R_Score", "F_Score", "M_Score").collect())
 
     assert scores(1) == [(5, 1, 1)]
     assert scores(3) == [(1, 1, 1), (5, 5, 5)]
@@ -102,7 +100,8 @@ def test_shop_countries(shop):
 
 
 def test_a_sale_without_a_country_is_in_no_total(spark):
-    assert geography.country_revenue(sales_of(spark, [line(), line(country=None)])).collect() == [("France", 10, 1, 1, 100)]
+    countries = geography.country_revenue(sales_of(spark, [line(), line(country=None)]))
+    assert countries.collect() == [("France", 10, 1, 1, 100)]
 
 
 def test_shop_favourites_keep_vouchers_and_drop_postage(shop):
@@ -176,7 +175,8 @@ def test_slicers_filter_both_facts(shop, facts, slicers, figures):
 
 def test_a_sliced_month_is_still_compared_with_the_one_before(shop, facts):
     def card(slicers: Slicers) -> list:
-        return dashboard.kpi_cards(facts, shop.read("dim_customer"), slicers).select("Month", "OrdersChangePct").collect()
+        cards = dashboard.kpi_cards(facts, shop.read("dim_customer"), slicers)
+        return cards.select("Month", "OrdersChangePct").collect()
 
     assert card(Slicers()) == [("2011-04", -25)]
     assert card(Slicers(month="2011-02", country=HOME)) == [("2011-02", 100)]
@@ -193,11 +193,16 @@ def test_each_month_of_the_history_equals_scoring_at_that_time(spark):
     for year, month in ((2010, 11), (2011, 2), (2011, 8)):
         so_far = sales.where(f"InvoiceDate < TIMESTAMP_NTZ '{year}-{month + 1:02}-01'")
         expected = rfm.customer_segments(so_far).select("CustomerID", "Segment").collect()
-        assert_same_rows([(row.CustomerID, row.Segment) for row in history if row.Month == year * 12 + month - 1], expected)
+        found = [(row.CustomerID, row.Segment) for row in history if row.Month == year * 12 + month - 1]
+        assert_same_rows(found, expected)
 
 
 def test_a_segment_that_was_never_left_keeps_its_customers(spark):
-    moves = [("2011-01", "Unscored", "Promising", 8), ("2011-02", "Promising", "Promising", 4), ("2011-02", "Promising", "Lost", 4)]
+    moves = [
+        ("2011-01", "Unscored", "Promising", 8),
+        ("2011-02", "Promising", "Promising", 4),
+        ("2011-02", "Promising", "Lost", 4),
+    ]
     observed = samples.table(spark, moves, "Month string, FromSegment string, ToSegment string, Customers long")
     assert sorted(migration.segment_projection(observed, months=2).collect()) == [
         (0, "Lost", 4),

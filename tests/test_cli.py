@@ -103,7 +103,11 @@ def test_load(spark, tillroll, log, feed, tmp_path):
 
 @pytest.mark.parametrize(
     ("command", "table"),
-    [("stream-clean", "clean_retail"), ("stream-kpis", "daily_kpis"), ("stream-customers --log {}", "purchase_totals/load=1")],
+    [
+        ("stream-clean", "clean_retail"),
+        ("stream-kpis", "daily_kpis"),
+        ("stream-customers --log {}", "purchase_totals/load=1"),
+    ],
 )
 def test_streams(spark, tillroll, log, feed, tmp_path, command, table):
     assert tillroll(f"{command.format(log)} --feed {feed} --output {tmp_path}/out") == OK
@@ -115,4 +119,5 @@ def test_query(tillroll, tmp_path, capsys):
     assert tillroll(f"query top_products --data {data_dir}") == OK
     assert "BLUE MUG" in capsys.readouterr().out
     assert tillroll(f"query price_anomalies --data {data_dir} --output {tmp_path}/out --format csv") == OK
-    assert [part.read_text() for part in (tmp_path / "out").glob("*.csv")] == ["LineCount,NegativePrices,ZeroPrices\n13,0,0\n"]
+    (part,) = (tmp_path / "out").glob("*.csv")
+    assert part.read_text() == "LineCount,NegativePrices,ZeroPrices\n13,0,0\n"

@@ -47,6 +47,7 @@ def test_approximate_scores_are_those_of_a_nearby_rank(spark, data_dir):
     for metric, bins in (("Recency", 6 - scored.R_Score), ("Frequency", scored.F_Score), ("Monetary", scored.M_Score)):
         values = scored[metric]
         assert list(values) == pytest.approx(list(exact[metric]), rel=1e-12)
-        assert bins.between(quintile(values.rank(method="min") - slack), quintile(values.rank(method="max") + slack)).all()
+        lowest, highest = values.rank(method="min") - slack, values.rank(method="max") + slack
+        assert bins.between(quintile(lowest), quintile(highest)).all()
         assert bins[values.sort_values().index].is_monotonic_increasing
     assert (scored.RFM_Score == scored.R_Score + scored.F_Score + scored.M_Score).all()

@@ -63,7 +63,8 @@ def test_a_load_that_stops_is_neither_seen_nor_lost_nor_doubled(spark, tmp_path)
     assert loader.journal.read(incremental.FACT_SALES).count() == 13
 
     loader.load(feed)
-    assert loader.journal.read(incremental.FACT_SALES).where("InvoiceNo = '9'").select("DateKey").collect() == [(20101224,)]
+    late = loader.journal.read(incremental.FACT_SALES).where("InvoiceNo = '9'")
+    assert late.select("DateKey").collect() == [(20101224,)]
 
 
 def test_a_late_line_moves_a_customer_out_of_their_cohort(spark, tmp_path):

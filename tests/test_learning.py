@@ -9,11 +9,11 @@ import pytest
 
 from tests import samples
 from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
-from tests.samples import line
+from tests.samples import line, sales_of
 from tillroll.learning.clusters import rfm_clusters
 from tillroll.learning.propensity import repurchase_propensity
 from tillroll.learning.recommendations import product_recommendations
-from tillroll.operators import cleaning, rfm
+from tillroll.operators import rfm
 from tillroll.queries import customers, customers_sql, products, products_sql
 from tillroll.sources.inputs import Lookups
 
@@ -23,10 +23,6 @@ def data_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
-def sales_of(spark, lines):
-    return cleaning.sales(cleaning.clean_transactions(samples.log(spark, lines)))
-
-
 def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
     hits = outcomes.sum()
     return (scores.rank()[outcomes].sum() - hits * (hits + 1) / 2) / (hits * (~outcomes).sum())
@@ -51,9 +47,12 @@ def test_clusters_are_tight_settled_and_repeatable(spark, data_dir, configure):
     assert customers.rfm_clusters(spark, data_dir).orderBy("CustomerID").toPandas().equals(found)
 
 
-@pytest.mark.parametrize(("prices", "clusters"), [([5], [1]), ([5, 5], [1, 1]), ([7, 90, 5], [2, 3, 1]), ([90, 5, 90, 5], [2, 1, 2, 1])])
+@pytest.mark.parametrize(
+    ("prices", "clusters"), [([5], [1]), ([5, 5], [1, 1]), ([7, 90, 5], [2, 3, 1]), ([90, 5, 90, 5], [2, 1, 2, 1])]
+)
 def test_equal_customers_share_a_cluster(spark, prices, clusters):
-    scores = rfm.customer_segments(sales_of(spark, [line(price=price, customer=n) for n, price in enumerate(prices, 1)]))
+    lines = [line(price=price, customer=n) for n, price in enumerate(prices, start=1)]
+    scores = rfm.customer_segments(sales_of(spark, lines))
     assert [row.Cluster for row in sorted(rfm_clusters(scores).collect())] == clusters
 
 

@@ -38,7 +38,8 @@ def data_dir(request, data_root, tmp_path_factory) -> str:
     if request.param == "empty":
         return samples.write_data_folder(folder)
     log, later = samples.odd_lines(900, seed=1), samples.odd_lines(200, seed=2)
-    feed = samples.delivery(1, later[:120] + log[:30]) + samples.delivery(2, later[100:]) + samples.delivery(3, later[:50])
+    deliveries = [later[:120] + log[:30], later[100:], later[:50]]
+    feed = [row for number, lines in enumerate(deliveries, start=1) for row in samples.delivery(number, lines)]
     catalog = [row for row in defaults.SEGMENT_CATALOG if row[0] != "At Risk"] + [("Staff", 13, "", "")]
     return samples.write_data_folder(folder, log, feed, [text for text, _ in samples.EXPORT_RECORDS], catalog)
 

@@ -44,7 +44,8 @@ def test_a_second_run_replaces_the_first_and_csv_holds_the_same_tables(spark, sh
     moments = [row["InvoiceDate"] for row in csv_rows(warehouse, "clean_retail")]
     assert moments == sorted(moments) and len(moments) == 15
     assert [row["RFM_Score"] for row in csv_rows(warehouse, "customer_rfm")] == ["15", "15", "11", "7", "6", "6", "3"]
-    assert [row["Country"] for row in csv_rows(warehouse, "country_revenue")] == [samples.HOME, "Atlantis", "France", "Germany"]
+    countries = [row["Country"] for row in csv_rows(warehouse, "country_revenue")]
+    assert countries == [samples.HOME, "Atlantis", "France", "Germany"]
 
 
 def test_a_run_that_fails_midway_is_finished_without_the_log(spark, shop, tmp_path, monkeypatch):

@@ -100,7 +100,7 @@ def test_fixed_histogram_keeps_values_beyond_its_end(spark):
 @pytest.mark.parametrize("key_type", ["long", "string"])
 def test_look_up_is_a_left_join(spark, join_strategy, key_type):
     keys = [1] * 50 + [None] * 20 + [99] * 30 + list(range(12))
-    facts = table(spark, [(key, n) for n, key in enumerate(keys)], "k long, n long").withColumn("k", F.col("k").cast(key_type))
+    facts = table(spark, enumerate(keys), "n long, k long").withColumn("k", F.col("k").cast(key_type))
     dimension = spark.range(10).select(F.col("id").cast(key_type).alias("k"), F.nullif("id", F.lit(2)).alias("v"))
     assert_same_rows(look_up(facts, dimension, "k", hot_keys=2).collect(), facts.join(dimension, "k", "left").collect())
 
@@ -146,10 +146,11 @@ def brute_force_companions(baskets: list[set[str]], n: int) -> list[tuple]:
     for basket in baskets:
         for item, other in permutations(basket, 2):
             together[item][other] += 1
+    ranked = {item: sorted(counts.items(), key=lambda pair: (-pair[1], pair[0])) for item, counts in together.items()}
     return [
         (item, place, other, shared, alone[item], alone[other])
-        for item, counts in together.items()
-        for place, (other, shared) in enumerate(sorted(counts.items(), key=lambda pair: (-pair[1], pair[0]))[:n], start=1)
+        for item, others in ranked.items()
+        for place, (other, shared) in enumerate(others[:n], start=1)
     ]
 
 
@@ -163,8 +164,8 @@ def test_companions_equal_counting_all_pairs(spark, join_strategy, large_baskets
     items = [f"{n}" for n in range(80)] + ["", "\N{WRAPPED PRESENT}", "\N{FULLWIDTH LATIN CAPITAL LETTER A}"]
     baskets = [{*dice.sample(items[30:], dice.randrange(1, 6)), *["hot"][: n % 2]} for n in range(70)] + [{"alone"}]
     baskets += [set(dice.sample(items, dice.randrange(12, 70))) for _ in range(large_baskets)]
-    members = table(spark, [(n, item) for n, basket in enumerate(baskets) for item in basket], "Basket long, Item string")
-    found = top_companions(members, 4, large_basket, stripe_work)
+    members = [(n, item) for n, basket in enumerate(baskets) for item in basket]
+    found = top_companions(table(spark, members, "Basket long, Item string"), 4, large_basket, stripe_work)
     columns = ["Item", "Place", "Companion", "Shared", "ItemBaskets", "CompanionBaskets"]
     assert_same_rows(found.select(columns).collect(), brute_force_companions(baskets, 4))
 

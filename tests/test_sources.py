@@ -98,7 +98,8 @@ def test_a_folder_of_exports_is_split_into_a_log_and_a_quarantine(spark, tmp_pat
     exports = tmp_path / "in box"
     (exports / "2011-01").mkdir(parents=True)
     good = '"1",10a,"6"" FRAME, OAK",2,2011-01-05 10:00:00,1.5,7.0,'
-    (exports / "2011-01" / "a+b 50%.csv").write_bytes(f"\N{BYTE ORDER MARK}{HEADER}\r\n{good}\r\n\r\n{good}\r\n1,2".encode())
+    text = f"\N{BYTE ORDER MARK}{HEADER}\r\n{good}\r\n\r\n{good}\r\n1,2"
+    (exports / "2011-01" / "a+b 50%.csv").write_bytes(text.encode())
     (exports / "notes.txt").write_text("not an export")
 
     accepted, quarantined = ingest(read_export_folder(spark, exports), str(tmp_path / "out"))
@@ -110,7 +111,11 @@ def test_a_folder_of_exports_is_split_into_a_log_and_a_quarantine(spark, tmp_pat
 
 def test_a_journal_shows_finished_loads_only(spark, tmp_path):
     shape = schemas.schema(k=schemas.LONG, v=schemas.TEXT)
-    tables = [JournalTable("added", shape), JournalTable("keyed", shape, key=("k",)), JournalTable("whole", shape, snapshot=True)]
+    tables = [
+        JournalTable("added", shape),
+        JournalTable("keyed", shape, key=("k",)),
+        JournalTable("whole", shape, snapshot=True),
+    ]
     journal = Journal(spark, tmp_path)
 
     def write(rows: list[tuple], then_fail: bool = False) -> None:
@@ -132,18 +137,34 @@ def test_a_journal_shows_finished_loads_only(spark, tmp_path):
     assert contents() == [[(1, "a"), (2, "a"), (2, "b")], [(1, "a"), (2, "b")], [(2, "b")]]
 
 
+def test_a_keyed_table_is_read_from_its_last_compaction(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillroll.sources.journal.COMPACT_EVERY", 3)
+    keyed = JournalTable("keyed", schemas.schema(k=schemas.LONG, v=schemas.LONG), key=("k",))
+    journal = Journal(spark, tmp_path)
+    for number, key in enumerate([1, 2, 3, 2, 3]):
+        with journal.new_load() as load:
+            load.write(keyed, samples.table(spark, [(key, number)], keyed.schema))
+    assert sorted(journal.read(keyed).collect()) == [(1, 0), (2, 3), (3, 4)]
+    assert {path.split("/")[-2] for path in journal.read(keyed).inputFiles()} == {"load=3", "load=4"}
+    assert sorted(journal.read(keyed, loads=3).collect()) == [(1, 0), (2, 1), (3, 2)]
+
+
 def cluster_session(settings: dict[str, str]) -> SimpleNamespace:
     """Stands in for a session on a cluster, which a test cannot start."""
-    chosen = []
+    chosen = [None]
     context = SimpleNamespace(
-        master="yarn", getCheckpointDir=lambda: next(iter(chosen), None), setCheckpointDir=chosen.append
+        master="yarn",
+        getCheckpointDir=lambda: chosen[-1],
+        setCheckpointDir=lambda folder: chosen.append(f"{folder}/application-{len(chosen)}"),
     )
     return SimpleNamespace(sparkContext=context, conf=settings)
 
 
 def test_a_cluster_uses_the_folder_it_names():
     session = cluster_session({"spark.checkpoint.dir": "hdfs://shared/scratch"})
-    assert scratch.new_folder(session, "table").startswith("hdfs://shared/scratch/table-")
+    session.sparkContext.setCheckpointDir("file:/local/disk")
+    assert scratch.shared_folder(session) == "hdfs://shared/scratch/application-2"
+    assert scratch.new_folder(session, "table").startswith("hdfs://shared/scratch/application-2/table-")
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():

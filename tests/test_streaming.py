@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests import samples
 from tests.comparison import assert_matches_sql
+from tests.samples import delivery
 from tillroll import schemas
 from tillroll.queries import deliveries_sql
 from tillroll.queries.dataset import with_doubles
@@ -19,7 +20,7 @@ from tillroll.streaming.deliveries import STATE_SETTINGS, read_deliveries
 LINES = samples.odd_lines(400, seed=11)
 LOG = LINES[:120]
 # They overlap the log and each other, and the last replays the first.
-DELIVERIES = [samples.delivery(1, LINES[100:250]), samples.delivery(2, LINES[230:330]), samples.delivery(3, LINES[100:])]
+DELIVERIES = [delivery(1, LINES[100:250]), delivery(2, LINES[230:330]), delivery(3, LINES[100:])]
 
 JOBS = {
     "clean": (keep_clean_table, read_clean_table, deliveries_sql.STREAM_CLEAN_TRANSACTIONS_SQL),
@@ -43,13 +44,16 @@ class Job:
         for rows in deliveries:
             samples.write_parquet(self.folder / "inbox" / f"{rows[0][0]}.parquet", rows, schemas.FEED)
             self.delivered += rows
-        query = self.keep(read_deliveries(self.spark, self.folder / "inbox", bytes_per_batch=1), str(self.folder / "out"))
+        arriving = read_deliveries(self.spark, self.folder / "inbox", bytes_per_batch=1)
+        query = self.keep(arriving, str(self.folder / "out"))
         query.awaitTermination()
         return sum(progress.numInputRows > 0 for progress in query.recentProgress)
 
     def assert_current(self) -> None:
         data_dir = samples.write_data_folder(self.folder / "all", LOG, self.delivered)
-        assert_matches_sql(with_doubles(self.read(self.spark, str(self.folder / "out"))), self.statement, data_dir)
+        table = self.read(self.spark, str(self.folder / "out"))
+        # The statements give totals as doubles, and the prices of lines as they are.
+        assert_matches_sql(table if "UnitPrice" in table.columns else with_doubles(table), self.statement, data_dir)
 
 
 @pytest.mark.parametrize("name", JOBS)

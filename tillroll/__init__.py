@@ -1,3 +1 @@
 """Customer analytics for retail invoice logs, on Apache Spark."""
-
-__version__ = "0.1.0"

@@ -119,8 +119,9 @@ def _review(spark: SparkSession, options: Namespace) -> int:
 
 def _dashboard(spark: SparkSession, options: Namespace) -> int:
     """Write the dashboard's tables from the stored model, for one setting of its slicers."""
+    warehouse = Warehouse(spark, options.warehouse, options.format)
     slicers = Slicers(options.segment, options.month, options.country)
-    reports.dashboard_pages(Warehouse(spark, options.warehouse, options.format), options.output, slicers, options.format)
+    reports.dashboard_pages(warehouse, options.output, slicers, options.format)
     return OK
 
 

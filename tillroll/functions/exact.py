@@ -33,15 +33,14 @@ def percent(part: Column | str, whole: Column | str) -> Column:
 def rounded_ratio(part: str, whole: str, places: int) -> Column:
     """One SQL expression divided by another to `places` decimals, halves to even; null unless `whole` is positive.
 
-    Dividing first would cut the quotient to six places and turn near-halves into halves. The
-    remainder over twice the divisor says exactly how far the quotient lies above an even number.
+    Both are counts or amounts of money. Spark cuts their quotient to six places, which would turn a
+    near-half into a half, so a seventh place records on which side of the true value the cut fell.
     """
-    scaled = f"CAST({part} AS {EXACT}) * {10**places}"
-    divisor = f"CAST({whole} AS {EXACT})"
-    excess = f"pmod({scaled}, 2 * {divisor})"
-    step = f"CASE WHEN 2 * {excess} <= {divisor} THEN 0 WHEN 2 * {excess} < 3 * {divisor} THEN 1 ELSE 2 END"
-    quotient = f"(({scaled} - {excess}) / {divisor} + {step}) / {10**places}"
-    return F.expr(f"CAST(IF({divisor} > 0, {quotient}, NULL) AS decimal(38,{places}))")
+    dividend, divisor = (f"CAST(CAST({amount} AS decimal(38,3)) * 1000 AS decimal(38,0))" for amount in (part, whole))
+    quotient = f"{dividend} / {divisor}"
+    side = f"int(sign({dividend} - {quotient} * {divisor}))"
+    rounded = f"bround(CAST({quotient} AS decimal(37,7)) + {side} * 0.0000001, {places})"
+    return F.expr(f"CAST(IF({divisor} > 0, {rounded}, NULL) AS decimal(38,{places}))")
 
 
 def rounded_percent(part: str, whole: str, places: int) -> Column:

@@ -27,7 +27,8 @@ def rfm_clusters(rfm: DataFrame, k: int = 5, seed: int = 17) -> DataFrame:
     if count == 0:
         return customers.withColumn("Cluster", F.lit(1))
     # The block solver fails when there are fewer distinct points than clusters.
-    model = KMeans(k=k, seed=seed, tol=_TOLERANCE, maxIter=100, solver="row").fit(training_rows(customers, count, point))
+    k_means = KMeans(k=k, seed=seed, tol=_TOLERANCE, maxIter=100, solver="row")
+    model = k_means.fit(training_rows(customers, count, point))
     assigned = customers.withColumn("Point", F.array(*point)).withColumn("Cluster", _nearest(model.clusterCenters()))
 
     groups = assigned.groupBy("Cluster").agg(F.sum("Monetary").alias("Spend"), F.count("*").alias("Size")).collect()
@@ -52,8 +53,9 @@ def _standardised(customers: DataFrame) -> tuple[int, list[Column]]:
 
 def _nearest(centres: Sequence[Sequence[float]]) -> Column:
     """The position of the centre that is closest to Point."""
-    distances = [
-        " + ".join(f"pow(Point[{axis}] - {float(value)!r}D, 2)" for axis, value in enumerate(centre)) for centre in centres
-    ]
-    listed = f"array({', '.join(distances)})"
-    return F.expr(f"array_position({listed}, array_min({listed}))")
+
+    def squared_distance(centre: Sequence[float]) -> str:
+        return " + ".join(f"pow(Point[{axis}] - {float(value)!r}D, 2)" for axis, value in enumerate(centre))
+
+    distances = f"array({', '.join(map(squared_distance, centres))})"
+    return F.expr(f"array_position({distances}, array_min({distances}))")

@@ -60,7 +60,7 @@ def _fit(training: DataFrame) -> Column:
     features = _features()
     rows = training_rows(training, count, features, F.col("Repurchased").cast("double").alias("label"))
     model = LogisticRegression(regParam=1 / count, tol=1e-4, maxIter=50).fit(rows)
-    log_odds = sum((feature * float(weight) for feature, weight in zip(features, model.coefficients)), F.lit(model.intercept))
+    log_odds = model.intercept + sum(feature * float(weight) for feature, weight in zip(features, model.coefficients))
     return 1 / (1 + F.exp(-log_odds))
 
 

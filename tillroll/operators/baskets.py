@@ -16,8 +16,8 @@ def products_bought_together(sales: DataFrame, service_codes: DataFrame, n: int
 
     A basket is the set of goods on one invoice, however many. Repeated lines have no effect.
     """
-    members = stored(without_services(sales, service_codes).select("InvoiceNo", "StockCode").distinct().toDF("Basket", "Item"))
-    all_baskets = members.agg(F.count_distinct("Basket")).scalar()
+    goods = without_services(sales, service_codes).select("InvoiceNo", "StockCode")
+    members = stored(goods.distinct().toDF("Basket", "Item"))
     confidence = ratio("Shared", "ItemBaskets")
     return top_companions(members, n).select(
         F.col("Item").alias("StockCode"),
@@ -25,5 +25,5 @@ def products_bought_together(sales: DataFrame, service_codes: DataFrame, n: int
         "Companion",
         F.col("Shared").alias("Baskets"),
         confidence.alias("Confidence"),
-        (confidence / ratio("CompanionBaskets", all_baskets)).alias("Lift"),
+        (confidence / ratio("CompanionBaskets", "AllBaskets")).alias("Lift"),
     )

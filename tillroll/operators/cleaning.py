@@ -22,7 +22,7 @@ def count_copies(log: DataFrame) -> DataFrame:
 
 def valid_transactions(log: DataFrame) -> DataFrame:
     """Keep the sales and returns, and say which is which in TransactionType."""
-    kind = F.when(F.col("Quantity") > 0, SALE).otherwise(RETURN)
+    kind = F.when(F.col("Quantity") < 0, RETURN).otherwise(SALE)
     return log.where(lines.is_sale() | lines.is_return()).withColumn("TransactionType", kind)
 
 

@@ -102,8 +102,8 @@ def kpi_slices(facts: DataFrame, customers: DataFrame) -> DataFrame:
     up. Only those that span cells keep their number and are counted once per slice, so the eight
     slicings multiply the cells and not the invoices.
     """
-    lines = facts.select("CustomerID", "InvoiceNo", "TransactionType", "Revenue", month_of_key("DateKey").alias("Month"))
     invoice = ["TransactionType", "InvoiceNo"]
+    lines = facts.select("CustomerID", *invoice, "Revenue", month_of_key("DateKey").alias("Month"))
     parts = (
         look_up(lines, customers.select("CustomerID", "Segment", "Country"), "CustomerID")
         .groupBy(*SLICERS, *invoice)
@@ -149,7 +149,9 @@ def net_revenue_by_country(facts: DataFrame, customers: DataFrame) -> DataFrame:
 
 def campaign_brief(facts: DataFrame, customers: DataFrame, catalog: DataFrame) -> DataFrame:
     """One brief per catalogued segment: its wording, size, net revenue, return rate and habits."""
-    accounts = facts.groupBy("CustomerID").agg(_of_sales("Revenue").alias("Sold"), _of_returns("Revenue").alias("Returned"))
+    accounts = facts.groupBy("CustomerID").agg(
+        _of_sales("Revenue").alias("Sold"), _of_returns("Revenue").alias("Returned")
+    )
     segments = (
         customers.join(accounts, "CustomerID", "full")
         .fillna(UNKNOWN, ["Segment"])

@@ -12,7 +12,7 @@ from tillroll import schemas
 from tillroll.functions import lines
 from tillroll.functions.exact import total
 from tillroll.operators.model import FACT_NAMES, FOREIGN_KEYS
-from tillroll.scale.joins import fits_broadcast
+from tillroll.scale.joins import look_up
 from tillroll.schemas import LINE_COLUMNS
 from tillroll.sources.literals import literal_table
 from tillroll.sources.scratch import checkpoint
@@ -64,16 +64,13 @@ def first_arrivals(feed: DataFrame) -> DataFrame:
 
 
 def related_history(history: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The distinct lines of `history`, or at least all that share an invoice with `arrivals`.
+    """The distinct lines of `history` that share an invoice with `arrivals`.
 
-    If the hashes of the arriving invoices are few enough to broadcast, the history is filtered as
-    it is scanned and hardly any of it is shuffled. A hash collision only lets a spare line through.
+    While the arriving invoice numbers are few enough to broadcast, the history is filtered as it is
+    scanned and hardly any of it is shuffled.
     """
-    invoice = F.xxhash64("InvoiceNo")
-    arriving = arrivals.select(invoice.alias("Arriving")).distinct()
-    if not fits_broadcast(arriving):
-        return history.distinct()
-    return checkpoint(history.join(F.broadcast(arriving), invoice == F.col("Arriving"), "left_semi").distinct())
+    invoices = checkpoint(arrivals.select("InvoiceNo", F.lit(True).alias("IsArriving")).distinct())
+    return look_up(history, invoices, "InvoiceNo").where("IsArriving").select(history.columns).distinct()
 
 
 def unseen_lines(arrivals: DataFrame, history: DataFrame) -> DataFrame:
@@ -118,7 +115,7 @@ def merge_report(before: DataFrame, after: DataFrame, key: str, previous: str) -
     row = F.struct(*after.columns)
     compared = after.join(before.select(key, row.alias("Before")), key, "left")
     action = F.when(F.col("Before").isNull(), "insert").when(F.col("Before") == row, "same").otherwise("update")
-    return compared.select(*after.columns, action.alias("Action"), F.col("Before")[previous].alias(f"Previous{previous}"))
+    return compared.withColumns({"Action": action, f"Previous{previous}": F.col("Before")[previous]}).drop("Before")
 
 
 def restated_cells(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:

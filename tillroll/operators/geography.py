@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_label, month_number
 from tillroll.functions.exact import percent, rounded_percent
 from tillroll.functions.lines import has_customer, line_value
 from tillroll.functions.segments import ALL
+from tillroll.operators.segments import segment_grid
 from tillroll.scale.ordering import top
 from tillroll.sources.literals import constant
 from tillroll.sources.scratch import checkpoint
@@ -26,20 +27,24 @@ def country_revenue(sales: DataFrame, share_places: int = 2) -> DataFrame:
         )
     )
     with_total = countries.withColumn("Everywhere", constant(countries, F.sum("Revenue")))
-    return with_total.withColumn("RevenueShare", rounded_percent("Revenue", "Everywhere", share_places)).drop("Everywhere")
+    share = rounded_percent("Revenue", "Everywhere", share_places)
+    return with_total.withColumn("RevenueShare", share).drop("Everywhere")
 
 
 def top_countries(sales: DataFrame, n: int = 10) -> DataFrame:
     """The `n` largest markets, each with its percentage of the revenue of all countries."""
-    largest = top(country_revenue(sales, share_places=1), [F.desc("Revenue"), "Country"], n)
-    return largest.select("Place", "Country", "Revenue", "Orders", "Customers", F.col("RevenueShare").alias("RevenuePct"))
+    countries = country_revenue(sales, share_places=1).withColumnRenamed("RevenueShare", "RevenuePct")
+    return top(countries, [F.desc("Revenue"), "Country"], n).select("Place", *countries.columns)
 
 
 def segment_by_country(sales: DataFrame, rfm: DataFrame) -> DataFrame:
     """Customers and Revenue per country and segment. A customer counts in every country they bought in."""
-    spend = _located(sales).where(has_customer()).groupBy("CustomerID", "Country").agg(F.sum(line_value()).alias("Spend"))
     return (
-        spend.join(rfm.select("CustomerID", "Segment"), "CustomerID")
+        _located(sales)
+        .where(has_customer())
+        .groupBy("CustomerID", "Country")
+        .agg(F.sum(line_value()).alias("Spend"))
+        .join(rfm.select("CustomerID", "Segment"), "CustomerID")
         .groupBy("Country", "Segment")
         .agg(F.count("*").alias("Customers"), F.sum("Spend").alias("Revenue"))
     )
@@ -52,12 +57,8 @@ def country_segment_mix(by_country: DataFrame, n: int = 5) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct("Segment", "Customers"))).alias("Mix"),
     )
     largest = top(countries, [F.desc("AllCustomers"), "Country"], n)
-    in_any = F.array_distinct(F.flatten(F.collect_list(F.map_keys("Mix")).over(Window.partitionBy())))
-    cells = largest.withColumn("Segments", in_any).withColumn("Segment", F.explode("Segments"))
-    customers = F.coalesce(F.try_element_at("Mix", "Segment"), F.lit(0))
-    return cells.select(
-        "Country", "Segment", "Place", customers.alias("Customers"), percent(customers, "AllCustomers").alias("CustomerPct")
-    )
+    cells = segment_grid(largest, "Mix", "Customers").withColumn("CustomerPct", percent("Customers", "AllCustomers"))
+    return cells.select("Country", "Segment", "Place", "Customers", "CustomerPct")
 
 
 def approx_country_reach(sales: DataFrame, sketch_bits: int = 14) -> DataFrame:

@@ -25,7 +25,9 @@ def segment_history(sales: DataFrame) -> DataFrame:
     standings = _month_end_standings(sales)
     cuts = quintile_cuts(standings, SEGMENT_METRICS, by=["Month"]).groupBy("Month")
     cut = F.struct("Value", "CustomerID")
-    per_month = cuts.agg(*(F.collect_list(F.when(F.col("Metric") == name, cut)).alias(f"{name}Cuts") for name in SEGMENT_METRICS))
+    per_month = cuts.agg(
+        *(F.collect_list(F.when(F.col("Metric") == metric, cut)).alias(f"{metric}Cuts") for metric in SEGMENT_METRICS)
+    )
 
     def quintile_of(metric: str) -> Column:
         own_cuts = [f"element_at({metric}Cuts, {number})" for number in CUTS]

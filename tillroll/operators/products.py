@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.functions.lines import has_customer, line_value, normalised
 from tillroll.operators.cleaning import without_services
+from tillroll.operators.segments import segment_grid
 from tillroll.scale.components import connected_components
 from tillroll.scale.joins import look_up
 from tillroll.scale.ordering import top, top_per_group
@@ -29,16 +30,15 @@ def product_affinity(sales: DataFrame, rfm: DataFrame, service_codes: DataFrame,
     count distinct orders and customers.
     """
     goods = without_services(_described(sales).where(has_customer()), service_codes)
-    lines = look_up(
-        goods.select("CustomerID", *_PRODUCT, "InvoiceNo", "Quantity", "UnitPrice"),
-        rfm.select("CustomerID", "Segment"),
-        "CustomerID",
-    )
+    lines = goods.select("CustomerID", *_PRODUCT, "InvoiceNo", "Quantity", "UnitPrice")
+    segments = rfm.select("CustomerID", "Segment")
     key = ["Segment", *_PRODUCT]
-    revenue = lines.groupBy(key).agg(F.sum(line_value()).alias("Revenue"))
-    winners = top_per_group(revenue, ["Segment"], [F.desc("Revenue"), *_PRODUCT], n)
+
+    revenue = look_up(lines, segments, "CustomerID").groupBy(key).agg(F.sum(line_value()).alias("Revenue"))
+    winners = F.broadcast(checkpoint(top_per_group(revenue, ["Segment"], [F.desc("Revenue"), *_PRODUCT], n)))
     return (
-        lines.join(F.broadcast(winners), key)
+        look_up(lines.join(winners, _PRODUCT, "left_semi"), segments, "CustomerID")
+        .join(winners, key)
         .groupBy(*key, "Revenue")
         .agg(
             F.sum("Quantity").alias("Quantity"),
@@ -56,11 +56,7 @@ def product_segment_matrix(affinity: DataFrame) -> DataFrame:
     rows = revenue.groupBy("Description").agg(
         F.map_from_entries(F.collect_list(F.struct("Segment", "Revenue"))).alias("BySegment")
     )
-    in_any = F.array_distinct(F.flatten(F.collect_list(F.map_keys("BySegment")).over(Window.partitionBy())))
-    cells = rows.withColumn("Segments", in_any).withColumn("Segment", F.explode("Segments"))
-    return cells.select(
-        "Description", "Segment", F.coalesce(F.try_element_at("BySegment", "Segment"), F.lit(0)).alias("Revenue")
-    )
+    return segment_grid(rows, "BySegment", "Revenue")
 
 
 def product_identity_groups(clean: DataFrame) -> DataFrame:
@@ -89,7 +85,9 @@ def product_identity_groups(clean: DataFrame) -> DataFrame:
         .join(components, "StockCode", "left")
         .withColumn("GroupCode", F.coalesce("GroupCode", "StockCode"))
     )
-    groups = codes.groupBy("GroupCode").agg(F.count("*").alias("GroupSize"), F.sum("NetRevenue").alias("GroupNetRevenue"))
+    groups = codes.groupBy("GroupCode").agg(
+        F.count("*").alias("GroupSize"), F.sum("NetRevenue").alias("GroupNetRevenue")
+    )
     grouped = look_up(codes.select("GroupCode", "StockCode"), checkpoint(groups), "GroupCode")
     return grouped.select("StockCode", "GroupCode", "GroupSize", "GroupNetRevenue")
 

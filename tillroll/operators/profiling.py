@@ -11,13 +11,11 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll import schemas
 from tillroll.functions import lines
 from tillroll.functions.dates import epoch_seconds, month_label, month_number
 from tillroll.functions.exact import percent, rounded_percent, total
 from tillroll.scale.distributions import Distribution, tally
 from tillroll.scale.ordering import top
-from tillroll.sources.literals import literal_table
 
 # Packing pads are charged like a service, though the product dimension counts them as goods.
 PACKING_CODE = "PADS"
@@ -161,14 +159,16 @@ def top_returned_products(distinct: DataFrame, n: int = 10) -> DataFrame:
     return top(values, [F.desc("ReturnedValue"), "Description"], n).select("Place", "Description", "ReturnedValue")
 
 
-def service_code_audit(distinct: DataFrame, service_codes: DataFrame) -> DataFrame:
-    """The service codes in use, in any case but unpadded, each with its earliest description."""
-    packing = literal_table(distinct.sparkSession, [(PACKING_CODE,)], schemas.schema(StockCode=schemas.TEXT))
-    codes = service_codes.select("StockCode").union(packing).toDF("Service")
+def service_code_audit(log: DataFrame, service_codes: DataFrame) -> DataFrame:
+    """The service codes in use, in any case but unpadded, with their distinct lines and earliest description."""
+    listed = service_codes.select("StockCode", F.lit(True).alias("IsListed"))
     first_wording = F.min(F.when(F.col("Description").isNotNull(), F.struct("InvoiceDate", "Description")))
     return (
-        distinct.join(codes, F.upper("StockCode") == F.col("Service"), "left_semi")
-        .groupBy(F.upper("StockCode").alias("StockCode"))
+        log.withColumns({"Spelling": F.col("StockCode"), "StockCode": F.upper("StockCode")})
+        .join(listed, "StockCode", "left")
+        .where(F.col("IsListed") | (F.col("StockCode") == PACKING_CODE))
+        .distinct()
+        .groupBy("StockCode")
         .agg(F.count("*").alias("LineCount"), first_wording["Description"].alias("Example"))
     )
 

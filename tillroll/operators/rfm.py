@@ -70,7 +70,8 @@ def segments_only(sales: DataFrame) -> DataFrame:
     """Just CustomerID and Segment. Spend is neither summed nor ranked, so repeated lines have no effect."""
     metrics = with_recency(checkpoint(purchase_totals(sales).drop("FirstPurchase", "Monetary")))
     bins = _exact_quintiles(metrics, SEGMENT_METRICS)
-    return metrics.select("CustomerID", segment_label(recency_score(bins["Recency"]), bins["Frequency"]).alias("Segment"))
+    segment = segment_label(recency_score(bins["Recency"]), bins["Frequency"])
+    return metrics.select("CustomerID", segment.alias("Segment"))
 
 
 def exact_scores(metrics: DataFrame) -> DataFrame:
@@ -86,7 +87,7 @@ def approximate_scores(metrics: DataFrame, accuracy: int = 10_000) -> DataFrame:
     customers = f"{max(metrics.count(), 1)}L"
     # Asking for the middle of a cut's rank makes the sketch exact for as long as it holds every value.
     fractions = ", ".join(f"({_last_rank(cut, customers)} - 0.5D) / {customers}" for cut in CUTS)
-    sketches = (f"percentile_approx(double({metric}), array({fractions}), {accuracy}) AS {metric}" for metric in METRICS)
+    sketches = (f"percentile_approx(double({name}), array({fractions}), {accuracy}) AS {name}" for name in METRICS)
     (edges,) = metrics.selectExpr(*sketches).collect()
     bins = {metric: _bin(f"double({metric}) > {edge!r}D" for edge in edges[metric] or ()) for metric in METRICS}
     return _scored(metrics, bins)

@@ -25,6 +25,14 @@ def with_catalog(df: DataFrame, catalog: DataFrame, *columns: str) -> DataFrame:
     return df.join(F.broadcast(in_use), "Segment", "left")
 
 
+def segment_grid(top_rows: DataFrame, by_segment: str, value: str) -> DataFrame:
+    """Unfold a short list whose rows each hold a map `by_segment`: a `value` for every Segment in any map, or 0."""
+    in_any = F.expr(f"array_distinct(flatten(collect_list(map_keys({by_segment})) OVER ()))")
+    cells = top_rows.withColumn("_segments", in_any).withColumn("Segment", F.explode("_segments"))
+    filled = cells.withColumn(value, F.coalesce(F.try_element_at(by_segment, "Segment"), F.lit(0)))
+    return filled.drop(by_segment, "_segments")
+
+
 def segment_shares(rfm: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each catalogued segment's share of the customers and of their spend, empty segments included."""
     sizes = rfm.groupBy("Segment").agg(F.count("*").alias("Customers"), F.sum("Monetary").alias("Revenue"))
@@ -89,11 +97,14 @@ def campaign_audience(
         .groupBy("CustomerID", "StockCode")
         .agg(F.sum(F.col("Quantity").cast("decimal(19,0)")).alias("Units"))
     )
-    columns = {f"Item{place}": place for place in range(1, items + 1)}
+    places = list(range(1, items + 1))
+    columns = [f"Item{place}" for place in places]
     favourites = (
         top_per_group(units, ["CustomerID"], [F.desc("Units"), "StockCode"], items)
         .groupBy("CustomerID")
-        .agg(*(F.max(F.when(F.col("Place") == place, F.col("StockCode"))).alias(name) for name, place in columns.items()))
+        .pivot("Place", places)
+        .agg(F.max("StockCode"))
+        .toDF("CustomerID", *columns)
     )
     audience = with_catalog(rfm, catalog, "RecommendedAction").join(favourites, "CustomerID", "left")
     return audience.select("CustomerID", "Segment", "RecommendedAction", "Recency", "Monetary", *columns)

@@ -21,7 +21,7 @@ from tillroll.scale.parallel import side_by_side
 from tillroll.schemas import INT, LINE_COLUMNS, LONG, MONEY, TEXT, WALL_CLOCK, schema
 from tillroll.sources.inputs import Lookups
 from tillroll.sources.journal import Journal, JournalTable, Load
-from tillroll.sources.scratch import checkpoint, stored
+from tillroll.sources.scratch import checkpoint
 
 logger = logging.getLogger(__name__)
 
@@ -144,10 +144,10 @@ class Loader:
     def load(self, feed: DataFrame) -> DataFrame:
         """Add deliveries as one load, and return the raw lines that were new, each with its DeliveryID."""
         self.start()
-        arrivals = stored(deliveries.first_arrivals(feed))
+        arrivals = checkpoint(deliveries.first_arrivals(feed))
         history = self.log.unionByName(self.journal.read(DELIVERED_LINES).select(*LINE_COLUMNS))
-        earlier = deliveries.related_history(history, arrivals)
-        new_lines = stored(deliveries.unseen_lines(arrivals, earlier))
+        earlier = checkpoint(deliveries.related_history(history, arrivals))
+        new_lines = checkpoint(deliveries.unseen_lines(arrivals, earlier))
         if new_lines.isEmpty():
             logger.info("no new lines for %s", self.journal.root)
         else:

@@ -100,7 +100,7 @@ def raw_profile(log: DataFrame, lookups: Lookups, output: str, file_format: str
 def segment_review(warehouse: Warehouse, lookups: Lookups, output: str, file_format: str = "parquet") -> DataFrame:
     """Review the stored clean and score tables, write the sections below `output` and return the digest."""
     sales, rfm = cleaning.sales(warehouse.read("clean_retail")), warehouse.read("customer_rfm")
-    catalog = lookups.segment_catalog
+    catalog, by_country = lookups.segment_catalog, geography.segment_by_country(sales, rfm)
     favourites, retention = side_by_side(
         warehouse.spark,
         lambda build: stored(build()),
@@ -119,7 +119,7 @@ def segment_review(warehouse: Warehouse, lookups: Lookups, output: str, file_for
         _section("concentration", (), concentration.pareto_share, rfm),
         _section("concentration", None, concentration.concentration_curve, rfm),
         _section("countries", ("Place",), geography.top_countries, sales),
-        _section("countries", ("Country", "Segment"), geography.country_segment_mix, geography.segment_by_country(sales, rfm)),
+        _section("countries", ("Country", "Segment"), geography.country_segment_mix, by_country),
         Section("products", "product_affinity", ("Segment", "StockCode", "Description"), lambda: favourites),
         _section("products", ("Description", "Segment"), products.product_segment_matrix, favourites),
         _section("cohorts", ("CohortMonth",), cohorts.retention_triangle, retention),
@@ -131,7 +131,7 @@ def dashboard_pages(
     warehouse: Warehouse, output: str, slicers: Slicers = Slicers(), file_format: str = "parquet"
 ) -> DataFrame:
     """Compute the dashboard from the stored model, write its tables below `output` and return the digest."""
-    everyone, catalog = warehouse.read("dim_customer"), warehouse.read("dim_segment")
+    everyone, catalog, names = map(warehouse.read, ("dim_customer", "dim_segment", "dim_product"))
     stacked = model.stack_facts(warehouse.read("fact_sales"), warehouse.read("fact_returns"))
     facts, customers = slicers.facts(stacked, everyone), slicers.customers(everyone)
     scored = customers.where(F.col("RFM_Score").isNotNull())
@@ -147,9 +147,7 @@ def dashboard_pages(
         _section("segments", by_segment, segments.segment_shares, scored, briefed),
         _section("segments", None, segments.segment_scatter, scored, catalog),
         _section("campaigns", by_segment, dashboard.campaign_brief, facts, customers, briefed),
-        _section(
-            "campaigns", ("Segment", "Place"), dashboard.segment_top_products, facts, customers, warehouse.read("dim_product")
-        ),
+        _section("campaigns", ("Segment", "Place"), dashboard.segment_top_products, facts, customers, names),
     ]
     return _publish(warehouse.spark, sections, output, file_format)
 

@@ -72,8 +72,8 @@ def campaign_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contact lists with the recommended action and each customer's favourites, stored by segment."""
     data = Dataset(spark, data_dir)
     sales = stored(data.sales.where(has_customer()).drop("Description", "Country"))
-    lookups = data.lookups
-    audience = segments.campaign_audience(sales, rfm.customer_segments(sales), lookups.service_codes, lookups.segment_catalog)
+    scores, lookups = rfm.customer_segments(sales), data.lookups
+    audience = segments.campaign_audience(sales, scores, lookups.service_codes, lookups.segment_catalog)
     return with_doubles(formats.publish(audience, new_folder(spark, "audience"), partition_by=["Segment"]))
 
 

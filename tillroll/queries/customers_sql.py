@@ -4,7 +4,8 @@ from tillroll.queries.dataset_sql import SEGMENT, half_even, percent, quintile,
 from tillroll.queries.statistics_sql import box, histogram
 
 _METRIC_VALUES = """
-    SELECT Segment, unnest(['Recency', 'Frequency', 'Monetary']) AS Metric, unnest([Recency, Frequency, Monetary]) AS Value
+    SELECT Segment, unnest(['Recency', 'Frequency', 'Monetary']) AS Metric,
+        unnest([Recency, Frequency, Monetary]) AS Value
     FROM customer_rfm"""
 
 RFM_METRICS_SQL = with_views("SELECT CustomerID, Recency, Monetary::DOUBLE AS Monetary, Frequency FROM metrics")
@@ -44,7 +45,8 @@ SEGMENT_SCATTER_SQL = with_views("""
 
 COUNTRY_SEGMENT_MIX_SQL = with_views(f"""
     WITH largest AS (
-        SELECT Country, sum(Customers) AS Everyone, row_number() OVER (ORDER BY sum(Customers) DESC, Country)::INT AS Place
+        SELECT Country, sum(Customers) AS Everyone,
+            row_number() OVER (ORDER BY sum(Customers) DESC, Country)::INT AS Place
         FROM segment_by_country GROUP BY Country QUALIFY Place <= 5)
     SELECT Country, Segment, Place, coalesce(pair.Customers, 0) AS Customers,
         {percent("coalesce(pair.Customers, 0)", "Everyone")} AS CustomerPct
@@ -86,7 +88,8 @@ SEGMENT_PROJECTION_SQL = f"""
     rates AS (
         SELECT FromSegment, ToSegment, sum(Customers) / sum(sum(Customers)) OVER (PARTITION BY FromSegment) AS Rate
         FROM moves GROUP BY FromSegment, ToSegment
-        UNION ALL SELECT DISTINCT ToSegment, ToSegment, (ToSegment NOT IN (SELECT FromSegment FROM moves))::INT FROM moves),
+        UNION ALL
+        SELECT DISTINCT ToSegment, ToSegment, (ToSegment NOT IN (SELECT FromSegment FROM moves))::INT FROM moves),
     ahead(MonthsAhead, Segment, ExpectedCustomers) AS (
         SELECT 0, ToSegment, sum(if(Month = (SELECT max(Month) FROM moves), Customers, 0))::DOUBLE
         FROM moves GROUP BY ToSegment
@@ -114,7 +117,7 @@ PARETO_SHARE_SQL = with_views(f"""
 COHORT_ACTIVITY_SQL = with_views("SELECT * FROM cohort_activity")
 
 _FIRST_YEAR = ", ".join(f"max(RetentionPct) FILTER (MonthsElapsed = {k}) AS Month_{k}" for k in range(12))
-RETENTION_TRIANGLE_SQL = with_views(f"SELECT CohortMonth, {_FIRST_YEAR} FROM cohort_retention_long GROUP BY CohortMonth")
+RETENTION_TRIANGLE_SQL = with_views(f"SELECT CohortMonth, {_FIRST_YEAR} FROM cohort_retention_long GROUP BY 1")
 
 COHORT_NET_REVENUE_SQL = with_views("""
     WITH lines AS (
@@ -127,7 +130,8 @@ COHORT_NET_REVENUE_SQL = with_views("""
                   unnest(generate_series(0, date_diff('month', Cohort, (SELECT max(Date) FROM lines)))) AS Elapsed
               FROM lines GROUP BY Cohort)
         LEFT JOIN lines USING (Cohort, Elapsed) GROUP BY Cohort, Elapsed, CohortSize)
-    SELECT strftime(Cohort, '%Y-%m') AS CohortMonth, Elapsed::INT AS MonthsElapsed, CohortSize, Net::DOUBLE AS NetRevenue,
+    SELECT strftime(Cohort, '%Y-%m') AS CohortMonth, Elapsed::INT AS MonthsElapsed, CohortSize,
+        Net::DOUBLE AS NetRevenue,
         (sum(Net) OVER (PARTITION BY Cohort ORDER BY Elapsed))::DOUBLE / CohortSize AS CumulativePerCustomer
     FROM cells""")
 

@@ -117,7 +117,8 @@ facts AS (
             UnitPrice, {half_even("abs(clean_retail.Quantity) * UnitPrice", "1", 2)} AS Revenue, TransactionType,
             InvoiceDate::DATE AS Date, strftime(InvoiceDate, '%Y-%m') AS Month
         FROM clean_retail)),
-fact_sales AS (SELECT * EXCLUDE (TransactionType, Date, Month, SignedRevenue) FROM facts WHERE TransactionType = 'Sale'),
+fact_sales AS (
+    SELECT * EXCLUDE (TransactionType, Date, Month, SignedRevenue) FROM facts WHERE TransactionType = 'Sale'),
 fact_returns AS (
     SELECT * EXCLUDE (TransactionType, Date, Month, SignedRevenue) FROM facts WHERE TransactionType = 'Return'),
 dim_date AS (

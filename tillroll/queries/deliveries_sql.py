@@ -22,22 +22,28 @@ DELIVERY_CHECKS_SQL = """
     FROM invoice_feed GROUP BY DeliveryID"""
 
 _KEYS = {"dim_customer": "CustomerID", "dim_date": "DateKey", "dim_product": "StockCode"}
-_KNOWN_KEYS = " UNION ALL ".join(f"SELECT '{name}' AS Dimension, {key}::VARCHAR AS Key FROM {name}" for name, key in _KEYS.items())
+_KNOWN_KEYS = " UNION ALL ".join(
+    f"SELECT '{name}' AS Dimension, {key}::VARCHAR AS Key FROM {name}" for name, key in _KEYS.items()
+)
 _ORPHAN_COUNTS = " UNION ALL ".join(
-    f"""SELECT '{fact}' AS Fact, '{name}' AS Dimension, count(*) AS FactRows, count(*) FILTER (Key IS NULL) AS OrphanRows,
+    f"""SELECT '{fact}' AS Fact, '{name}' AS Dimension, count(*) AS FactRows,
+        count(*) FILTER (Key IS NULL) AS OrphanRows,
         count(DISTINCT {key}) FILTER (Key IS NULL) AS OrphanKeys, OrphanRows = 0 AS Passed
-    FROM incoming LEFT JOIN known ON known.Dimension = '{name}' AND Key = {key}::VARCHAR WHERE TransactionType = '{kind}'"""
+    FROM incoming LEFT JOIN known ON known.Dimension = '{name}' AND Key = {key}::VARCHAR
+    WHERE TransactionType = '{kind}'"""
     for fact, kind in (("fact_sales", "Sale"), ("fact_returns", "Return"))
     for name, key in _KEYS.items()
 )
 FEED_ORPHAN_CHECK_SQL = f"""
-    WITH incoming AS ({with_views("SELECT * FROM facts", FEED)}), known AS ({with_views(_KNOWN_KEYS)}) {_ORPHAN_COUNTS}"""
+    WITH incoming AS ({with_views("SELECT * FROM facts", FEED)}), known AS ({with_views(_KNOWN_KEYS)})
+    {_ORPHAN_COUNTS}"""
 
 INCREMENTAL_FACT_LOAD_SQL = f"""
     WITH numbered AS (
         SELECT *, row_number() OVER (PARTITION BY {LINE} ORDER BY DeliveryID NULLS FIRST) = 1 AS IsNew,
             {half_even("abs(Quantity * UnitPrice)", "1", 2)} * sign(Quantity) AS Booked
-        FROM (SELECT NULL AS DeliveryID, {LINE} FROM invoice_lines UNION ALL SELECT DeliveryID, {LINE} FROM invoice_feed)),
+        FROM (SELECT NULL AS DeliveryID, {LINE} FROM invoice_lines
+              UNION ALL SELECT DeliveryID, {LINE} FROM invoice_feed)),
     judged AS (SELECT *, IsNew AND ({IS_SALE} OR {IS_RETURN}) IS TRUE AS IsAdded FROM numbered)
     SELECT DeliveryID, count(*) AS Received, count(*) FILTER (NOT IsNew) AS Repeated,
         count(*) FILTER (IsNew AND NOT IsAdded) AS Rejected, count(*) FILTER (IsAdded AND Quantity > 0) AS SalesAdded,
@@ -59,12 +65,15 @@ def _merge(statement: str, key: str, previous: str) -> str:
         FROM later LEFT JOIN earlier ON earlier.{key} = later.{key}"""
 
 
-DIM_CUSTOMER_UPSERT_SQL = _merge("SELECT * REPLACE (Monetary::DOUBLE AS Monetary) FROM dim_customer", "CustomerID", "Segment")
+DIM_CUSTOMER_UPSERT_SQL = _merge(
+    "SELECT * REPLACE (Monetary::DOUBLE AS Monetary) FROM dim_customer", "CustomerID", "Segment"
+)
 
 DIM_PRODUCT_UPSERT_SQL = _merge("SELECT * FROM dim_product", "StockCode", "Description")
 
 COHORT_RESTATEMENT_SQL = f"""{_versions("SELECT * FROM cohort_cells")}
-    SELECT CohortMonth, MonthsElapsed, coalesce(earlier.Active, 0) AS ActiveBefore, coalesce(later.Active, 0) AS ActiveAfter
+    SELECT CohortMonth, MonthsElapsed,
+        coalesce(earlier.Active, 0) AS ActiveBefore, coalesce(later.Active, 0) AS ActiveAfter
     FROM earlier FULL JOIN later USING (CohortMonth, MonthsElapsed) WHERE ActiveBefore <> ActiveAfter"""
 
 STREAM_CLEAN_TRANSACTIONS_SQL = with_views("SELECT * FROM clean_retail", FEED)

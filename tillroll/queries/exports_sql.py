@@ -95,7 +95,8 @@ _VIOLATIONS = {
     },
     "rfm": {
         "rfm_columns": "0",
-        "score_range": "count(*) FROM {customer_rfm} WHERE NOT list_has_all([1, 2, 3, 4, 5], [R_Score, F_Score, M_Score])",
+        "score_range": """count(*) FROM {customer_rfm}
+            WHERE NOT list_has_all([1, 2, 3, 4, 5], [R_Score, F_Score, M_Score])""",
         "score_sum": "count(*) FROM {customer_rfm} WHERE R_Score + F_Score + M_Score <> RFM_Score",
         "no_nulls": "count(*) FROM {customer_rfm} WHERE Recency + Frequency + Monetary + RFM_Score IS NULL",
         "valid_segments": "count(*) FROM {customer_rfm} WHERE Segment = 'Unknown'",
@@ -117,9 +118,11 @@ _VIOLATIONS = {
         "returns_magnitude": "count(*) FROM {fact_returns} WHERE Quantity < 0 OR Revenue < 0",
         "sales_numeric": "count(*) FROM {fact_sales} WHERE NOT regexp_full_match(InvoiceNo, '[0-9]+')",
         "product_unique": "count(*) - count(DISTINCT upper(StockCode)) FROM {dim_product}",
-        "calendar_contiguous": "count(*) <> max(Date) - min(Date) + 1 OR count(*) <> count(DISTINCT Date) FROM {dim_date}",
+        "calendar_contiguous": """count(*) <> max(Date) - min(Date) + 1 OR count(*) <> count(DISTINCT Date)
+            FROM {dim_date}""",
         "unknown_member": "count(*) = 0 FROM {dim_customer} WHERE CustomerID = -1",
-        "sales_count": "count(*) <> (SELECT count(*) FROM {fact_sales}) FROM {clean_retail} WHERE TransactionType = 'Sale'",
+        "sales_count": """count(*) <> (SELECT count(*) FROM {fact_sales})
+            FROM {clean_retail} WHERE TransactionType = 'Sale'""",
         "returns_count": """count(*) <> (SELECT count(*) FROM {fact_returns})
             FROM {clean_retail} WHERE TransactionType = 'Return'""",
     },
@@ -150,7 +153,8 @@ _RECORDS = rf"""
         WHEN LineText IN ('', '{",".join(_NAMES)}') THEN 'Skipped'
         WHEN NOT regexp_full_match(LineText, '{_RECORD}') THEN 'BadShape'
         WHEN InvoiceNo IS NULL OR StockCode IS NULL OR InvoiceDate IS NULL THEN 'MissingRequired'
-        WHEN NOT regexp_full_match(Quantity, '-?[0-9]+') OR (Quantity IS NOT NULL AND try_cast(Quantity AS BIGINT) IS NULL)
+        WHEN NOT regexp_full_match(Quantity, '-?[0-9]+')
+            OR (Quantity IS NOT NULL AND try_cast(Quantity AS BIGINT) IS NULL)
             OR NOT regexp_full_match(UnitPrice, '-?0*[0-9]{{1,9}}(\.[0-9]{{1,3}})?')
             OR NOT regexp_full_match(CustomerID, '[0-9]+(\.0)?')
             OR (CustomerID IS NOT NULL AND try_cast(split_part(CustomerID, '.', 1) AS BIGINT) IS NULL)

@@ -80,7 +80,8 @@ def net_revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_brief(spark: SparkSession, data_dir: str) -> DataFrame:
     """One brief per segment: what it is, what it is worth and what to do."""
     data = Dataset(spark, data_dir)
-    return with_doubles(dashboard.campaign_brief(model.facts(data.account_lines), _scores(data), data.lookups.segment_catalog))
+    facts = model.facts(data.account_lines)
+    return with_doubles(dashboard.campaign_brief(facts, _scores(data), data.lookups.segment_catalog))
 
 
 def segment_top_products(spark: SparkSession, data_dir: str) -> DataFrame:

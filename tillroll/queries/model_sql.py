@@ -37,7 +37,8 @@ KPI_MONTH_OVER_MONTH_SQL = with_views(f"""
           LEFT JOIN facts USING (Month) GROUP BY Month)""")
 
 DAILY_REVENUE_ORDERS_SQL = with_views(f"""
-    SELECT DateKey, Date, NetRevenue, Orders FROM (SELECT DateKey, Date, {KPI_COLUMNS} FROM facts GROUP BY DateKey, Date)""")
+    SELECT DateKey, Date, NetRevenue, Orders
+    FROM (SELECT DateKey, Date, {KPI_COLUMNS} FROM facts GROUP BY DateKey, Date)""")
 
 SEGMENT_HOURLY_ORDERS_SQL = with_views("""
     SELECT Segment, Hour, count(DISTINCT InvoiceNo) AS Orders

@@ -16,7 +16,8 @@ PRODUCT_SEGMENT_MATRIX_SQL = with_views("""
 PRODUCTS_BOUGHT_TOGETHER_SQL = with_views("""
     WITH members AS (
         SELECT *, count(*) OVER (PARTITION BY StockCode) AS Held
-        FROM (SELECT DISTINCT InvoiceNo, StockCode FROM sales WHERE StockCode NOT IN (SELECT StockCode FROM service_codes)))
+        FROM (SELECT DISTINCT InvoiceNo, StockCode FROM sales
+              WHERE StockCode NOT IN (SELECT StockCode FROM service_codes)))
     SELECT own.StockCode,
         row_number() OVER (PARTITION BY own.StockCode ORDER BY count(*) DESC, other.StockCode)::INT AS Place,
         other.StockCode AS Companion, count(*) AS Baskets, count(*) / own.Held AS Confidence,
@@ -32,7 +33,8 @@ PRODUCT_IDENTITY_GROUPS_SQL = with_views(f"""
     reached(StockCode, Origin) AS (
         SELECT DISTINCT StockCode, StockCode FROM clean_retail WHERE StockCode NOT IN (SELECT a FROM links WHERE b < a)
         UNION SELECT b, Origin FROM reached JOIN links ON a = StockCode WHERE b > Origin)
-    SELECT StockCode, GroupCode, count(*) OVER own_group AS GroupSize, (sum(Net) OVER own_group)::DOUBLE AS GroupNetRevenue
+    SELECT StockCode, GroupCode, count(*) OVER own_group AS GroupSize,
+        (sum(Net) OVER own_group)::DOUBLE AS GroupNetRevenue
     FROM (SELECT StockCode, min(Origin) AS GroupCode FROM reached GROUP BY StockCode)
     JOIN (SELECT StockCode, sum(Quantity * UnitPrice) AS Net FROM clean_retail GROUP BY StockCode) USING (StockCode)
     WINDOW own_group AS (PARTITION BY GroupCode)""")

@@ -74,7 +74,7 @@ def missing_customer_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def service_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postage, fee and manual codes that occur, and how often."""
     data = Dataset(spark, data_dir)
-    return profiling.service_code_audit(data.distinct, data.lookups.service_codes)
+    return profiling.service_code_audit(data.log, data.lookups.service_codes)
 
 
 def description_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,8 +61,8 @@ ADJUSTMENT_INVOICES_SQL = with_views("SELECT * FROM distinct_lines WHERE Invoice
 
 GUEST_ORDER_SHARE_SQL = f"""
     SELECT *, {percent("GuestOrders", "AllInvoices", 2)} AS GuestPct
-    FROM (SELECT count(DISTINCT InvoiceNo) FILTER (CustomerID IS NULL AND Quantity > 0 AND UnitPrice > 0) AS GuestOrders,
-              count(DISTINCT InvoiceNo) AS AllInvoices
+    FROM (SELECT count(DISTINCT InvoiceNo) FILTER (CustomerID IS NULL AND Quantity > 0 AND UnitPrice > 0)
+              AS GuestOrders, count(DISTINCT InvoiceNo) AS AllInvoices
           FROM invoice_lines)"""
 
 MISSING_CUSTOMER_BY_MONTH_SQL = with_views(f"""
@@ -73,7 +73,8 @@ MISSING_CUSTOMER_BY_MONTH_SQL = with_views(f"""
 SERVICE_CODE_AUDIT_SQL = with_views("""
     SELECT upper(StockCode) AS StockCode, count(*) AS LineCount,
         first(Description ORDER BY InvoiceDate, Description) FILTER (Description IS NOT NULL) AS Example
-    FROM distinct_lines WHERE upper(StockCode) IN (SELECT StockCode FROM service_codes UNION SELECT 'PADS') GROUP BY 1""")
+    FROM distinct_lines WHERE upper(StockCode) IN (SELECT StockCode FROM service_codes UNION SELECT 'PADS')
+    GROUP BY 1""")
 
 DESCRIPTION_CONFLICTS_SQL = """
     SELECT upper(StockCode) AS StockCode, count(DISTINCT Description) AS Descriptions
@@ -93,7 +94,8 @@ RETURNS_SUMMARY_SQL = with_views(f"""
     FROM (SELECT *, InvoiceNo LIKE 'C%' AS IsCredit FROM distinct_lines)""")
 
 TOP_RETURNED_PRODUCTS_SQL = with_views("""
-    SELECT row_number() OVER (ORDER BY Amount DESC, Description)::INT AS Place, Description, Amount::DOUBLE AS ReturnedValue
+    SELECT row_number() OVER (ORDER BY Amount DESC, Description)::INT AS Place, Description,
+        Amount::DOUBLE AS ReturnedValue
     FROM (SELECT Description, coalesce(sum(abs(Quantity) * UnitPrice), 0) AS Amount
           FROM distinct_lines WHERE InvoiceNo LIKE 'C%' AND Description IS NOT NULL GROUP BY Description)
     QUALIFY Place <= 10""")

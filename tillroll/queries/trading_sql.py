@@ -18,7 +18,8 @@ SALES_OVERVIEW_SQL = with_views(f"""
     FROM distinct_lines WHERE {IS_SALE}""")
 
 MONTHLY_SALES_SQL = with_views("""
-    SELECT MonthStart::DATE AS MonthStart, coalesce(sum(Amount), 0)::DOUBLE AS Revenue, count(DISTINCT InvoiceNo) AS Orders
+    SELECT MonthStart::DATE AS MonthStart, coalesce(sum(Amount), 0)::DOUBLE AS Revenue,
+        count(DISTINCT InvoiceNo) AS Orders
     FROM (SELECT unnest(generate_series(date_trunc('month', min(InvoiceDate))::TIMESTAMP, max(InvoiceDate),
           INTERVAL 1 MONTH)) AS MonthStart FROM sales) months
     LEFT JOIN sales ON date_trunc('month', InvoiceDate) = months.MonthStart GROUP BY 1""")
@@ -34,7 +35,8 @@ ORDERS_BY_HOUR_SQL = with_views(
 
 TOP_COUNTRIES_SQL = with_views(f"""
     SELECT row_number() OVER (ORDER BY country_totals.Revenue DESC, Country)::INT AS Place, Country,
-        Revenue::DOUBLE AS Revenue, Orders, Customers, {percent("country_totals.Revenue", "Everywhere", 1)} AS RevenuePct
+        Revenue::DOUBLE AS Revenue, Orders, Customers,
+        {percent("country_totals.Revenue", "Everywhere", 1)} AS RevenuePct
     FROM country_totals QUALIFY Place <= 10""")
 
 # The true figures that `approx_country_reach` estimates.
@@ -62,7 +64,8 @@ ORDER_VALUE_DISTRIBUTION_SQL = with_views(capped_histogram(_ORDER_VALUES, 40, "O
 
 UNIT_PRICE_DISTRIBUTION_SQL = with_views(f"""
     SELECT Bin::INT AS Bin, (Bin - 1)::DOUBLE AS LowerEdge, Bin::DOUBLE AS UpperEdge, count(Value) AS LineCount
-    FROM generate_series(1, 20) bins(Bin) LEFT JOIN ({_PRICES}) ON least(floor(Value) + 1, 20) = Bin GROUP BY bins.Bin""")
+    FROM generate_series(1, 20) bins(Bin) LEFT JOIN ({_PRICES}) ON least(floor(Value) + 1, 20) = Bin
+    GROUP BY bins.Bin""")
 
 ORDER_STATISTICS_SQL = with_views(f"""
     {summary(_ORDER_UNITS, "'units_per_order' AS Measure", places=1)}

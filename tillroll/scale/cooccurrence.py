@@ -24,6 +24,7 @@ from tillroll import schemas
 from tillroll.functions.exact import total, whole_quotient
 from tillroll.scale.joins import look_up
 from tillroll.scale.ordering import SortedRanges, top_per_group
+from tillroll.scale.parallel import spread
 from tillroll.sources.literals import literal_table
 from tillroll.sources.scratch import checkpoint
 
@@ -38,7 +39,7 @@ def top_companions(members: DataFrame, n: int, large_basket: int = 2_000, stripe
     """The `n` items that share most baskets with each item, ties going to the lower item.
 
     `members` holds distinct rows of Basket and Item, and is read several times. The result has Item,
-    Place, Companion, Shared, and the baskets of each alone in ItemBaskets and CompanionBaskets.
+    Place, Companion and four numbers of baskets: Shared, ItemBaskets, CompanionBaskets and AllBaskets.
     `large_basket` and `stripe_work` bound the size of arrays and tasks; they never change the result.
     """
     sizes = checkpoint(members.groupBy("Basket").agg(F.count("*").alias("Size")))
@@ -49,22 +50,22 @@ def top_companions(members: DataFrame, n: int, large_basket: int = 2_000, stripe
 
     ordinary = sized.where((F.col("Giant") == 0) & (F.col("Size") > 1))
     stripes = _stripes(look_up(ordinary, items.drop("Baskets"), "Item"), large_basket)
-    # Stripes are small in bytes and heavy in work, so their partitions must not be merged by size.
-    spread = stripes.repartition(_partitions(members), "Stripe").groupBy("Stripe", "IsPartial")
-    counts = spread.applyInArrow(_stripe_counter(n + 1), _COUNTS)
+    # One more than n is kept, since an item is among its own companions until the end.
+    counts = spread(stripes, "Stripe").groupBy("Stripe", "IsPartial").applyInArrow(_stripe_counter(n + 1), _COUNTS)
     if giants:
         counts = counts.unionByName(_giant_companions(items, n + 1))
 
-    in_giants = F.bit_count(F.col("Code").bitwiseAND(F.col("Other")).bitwiseAND(GIANT_MASK))
-    pairs = counts.where(F.col("Code") != F.col("Other")).groupBy("Code", "Other")
-    best = top_per_group(pairs.agg((F.sum("Shared") + in_giants).alias("Shared")), ["Code"], [F.desc("Shared"), "Other"], n)
     names = items.select("Code", "Item", "Baskets")
-    named = checkpoint(best.join(names.toDF("Code", "Item", "ItemBaskets"), "Code"))
-    return look_up(named, names.toDF("Other", "Companion", "CompanionBaskets"), "Other").drop("Code", "Other")
+    best = checkpoint(_leaders(counts, n).join(names.toDF("Code", "Item", "ItemBaskets"), "Code"))
+    named = look_up(best, names.toDF("Other", "Companion", "CompanionBaskets"), "Other")
+    return named.drop("Code", "Other").withColumn("AllBaskets", F.lit(sizes.count()))
 
 
-def _partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _leaders(counts: DataFrame, n: int) -> DataFrame:
+    """Add up the stripes' counts and the shared giants, and keep each item's best."""
+    in_giants = F.expr(f"bit_count(Code & Other & {GIANT_MASK})")
+    totals = counts.where("Code != Other").groupBy("Code", "Other").agg((F.sum("Shared") + in_giants).alias("Shared"))
+    return top_per_group(totals, ["Code"], [F.desc("Shared"), "Other"], n)
 
 
 def _giant_bit(giants: Sequence) -> Column:
@@ -75,7 +76,9 @@ def _giant_bit(giants: Sequence) -> Column:
 def _numbered_items(sized: DataFrame, stripe_work: int) -> DataFrame:
     """Each Item with its Baskets, its Code and the consecutive stripes that count for it."""
     items = sized.groupBy("Item").agg(
-        F.count("*").alias("Baskets"), F.bit_or("Giant").alias("Giants"), total("Size", F.col("Giant") == 0).alias("Work")
+        F.count("*").alias("Baskets"),
+        F.bit_or("Giant").alias("Giants"),
+        total("Size", F.col("Giant") == 0).alias("Work"),
     )
     cores = sized.sparkSession.sparkContext.defaultParallelism
     budget = F.least(F.lit(stripe_work), whole_quotient(F.col("Total"), 4 * cores) + 1)
@@ -101,15 +104,15 @@ def _stripes(members: DataFrame, piece_size: int) -> DataFrame:
         .select(
             *piece,
             "Code",
-            (F.pmod(F.hash("Code"), pieces) == F.col("Piece")).alias("InPiece"),
+            F.when(F.pmod(F.hash("Code"), pieces) == F.col("Piece"), F.col("Code")).alias("InPiece"),
             (F.col("FirstStripe") + F.pmod(F.xxhash64(*piece), "Stripes")).alias("Stripe"),
             (F.col("Stripes") > 1).alias("IsPartial"),
         )
         .repartition(*piece)
         .groupBy(*piece, "Stripe", "IsPartial")
-        .agg(F.collect_list("Code").alias("Items"), F.collect_list(F.when(F.col("InPiece"), F.col("Code"))).alias("Own"))
+        .agg(F.collect_list("Code").alias("Items"), F.collect_list("InPiece").alias("InPiece"))
     )
-    whole_piece = F.flatten(F.collect_list("Own").over(Window.partitionBy(piece)))
+    whole_piece = F.flatten(F.collect_list("InPiece").over(Window.partitionBy(piece)))
     return per_stripe.select("Stripe", "IsPartial", "Items", whole_piece.alias("Others"))
 
 

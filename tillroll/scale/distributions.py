@@ -54,7 +54,8 @@ class Distribution:
             hundredths = f"(Total - 1) * {percent}"
             marks[f"{name} below"] = f"{hundredths} div 100 + 1"
             marks[f"{name} above"] = f"{hundredths} div 100 + 2"
-            share = f"CASE Mark WHEN '{name} below' THEN 100 - {hundredths} % 100 WHEN '{name} above' THEN {hundredths} % 100 END"
+            beyond = f"{hundredths} % 100"
+            share = f"CASE Mark WHEN '{name} below' THEN 100 - {beyond} WHEN '{name} above' THEN {beyond} END"
             quantiles.append(F.expr(f"sum(Value * {share}) / 100").alias(name))
         return self._sorted.reaching(marks).groupBy(*self._keys).agg(*quantiles)
 
@@ -79,7 +80,8 @@ class Distribution:
             rounded["Mean"] = rounded_ratio("Total", "ValueCount", decimals)
             is_measure = F.col("Measure") == measure
             figures = {name: F.when(is_measure, rounded[name]).otherwise(figure) for name, figure in figures.items()}
-        found = sums.select(*self._keys, "ValueCount", *(figure.cast("double").alias(name) for name, figure in figures.items()))
+        doubles = (figure.cast("double").alias(name) for name, figure in figures.items())
+        found = sums.select(*self._keys, "ValueCount", *doubles)
         groups = literal_table(sums.sparkSession, expected, schemas.schema(**dict.fromkeys(self._keys, schemas.TEXT)))
         return groups.join(F.broadcast(found), self._keys, "left").fillna(0, ["ValueCount"])
 

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.scale.parallel import spread
+
 
 def numbered_copies(df: DataFrame, count: str, number: str, chunk: int = 100_000) -> DataFrame:
     """Repeat each row `count` times, at least once, with `number` running from 1.
@@ -15,7 +17,7 @@ def numbered_copies(df: DataFrame, count: str, number: str, chunk: int = 100_000
     """
     chunks = df.withColumn("_from", F.explode(F.sequence(F.lit(1), count, F.lit(chunk))))
     numbers = F.sequence("_from", F.least(F.col("_from") + (chunk - 1), count))
-    return chunks.repartition(*chunks.columns).withColumn(number, F.explode(numbers)).drop("_from")
+    return spread(chunks, *chunks.columns).withColumn(number, F.explode(numbers)).drop("_from")
 
 
 def fill_months(

@@ -8,40 +8,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
+from tillroll.sources.scratch import checkpoint
+
 HOT_KEYS = 1000
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Measure `df` and compare it with the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = _broadcast_limit(df.sparkSession)
+def fits_broadcast(df: DataFrame, limit: int | None = None) -> bool:
+    """Measure `df` against `limit` bytes, by default the session's `spark.sql.autoBroadcastJoinThreshold`."""
+    limit = _broadcast_limit(df.sparkSession) if limit is None else limit
     if limit <= 0:
         return False
-    row_bytes = F.lit(8 + 8 * len(df.columns))
-    for field in df.schema:
-        if isinstance(field.dataType, (StringType, ArrayType)):
-            row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    (measured,) = df.agg(F.sum(row_bytes)).collect()
-    return (measured[0] or 0) <= limit
+    varying = [field.name for field in df.schema if isinstance(field.dataType, (StringType, ArrayType))]
+    widths = [str(8 + 8 * len(df.columns)), *(f"coalesce(octet_length(string(`{name}`)), 0)" for name in varying)]
+    ((measured,),) = df.selectExpr(f"coalesce(sum({' + '.join(widths)}), 0)").collect()
+    return measured <= limit
 
 
 def look_up(facts: DataFrame, dimension: DataFrame, key: str, hot_keys: int = HOT_KEYS) -> DataFrame:
     """Left-join `facts` to a `dimension` with one row per `key`. Both should be cheap to read twice.
 
-    A dimension that is measured to be small is broadcast. Of a larger one, only the rows of the
-    `hot_keys` commonest keys are. Facts with those keys, or without a key, need nothing more from
-    the shuffle join and are scattered over all its tasks; no other key can hold more than
-    1 / `hot_keys` of the facts.
+    A dimension that is measured to be small is broadcast. Otherwise a frequent-items sketch names at
+    most `hot_keys` keys, among them all that hold more than 1 / `hot_keys` of the facts, and only
+    their rows are broadcast. Facts with those keys, or with none, need nothing from the shuffle
+    join and are scattered over all its tasks.
     """
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), key, "left")
 
     attributes = F.struct(*(name for name in dimension.columns if name != key))
-    commonest = facts.groupBy(key).count().orderBy(F.desc("count"), key).limit(hot_keys).select(key)
+    commonest = checkpoint(facts.freqItems([key], 1 / hot_keys).select(F.explode(f"{key}_freqItems").alias(key)))
     known = dimension.join(F.broadcast(commonest), key, "left_semi").select(key, attributes.alias("_hot_row"))
     hot = commonest.join(F.broadcast(known), key, "left").withColumn("_hot", F.lit(True))
 
     is_settled = F.col("_hot").isNotNull() | F.col(key).isNull()
-    scattered = F.hash(*facts.columns).cast(facts.schema[key].dataType)
+    # The partition number parts identical rows. Unlike a random salt, it is the same when a task is retried.
+    scattered = F.hash(*facts.columns, F.spark_partition_id()).cast(facts.schema[key].dataType)
     routed = facts.join(F.broadcast(hot), key, "left").withColumn(
         "_route", F.when(is_settled, scattered).otherwise(F.col(key))
     )

@@ -57,7 +57,9 @@ class SortedRanges:
     def _ranges(self) -> DataFrame:
         """One row per range and group, with what lies before it in that group."""
         totals = self._sorted.groupBy("_range", *self._by).agg(
-            F.expr("count(*) AS _rows"), F.expr("min(_serial) AS _first"), F.expr(f"sum({self._weight or 1}) AS _weight")
+            F.expr("count(*) AS _rows"),
+            F.expr("min(_serial) AS _first"),
+            F.expr(f"sum({self._weight or 1}) AS _weight"),
         )
         so_far, overall = _frame(self._by, "_range"), _frame(self._by, "_range", "UNBOUNDED FOLLOWING")
         return totals.coalesce(1).selectExpr(

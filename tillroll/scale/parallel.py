@@ -1,4 +1,4 @@
-"""Submitting independent Spark jobs side by side, so that small ones fill the gaps of large ones."""
+"""Keeping all cores busy where Spark would not do so by itself."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.util import inheritable_thread_target
 
 Item = TypeVar("Item")
@@ -15,8 +15,13 @@ Result = TypeVar("Result")
 CONCURRENT_JOBS = 8
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows that are small but stand for much work. Adaptive execution would merge them by their size."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Call `job` for every item and return the results in order.
+    """Call `job` for every item, several at once, and return the results in order.
 
     The jobs keep the caller's job group and scheduler pool. If one fails the others still finish,
     and then the first failure is raised.

@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StructField, StructType, TimestampType
 
 from tillroll import schemas
+from tillroll.scale.joins import fits_broadcast
 from tillroll.sources import defaults, folders, formats
 from tillroll.sources.literals import literal_table
 
+CODE_LIST_BYTES = 10 * 1024**2
+
 
 class MissingColumnsError(ValueError):
     """An input lacks columns that its schema declares."""
@@ -54,11 +57,11 @@ class Lookups:
 
     @cached_property
     def country_codes(self) -> DataFrame:
-        return self._read("country_codes", schemas.COUNTRY_CODES, defaults.COUNTRY_CODES)
+        return _broadcast_if_short(self._read("country_codes", schemas.COUNTRY_CODES, defaults.COUNTRY_CODES))
 
     @cached_property
     def service_codes(self) -> DataFrame:
-        return self._read("service_codes", schemas.SERVICE_CODES, defaults.SERVICE_CODES)
+        return _broadcast_if_short(self._read("service_codes", schemas.SERVICE_CODES, defaults.SERVICE_CODES))
 
     @cached_property
     def segment_catalog(self) -> DataFrame:
@@ -75,6 +78,11 @@ def table_path(folder: str, name: str) -> str:
     return folders.join(folder, f"{name}.parquet")
 
 
+def _broadcast_if_short(codes: DataFrame) -> DataFrame:
+    """Most lines share one country, so a code list is broadcast even where the session broadcasts nothing."""
+    return F.broadcast(codes) if fits_broadcast(codes, CODE_LIST_BYTES) else codes
+
+
 def _without_zone(kind: DataType) -> DataType:
     return schemas.WALL_CLOCK if isinstance(kind, TimestampType) else kind
 

@@ -46,8 +46,8 @@ def parse_records(file_lines: DataFrame) -> DataFrame:
     line = F.col("LineText")
     split = file_lines.withColumn("_fields", F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD)))
     texts = {name: F.col(f"_text{name}") for name in LINE_COLUMNS}
-    unquoted = split.withColumns({f"_text{name}": _unquoted(F.get("_fields", n)) for n, name in enumerate(LINE_COLUMNS)})
-    typed = unquoted.withColumns({name: _typed(name, text) for name, text in texts.items()})
+    unquoted = {f"_text{name}": _unquoted(F.get("_fields", place)) for place, name in enumerate(LINE_COLUMNS)}
+    typed = split.withColumns(unquoted).withColumns({name: _typed(name, text) for name, text in texts.items()})
 
     is_well_formed = (F.size("_fields") == len(LINE_COLUMNS)) & (F.array_join("_fields", ",") == line)
     outcome = (

@@ -19,6 +19,10 @@ from tillroll.sources import folders, formats
 from tillroll.sources.literals import literal_table
 
 
+# Every so many loads a keyed table is written whole, so that reading it never merges more than these.
+COMPACT_EVERY = 16
+
+
 @dataclass(frozen=True)
 class JournalTable:
     """By default a load's rows are added to the earlier ones.
@@ -32,8 +36,16 @@ class JournalTable:
     key: tuple[str, ...] = ()
     snapshot: bool = False
 
+    def first_needed(self, latest: int) -> int:
+        """The earliest load that a reader of load `latest` needs. Those before it are only history."""
+        if self.snapshot:
+            return latest
+        return latest - latest % COMPACT_EVERY if self.key else 0
+
 
 class Journal:
+    """The tables below `root`, as of its finished loads."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root)
@@ -45,16 +57,13 @@ class Journal:
 
     def read(self, table: JournalTable, loads: int | None = None) -> DataFrame:
         """A table as it stands, or as it stood after the first `loads` loads."""
-        numbers = range(self.load_count() if loads is None else loads)
-        if not numbers:
+        loads = self.load_count() if loads is None else loads
+        if loads == 0:
             return literal_table(self.spark, [], table.schema).limit(0)
-        paths = [self.path(table, number) for number in (numbers[-1:] if table.snapshot else numbers)]
+        paths = [self.path(table, number) for number in range(table.first_needed(loads - 1), loads)]
         reader = self.spark.read.schema(table.schema).option("basePath", folders.join(self.root, table.name))
         rows = reader.parquet(*paths)
-        if table.key and len(paths) > 1:
-            newest_first = Window.partitionBy(*table.key).orderBy(F.desc("load"))
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") == 1)
-        return rows.select(table.schema.names)
+        return (_newest(rows, table.key) if table.key and len(paths) > 1 else rows).select(table.schema.names)
 
     def path(self, table: JournalTable, load: int) -> str:
         return folders.join(self.root, table.name, f"load={load}")
@@ -79,8 +88,17 @@ class Load:
         return self._journal.read(table, self.number)
 
     def write(self, table: JournalTable, rows: DataFrame) -> None:
+        """Store this load's rows of a table."""
+        if table.key and 0 < self.number == table.first_needed(self.number):
+            earlier = self.before(table).withColumn("load", F.lit(0))
+            rows = _newest(rows.withColumn("load", F.lit(self.number)).unionByName(earlier), table.key)
         formats.replace(rows.to(table.schema), self._journal.path(table, self.number))
 
     def after(self, table: JournalTable) -> DataFrame:
         """The table with what this load has written to it."""
         return self._journal.read(table, self.number + 1)
+
+
+def _newest(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("load")))
+    return rows.withColumn("_age", age).where(F.col("_age") == 1)

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import atexit
+import posixpath
 import tempfile
 import threading
 import uuid
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,10 +24,11 @@ def shared_folder(spark: SparkSession) -> str:
     Where that is unset, a session on one machine gets a temporary folder that lasts until Python
     exits. On a cluster it is an error, since executors could not read each other's files.
     """
-    context = spark.sparkContext
+    context, named = spark.sparkContext, spark.conf.get(SHARED_FOLDER_SETTING, None)
     with _choosing_folder:
-        if context.getCheckpointDir() is None:
-            context.setCheckpointDir(spark.conf.get(SHARED_FOLDER_SETTING, None) or _local_folder(context.master))
+        current = context.getCheckpointDir()
+        if current is None or (named and not _is_below(current, named)):
+            context.setCheckpointDir(named or _local_folder(context.master))
     return context.getCheckpointDir()
 
 
@@ -47,6 +50,10 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _is_below(folder: str, parent: str) -> bool:
+    return posixpath.dirname(folder).endswith(posixpath.normpath(urlsplit(parent).path).lstrip("./"))
+
+
 def _local_folder(master: str) -> str:
     if not master.startswith("local"):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")

@@ -13,7 +13,9 @@ from tillroll.sources.scratch import checkpoint
 from tillroll.streaming.deliveries import start
 
 
-def keep_customer_metrics(deliveries: DataFrame, log: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
+def keep_customer_metrics(
+    deliveries: DataFrame, log: DataFrame, output: str, every: str | None = None
+) -> StreamingQuery:
     """Insert or update the stored totals of every customer whom a batch brings new sales.
 
     Deliveries can repeat lines of the log, which is too large to copy into stream state. Each batch
