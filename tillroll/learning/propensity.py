@@ -1,4 +1,4 @@
-"""The chance that a customer buys again soon, learned from how the period before turned out."""
+"""The chance that a customer buys again soon, learned from how earlier periods turned out."""
 
 from __future__ import annotations
 
@@ -6,41 +6,50 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import days_before, whole_days
+from tillroll.functions.dates import whole_days
 from tillroll.functions.lines import has_customer
 from tillroll.learning.training import back_test_cutoff, training_rows
 from tillroll.sources.literals import constant
-from tillroll.sources.scratch import checkpoint, stored
+from tillroll.sources.scratch import checkpoint
+
+# Four periods of 90 days cover a year, so that no single season sets the level of the estimates.
+TRAINING_PERIODS = 4
+# The fewest cases of the rarer outcome for which a regression weight means anything.
+CASES_PER_FEATURE = 5
 
 
 def repurchase_propensity(sales: DataFrame, horizon_days: int = 90, back_test_days: int = 90) -> DataFrame:
     """Each customer's Probability of a sale within `horizon_days` of the cutoff, and whether one followed.
 
     The cutoff lies `back_test_days` before the latest sale; 0 scores today's customers for a real
-    campaign. A logistic regression is fitted to how customers stood one horizon before the cutoff
-    and what they did up to it, so no later line reaches the model. Repeated lines have no effect.
+    campaign. A logistic regression is fitted to the periods before the cutoff: how customers stood
+    when each began, and whether they bought during it. So no later line reaches the model. Repeated
+    lines have no effect.
     """
-    visits = stored(sales.where(has_customer()).select("CustomerID", "InvoiceNo", "InvoiceDate").distinct())
+    visits = checkpoint(sales.where(has_customer()).select("CustomerID", "InvoiceNo", "InvoiceDate").distinct())
     cutoff = back_test_cutoff(visits, back_test_days)
-    opening = constant(visits, F.min("InvoiceDate"))
-    # A log too short for a whole horizon still gives its first half as the history to learn from.
-    earlier = F.greatest(days_before(cutoff, horizon_days), opening + (cutoff - opening) / 2)
+    # A log too short for a whole period still gives its first half as the history to learn from.
+    half_history = (cutoff - constant(visits, F.min("InvoiceDate"))) / 2
+    length = F.least(F.make_dt_interval(F.lit(horizon_days)), F.abs(half_history))
 
-    standings = checkpoint(_standings(visits, earlier, cutoff))
-    probability = _fit(standings.where("IsTraining"))
-    current = standings.where(~F.col("IsTraining"))
+    standings = checkpoint(_standings(visits, cutoff, length))
+    probability = _fit(standings.where(F.col("PeriodsBack") > 0), horizon_days)
+    current = standings.where(F.col("PeriodsBack") == 0)
     return current.select("CustomerID", "Recency", "Frequency", "Repurchased", probability.alias("Probability"))
 
 
-def _standings(visits: DataFrame, earlier: Column, cutoff: Column) -> DataFrame:
-    """Every customer as they stood at each of the two moments, and whether they bought after it."""
-    at, is_training = F.col("InvoiceDate"), F.col("IsTraining")
-    moment = F.when(is_training, earlier).otherwise(cutoff)
-    viewed = visits.withColumn("IsTraining", F.explode(F.lit([True, False]))).where(~is_training | (at <= cutoff))
-    invoices = viewed.groupBy("IsTraining", "CustomerID", "InvoiceNo").agg(
-        F.min(F.when(at <= moment, whole_days(at, moment))).alias("Age"), F.bool_or(at > moment).alias("IsLater")
+def _standings(visits: DataFrame, cutoff: Column, length: Column) -> DataFrame:
+    """Every customer as they stood at the cutoff and at the start of each earlier period, and what followed."""
+    at, start, back = F.col("InvoiceDate"), F.col("Start"), F.col("PeriodsBack")
+    viewed = (
+        visits.withColumn("PeriodsBack", F.explode(F.sequence(F.lit(0), F.lit(TRAINING_PERIODS))))
+        .withColumn("Start", cutoff - length * back)
+        .where((back == 0) | (at <= start + length))
+    )
+    invoices = viewed.groupBy("PeriodsBack", "CustomerID", "InvoiceNo").agg(
+        F.min(F.when(at <= start, whole_days(at, start))).alias("Age"), F.bool_or(at > start).alias("IsLater")
     )
-    customers = invoices.groupBy("IsTraining", "CustomerID").agg(
+    customers = invoices.groupBy("PeriodsBack", "CustomerID").agg(
         F.min("Age").alias("Recency"),
         F.count("Age").alias("Frequency"),
         F.max("Age").alias("Tenure"),
@@ -51,13 +60,13 @@ def _standings(visits: DataFrame, earlier: Column, cutoff: Column) -> DataFrame:
     return customers.where(F.col("Frequency") > 0)
 
 
-def _fit(training: DataFrame) -> Column:
+def _fit(training: DataFrame, horizon_days: int) -> Column:
     """The learned probability, as an expression over the columns of the standings."""
     ((count, returned),) = training.agg(F.count("*"), F.count_if("Repurchased")).collect()
-    if returned in (0, count):
-        # With one outcome there is nothing to tell apart; this is Laplace's estimate of its rate.
-        return F.lit((returned + 1) / (count + 2))
     features = _features()
+    if min(returned, count - returned) < CASES_PER_FEATURE * len(features):
+        # Too little to learn from. By Laplace's rule of succession, k silent periods leave a chance of 1 / (k + 2).
+        return 1 / (F.col("Recency") / horizon_days + 2)
     rows = training_rows(training, count, features, F.col("Repurchased").cast("double").alias("label"))
     model = LogisticRegression(regParam=1 / count, tol=1e-4, maxIter=50).fit(rows)
     log_odds = model.intercept + sum(feature * float(weight) for feature, weight in zip(features, model.coefficients))
@@ -65,6 +74,7 @@ def _fit(training: DataFrame) -> Column:
 
 
 def _features() -> list[Column]:
+    """Long-tailed counts as logarithms, and the silence measured against the customer's own rhythm."""
     usual_gap = (F.col("Tenure") - F.col("Recency") + 30) / F.col("Frequency")
     counts = ("Recency", "Frequency", "Tenure", "OrdersLastQuarter", "OrdersLastYear")
     return [*map(F.log1p, counts), F.sqrt("Recency"), F.log1p(F.col("Recency") / usual_gap)]

@@ -106,6 +106,7 @@ def kpi_slices(facts: DataFrame, customers: DataFrame) -> DataFrame:
     lines = facts.select("CustomerID", *invoice, "Revenue", month_of_key("DateKey").alias("Month"))
     parts = (
         look_up(lines, customers.select("CustomerID", "Segment", "Country"), "CustomerID")
+        .fillna(UNKNOWN, ["Segment", "Country"])
         .groupBy(*SLICERS, *invoice)
         .agg(F.sum("Revenue").alias("Revenue"))
         .withColumn("Spanning", F.when(F.count("*").over(Window.partitionBy(invoice)) > 1, F.col("InvoiceNo")))

@@ -112,9 +112,13 @@ class Refresh:
             raise MissingTableError("table clean_retail has to be built, but no raw invoice log was given")
         for name in building:
             for needed in RECIPES[name].inputs:
-                if needed not in building and not self.warehouse.has(needed):
+                if needed in building:
+                    continue
+                if not self.warehouse.has(needed):
                     stage, root = RECIPES[name].stage, self.warehouse.root
                     raise MissingTableError(f"stage {stage} needs table {needed}, which is missing from {root}")
+                if not self._is_current(needed):
+                    logger.warning("%s is built from %s, which is older than its own inputs", name, needed)
 
     def _build(self, name: str) -> None:
         recipe = RECIPES[name]

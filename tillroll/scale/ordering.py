@@ -48,11 +48,15 @@ class SortedRanges:
 
         Marks are SQL expressions of Total and RowCount. Ranges that hold no mark are not shuffled.
         """
-        listed = ", ".join(f"struct('{name}' AS name, {mark} AS total)" for name, mark in marks.items())
+        listed = ", ".join(f"struct({mark} AS total, '{name}' AS name)" for name, mark in marks.items())
         in_range = f"filter(array({listed}), m -> m.total > _weight_before AND m.total <= _weight_through)"
-        in_row = f"filter(_marks, m -> m.total > RunningTotal - {self._weight or 1} AND m.total <= RunningTotal)"
         ranges = self._ranges().withColumn("_marks", F.expr(in_range)).where("size(_marks) > 0")
-        return self._accumulate(ranges).withColumn("Mark", F.expr(f"explode({in_row}.name)")).drop("_marks")
+        spans = ranges.selectExpr("*", "array_min(_marks.total) AS _lowest", "array_max(_marks.total) AS _highest")
+
+        before = f"RunningTotal - {self._weight or 1}"
+        in_row = f"filter(_marks, m -> m.total > {before} AND m.total <= RunningTotal)"
+        near = self._accumulate(spans).where(f"RunningTotal >= _lowest AND {before} < _highest")
+        return near.withColumn("Mark", F.expr(f"explode({in_row}.name)")).drop("_marks", "_lowest", "_highest")
 
     def _ranges(self) -> DataFrame:
         """One row per range and group, with what lies before it in that group."""

@@ -6,17 +6,18 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A refresh or a report generates more classes than the default cache of 100 keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Invoice lines compress to about ten bytes each, so Spark's smallest split of 4 MB would
     # hand a small log to a single core.
     "spark.sql.files.openCostInBytes": str(256 * 1024),
-    # A refresh or a report generates more classes than the default cache of 100 keeps.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -25,5 +26,22 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
     No result depends on these settings, so the library can be given any other session instead.
     """
-    builder = SparkSession.builder.appName("tillroll").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("tillroll").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    set_where_unset(spark, SQL_DEFAULTS)
+    if is_local(spark):
+        set_where_unset(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)})
+    return spark
+
+
+def set_where_unset(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Apply the `defaults` for which the session has no choice of its own, and return their names."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    return unset
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of the session's tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")

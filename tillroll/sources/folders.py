@@ -20,10 +20,11 @@ def modified_at(spark: SparkSession, path: str) -> int | None:
     return store.getFileStatus(target).getModificationTime() if store.exists(target) else None
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The names of a folder's entries; none if the folder does not exist."""
+def count_entries(spark: SparkSession, folder: str, pattern: str) -> int:
+    """How many names in a folder match a glob pattern; 0 if the folder does not exist."""
     store, target = _resolve(spark, folder)
-    return [entry.getPath().getName() for entry in store.listStatus(target)] if store.exists(target) else []
+    matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    return len(store.listStatus(target, matching)) if store.exists(target) else 0
 
 
 def absolute_path(spark: SparkSession, path: str) -> str:

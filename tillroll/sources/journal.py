@@ -52,8 +52,7 @@ class Journal:
 
     def load_count(self) -> int:
         """How many loads are finished. They are numbered from 0."""
-        markers = folders.names_in(self.spark, folders.join(self.root, "_loads"))
-        return sum(name.isdigit() for name in markers)
+        return folders.count_entries(self.spark, folders.join(self.root, "_loads"), "[0-9]*")
 
     def read(self, table: JournalTable, loads: int | None = None) -> DataFrame:
         """A table as it stands, or as it stood after the first `loads` loads."""

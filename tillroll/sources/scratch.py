@@ -11,6 +11,7 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.session import is_local
 from tillroll.sources import folders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -28,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _choosing_folder:
         current = context.getCheckpointDir()
         if current is None or (named and not _is_below(current, named)):
-            context.setCheckpointDir(named or _local_folder(context.master))
+            context.setCheckpointDir(named or _local_folder(spark))
     return context.getCheckpointDir()
 
 
@@ -54,8 +55,8 @@ def _is_below(folder: str, parent: str) -> bool:
     return posixpath.dirname(folder).endswith(posixpath.normpath(urlsplit(parent).path).lstrip("./"))
 
 
-def _local_folder(master: str) -> str:
-    if not master.startswith("local"):
+def _local_folder(spark: SparkSession) -> str:
+    if not is_local(spark):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     folder = tempfile.TemporaryDirectory(prefix="tillroll-", ignore_cleanup_errors=True)
     atexit.register(folder.cleanup)

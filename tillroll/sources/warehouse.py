@@ -36,7 +36,7 @@ class Table:
 
 # Sort orders end in tie-breakers, which also let the sort split a crowded first key over tasks.
 TABLES = {
-    "clean_retail": Table("clean", schemas.CLEAN, ("InvoiceDate", "InvoiceNo", "StockCode", "CustomerID", "Quantity")),
+    "clean_retail": Table("clean", schemas.CLEAN, tuple(dict.fromkeys(["InvoiceDate", *schemas.LINE_COLUMNS]))),
     "customer_rfm": Table("exports", schemas.CUSTOMER_RFM, ("-RFM_Score", "CustomerID")),
     "country_revenue": Table("exports", schemas.COUNTRY_REVENUE, ("-Revenue", "Country")),
     "segment_by_country": Table("exports", schemas.SEGMENT_BY_COUNTRY, ("Country", "-Revenue", "Segment")),

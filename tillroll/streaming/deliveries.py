@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillroll import schemas
+from tillroll.session import set_where_unset
 from tillroll.sources import folders
 
 # Bounds the work of one batch, and so of any one task, however far the job has fallen behind.
@@ -37,12 +38,10 @@ def start(spark: SparkSession, writer: DataStreamWriter, output: str, every: str
     through those that are there and stops. A query keeps the settings it was started with, so the
     session's own are put back at once.
     """
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
     triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    borrowed = set_where_unset(spark, STATE_SETTINGS)
     try:
-        for name in unset:
-            spark.conf.set(name, STATE_SETTINGS[name])
         return triggered.start(checkpointLocation=folders.join(output, "progress"))
     finally:
-        for name in unset:
+        for name in borrowed:
             spark.conf.unset(name)
