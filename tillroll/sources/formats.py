@@ -21,7 +21,7 @@ _WRITE_OPTIONS = {
     "csv": {**_CSV, "lineSep": "\n", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"},
 }
 # Readers go by the _SUCCESS marker, so it is written whatever the cluster's defaults are.
-_REPLACE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_REPLACE_OPTIONS = {"partitionOverwriteMode": "STATIC", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def checked(file_format: str) -> str:

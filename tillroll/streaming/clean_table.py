@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll import schemas
-from tillroll.operators.cleaning import clean_transactions
+from tillroll.operators.cleaning import normalise_stock_codes, valid_transactions
 from tillroll.sources import folders
-from tillroll.streaming.deliveries import start
+from tillroll.streaming.deliveries import first_sightings, start
 
 
 def keep_clean_table(deliveries: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
@@ -17,7 +17,7 @@ def keep_clean_table(deliveries: DataFrame, output: str, every: str | None = Non
     Spark's state remembers every valid line, so a repeat is dropped however late it comes, and its
     file sink lists the files of finished batches, so a restart doubles nothing.
     """
-    clean = clean_transactions(deliveries.select(*schemas.LINE_COLUMNS))
+    clean = normalise_stock_codes(first_sightings(valid_transactions(deliveries.select(*schemas.LINE_COLUMNS))))
     writer = clean.writeStream.format("parquet").option("path", _table_path(output))
     return start(deliveries.sparkSession, writer, output, every)
 

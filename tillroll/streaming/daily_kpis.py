@@ -11,7 +11,7 @@ from tillroll.operators import cleaning, model
 from tillroll.operators.dashboard import KPIS, total_kpis
 from tillroll.schemas import CENTS, DATE, LINE_COLUMNS, LONG, schema
 from tillroll.sources.journal import Journal, JournalTable
-from tillroll.streaming.deliveries import start
+from tillroll.streaming.deliveries import first_sightings, start
 
 DAILY_KPIS = JournalTable(
     "daily_kpis",
@@ -27,10 +27,10 @@ def keep_daily_kpis(deliveries: DataFrame, output: str, every: str | None = None
     line is first seen, and a 1 when an invoice is first seen on a day. A batch stores the new totals
     of its days and not their change, so storing it twice after a crash does no harm.
     """
-    lines = deliveries.select(*LINE_COLUMNS)
+    lines = cleaning.valid_transactions(deliveries.select(*LINE_COLUMNS))
     day = ["DateKey", "TransactionType"]
-    values = model.facts(cleaning.clean_transactions(lines)).select(*day, "Revenue")
-    invoices = model.facts(cleaning.valid_transactions(lines)).select(*day, "InvoiceNo").distinct()
+    values = model.facts(first_sightings(lines)).select(*day, "Revenue")
+    invoices = first_sightings(model.facts(lines).select(*day, "InvoiceNo"))
     amounts = values.unionByName(invoices.select(*day, F.lit(1).alias("Invoices")), allowMissingColumns=True)
     days = total_kpis(amounts, ["DateKey"]).select(date_of_key("DateKey").alias("Date"), *KPIS)
     journal = Journal(deliveries.sparkSession, output)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -31,6 +34,21 @@ def read_deliveries(spark: SparkSession, path: str, bytes_per_batch: int = BYTES
     return spark.readStream.schema(schemas.FEED).option("maxBytesPerTrigger", bytes_per_batch).parquet(path)
 
 
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, the first time it arrives. Spark's state remembers all of them.
+
+    On a stream, `distinct` does not combine rows before its shuffle, so all copies of a row would go
+    to one task. Copies that were read together are therefore dropped first.
+    """
+
+    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return stream.mapInArrow(drop_nearby_copies, stream.schema.toNullable()).distinct()
+
+
 def start(spark: SparkSession, writer: DataStreamWriter, output: str, every: str | None) -> StreamingQuery:
     """Start a job that records its progress in `output`, from where a restart continues.
 
