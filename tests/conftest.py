@@ -14,14 +14,24 @@ from tillroll.session import build_session
 from tillroll.sources.inputs import Lookups
 from tillroll.sources.warehouse import Warehouse
 
+QUICK_START_JVM = (
+    "-XX:+IgnoreUnrecognizedVMOptions",
+    "-XX:+UseParallelGC",
+    "-XX:+UseTransparentHugePages",
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+)
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": " ".join(QUICK_START_JVM),
         "spark.buffer.pageSize": "1m",
+        "spark.shuffle.sort.bypassMergeThreshold": "1",
+        "spark.sql.leafNodeDefaultParallelism": "3",
         "spark.ui.showConsoleProgress": "false",
         # Tiny inputs should still be spread over several tasks and sort ranges.
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

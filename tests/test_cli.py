@@ -1,5 +1,7 @@
 """The commands, their exit statuses and the reports they write."""
 
+import shutil
+
 import pytest
 
 from tests import samples
@@ -88,12 +90,30 @@ def test_dashboard_of_one_segment(spark, tillroll, shop, tmp_path):
     assert figures["segment_top_products", "Champions / 3", "Description"] == "VOUCHER"
 
 
+def test_a_mistyped_month_is_bad_input(tillroll, shop, tmp_path):
+    assert tillroll(f"dashboard --warehouse {shop.root} --output {tmp_path} --month 2011-1") == BAD_INPUT
+
+
+def test_one_segment_of_the_audience_can_be_read_alone(spark, tillroll, shop, tmp_path):
+    assert tillroll(f"audience --warehouse {shop.root} --output {tmp_path}") == OK
+    champions = spark.read.parquet(f"{tmp_path}/campaign_audience/Segment=Champions")
+    favourites = champions.select("CustomerID", "Item1", "Item2", "Item3").collect()
+    assert sorted(favourites) == [(1, "10001A", "10002A", None), (6, "10002A", "GIFT_0001", None)]
+
+
+def test_reconciliation_fails_once_a_fact_row_is_lost(spark, tillroll, shop, tmp_path):
+    assert tillroll(f"reconcile --warehouse {shop.root}") == OK
+    copy = Warehouse(spark, shutil.copytree(shop.root, tmp_path / "copy"))
+    copy.write("fact_returns", shop.read("fact_returns").limit(1))
+    assert tillroll(f"reconcile --warehouse {copy.root}") == CHECKS_FAILED
+
+
 def test_ingest_and_rejects(spark, tillroll, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "a.csv").write_text("A1,B,,1,2011-01-05 10:00:00,9,,\ncut short\n")
     assert tillroll(f"ingest --exports {tmp_path}/in --output {tmp_path}/log") == OK
-    assert tillroll(f"rejects --log {tmp_path}/log/Table=accepted --output {tmp_path}/out") == OK
-    assert [row.Reason for row in spark.read.parquet(f"{tmp_path}/out").collect()] == ["adjustment"]
+    assert tillroll(f"rejects --log {tmp_path}/log/records/Table=accepted --output {tmp_path}/out") == OK
+    assert [row.Reason for row in spark.read.parquet(f"{tmp_path}/out/rejected_lines").collect()] == ["adjustment"]
 
 
 def test_load(spark, tillroll, log, feed, tmp_path):
@@ -118,6 +138,7 @@ def test_query(tillroll, tmp_path, capsys):
     data_dir = samples.write_data_folder(tmp_path, samples.SHOP)
     assert tillroll(f"query top_products --data {data_dir}") == OK
     assert "BLUE MUG" in capsys.readouterr().out
-    assert tillroll(f"query price_anomalies --data {data_dir} --output {tmp_path}/out --format csv") == OK
-    (part,) = (tmp_path / "out").glob("*.csv")
+    assert tillroll(f"query price_anomalies --data {data_dir} --output {tmp_path} --format csv") == OK
+    assert (tmp_path / "invoice_lines.parquet").exists()
+    (part,) = (tmp_path / "price_anomalies").glob("*.csv")
     assert part.read_text() == "LineCount,NegativePrices,ZeroPrices\n13,0,0\n"

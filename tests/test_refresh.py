@@ -7,10 +7,11 @@ import pytest
 
 from tests import samples
 from tests.comparison import assert_same_rows
+from tillroll.errors import MissingTableError
 from tillroll.operators import model
 from tillroll.plans.refresh import Refresh, report_line_counts
 from tillroll.sources.inputs import Lookups
-from tillroll.sources.warehouse import MODEL_TABLES, TABLES, MissingTableError, Warehouse
+from tillroll.sources.warehouse import MODEL_TABLES, TABLES, Warehouse
 
 
 def refresh(warehouse: Warehouse, lines=None, **options) -> Refresh:

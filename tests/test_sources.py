@@ -11,12 +11,13 @@ from tests import samples
 from tests.comparison import assert_same_rows
 from tests.samples import line, log
 from tillroll import schemas
+from tillroll.errors import MissingColumnsError, MissingTableError
 from tillroll.plans.ingest import ingest
 from tillroll.sources import scratch
-from tillroll.sources.inputs import MissingColumnsError, read_log
+from tillroll.sources.inputs import read_log
 from tillroll.sources.invoice_files import HEADER, parse_records, read_export_folder
 from tillroll.sources.journal import Journal, JournalTable
-from tillroll.sources.warehouse import TABLES, MissingTableError, Warehouse
+from tillroll.sources.warehouse import TABLES, Warehouse
 
 
 def test_a_log_without_a_column_is_refused(spark, tmp_path):
@@ -71,7 +72,7 @@ def test_stored_values_come_back_unchanged(spark, tmp_path, file_format):
     warehouse = Warehouse(spark, tmp_path, file_format)
     warehouse.write("clean_retail", clean)
     assert_same_rows(warehouse.read("clean_retail").collect(), clean.collect())
-    assert_same_rows(warehouse.read_as_found("clean_retail").collect(), clean.collect())
+    assert_same_rows(Warehouse(spark, tmp_path).read_as_found("clean_retail").collect(), clean.collect())
 
 
 def test_a_table_without_its_marker_does_not_exist(spark, shop, tmp_path):
@@ -83,6 +84,20 @@ def test_a_table_without_its_marker_does_not_exist(spark, shop, tmp_path):
         warehouse.read("dim_date")
 
 
+def test_a_table_whose_replacement_stopped_does_not_exist(spark, shop, tmp_path, monkeypatch):
+    def power_cut(*_arguments):
+        raise InterruptedError
+
+    warehouse, calendar = Warehouse(spark, tmp_path), shop.read("dim_date")
+    warehouse.write("dim_date", calendar)
+    with monkeypatch.context() as broken, pytest.raises(InterruptedError):
+        broken.setattr("tillroll.sources.formats.replace", power_cut)
+        warehouse.write("dim_date", calendar)
+    assert (tmp_path / "model" / "dim_date" / "_SUCCESS").exists() and not warehouse.has("dim_date")
+    warehouse.write("dim_date", calendar)
+    assert warehouse.has("dim_date")
+
+
 def test_stored_tables_can_be_queried_in_sql(spark, shop):
     assert shop.register_views() == list(TABLES)
     champions = "SELECT sum(Revenue) FROM fact_sales JOIN dim_customer USING (CustomerID) WHERE Segment = 'Champions'"
@@ -106,7 +121,7 @@ def test_a_folder_of_exports_is_split_into_a_log_and_a_quarantine(spark, tmp_pat
     values = ("1", "10a", '6" FRAME, OAK', 2, datetime(2011, 1, 5, 10), Decimal("1.500"), 7, None)
     assert accepted.collect() == [("2011-01/a+b 50%.csv", *values)] * 2
     assert quarantined.collect() == [("2011-01/a+b 50%.csv", "1,2", "BadShape")]
-    assert read_log(spark, str(tmp_path / "out" / "Table=accepted")).collect() == [values] * 2
+    assert read_log(spark, str(tmp_path / "out" / "records" / "Table=accepted")).collect() == [values] * 2
 
 
 def test_a_journal_shows_finished_loads_only(spark, tmp_path):

@@ -10,21 +10,23 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import cleaning, deliveries
+from tillroll.errors import InputError
+from tillroll.operators import cleaning, deliveries, model
 from tillroll.operators.dashboard import Slicers
 from tillroll.operators.quality import Limits
-from tillroll.plans import reports
+from tillroll.plans import lists, reports
 from tillroll.plans.incremental import Loader
 from tillroll.plans.ingest import ingest
 from tillroll.plans.refresh import BUILT, RECIPES, STAGES, Refresh, inventory, report_line_counts
 from tillroll.plans.validate import validate
 from tillroll.queries.catalog import QUERIES
 from tillroll.session import build_session
-from tillroll.sources import formats
-from tillroll.sources.inputs import Lookups, MissingColumnsError, read_feed, read_log
+from tillroll.sources import folders, formats
+from tillroll.sources.inputs import Lookups, read_feed, read_log
 from tillroll.sources.invoice_files import read_export_folder
 from tillroll.sources.journal import Journal
-from tillroll.sources.warehouse import MissingTableError, Warehouse
+from tillroll.sources.scratch import checkpoint
+from tillroll.sources.warehouse import Warehouse
 from tillroll.streaming.clean_table import keep_clean_table
 from tillroll.streaming.customer_metrics import keep_customer_metrics
 from tillroll.streaming.daily_kpis import keep_daily_kpis
@@ -40,9 +42,9 @@ _OPTIONS = {
     "--log-format": {"choices": formats.FORMATS, "default": "parquet"},
     "--feed": {"help": "the Parquet file or folder of deliveries"},
     "--lookups": {"help": "folder of country_codes, service_codes and segment_catalog (default: built-in lists)"},
-    "--output": {"help": "where the tables are written"},
+    "--output": {"help": "the folder in which each table gets a folder of its own"},
     "--warehouse": {"help": "the output folder of a refresh"},
-    "--format": {"choices": formats.FORMATS, "default": "parquet", "help": "how the tables are stored"},
+    "--format": {"choices": formats.FORMATS, "default": "parquet", "help": "how tables are written"},
     "--min-rows": {"type": int, "default": Limits.min_rows, "help": "fewest plausible clean lines (%(default)s)"},
     "--max-rows": {"type": int, "default": Limits.max_rows, "help": "most plausible clean lines (%(default)s)"},
     "--stages": {
@@ -68,7 +70,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger("tillroll").setLevel(logging.INFO)
     try:
         return options.run(spark or build_session(options.master), options)
-    except (MissingTableError, MissingColumnsError, AnalysisException) as problem:
+    except (InputError, AnalysisException) as problem:
         logger.error("%s", problem)
         return BAD_INPUT
 
@@ -87,7 +89,16 @@ def _refresh(spark: SparkSession, options: Namespace) -> int:
 
 def _validate(spark: SparkSession, options: Namespace) -> int:
     """Run the 28 checks on the tables of an earlier refresh."""
-    return _check(Warehouse(spark, options.warehouse, options.format), options)
+    return _check(Warehouse(spark, options.warehouse), options)
+
+
+def _reconcile(spark: SparkSession, options: Namespace) -> int:
+    """Set the stored facts against the clean table month by month. It fails if their rows differ in number."""
+    read = Warehouse(spark, options.warehouse).read
+    facts = model.stack_facts(read("fact_sales"), read("fact_returns"))
+    months = checkpoint(model.reconcile_facts(read("clean_retail"), facts))
+    _show(months.orderBy("Month", "TransactionType"))
+    return OK if months.where("CleanLines != FactRows").isEmpty() else CHECKS_FAILED
 
 
 def _ingest(spark: SparkSession, options: Namespace) -> int:
@@ -99,7 +110,7 @@ def _ingest(spark: SparkSession, options: Namespace) -> int:
 
 def _rejects(spark: SparkSession, options: Namespace) -> int:
     """Write every raw line that cleaning drops, with the reason."""
-    rejected = formats.publish(cleaning.rejected_lines(_log(spark, options)), options.output, options.format)
+    rejected = lists.quarantine_rejects(_log(spark, options), options.output, options.format)
     _show(rejected.groupBy("Reason").count())
     return OK
 
@@ -112,19 +123,27 @@ def _profile(spark: SparkSession, options: Namespace) -> int:
 
 def _review(spark: SparkSession, options: Namespace) -> int:
     """Review the segments, countries, products and cohorts of an earlier refresh."""
-    warehouse = Warehouse(spark, options.warehouse, options.format)
+    warehouse = Warehouse(spark, options.warehouse)
     reports.segment_review(warehouse, Lookups(spark, options.lookups), options.output, options.format)
     return OK
 
 
 def _dashboard(spark: SparkSession, options: Namespace) -> int:
     """Write the dashboard's tables from the stored model, for one setting of its slicers."""
-    warehouse = Warehouse(spark, options.warehouse, options.format)
+    warehouse = Warehouse(spark, options.warehouse)
     slicers = Slicers(options.segment, options.month, options.country)
     reports.dashboard_pages(warehouse, options.output, slicers, options.format)
     return OK
 
 
+def _audience(spark: SparkSession, options: Namespace) -> int:
+    """Write each segment's contact list, with the recommended action and every customer's favourite goods."""
+    read = Warehouse(spark, options.warehouse).read
+    sales, lookups = cleaning.sales(read("clean_retail")), Lookups(spark, options.lookups)
+    lists.export_audience(sales, read("customer_rfm"), lookups, options.output, options.format)
+    return OK
+
+
 def _load(spark: SparkSession, options: Namespace) -> int:
     """Add deliveries to the facts, dimensions and cohort counts. The first run stores those of the log."""
     log, feed = _log(spark, options), read_feed(spark, options.feed)
@@ -157,7 +176,7 @@ def _query(spark: SparkSession, options: Namespace) -> int:
     """Run one named query, and write its rows or show the first of them."""
     result = QUERIES[options.name](spark, options.data)
     if options.output:
-        formats.replace(result, options.output, options.format)
+        formats.replace(result, folders.join(options.output, options.name), options.format)
     else:
         _show(result)
     return OK
@@ -190,14 +209,16 @@ def _parser() -> argparse.ArgumentParser:
             own.add_argument(flag, required=flag in required.split(), **_OPTIONS[flag])
         return own
 
-    checks = "--format --min-rows --max-rows"
-    command("refresh", _refresh, "--output", f"--log --log-format --lookups --stages --resume --top-products {checks}")
-    command("validate", _validate, "--warehouse", checks)
+    bounds, source = "--min-rows --max-rows", "--log --log-format --lookups"
+    command("refresh", _refresh, "--output", f"{source} --format --stages --resume --top-products {bounds}")
+    command("validate", _validate, "--warehouse", bounds)
+    command("reconcile", _reconcile, "--warehouse")
     command("ingest", _ingest, "--exports --output")
     command("rejects", _rejects, "--log --output", "--log-format --format")
     command("profile", _profile, "--log --output", "--log-format --lookups --format")
     command("review", _review, "--warehouse --output", "--lookups --format")
     command("dashboard", _dashboard, "--warehouse --output", "--segment --month --country --format")
+    command("audience", _audience, "--warehouse --output", "--lookups --format")
     command("load", _load, "--log --feed --output", "--log-format --lookups")
     command("stream-clean", _stream_clean, "--feed --output", "--every")
     command("stream-kpis", _stream_kpis, "--feed --output", "--every")

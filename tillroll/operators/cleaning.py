@@ -41,13 +41,13 @@ def clean_transactions(log: DataFrame) -> DataFrame:
 
 
 def sales(clean: DataFrame) -> DataFrame:
-    """The sale lines of a clean table."""
-    return clean.where(lines.has_type(SALE))
+    """The sale lines of a clean table. The sign is implied, but unlike the label it can be pushed to a raw log."""
+    return clean.where(lines.has_type(SALE) & (F.col("Quantity") > 0))
 
 
 def returns(clean: DataFrame) -> DataFrame:
     """The return lines of a clean table."""
-    return clean.where(lines.has_type(RETURN))
+    return clean.where(lines.has_type(RETURN) & (F.col("Quantity") < 0))
 
 
 def without_services(clean: DataFrame, service_codes: DataFrame) -> DataFrame:

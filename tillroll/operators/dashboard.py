@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll import schemas
+from tillroll.errors import InputError
 from tillroll.functions.dates import date_of_key, month_label, month_of_key
 from tillroll.functions.exact import percent, ratio, total
 from tillroll.functions.lines import RETURN, SALE, has_type, signed_revenue
@@ -39,7 +40,7 @@ class Slicers:
 
     def __post_init__(self) -> None:
         if self.month is not None and not re.fullmatch(r"[0-9]{4}-(0[1-9]|1[0-2])", self.month):
-            raise ValueError(f"month {self.month!r} is not of the form yyyy-MM")
+            raise InputError(f"month {self.month!r} is not of the form yyyy-MM")
 
     def customers(self, customers: DataFrame) -> DataFrame:
         """The customers of the chosen segment and home country."""

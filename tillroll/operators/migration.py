@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -61,7 +63,7 @@ def segment_projection(migration: DataFrame, months: int = 12) -> DataFrame:
         F.collect_set("ToSegment").alias("Segments"),
     )
 
-    def inflow(segment: Column, amount) -> Column:
+    def inflow(segment: Column, amount: Callable[[Column], Column]) -> Column:
         arrivals = F.filter("Moves", lambda move: move["ToSegment"] == segment)
         return F.aggregate(arrivals, F.lit(0.0), lambda so_far, move: so_far + F.coalesce(amount(move), F.lit(0.0)))
 

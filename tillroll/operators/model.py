@@ -10,6 +10,7 @@ from tillroll.functions import dates
 from tillroll.functions.exact import rounded_ratio
 from tillroll.functions.lines import RETURN, SALE, booked_value, has_customer, has_type, line_value
 from tillroll.functions.segments import UNKNOWN
+from tillroll.operators import cleaning
 from tillroll.sources.literals import literal_table
 
 GUEST_COUNTRY_CODE = "UNK"
@@ -38,12 +39,12 @@ def facts(clean: DataFrame) -> DataFrame:
 
 def fact_sales(clean: DataFrame) -> DataFrame:
     """One row per sale line."""
-    return facts(clean).where(has_type(SALE)).drop("TransactionType")
+    return facts(cleaning.sales(clean)).drop("TransactionType")
 
 
 def fact_returns(clean: DataFrame) -> DataFrame:
     """One row per return line."""
-    return facts(clean).where(has_type(RETURN)).drop("TransactionType")
+    return facts(cleaning.returns(clean)).drop("TransactionType")
 
 
 def stack_facts(sales: DataFrame, returns: DataFrame) -> DataFrame:

@@ -79,7 +79,7 @@ def exact_scores(metrics: DataFrame) -> DataFrame:
     return _scored(metrics, _exact_quintiles(metrics, METRICS))
 
 
-def approximate_scores(metrics: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approximate_scores(metrics: DataFrame, accuracy: int = 2_000) -> DataFrame:
     """Score `rfm_metrics` from a quantile sketch instead of a sort.
 
     A cut is off by at most 1 / `accuracy` of the customers, and equal values share a score.

@@ -112,7 +112,7 @@ def order_statistics(distinct: DataFrame) -> DataFrame:
     return Distribution(counts).summary(expected=[(name,) for name in measures], places=places)
 
 
-def approx_order_quantiles(sales: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_order_quantiles(sales: DataFrame, accuracy: int = 2_000) -> DataFrame:
     """Sketched quartiles and 99th percentile of order value, per month of an order's first line and overall.
 
     An estimate is off by at most 1 / `accuracy` of the orders.

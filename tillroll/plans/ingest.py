@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.schemas import LINE_COLUMNS
-from tillroll.sources import formats
+from tillroll.sources import folders, formats
 from tillroll.sources.invoice_files import ACCEPTED, SKIPPED, parse_records
 
 
@@ -18,7 +18,7 @@ class Ingested(NamedTuple):
 
 
 def ingest(file_lines: DataFrame, output: str) -> Ingested:
-    """Parse rows of FileName and LineText, replace `output` with the result and read it back.
+    """Parse rows of FileName and LineText, write them to `<output>/records` and read them back.
 
     One pass writes both tables, so they are published together: `Table=accepted` holds FileName and
     the eight typed columns, and can be given to a refresh as its log; `Table=quarantine` holds
@@ -33,7 +33,7 @@ def ingest(file_lines: DataFrame, output: str) -> Ingested:
         F.when(~is_accepted, F.col("Outcome")).alias("Reason"),
         F.when(is_accepted, "accepted").otherwise("quarantine").alias("Table"),
     )
-    written = formats.publish(routed, output, partition_by=["Table"])
+    written = formats.publish(routed, folders.join(output, "records"), partition_by=["Table"])
     return Ingested(
         accepted=written.where(F.col("Table") == "accepted").select("FileName", *LINE_COLUMNS),
         quarantined=written.where(F.col("Table") == "quarantine").select("FileName", "LineText", "Reason"),

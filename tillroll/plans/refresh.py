@@ -14,13 +14,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.errors import InputError, MissingTableError
 from tillroll.functions.exact import total
 from tillroll.functions.lines import RETURN, SALE, line_value
 from tillroll.operators import cohorts, geography, model, products, rfm
 from tillroll.operators.cleaning import clean_transactions, sales
 from tillroll.scale.parallel import side_by_side
 from tillroll.sources.inputs import Lookups
-from tillroll.sources.warehouse import TABLES, MissingTableError, Warehouse
+from tillroll.sources.warehouse import TABLES, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -87,7 +88,7 @@ class Refresh:
         """
         unknown = [stage for stage in stages if stage not in STAGES and stage not in RECIPES]
         if unknown:
-            raise ValueError(f"unknown stages {unknown}; choose from {', '.join(STAGES)}, or name a table")
+            raise InputError(f"unknown stages {unknown}; choose from {', '.join(STAGES)}, or name a table")
         actions: dict[str, str] = {}
         for name, recipe in RECIPES.items():
             if recipe.stage in stages or name in stages:

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.functions.lines import has_customer
 from tillroll.learning import clusters, propensity
 from tillroll.operators import cohorts, concentration, geography, migration, model, rfm, segments
-from tillroll.plans import reports
+from tillroll.plans import lists, reports
 from tillroll.queries.dataset import Dataset, with_doubles
-from tillroll.sources import formats
 from tillroll.sources.scratch import new_folder, stored
 
 
@@ -72,9 +71,8 @@ def campaign_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contact lists with the recommended action and each customer's favourites, stored by segment."""
     data = Dataset(spark, data_dir)
     sales = stored(data.sales.where(has_customer()).drop("Description", "Country"))
-    scores, lookups = rfm.customer_segments(sales), data.lookups
-    audience = segments.campaign_audience(sales, scores, lookups.service_codes, lookups.segment_catalog)
-    return with_doubles(formats.publish(audience, new_folder(spark, "audience"), partition_by=["Segment"]))
+    audience = lists.export_audience(sales, rfm.customer_segments(sales), data.lookups, new_folder(spark, "audience"))
+    return with_doubles(audience)
 
 
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:

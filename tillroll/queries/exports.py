@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import cleaning, cohorts, dashboard, model
+from tillroll.operators import cohorts, dashboard, model
 from tillroll.plans.ingest import ingest
+from tillroll.plans.lists import quarantine_rejects
 from tillroll.plans.refresh import RECIPES, STAGES, Refresh, inventory, report_line_counts
 from tillroll.plans.validate import validate
 from tillroll.queries.dataset import Dataset, with_doubles
 from tillroll.schemas import TEXT, schema
-from tillroll.sources import formats, invoice_files
+from tillroll.sources import invoice_files
 from tillroll.sources.literals import literal_table
 from tillroll.sources.scratch import new_folder
 
@@ -66,7 +67,7 @@ def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table of every raw line that cleaning drops, with the reason."""
-    return formats.publish(cleaning.rejected_lines(Dataset(spark, data_dir).log), new_folder(spark, "quarantine"))
+    return quarantine_rejects(Dataset(spark, data_dir).log, new_folder(spark, "quarantine"))
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:

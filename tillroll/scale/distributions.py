@@ -11,7 +11,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from decimal import Decimal
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillroll import schemas
@@ -51,6 +51,7 @@ class Distribution:
         """One decimal column per named whole percentage, interpolated at position p * (n - 1)."""
         marks, quantiles = {}, []
         for name, percent in percents.items():
+            # The position is kept in whole hundredths, so that no floating point decides between two values.
             hundredths = f"(Total - 1) * {percent}"
             marks[f"{name} below"] = f"{hundredths} div 100 + 1"
             marks[f"{name} above"] = f"{hundredths} div 100 + 2"
@@ -119,7 +120,7 @@ class Distribution:
     def _sorted(self) -> SortedRanges:
         return SortedRanges(self._counts, ["Value"], self._keys, weight="Count")
 
-    def _beside(self, percents: Mapping[str, int]):
+    def _beside(self, percents: Mapping[str, int]) -> GroupedData:
         """The counts with their group's quantiles, grouped again. One row per group is broadcast."""
         quantiles = F.broadcast(self.quantiles(percents))
         return self._sorted.rows.join(quantiles, self._keys).groupBy(*self._keys, *percents)

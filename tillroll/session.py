@@ -18,6 +18,10 @@ SQL_DEFAULTS = {
     # Invoice lines compress to about ten bytes each, so Spark's smallest split of 4 MB would
     # hand a small log to a single core.
     "spark.sql.files.openCostInBytes": str(256 * 1024),
+    # When copies are dropped nearly every key is new, so the aggregation's small first map only misses.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    # The same step in two jobs then shares one compiled class.
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 

@@ -39,6 +39,19 @@ def create_marker(spark: SparkSession, path: str) -> None:
     store.create(target, False).close()
 
 
+def set_flag(spark: SparkSession, path: str, raised: bool) -> None:
+    """Keep a yes or no in a file, which is empty for no."""
+    store, target = _resolve(spark, path)
+    flag = store.create(target, True)
+    flag.writeBytes("yes" if raised else "")
+    flag.close()
+
+
+def is_flag_raised(spark: SparkSession, path: str) -> bool:
+    store, target = _resolve(spark, path)
+    return store.exists(target) and store.getFileStatus(target).getLen() > 0
+
+
 def _resolve(spark: SparkSession, path: str):
     target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

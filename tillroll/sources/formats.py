@@ -7,6 +7,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
+from tillroll.errors import InputError
+
 FORMATS = ("parquet", "csv")
 
 _CSV = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -26,7 +28,7 @@ _REPLACE_OPTIONS = {"partitionOverwriteMode": "STATIC", "mapreduce.fileoutputcom
 
 def checked(file_format: str) -> str:
     if file_format not in FORMATS:
-        raise ValueError(f"unknown format {file_format!r}; choose from {', '.join(FORMATS)}")
+        raise InputError(f"unknown format {file_format!r}; choose from {', '.join(FORMATS)}")
     return file_format
 
 
@@ -40,7 +42,10 @@ def own_reader(spark: SparkSession, file_format: str = "parquet") -> DataFrameRe
 
 
 def replace(df: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()) -> None:
-    """Write `df` as the table at `path`, in place of an earlier one."""
+    """Write `df` as the table at `path`, in place of an earlier one.
+
+    Callers pass a folder named after the table, and never a user's output folder itself.
+    """
     options = {**_REPLACE_OPTIONS, **_WRITE_OPTIONS[checked(file_format)]}
     df.write.save(str(path), file_format, mode="overwrite", partitionBy=list(partition_by) or None, **options)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StructField, StructType, TimestampType
 
 from tillroll import schemas
+from tillroll.errors import MissingColumnsError
 from tillroll.scale.joins import fits_broadcast
 from tillroll.sources import defaults, folders, formats
 from tillroll.sources.literals import literal_table
@@ -17,10 +18,6 @@ from tillroll.sources.literals import literal_table
 CODE_LIST_BYTES = 10 * 1024**2
 
 
-class MissingColumnsError(ValueError):
-    """An input lacks columns that its schema declares."""
-
-
 def read_declared(spark: SparkSession, path: str, declared: StructType, file_format: str = "parquet") -> DataFrame:
     """Read the declared columns of a table, refusing one that lacks any.
 

@@ -11,6 +11,7 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.errors import InputError
 from tillroll.session import is_local
 from tillroll.sources import folders
 
@@ -57,7 +58,7 @@ def _is_below(folder: str, parent: str) -> bool:
 
 def _local_folder(spark: SparkSession) -> str:
     if not is_local(spark):
-        raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+        raise InputError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     folder = tempfile.TemporaryDirectory(prefix="tillroll-", ignore_cleanup_errors=True)
     atexit.register(folder.cleanup)
     return f"file:{folder.name}"

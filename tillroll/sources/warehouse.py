@@ -9,13 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from tillroll import schemas
+from tillroll.errors import MissingTableError
 from tillroll.sources import folders, formats
 
 
-class MissingTableError(LookupError):
-    """A job needs a table that has not been written, or not to its end."""
-
-
 @dataclass(frozen=True)
 class Table:
     """How one table is stored. In `order`, a leading minus sorts that column descending."""
@@ -55,10 +52,11 @@ MODEL_TABLES = tuple(name for name, table in TABLES.items() if table.folder == "
 
 
 class Warehouse:
-    """Reads and writes the tables below `root`, all as Parquet or all as CSV with a header.
+    """The tables below `root`. They are written as `file_format`, and read in whichever format they have.
 
-    A table exists once Spark has put its _SUCCESS marker, which it writes last and removes when it
-    starts to replace the table. Files without the marker are a write that stopped, and are ignored.
+    A table exists once Spark has put its _SUCCESS marker, which it writes last. Clearing an old table
+    is not atomic on every store and can leave the old marker behind, so a flag outside the table's
+    folder is raised while it is being replaced. Anything else is a write that stopped, and is ignored.
     """
 
     def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet"):
@@ -71,6 +69,8 @@ class Warehouse:
 
     def finished_at(self, name: str) -> int | None:
         """When the table was finished, in milliseconds; None if it is absent or half-written."""
+        if folders.is_flag_raised(self.spark, self._replacing_flag(name)):
+            return None
         return folders.modified_at(self.spark, folders.join(self.path(name), "_SUCCESS"))
 
     def has(self, name: str) -> bool:
@@ -82,7 +82,9 @@ class Warehouse:
         rows = df.to(table.schema_of(df.columns) if table.cell_type else table.schema)
         if table.order:
             rows = rows.orderBy(table.sort_keys())
+        folders.set_flag(self.spark, self._replacing_flag(name), True)
         formats.replace(rows, self.path(name), self.file_format)
+        folders.set_flag(self.spark, self._replacing_flag(name), False)
 
     def read(self, name: str) -> DataFrame:
         """A table with its declared schema. Wide tables take their column names from storage."""
@@ -102,10 +104,14 @@ class Warehouse:
             self.read(name).createOrReplaceTempView(name)
         return finished
 
+    def _replacing_flag(self, name: str) -> str:
+        return folders.join(self.root, "_replacing", name)
+
     def _stored_columns(self, name: str) -> list[str]:
         return self._reader(name).load(self.path(name)).columns
 
     def _reader(self, name: str) -> DataFrameReader:
         if not self.has(name):
             raise MissingTableError(f"table {name} is missing from {self.root}")
-        return formats.own_reader(self.spark, self.file_format)
+        is_csv = folders.count_entries(self.spark, self.path(name), "*.csv*") > 0
+        return formats.own_reader(self.spark, "csv" if is_csv else "parquet")
