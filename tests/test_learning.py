@@ -70,6 +70,20 @@ def test_propensity_without_anything_to_learn_from_is_still_a_probability(spark)
     assert found[:4] == (1, 0, 1, True) and 0 < found.Probability < 1
 
 
+def test_propensity_copes_with_outcomes_that_separate_perfectly(spark):
+    regulars = [line(month, at=f"2011-{month:02}-01", customer=n) for n in range(1, 60) for month in range(1, 13)]
+    one_offs = [line(at="2011-01-01", customer=n) for n in range(100, 160)]
+    found = repurchase_propensity(sales_of(spark, regulars + one_offs)).collect()
+    assert all(abs(row.Probability - row.Repurchased) < 0.1 for row in found) and len(found) == 119
+
+
+def test_propensity_copes_with_customers_who_all_look_alike(spark):
+    first = [line(at="2011-01-01", customer=n) for n in range(1, 201)]
+    second = [line(2, at="2011-03-01", customer=n) for n in range(1, 51)]
+    found = repurchase_propensity(sales_of(spark, [*first, *second, line(3, at="2011-07-10")])).collect()
+    assert [row.Probability for row in found] == pytest.approx([0.25] * 200, abs=0.01)
+
+
 def test_recommendations_are_new_complete_and_better_than_best_sellers(spark, data_dir):
     owned, bought = defaultdict(set), defaultdict(set)
     for customer, code, before, after in run_sql(products_sql.BACK_TEST_PURCHASES_SQL, data_dir)[1]:

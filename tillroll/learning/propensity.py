@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
+from itertools import compress
+
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,13 +64,19 @@ def _standings(visits: DataFrame, cutoff: Column, length: Column) -> DataFrame:
 
 def _fit(training: DataFrame, horizon_days: int) -> Column:
     """The learned probability, as an expression over the columns of the standings."""
-    ((count, returned),) = training.agg(F.count("*"), F.count_if("Repurchased")).collect()
-    features = _features()
-    if min(returned, count - returned) < CASES_PER_FEATURE * len(features):
+    candidates = _features()
+    varies = (F.min(feature) < F.max(feature) for feature in candidates)
+    ((count, returned, *is_varying),) = training.agg(F.count("*"), F.count_if("Repurchased"), *varies).collect()
+    if min(returned, count - returned) < CASES_PER_FEATURE * len(candidates):
         # Too little to learn from. By Laplace's rule of succession, k silent periods leave a chance of 1 / (k + 2).
         return 1 / (F.col("Recency") / horizon_days + 2)
+    # A feature that is the same in all training rows would get an arbitrary weight.
+    features = list(compress(candidates, is_varying))
+    if not features:
+        return F.lit(returned / count)
     rows = training_rows(training, count, features, F.col("Repurchased").cast("double").alias("label"))
-    model = LogisticRegression(regParam=1 / count, tol=1e-4, maxIter=50).fit(rows)
+    # With so few features, reweighted least squares needs a fifth of the passes of a gradient method.
+    model = GeneralizedLinearRegression(family="binomial", regParam=1 / count, tol=1e-3).fit(checkpoint(rows))
     log_odds = model.intercept + sum(feature * float(weight) for feature, weight in zip(features, model.coefficients))
     return 1 / (1 + F.exp(-log_odds))
 

@@ -2,7 +2,8 @@
 
 `facts` is both facts in one table (`model.facts` or `model.stack_facts`), `customers` is the customer
 dimension and `products` the product dimension. A fact row takes its segment and country from its
-customer, so guests are 'Unknown' in both.
+customer, so guests are 'Unknown' in both. Where only the segment matters, the scored customers can
+stand in for the dimension.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from tillroll.functions.segments import ALL, UNKNOWN
 from tillroll.operators.segments import with_catalog
 from tillroll.scale.expansion import fill_months
 from tillroll.scale.joins import look_up
-from tillroll.scale.ordering import top_per_group
+from tillroll.scale.ordering import SortedRanges, top_per_group
 
 KPIS = ("GrossRevenue", "ReturnedValue", "NetRevenue", "Orders", "ReturnInvoices")
 SLICERS = ("Segment", "Month", "Country")
@@ -145,8 +146,9 @@ def net_revenue_by_country(facts: DataFrame, customers: DataFrame) -> DataFrame:
         .groupBy("Segment", "Country")
         .agg(F.sum("NetRevenue").alias("NetRevenue"))
     )
-    ranking = Window.partitionBy("Segment").orderBy(F.desc("NetRevenue"), "Country")
-    return countries.withColumn("Place", F.row_number().over(ranking))
+    # Countries are free text, so there is no telling how many a segment has.
+    ranked = SortedRanges(countries, [F.desc("NetRevenue"), "Country"], by=["Segment"]).ranked()
+    return ranked.select(*countries.columns, F.col("Rank").cast("int").alias("Place"))
 
 
 def campaign_brief(facts: DataFrame, customers: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -195,6 +197,7 @@ def model_totals(
     """Both facts totalled by month, segment and product type: every dimension joined, no row lost."""
     lines = _with_segment(facts.select("CustomerID", "StockCode", "DateKey", "TransactionType", "Revenue"), customers)
     typed = look_up(lines, products.select("StockCode", "ProductType"), "StockCode").fillna(UNLISTED, ["ProductType"])
+    # The calendar has one row per day, however large the log.
     dated = typed.join(F.broadcast(calendar.select("DateKey", "MonthYearKey")), "DateKey", "left")
     key = ["MonthYearKey", "Segment", "ProductType"]
     figures = {

@@ -1,4 +1,7 @@
-"""How customers move between segments from month to month, and where those moves lead."""
+"""How customers move between segments from month to month, and where those moves lead.
+
+What is broadcast here has one row per month, and a customer's window at most that many.
+"""
 
 from __future__ import annotations
 

@@ -26,8 +26,8 @@ def top_products(sales: DataFrame, n: int = 10) -> DataFrame:
 def product_affinity(sales: DataFrame, rfm: DataFrame, service_codes: DataFrame, n: int = 10) -> DataFrame:
     """Each segment's `n` best-selling products, a product being a stock code and its description.
 
-    `sales` is read twice: sums pick the winners, and only the winners' lines are then shuffled to
-    count distinct orders and customers.
+    `sales` is read twice: sums pick the `n` winners of each segment, and only their lines are then
+    shuffled to count distinct orders and customers.
     """
     goods = without_services(_described(sales).where(has_customer()), service_codes)
     lines = goods.select("CustomerID", *_PRODUCT, "InvoiceNo", "Quantity", "UnitPrice")

@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from tillroll import schemas
 from tillroll.functions.lines import has_customer, is_sale
 from tillroll.operators import cleaning, cohorts, deliveries, model, rfm
-from tillroll.scale.parallel import side_by_side
+from tillroll.scale.parallel import side_by_side, together
 from tillroll.schemas import INT, LINE_COLUMNS, LONG, MONEY, TEXT, WALL_CLOCK, schema
 from tillroll.sources.inputs import Lookups
 from tillroll.sources.journal import Journal, JournalTable, Load
-from tillroll.sources.scratch import checkpoint
+from tillroll.sources.scratch import checkpoint, stored
 
 logger = logging.getLogger(__name__)
 
@@ -94,10 +94,16 @@ def merge_purchase_totals(load: Load, new: Increment) -> None:
 
 def merge_customers(load: Load, new: Increment) -> None:
     """Rescore everyone from their running totals: one new sale moves every recency and every rank."""
-    merge_purchase_totals(load, new)
-    load.write(COUNTRY_TALLY, model.country_tally(new.clean))
-    scores = rfm.exact_scores(rfm.with_recency(checkpoint(load.after(PURCHASE_TOTALS))))
-    tally = model.add_country_tallies(load.after(COUNTRY_TALLY))
+
+    def rescore() -> DataFrame:
+        merge_purchase_totals(load, new)
+        return rfm.exact_scores(rfm.with_recency(checkpoint(load.after(PURCHASE_TOTALS))))
+
+    def count_countries() -> DataFrame:
+        load.write(COUNTRY_TALLY, model.country_tally(new.clean))
+        return model.add_country_tallies(load.after(COUNTRY_TALLY))
+
+    scores, tally = together(new.clean.sparkSession, rescore, count_countries)
     load.write(DIM_CUSTOMER, model.customers_from_tally(tally, scores, new.lookups.country_codes))
 
 
@@ -135,25 +141,32 @@ class Loader:
     lookups: Lookups
     updates: Sequence[Update] = ALL_UPDATES
 
-    def start(self, clean: DataFrame | None = None) -> None:
-        """Store the tables of the log, unless that is done. Its stored `clean` table saves cleaning it for each."""
-        if self.journal.load_count() == 0:
-            clean = cleaning.clean_transactions(self.log) if clean is None else clean
-            self._apply(Increment(self.journal.read(DELIVERED_LINES), clean, self.log.limit(0), self.lookups))
+    def start(self) -> None:
+        """Store the tables of the log, unless that is done."""
+        if self.journal.load_count() > 0:
+            return
+        clean = cleaning.clean_transactions(self.log)
+        if merge_customers in self.updates:
+            # The customers alone need the clean lines twice, and storing them is cheaper than cleaning again.
+            clean = stored(clean)
+        self._apply(Increment(self.journal.read(DELIVERED_LINES), clean, self.log.limit(0), self.lookups))
 
     def load(self, feed: DataFrame) -> DataFrame:
         """Add deliveries as one load, and return the raw lines that were new, each with its DeliveryID."""
-        self.start()
+        _, new = together(self.journal.spark, self.start, lambda: self._increment(feed))
+        if new.delivered.isEmpty():
+            logger.info("no new lines for %s", self.journal.root)
+        else:
+            self._apply(new)
+        return new.delivered
+
+    def _increment(self, feed: DataFrame) -> Increment:
         arrivals = checkpoint(deliveries.first_arrivals(feed))
         history = self.log.unionByName(self.journal.read(DELIVERED_LINES).select(*LINE_COLUMNS))
         earlier = checkpoint(deliveries.related_history(history, arrivals))
-        new_lines = checkpoint(deliveries.unseen_lines(arrivals, earlier))
-        if new_lines.isEmpty():
-            logger.info("no new lines for %s", self.journal.root)
-        else:
-            clean = cleaning.normalise_stock_codes(cleaning.valid_transactions(new_lines))
-            self._apply(Increment(new_lines, clean, earlier, self.lookups))
-        return new_lines
+        unseen = checkpoint(deliveries.unseen_lines(arrivals, earlier))
+        clean = cleaning.normalise_stock_codes(cleaning.valid_transactions(unseen))
+        return Increment(unseen, clean, earlier, self.lookups)
 
     def _apply(self, new: Increment) -> None:
         with self.journal.new_load() as load:

@@ -29,10 +29,10 @@ from tillroll.operators import (
     trading,
 )
 from tillroll.operators.dashboard import Slicers
-from tillroll.scale.parallel import side_by_side
+from tillroll.scale.parallel import side_by_side, together
 from tillroll.sources import folders, formats
 from tillroll.sources.inputs import Lookups
-from tillroll.sources.scratch import stored
+from tillroll.sources.scratch import checkpoint, stored
 from tillroll.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -101,13 +101,10 @@ def segment_review(warehouse: Warehouse, lookups: Lookups, output: str, file_for
     """Review the stored clean and score tables, write the sections below `output` and return the digest."""
     sales, rfm = cleaning.sales(warehouse.read("clean_retail")), warehouse.read("customer_rfm")
     catalog, by_country = lookups.segment_catalog, geography.segment_by_country(sales, rfm)
-    favourites, retention = side_by_side(
+    favourites, retention = together(
         warehouse.spark,
-        lambda build: stored(build()),
-        [
-            lambda: products.product_affinity(sales, rfm, lookups.service_codes, n=5),
-            lambda: cohorts.cohort_retention_long(cohorts.cohort_counts(sales)),
-        ],
+        lambda: checkpoint(products.product_affinity(sales, rfm, lookups.service_codes, n=5)),
+        lambda: cohorts.cohort_retention_long(cohorts.cohort_counts(sales)),
     )
     by_segment = ("Segment",)
     sections = [

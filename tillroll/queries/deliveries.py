@@ -39,9 +39,7 @@ def incremental_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the deliveries into the stored customer dimension, and show who is new or changed."""
     data = Dataset(spark, data_dir)
-    loader = _loader(data, incremental.merge_customers)
-    loader.start(data.account_lines)
-    versions = _before_and_after(loader, data.feed, incremental.DIM_CUSTOMER)
+    versions = _before_and_after(_loader(data, incremental.merge_customers), data.feed, incremental.DIM_CUSTOMER)
     return with_doubles(deliveries.merge_report(*versions, key="CustomerID", previous="Segment"))
 
 
@@ -85,7 +83,5 @@ def _loader(data: Dataset, *updates: Update) -> Loader:
 
 
 def _before_and_after(loader: Loader, feed: DataFrame, table: JournalTable) -> tuple[DataFrame, DataFrame]:
-    loader.start()
-    before = loader.journal.read(table)
     loader.load(feed)
-    return before, loader.journal.read(table)
+    return loader.journal.read(table, loads=1), loader.journal.read(table)

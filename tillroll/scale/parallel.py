@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -29,3 +30,8 @@ def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iter
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in running]
+
+
+def together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """`side_by_side` for steps that each do something else."""
+    return side_by_side(spark, operator.call, steps)
