@@ -1,6 +1,7 @@
 """The learned models beat their baselines on held-out data, never see it, and cope with tiny logs."""
 
 from collections import Counter, defaultdict
+from datetime import datetime, timedelta
 from itertools import islice
 
 import numpy as np
@@ -77,11 +78,15 @@ def test_propensity_copes_with_outcomes_that_separate_perfectly(spark):
     assert all(abs(row.Probability - row.Repurchased) < 0.1 for row in found) and len(found) == 119
 
 
-def test_propensity_copes_with_customers_who_all_look_alike(spark):
-    first = [line(at="2011-01-01", customer=n) for n in range(1, 201)]
-    second = [line(2, at="2011-03-01", customer=n) for n in range(1, 51)]
-    found = repurchase_propensity(sales_of(spark, [*first, *second, line(3, at="2011-07-10")])).collect()
-    assert [row.Probability for row in found] == pytest.approx([0.25] * 200, abs=0.01)
+def test_propensity_recovers_a_known_rate_when_some_features_never_vary(spark):
+    def buyers(customers: range, days_ago: int) -> list:
+        return [line(days_ago, at=datetime(2011, 12, 1) - timedelta(days=days_ago), customer=n) for n in customers]
+
+    # Every training row has one order. It was 30 days old when a period began for 300 customers, and 50 came back.
+    lapsed, taught, judged = buyers(range(1, 101), 300), buyers(range(101, 301), 210), buyers(range(301, 311), 120)
+    returns = buyers(range(101, 151), 100) + buyers(range(1, 2), 0)
+    found = repurchase_propensity(sales_of(spark, lapsed + taught + judged + returns)).where("CustomerID > 300")
+    assert [row.Probability for row in found.collect()] == pytest.approx([50 / 300] * 10, abs=0.01)
 
 
 def test_recommendations_are_new_complete_and_better_than_best_sellers(spark, data_dir):

@@ -133,6 +133,7 @@ def _stripe_counter(keep: int) -> Callable[[tuple, pa.Table], pa.Table]:
         cells, shared = np.unique(np.repeat(item_at * len(others), runs) + other_at[visited], return_counts=True)
         item, other = items[cells // max(len(others), 1)], others[cells % max(len(others), 1)]
 
+        # An item that is dealt over several stripes can only be ranked once their counts are added.
         _, is_partial = key
         if not is_partial.as_py():
             best_first = np.lexsort((-(shared + bits_set[item & other & GIANT_MASK]), item))
