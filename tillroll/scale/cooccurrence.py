@@ -26,7 +26,7 @@ from tillroll.scale.joins import look_up
 from tillroll.scale.ordering import SortedRanges, top_per_group
 from tillroll.scale.parallel import spread
 from tillroll.sources.literals import literal_table
-from tillroll.sources.scratch import checkpoint
+from tillroll.sources.scratch import checkpoint, stored
 
 # An item's Code is its rank among the items, followed by this many bits for the giants it is in.
 GIANT_BITS = 8
@@ -45,7 +45,7 @@ def top_companions(members: DataFrame, n: int, large_basket: int = 2_000, stripe
     sizes = checkpoint(members.groupBy("Basket").agg(F.count("*").alias("Size")))
     largest = sizes.where(F.col("Size") > large_basket).orderBy(F.desc("Size"), "Basket").limit(GIANT_BITS)
     giants = [row.Basket for row in largest.collect()]
-    sized = look_up(members, sizes, "Basket").withColumn("Giant", _giant_bit(giants))
+    sized = stored(look_up(members, sizes, "Basket")).withColumn("Giant", _giant_bit(giants))
     items = _numbered_items(sized, stripe_work)
 
     ordinary = sized.where((F.col("Giant") == 0) & (F.col("Size") > 1))

@@ -88,14 +88,15 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """A table with its declared schema. Wide tables take their column names from storage."""
-        table = TABLES[name]
-        declared = table.schema_of(self._stored_columns(name)) if table.cell_type else table.schema
-        return self._reader(name).option("enforceSchema", "false").schema(declared).load(self.path(name))
+        table, reader, path = TABLES[name], self._reader(name), self.path(name)
+        declared = table.schema_of(reader.load(path).columns) if table.cell_type else table.schema
+        return reader.option("enforceSchema", "false").schema(declared).load(path)
 
     def read_as_found(self, name: str) -> DataFrame:
-        """A table that may be damaged: only the columns it really has, and null for unreadable text."""
-        found = TABLES[name].schema_of(self._stored_columns(name))
-        return self._reader(name).option("mode", "PERMISSIVE").schema(found).load(self.path(name))
+        """A table that may be damaged: only the columns it really has, and null where a value lacks its type."""
+        found = self._reader(name).option("mode", "PERMISSIVE").load(self.path(name))
+        differing = (field for field in TABLES[name].schema_of(found.columns) if field != found.schema[field.name])
+        return found.withColumns({field.name: F.col(field.name).try_cast(field.dataType) for field in differing})
 
     def register_views(self) -> list[str]:
         """Make every finished table available to Spark SQL under its own name, and list them."""
@@ -107,9 +108,6 @@ class Warehouse:
     def _replacing_flag(self, name: str) -> str:
         return folders.join(self.root, "_replacing", name)
 
-    def _stored_columns(self, name: str) -> list[str]:
-        return self._reader(name).load(self.path(name)).columns
-
     def _reader(self, name: str) -> DataFrameReader:
         if not self.has(name):
             raise MissingTableError(f"table {name} is missing from {self.root}")
