@@ -23,7 +23,7 @@ from tillroll.functions.lines import RETURN, SALE, has_type, signed_revenue
 from tillroll.functions.segments import ALL, UNKNOWN
 from tillroll.operators.segments import with_catalog
 from tillroll.scale.expansion import fill_months
-from tillroll.scale.joins import look_up
+from tillroll.scale.joins import look_up, sharing_key
 from tillroll.scale.ordering import SortedRanges, top_per_group
 
 KPIS = ("GrossRevenue", "ReturnedValue", "NetRevenue", "Orders", "ReturnInvoices")
@@ -57,8 +57,7 @@ class Slicers:
             facts = facts.where(F.col("DateKey").between(first_day, first_day + 30))
         if self.segment is None and self.country is None:
             return facts
-        chosen = self.customers(customers).select("CustomerID", F.lit(True).alias("Chosen"))
-        return look_up(facts, chosen, "CustomerID").where("Chosen").select(facts.columns)
+        return sharing_key(facts, self.customers(customers), "CustomerID")
 
 
 def kpi_summary(facts: DataFrame) -> DataFrame:

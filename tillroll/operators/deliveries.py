@@ -12,10 +12,9 @@ from tillroll import schemas
 from tillroll.functions import lines
 from tillroll.functions.exact import total
 from tillroll.operators.model import FACT_NAMES, FOREIGN_KEYS
-from tillroll.scale.joins import look_up
+from tillroll.scale.joins import sharing_key
 from tillroll.schemas import LINE_COLUMNS
 from tillroll.sources.literals import literal_table
-from tillroll.sources.scratch import checkpoint
 
 
 def delivery_checks(feed: DataFrame) -> DataFrame:
@@ -69,8 +68,7 @@ def related_history(history: DataFrame, arrivals: DataFrame) -> DataFrame:
     While the arriving invoice numbers are few enough to broadcast, the history is filtered as it is
     scanned and hardly any of it is shuffled.
     """
-    invoices = checkpoint(arrivals.select("InvoiceNo", F.lit(True).alias("IsArriving")).distinct())
-    return look_up(history, invoices, "InvoiceNo").where("IsArriving").select(history.columns).distinct()
+    return sharing_key(history, arrivals, "InvoiceNo").distinct()
 
 
 def unseen_lines(arrivals: DataFrame, history: DataFrame) -> DataFrame:

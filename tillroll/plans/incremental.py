@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tillroll import schemas
 from tillroll.functions.lines import has_customer, is_sale
 from tillroll.operators import cleaning, cohorts, deliveries, model, rfm
+from tillroll.scale.joins import sharing_key
 from tillroll.scale.parallel import side_by_side, together
 from tillroll.schemas import INT, LINE_COLUMNS, LONG, MONEY, TEXT, WALL_CLOCK, schema
 from tillroll.sources.inputs import Lookups
@@ -111,7 +112,7 @@ def merge_products(load: Load, new: Increment) -> None:
     """Settle the name of each stock code that has new lines, by its descriptions over all history."""
     added = checkpoint(model.description_tally(new.clean))
     load.write(DESCRIPTION_TALLY, added)
-    so_far = load.before(DESCRIPTION_TALLY).join(added.select("StockCode").distinct(), "StockCode", "left_semi")
+    so_far = sharing_key(load.before(DESCRIPTION_TALLY), added, "StockCode")
     tally = so_far.unionByName(added).groupBy("StockCode", "Description").agg(F.sum("Lines").alias("Lines"))
     load.write(DIM_PRODUCT, model.with_product_type(model.names_from_tally(tally), new.lookups.service_codes))
 

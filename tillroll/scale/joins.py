@@ -52,6 +52,12 @@ def look_up(facts: DataFrame, dimension: DataFrame, key: str, hot_keys: int = HO
     return joined.withColumn("_row", row).select(key, *others, "_row.*")
 
 
+def sharing_key(facts: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The `facts` whose `key` occurs in `others`: a semi join that stays balanced as `look_up` does."""
+    keys = checkpoint(others.select(key, F.lit(True).alias("_occurs")).distinct())
+    return look_up(facts, keys, key).where("_occurs").select(facts.columns)
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
