@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.session import set_where_unset
+from tillroll.sources.scratch import stored
+
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def whole_text() -> Column:
@@ -36,3 +40,13 @@ def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session deals a shuffle to."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def staged(df: DataFrame) -> DataFrame:
+    """`stored` for a step with a large shuffle. Spark releases the shuffle's files as soon as the table is written."""
+    lent = set_where_unset(df.sparkSession, RELEASE_SHUFFLES)
+    try:
+        return stored(df)
+    finally:
+        for name in lent:
+            df.sparkSession.conf.unset(name)

@@ -2,10 +2,27 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import exact_dedup, mixing, secret_scan, settings
+from tillroll.errors import InputError
+from tillroll.llm import (
+    exact_dedup,
+    html_extraction,
+    mixing,
+    neighbours,
+    pieces,
+    repeats,
+    secret_scan,
+    settings,
+    simhash,
+    toxicity,
+    url_filter,
+)
+from tillroll.llm.lexicon import Lexicon
+from tillroll.llm.vocabulary import Vocabulary
 from tillroll.sources.inputs import table_path
 
 
@@ -33,11 +50,80 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document has been read before, and what remains?"""
+    kept = repeats.remove_repeats(read_table(spark, data_dir, "documents"), settings.REPEAT_BYTES)
+    return kept.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept_bytes")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which group of nearly equal documents does each belong to?"""
+    docs = read_table(spark, data_dir, "documents")
+    groups = simhash.near_duplicates(docs, settings.SHINGLE_WORDS, settings.MAX_BIT_DISTANCE, settings.SEED)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))).drop("row_key")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages do the URL rules allow, directly or through their aliases?"""
+    return url_filter.filter_urls(read_table(spark, data_dir, "pages"), settings.URL_RULES)
+
+
+def sampled_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which ids is each document trained on, in each of its sampled segmentations?"""
+    docs = read_table(spark, data_dir, "documents")
+    return pieces.sample_encodings(docs, load_vocabulary(), settings.SEGMENTATIONS, settings.SEED)
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which embeddings are nearest to each of the probes, the rows whose id is a multiple of `QUERY_EVERY`?"""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    probes = embeddings.where(F.col("vec_id") % settings.QUERY_EVERY == 0)
+    index = neighbours.build_index(embeddings)
+    return neighbours.nearest_neighbours(index, probes, settings.NEIGHBOURS, settings.RELAXATION)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely is each document to be toxic? Those marked as held out can judge the lexicon."""
+    scored = toxicity.score_toxicity(read_table(spark, data_dir, "documents"), learned_lexicon(spark, data_dir))
+    predicted = (F.col("score") >= settings.TOXIC_FROM).cast("int")
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents are copies of an earlier one, apart from white space?"""
     return exact_dedup.exact_duplicates(read_table(spark, data_dir, "documents")).drop("row_key")
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is the article on each page?"""
+    texts = html_extraction.extract_main_text(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents make up the training mixture, and in which epochs?"""
     return mixing.mix_sources(read_table(spark, data_dir, "documents"), settings.MIXTURE)
+
+
+def learned_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
+    """The toxicity lexicon of a data folder, learned without the quarter of its labels that is held out."""
+    labels = read_table(spark, data_dir, "labels").where(~_is_held_out())
+    return toxicity.learn_lexicon(read_table(spark, data_dir, "documents"), labels, settings.HARMLESS_PHRASES)
+
+
+def load_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
+    """The chosen model from a folder of tokenizers, by default the one that TOKENIZER_DIR names."""
+    folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise InputError(f"set TOKENIZER_DIR to the folder that holds {settings.TOKENIZER_FILE}")
+    return Vocabulary.load(os.path.join(folder, settings.TOKENIZER_FILE))
+
+
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)

@@ -3,6 +3,46 @@
 from __future__ import annotations
 
 from tillroll.llm.mixing import Recipe
+from tillroll.llm.url_filter import ALLOW, BLOCK, Rule
+
+REPEAT_BYTES = 100
+SHINGLE_WORDS = 4
+MAX_BIT_DISTANCE = 4
+
+URL_RULES = (
+    Rule(ALLOW, "com", "/"),
+    Rule(BLOCK, "example.com", "/en/"),
+    Rule(ALLOW, "www.example.com", "/en/"),
+    Rule(BLOCK, "net", "/es/"),
+    Rule(BLOCK, "net", "/fr/"),
+)
+
+TOKENIZER_FILE = "piece_bpe_32k.model"
+SEGMENTATIONS = 2
+SEED = 42
+
+QUERY_EVERY = 100
+NEIGHBOURS = 10
+RELAXATION = 2.0
+
+TOXIC_FROM = 0.3
+# Everyday phrases in which a word that can insult does not.
+HARMLESS_PHRASES = (
+    "class clown",
+    "circus clown*",
+    "clown fish",
+    "garbage collect*",
+    "idiot proof",
+    "pathetic fallacy",
+    "pond scum",
+    "soap scum",
+    "take out the trash",
+    "trash bag*",
+    "trash bin*",
+    "trash can",
+    "trash cans",
+    "trash collect*",
+)
 
 # Documents name only their source, so the recipe says which sources form a domain.
 _DOMAIN_SOURCES = {"web": range(0, 10), "news": range(10, 15), "books": range(15, 20)}
@@ -16,5 +56,5 @@ MIXTURE = Recipe(
     },
     share=0.8,
     max_epochs=2,
-    seed=42,
+    seed=SEED,
 )

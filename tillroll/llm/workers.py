@@ -53,11 +53,12 @@ def map_chunks(
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = pc.binary_length(batch[sized_by]).fill_null(0).to_numpy()
+            length = pc.list_value_length if pa.types.is_list(batch[sized_by].type) else pc.binary_length
+            sizes = length(batch[sized_by]).fill_null(0).to_numpy()
             for start, end in zip(*runs(np.cumsum(sizes, dtype=np.int64) // chunk_bytes)):
                 yield pa.record_batch(list(work(batch.slice(start, end - start))), schema=layout)
 
-    run.__name__ = getattr(work, "__name__", "run")
+    run.__name__ = work.__name__
     return df.mapInArrow(run, declared)
 
 
