@@ -89,6 +89,21 @@ def test_propensity_recovers_a_known_rate_when_some_features_never_vary(spark):
     assert [row.Probability for row in found.collect()] == pytest.approx([50 / 300] * 10, abs=0.01)
 
 
+def test_regulars_are_expected_back_although_nobody_ever_stayed_away(spark):
+    regulars = [line(month, at=f"2011-{month:02}-01", customer=n) for n in range(1, 2001) for month in range(1, 13)]
+    assert min(row.Probability for row in repurchase_propensity(sales_of(spark, regulars)).collect()) > 0.9
+
+
+@pytest.mark.parametrize(("days", "shape"), [(40, 1000), (130, 1000), (40, 1)], ids=["short", "longer", "uneven"])
+def test_a_short_log_with_steady_rates_gives_the_chance_for_the_whole_horizon(spark, days, shape):
+    dice = np.random.default_rng(days)
+    buys = dice.random((9000, days + 90)) < dice.gamma(shape, 0.012 / shape, (9000, 1))
+    opening = datetime(2011, 1, 1)
+    lines = [line(day, at=opening + timedelta(day), customer=n + 1) for n, day in np.argwhere(buys).tolist()]
+    found = repurchase_propensity(sales_of(spark, lines)).toPandas()
+    assert found.Probability.mean() == pytest.approx(found.Repurchased.mean(), abs=0.08)
+
+
 def test_recommendations_are_new_complete_and_better_than_best_sellers(spark, data_dir):
     owned, bought = defaultdict(set), defaultdict(set)
     for customer, code, before, after in run_sql(products_sql.BACK_TEST_PURCHASES_SQL, data_dir)[1]:

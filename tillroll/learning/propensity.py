@@ -1,7 +1,16 @@
-"""The chance that a customer buys again soon, learned from how earlier periods turned out."""
+"""The chance that a customer buys again soon, learned from how all earlier periods turned out.
+
+The history before the cutoff is cut into periods as long as the horizon. What is left over at its start
+is cut into ever shorter ones, so that even a short log has something to learn from. The model is a
+regression of the purchase *rate* (a complementary log-log link), with an offset for each period's
+length, and always predicts for the full horizon.
+"""
 
 from __future__ import annotations
 
+from itertools import pairwise
+
+import numpy as np
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,73 +18,105 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import whole_days
 from tillroll.functions.lines import has_customer
 from tillroll.learning.training import back_test_cutoff, training_rows
-from tillroll.sources.literals import constant
 from tillroll.sources.scratch import checkpoint
 
-# Four periods of 90 days cover a year, so that no single season sets the level of the estimates.
-TRAINING_PERIODS = 4
-# The fewest cases of the rarer outcome for which a regression weight means anything.
-CASES_PER_FEATURE = 5
+_STANDING = ("Recency", "Frequency", "Tenure", "OrdersLastQuarter", "OrdersLastYear")
+# The candidates for how much purchase rates differ between customers, as their squared coefficient of variation.
+_SPREADS = np.geomspace(1e-4, 100, 600)
 
 
 def repurchase_propensity(sales: DataFrame, horizon_days: int = 90, back_test_days: int = 90) -> DataFrame:
     """Each customer's Probability of a sale within `horizon_days` of the cutoff, and whether one followed.
 
     The cutoff lies `back_test_days` before the latest sale; 0 scores today's customers for a real
-    campaign. A logistic regression is fitted to the periods before the cutoff: how customers stood
-    when each began, and whether they bought during it. So no later line reaches the model. Repeated
-    lines have no effect.
+    campaign. The model is fitted to every period before the cutoff: how customers stood when it
+    began, and whether they bought during it. So no later line reaches the model. Half a case of each
+    outcome is added as a prior, which keeps the one fit sound on any log, however short or one-sided.
+    Repeated lines have no effect.
     """
     visits = checkpoint(sales.where(has_customer()).select("CustomerID", "InvoiceNo", "InvoiceDate").distinct())
     cutoff = back_test_cutoff(visits, back_test_days)
-    # A log too short for a whole period still gives its first half as the history to learn from.
-    half_history = (cutoff - constant(visits, F.min("InvoiceDate"))) / 2
-    length = F.least(F.make_dt_interval(F.lit(horizon_days)), F.abs(half_history))
-
-    standings = checkpoint(_standings(visits, cutoff, length))
-    probability = _fit(standings.where(F.col("PeriodsBack") > 0), horizon_days)
-    current = standings.where(F.col("PeriodsBack") == 0)
-    return current.select("CustomerID", "Recency", "Frequency", "Repurchased", probability.alias("Probability"))
-
-
-def _standings(visits: DataFrame, cutoff: Column, length: Column) -> DataFrame:
-    """Every customer as they stood at the cutoff and at the start of each earlier period, and what followed."""
-    at, start, back = F.col("InvoiceDate"), F.col("Start"), F.col("PeriodsBack")
-    viewed = (
-        visits.withColumn("PeriodsBack", F.explode(F.sequence(F.lit(0), F.lit(TRAINING_PERIODS))))
-        .withColumn("Start", cutoff - length * back)
-        .where((back == 0) | (at <= start + length))
-    )
-    invoices = viewed.groupBy("PeriodsBack", "CustomerID", "InvoiceNo").agg(
-        F.min(F.when(at <= start, whole_days(at, start))).alias("Age"), F.bool_or(at > start).alias("IsLater")
+    aged = visits.withColumn("DaysAgo", F.when(F.col("InvoiceDate") <= cutoff, whole_days("InvoiceDate", cutoff)))
+    history_days = aged.agg(F.max("DaysAgo")).first()[0]
+
+    standings = checkpoint(_standings(aged, _period_starts(history_days or 0, horizon_days)))
+    current = standings.where(F.col("Start") == 0)
+    probability = F.lit(None) if history_days is None else _fit(standings, horizon_days)
+    result = current.withColumn("Probability", probability.cast("double"))
+    return result.select("CustomerID", "Recency", "Frequency", "Repurchased", "Probability")
+
+
+def _period_starts(history_days: int, horizon_days: int) -> list[int]:
+    """In days before the cutoff, from 0. Each period lasts until the start that is listed before its own."""
+    starts = list(range(0, history_days + 1, horizon_days))
+    while starts[-1] < history_days:
+        starts.append((starts[-1] + history_days + 1) // 2)
+    return starts
+
+
+def _standings(visits: DataFrame, starts: list[int]) -> DataFrame:
+    """Every customer as they stood at each Start, and what followed in the Days of that period or after the cutoff."""
+    start, days_ago = F.col("Start"), F.col("DaysAgo")
+    lengths = [0, *(older - newer for newer, older in pairwise(starts))]
+    viewed = visits.select("*", F.explode(F.map_from_arrays(F.lit(starts), F.lit(lengths))).alias("Start", "Days"))
+    key = ["Start", "Days", "CustomerID"]
+    invoices = (
+        viewed.where((start == 0) | (days_ago >= start - F.col("Days")))
+        .groupBy(*key, "InvoiceNo")
+        .agg(
+            F.min(F.when(days_ago >= start, days_ago - start)).alias("Age"),
+            F.max(F.when(days_ago.isNull(), -1).when(days_ago < start, days_ago)).alias("LaterDay"),
+        )
     )
-    customers = invoices.groupBy("PeriodsBack", "CustomerID").agg(
+    customers = invoices.groupBy(key).agg(
         F.min("Age").alias("Recency"),
         F.count("Age").alias("Frequency"),
         F.max("Age").alias("Tenure"),
         F.count_if(F.col("Age") < 90).alias("OrdersLastQuarter"),
         F.count_if(F.col("Age") < 365).alias("OrdersLastYear"),
-        F.bool_or("IsLater").alias("Repurchased"),
+        F.count_distinct("LaterDay").alias("OrderDays"),
     )
-    return customers.where(F.col("Frequency") > 0)
+    return customers.where(F.col("Frequency") > 0).withColumn("Repurchased", F.col("OrderDays") > 0)
 
 
-def _fit(training: DataFrame, horizon_days: int) -> Column:
+def _fit(standings: DataFrame, horizon_days: int) -> Column:
     """The learned probability, as an expression over the columns of the standings."""
-    ((count, returned),) = training.agg(F.count("*"), F.count_if("Repurchased")).collect()
-    features = _features()
-    if min(returned, count - returned) < CASES_PER_FEATURE * len(features):
-        # Too little to learn from. By Laplace's rule of succession, k silent periods leave a chance of 1 / (k + 2).
-        return 1 / (F.col("Recency") / horizon_days + 2)
-    rows = training_rows(training, count, features, F.col("Repurchased").cast("double").alias("label"))
+    history = standings.where(F.col("Start") > 0)
+    periods = sorted(history.groupBy("Days").agg(F.count("*"), F.count_if("Repurchased"), F.sum("OrderDays")).collect())
+    offsets = _offsets(np.array(periods, float).reshape(-1, 4), horizon_days)
+    offset = F.coalesce(*(F.when(F.col("Days") == days, value) for days, value in offsets.items()), F.lit(0.0))
+    outcome = {"label": F.col("Repurchased").cast("double"), "offset": offset, "weight": F.lit(1.0)}
+    cases = history.withColumns(outcome).select("CustomerID", *_STANDING, *outcome)
+
+    typical = standings.agg(*(F.round(F.avg(name)).cast("long").alias(name) for name in _STANDING))
+    prior = typical.withColumns({"CustomerID": F.lit(0), "offset": F.lit(0.0), "weight": F.lit(0.5)})
+    everything = cases.unionByName(prior.withColumn("label", F.explode(F.lit([0.0, 1.0]))))
+
+    count, features = sum(period[1] for period in periods) + 2, _features()
+    rows = checkpoint(training_rows(everything, count, features, *map(F.col, ("label", "offset", "weight"))))
     # With so few features, reweighted least squares needs a fifth of the passes of a gradient method.
-    model = GeneralizedLinearRegression(family="binomial", regParam=1 / count, tol=1e-3).fit(checkpoint(rows))
-    log_odds = model.intercept + sum(feature * float(weight) for feature, weight in zip(features, model.coefficients))
-    return 1 / (1 + F.exp(-log_odds))
+    regression = GeneralizedLinearRegression(family="binomial", link="cloglog", regParam=1 / count, tol=1e-3)
+    model = regression.setOffsetCol("offset").setWeightCol("weight").fit(rows)
+    log_rate = model.intercept + sum(feature * float(weight) for feature, weight in zip(features, model.coefficients))
+    return -F.expm1(-F.exp(log_rate))
+
+
+def _offsets(periods: np.ndarray, horizon_days: int) -> dict[int, float]:
+    """For each length of period, the log of how much of a whole horizon's purchase hazard it holds.
+
+    At one steady rate that is the share of the days. Where rates differ, the keen customers buy early
+    and a short period holds more. The spread is that of the negative binomial model of repeat buying
+    (Ehrenberg, 1959) which best explains the number of buyers from the number of days with orders.
+    """
+    days, customers, buyers, order_days = periods.T
+    expected = 1 - (1 + _SPREADS[:, None] * order_days / customers) ** (-1 / _SPREADS[:, None])
+    spread = _SPREADS[np.abs(expected @ customers - buyers.sum()).argmin()]
+    pace = spread * (order_days.sum() + 1) / (days @ customers + horizon_days)
+    shares = np.log1p(pace * days) / np.log1p(pace * horizon_days)
+    return dict(zip(days.astype(int).tolist(), np.log(shares).tolist()))
 
 
 def _features() -> list[Column]:
     """Long-tailed counts as logarithms, and the silence measured against the customer's own rhythm."""
     usual_gap = (F.col("Tenure") - F.col("Recency") + 30) / F.col("Frequency")
-    counts = ("Recency", "Frequency", "Tenure", "OrdersLastQuarter", "OrdersLastYear")
-    return [*map(F.log1p, counts), F.sqrt("Recency"), F.log1p(F.col("Recency") / usual_gap)]
+    return [*map(F.log1p, _STANDING), F.sqrt("Recency"), F.log1p(F.col("Recency") / usual_gap)]
