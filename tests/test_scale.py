@@ -156,8 +156,8 @@ def brute_force_companions(baskets: list[set[str]], n: int) -> list[tuple]:
 
 @pytest.mark.parametrize(
     ("large_baskets", "large_basket", "stripe_work"),
-    [(0, 2000, 10**6), (1, 10, 10**6), (3, 10, 7), (12, 10, 40)],
-    ids=["plain", "one giant", "giants and split items", "more large baskets than giant bits"],
+    [(0, 2000, 10**6), (1, 10, 10**6), (3, 10, 7), (70, 10, 4000)],
+    ids=["plain", "one giant", "giants and split items", "two words of giants"],
 )
 def test_companions_equal_counting_all_pairs(spark, join_strategy, large_baskets, large_basket, stripe_work):
     dice = random.Random(large_baskets)
@@ -176,6 +176,17 @@ def test_a_basket_of_the_whole_range_is_not_multiplied_out(spark):
     assert_same_rows(found.groupBy("Companion").count().collect(), [(0, 49_999), (1, 49_999), (2, 2)])
 
 
+def test_giants_with_more_kinds_of_items_than_a_tile_holds(spark, monkeypatch):
+    monkeypatch.setattr("tillroll.scale.cooccurrence.TILE_ITEMS", 9)
+    test_companions_equal_counting_all_pairs(spark, None, large_baskets=12, large_basket=10, stripe_work=40)
+
+
+def test_many_large_baskets_are_not_multiplied_out_either(spark):
+    # Twenty baskets of 12,000 items, each overlapping the next by half, have 2.9 billion pairs.
+    members = spark.range(240_000).selectExpr("id div 12000 AS Basket", "id div 12000 * 6000 + id % 12000 AS Item")
+    assert_same_rows(top_companions(members, 1).groupBy("Shared").count().collect(), [(1, 12_000), (2, 114_000)])
+
+
 def test_side_by_side_finishes_the_other_jobs_before_it_fails(spark):
     finished = []
 

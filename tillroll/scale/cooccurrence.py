@@ -1,4 +1,4 @@
-"""Each item's most frequent companions in baskets of any size, exactly and without listing pairs.
+"""Each item's most frequent companions in baskets of any size, exactly and without a table of pairs.
 
 The counts are the item-by-basket matrix times its transpose, computed in stripes. Items are cut into
 runs of equal work; a run's task receives the baskets that hold its items as arrays, counts in
@@ -6,14 +6,17 @@ memory and returns only the leading companions. Two things would still unbalance
 
 * An item in a large share of the baskets. Its baskets are dealt over several tasks, whose counts
   are then added up.
-* A basket with a large share of the items, which costs the square of its size. The largest such
-  giants are not multiplied out. Each item carries a bit for every giant it is in, and the giants
-  that two items share are the bits they share.
+* A basket with a large share of the items, which costs the square of its size. Such giants are not
+  multiplied out. Each item carries a bit for every giant it is in, in as many words as that takes, and
+  the giants that two items share are the bits they share.
+
+The tasks are closures, which are sent whole, so executors need not install this package.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -23,16 +26,16 @@ from pyspark.sql import functions as F
 from tillroll import schemas
 from tillroll.functions.exact import total, whole_quotient
 from tillroll.scale.joins import look_up
-from tillroll.scale.ordering import SortedRanges, top_per_group
+from tillroll.scale.ordering import SortedRanges, top, top_per_group
 from tillroll.scale.parallel import spread
-from tillroll.sources.literals import literal_table
 from tillroll.sources.scratch import checkpoint, stored
 
-# An item's Code is its rank among the items, followed by this many bits for the giants it is in.
-GIANT_BITS = 8
-GIANT_MASK = 2**GIANT_BITS - 1
+WORD_BITS = 64
+# What each word of bits adds to the cost of a counted pair, and what comparing it costs within a giant.
+WORD_COST_IN_STRIPES, WORD_COST_IN_GIANTS = 1 / 8, 1 / 64
+TILE_ITEMS, TILE_ROWS_AT_ONCE = 16_384, 16
 
-_COUNTS = schemas.schema(Code=schemas.LONG, Other=schemas.LONG, Shared=schemas.LONG)
+_COUNTS = schemas.schema(Code=schemas.LONG, Other=schemas.LONG, Counted=schemas.LONG, InGiants=schemas.LONG)
 
 
 def top_companions(members: DataFrame, n: int, large_basket: int = 2_000, stripe_work: int = 2_000_000) -> DataFrame:
@@ -43,42 +46,48 @@ def top_companions(members: DataFrame, n: int, large_basket: int = 2_000, stripe
     `large_basket` and `stripe_work` bound the size of arrays and tasks; they never change the result.
     """
     sizes = checkpoint(members.groupBy("Basket").agg(F.count("*").alias("Size")))
-    largest = sizes.where(F.col("Size") > large_basket).orderBy(F.desc("Size"), "Basket").limit(GIANT_BITS)
-    giants = [row.Basket for row in largest.collect()]
-    sized = stored(look_up(members, sizes, "Basket")).withColumn("Giant", _giant_bit(giants))
-    items = _numbered_items(sized, stripe_work)
-
-    ordinary = sized.where((F.col("Giant") == 0) & (F.col("Size") > 1))
-    stripes = _stripes(look_up(ordinary, items.drop("Baskets"), "Item"), large_basket)
+    giants = _giant_count(sizes, large_basket)
+    words = math.ceil(giants / WORD_BITS)
+    largest = top(sizes, [F.desc("Size"), "Basket"], giants).select("Basket", (F.col("Place") - 1).alias("Giant"))
+    sized = stored(look_up(look_up(members, sizes, "Basket"), checkpoint(largest), "Basket"))
+    items = _numbered_items(sized, words, stripe_work)
+
+    ordinary = sized.where(F.col("Giant").isNull() & (F.col("Size") > 1))
+    stripes = _stripes(look_up(ordinary, items.drop("Baskets"), "Item"), words, large_basket)
     # One more than n is kept, since an item is among its own companions until the end.
-    counts = spread(stripes, "Stripe").groupBy("Stripe", "IsPartial").applyInArrow(_stripe_counter(n + 1), _COUNTS)
+    counter = _stripe_counter(words, n + 1)
+    counts = spread(stripes, "Stripe").groupBy("Stripe", "IsPartial").applyInArrow(counter, _COUNTS)
     if giants:
-        counts = counts.unionByName(_giant_companions(items, n + 1))
+        counts = counts.unionByName(_giant_companions(items, sized, words, n + 1))
 
+    shared = (F.sum("Counted") + F.max("InGiants")).alias("Shared")
+    totals = counts.where("Code != Other").groupBy("Code", "Other").agg(shared)
     names = items.select("Code", "Item", "Baskets")
-    best = checkpoint(_leaders(counts, n).join(names.toDF("Code", "Item", "ItemBaskets"), "Code"))
+    leaders = top_per_group(totals, ["Code"], [F.desc("Shared"), "Other"], n)
+    best = checkpoint(leaders.join(names.toDF("Code", "Item", "ItemBaskets"), "Code"))
     named = look_up(best, names.toDF("Other", "Companion", "CompanionBaskets"), "Other")
     return named.drop("Code", "Other").withColumn("AllBaskets", F.lit(sizes.count()))
 
 
-def _leaders(counts: DataFrame, n: int) -> DataFrame:
-    """Add up the stripes' counts and the shared giants, and keep each item's best."""
-    in_giants = F.expr(f"bit_count(Code & Other & {GIANT_MASK})")
-    totals = counts.where("Code != Other").groupBy("Code", "Other").agg((F.sum("Shared") + in_giants).alias("Shared"))
-    return top_per_group(totals, ["Code"], [F.desc("Shared"), "Other"], n)
-
+def _giant_count(sizes: DataFrame, large_basket: int) -> int:
+    """How many of the largest baskets are cheaper as bits. Of n lines, there are at most root 2n distinct sizes."""
+    histogram = sorted(sizes.groupBy("Size").count().collect(), reverse=True)
+    all_pairs = sum(size**2 * baskets for size, baskets in histogram)
+    costs, giants, giant_pairs = {0: all_pairs}, 0, 0
+    for size, baskets in (row for row in histogram if row.Size > large_basket):
+        giants, giant_pairs = giants + baskets, giant_pairs + size**2 * baskets
+        per_word = (all_pairs - giant_pairs) * WORD_COST_IN_STRIPES + giant_pairs * WORD_COST_IN_GIANTS
+        costs[giants] = all_pairs - giant_pairs + math.ceil(giants / WORD_BITS) * per_word
+    return min(costs, key=costs.get)
 
-def _giant_bit(giants: Sequence) -> Column:
-    bits = [F.when(F.col("Basket") == basket, 1 << place) for place, basket in enumerate(giants)]
-    return F.coalesce(*bits, F.lit(0))
 
-
-def _numbered_items(sized: DataFrame, stripe_work: int) -> DataFrame:
-    """Each Item with its Baskets, its Code and the consecutive stripes that count for it."""
+def _numbered_items(sized: DataFrame, words: int, stripe_work: int) -> DataFrame:
+    """Each Item with its Baskets, its rank as Code, the Bits of its giants and the stripes that count for it."""
+    bits = (F.expr(f"bit_or(IF(Giant div {WORD_BITS} = {n}, 1L << Giant % {WORD_BITS}, 0))") for n in range(words))
     items = sized.groupBy("Item").agg(
         F.count("*").alias("Baskets"),
-        F.bit_or("Giant").alias("Giants"),
-        total("Size", F.col("Giant") == 0).alias("Work"),
+        F.array(*bits).cast("array<long>").alias("Bits"),
+        total("Size", F.col("Giant").isNull()).alias("Work"),
     )
     cores = sized.sparkSession.sparkContext.defaultParallelism
     budget = F.least(F.lit(stripe_work), whole_quotient(F.col("Total"), 4 * cores) + 1)
@@ -88,15 +97,25 @@ def _numbered_items(sized: DataFrame, stripe_work: int) -> DataFrame:
         .select(
             "Item",
             "Baskets",
-            (F.shiftleft("Rank", GIANT_BITS) + F.col("Giants")).alias("Code"),
+            "Bits",
+            F.col("Rank").alias("Code"),
             whole_quotient(F.col("RunningTotal") - F.col("Work"), budget).alias("FirstStripe"),
             F.greatest(whole_quotient(F.col("Work"), budget), F.lit(1)).alias("Stripes"),
         )
     )
 
 
-def _stripes(members: DataFrame, piece_size: int) -> DataFrame:
-    """One row per stripe and piece of a basket: the stripe's Items in the basket, and the piece's Others."""
+def _stripes(members: DataFrame, words: int, piece_size: int) -> DataFrame:
+    """One row per stripe and piece of a basket: the stripe's Items in the basket, and the piece's Others.
+
+    In both lists, each item is its code followed by its words of bits.
+    """
+
+    def listed(wanted: Column) -> Column:
+        if not words:
+            return F.collect_list(F.when(wanted, F.col("Code")))
+        return F.flatten(F.collect_list(F.when(wanted, F.array_prepend("Bits", F.col("Code")))))
+
     pieces = whole_quotient(F.col("Size") - 1, piece_size) + 1
     piece = ["Basket", "Piece"]
     per_stripe = (
@@ -104,58 +123,102 @@ def _stripes(members: DataFrame, piece_size: int) -> DataFrame:
         .select(
             *piece,
             "Code",
-            F.when(F.pmod(F.hash("Code"), pieces) == F.col("Piece"), F.col("Code")).alias("InPiece"),
+            "Bits",
+            (F.pmod(F.hash("Code"), pieces) == F.col("Piece")).alias("IsInPiece"),
             (F.col("FirstStripe") + F.pmod(F.xxhash64(*piece), "Stripes")).alias("Stripe"),
             (F.col("Stripes") > 1).alias("IsPartial"),
         )
         .repartition(*piece)
         .groupBy(*piece, "Stripe", "IsPartial")
-        .agg(F.collect_list("Code").alias("Items"), F.collect_list("InPiece").alias("InPiece"))
+        .agg(listed(F.lit(True)).alias("Items"), listed(F.col("IsInPiece")).alias("InPiece"))
     )
     whole_piece = F.flatten(F.collect_list("InPiece").over(Window.partitionBy(piece)))
     return per_stripe.select("Stripe", "IsPartial", "Items", whole_piece.alias("Others"))
 
 
-def _stripe_counter(keep: int) -> Callable[[tuple, pa.Table], pa.Table]:
-    """The task that counts one stripe. As a closure it is sent whole, so executors need not install this package."""
-    bits_set = np.array([mask.bit_count() for mask in range(GIANT_MASK + 1)])
+def _stripe_counter(words: int, keep: int) -> Callable[[tuple, pa.Table], pa.Table]:
+    def unpacked(lists: pa.ChunkedArray) -> tuple[np.ndarray, ...]:
+        """The length of each list, the distinct codes, their bits by word, and which of them each entry is."""
+        lists = lists.combine_chunks()
+        entries = lists.flatten().to_numpy().reshape(-1, 1 + words)
+        codes, first, which = np.unique(entries[:, 0], return_index=True, return_inverse=True)
+        return lists.value_lengths().to_numpy().astype(np.int64) // (1 + words), codes, entries[first, 1:].T, which
 
     def count(key: tuple, stripe: pa.Table) -> pa.Table:
-        item_lists, other_lists = stripe["Items"].combine_chunks(), stripe["Others"].combine_chunks()
-        items, item_at = np.unique(item_lists.flatten().to_numpy(), return_inverse=True)
-        others, other_at = np.unique(other_lists.flatten().to_numpy(), return_inverse=True)
+        heights, items, item_bits, item_at = unpacked(stripe["Items"])
+        widths, others, other_bits, other_at = unpacked(stripe["Others"])
 
         # Every occurrence of an item runs over the others of its row.
-        widths = other_lists.value_lengths().to_numpy().astype(np.int64)
-        row = np.repeat(np.arange(len(widths)), item_lists.value_lengths().to_numpy())
+        row = np.repeat(np.arange(len(widths)), heights)
         runs = widths[row]
         visited = np.repeat(widths.cumsum()[row] - runs.cumsum(), runs) + np.arange(runs.sum())
-        cells, shared = np.unique(np.repeat(item_at * len(others), runs) + other_at[visited], return_counts=True)
-        item, other = items[cells // max(len(others), 1)], others[cells % max(len(others), 1)]
+        cells, counted = np.unique(np.repeat(item_at * len(others), runs) + other_at[visited], return_counts=True)
+        item, other = np.divmod(cells, max(len(others), 1))
+        in_giants = np.zeros_like(counted)
+        for item_word, other_word in zip(item_bits, other_bits):
+            in_giants += np.bitwise_count((item_word[item] & other_word[other]).view(np.uint64))
 
         # An item that is dealt over several stripes can only be ranked once their counts are added.
-        _, is_partial = key
-        if not is_partial.as_py():
-            best_first = np.lexsort((-(shared + bits_set[item & other & GIANT_MASK]), item))
-            leaders = best_first[np.arange(len(item)) - np.searchsorted(item, item) < keep]
-            item, other, shared = item[leaders], other[leaders], shared[leaders]
-        return pa.table({"Code": item, "Other": other, "Shared": shared})
+        found, (_, is_partial) = pa.table([items[item], others[other], counted, in_giants], _COUNTS.names), key
+        if is_partial.as_py():
+            return found
+        best_first = np.lexsort((-(counted + in_giants), item))
+        return found.take(best_first[np.arange(len(item)) - np.searchsorted(item, item) < keep])
 
     return count
 
 
-def _giant_companions(items: DataFrame, keep: int) -> DataFrame:
+def _giant_companions(items: DataFrame, sized: DataFrame, words: int, keep: int) -> DataFrame:
     """The companions that could lead on shared giants alone, and that no stripe may have seen.
 
-    Items in the same giants are interchangeable for this, so only the `keep` lowest of each of the
-    255 combinations can win a tie. Those few are collected and matched in Python.
+    Items in the same giants are interchangeable for this. One of each kind asks for all, only the
+    `keep` lowest of each kind can win a tie, and they are compared giant by giant.
     """
-    inside = items.select("Code", F.col("Code").bitwiseAND(GIANT_MASK).alias("Giants")).where(F.col("Giants") > 0)
-    lowest = [row.Code for row in top_per_group(inside, ["Giants"], ["Code"], keep).collect()]
-    best = [
-        (giants, code, 0)
-        for giants in {code & GIANT_MASK for code in lowest}
-        for _, code in sorted((-(code & giants).bit_count(), code) for code in lowest if code & giants)[:keep]
-    ]
-    table = literal_table(items.sparkSession, best, _COUNTS).withColumnRenamed("Code", "Giants")
-    return inside.join(F.broadcast(table), "Giants").drop("Giants")
+    inside = items.where(F.exists("Bits", lambda word: word != 0)).select("Item", "Code", "Bits")
+    lowest = stored(top_per_group(inside, ["Bits"], ["Code"], keep))
+    in_giants = sized.where(F.col("Giant").isNotNull())
+    present = stored(lowest.join(in_giants, "Item").select("Giant", "Code", "Bits", "Place"))
+    pieces = checkpoint(present.groupBy("Giant").agg(F.ceil(F.count("*") / TILE_ITEMS).alias("Pieces")))
+
+    own, each = F.pmod(F.xxhash64("Code"), "Pieces"), F.explode(F.sequence(F.lit(0), F.col("Pieces") - 1))
+    tile, cut = ["Giant", "Row", "Column"], look_up(present, pieces, "Giant")
+    asking = cut.where("Place = 1").select("Giant", own.alias("Row"), each.alias("Column"), "Code", "Bits")
+    offered = cut.select("Giant", each.alias("Row"), own.alias("Column"), "Code", "Bits")
+    tiles = asking.withColumn("Asks", F.lit(True)).unionByName(offered.withColumn("Asks", F.lit(False)))
+    found = spread(tiles, *tile).groupBy(tile).applyInArrow(_tile_matcher(words, keep), "Code long, Best array<long>")
+
+    # A match is two numbers, the negated count of shared giants and the other's code, so the best sort first.
+    matches = F.transform(F.sequence(F.lit(1), F.size("Best"), F.lit(2)), lambda at: F.slice("Best", at, 2))
+    merged = F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list(matches)))), 1, keep)
+    kind = F.col("Bits").cast("string").alias("Kind")
+    by_kind = stored(found.groupBy("Code").agg(merged.alias("Best")).join(lowest, "Code").select(kind, "Best"))
+    match = F.col("Match")
+    return (
+        look_up(inside.select("Code", kind), by_kind, "Kind")
+        .select("Code", F.explode("Best").alias("Match"))
+        .select("Code", match[1].alias("Other"), F.lit(0).alias("Counted"), (-match[0]).alias("InGiants"))
+    )
+
+
+def _tile_matcher(words: int, keep: int) -> Callable[[pa.Table], pa.Table]:
+    def match(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("Code")
+        asks, codes = tile["Asks"].to_numpy(), tile["Code"].to_numpy()
+        bits = tile["Bits"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, words).T
+        others, offered = codes[~asks], np.ascontiguousarray(bits[:, ~asks])
+        askers = np.flatnonzero(asks & (len(others) > 0))
+        best = np.empty((len(askers), min(keep, len(others)), 2), np.int64)
+        for at in range(0, len(askers), TILE_ROWS_AT_ONCE):
+            some = slice(at, at + TILE_ROWS_AT_ONCE)
+            shared = np.zeros((len(askers[some]), len(others)), np.min_scalar_type(words * WORD_BITS))
+            for own, theirs in zip(bits[:, askers[some]], offered):
+                shared += np.bitwise_count(own[:, None] & theirs)
+            rows = np.arange(len(shared))
+            for place in range(best.shape[1]):
+                leader = shared.argmax(axis=1)
+                best[some, place, 0], best[some, place, 1] = -shared[rows, leader].astype(int), others[leader]
+                shared[rows, leader] = 0
+        offsets = np.arange(len(askers) + 1, dtype=np.int32) * 2 * best.shape[1]
+        return pa.table({"Code": codes[askers], "Best": pa.ListArray.from_arrays(offsets, best.ravel())})
+
+    return match

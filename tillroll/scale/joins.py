@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from tillroll.sources.scratch import checkpoint
 
 HOT_KEYS = 1000
+_VARYING_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
 def fits_broadcast(df: DataFrame, limit: int | None = None) -> bool:
@@ -18,7 +20,7 @@ def fits_broadcast(df: DataFrame, limit: int | None = None) -> bool:
     limit = _broadcast_limit(df.sparkSession) if limit is None else limit
     if limit <= 0:
         return False
-    varying = [field.name for field in df.schema if isinstance(field.dataType, (StringType, ArrayType))]
+    varying = [field.name for field in df.schema if isinstance(field.dataType, _VARYING_WIDTH)]
     widths = [str(8 + 8 * len(df.columns)), *(f"coalesce(octet_length(string(`{name}`)), 0)" for name in varying)]
     ((measured,),) = df.selectExpr(f"coalesce(sum({' + '.join(widths)}), 0)").collect()
     return measured <= limit
@@ -27,29 +29,40 @@ def fits_broadcast(df: DataFrame, limit: int | None = None) -> bool:
 def look_up(facts: DataFrame, dimension: DataFrame, key: str, hot_keys: int = HOT_KEYS) -> DataFrame:
     """Left-join `facts` to a `dimension` with one row per `key`. Both should be cheap to read twice.
 
-    A dimension that is measured to be small is broadcast. Otherwise a frequent-items sketch names at
-    most `hot_keys` keys, among them all that hold more than 1 / `hot_keys` of the facts, and only
-    their rows are broadcast. Facts with those keys, or with none, need nothing from the shuffle
-    join and are scattered over all its tasks.
+    A dimension that is measured to be small is broadcast. Otherwise only the rows of the keys that hold
+    more than 1 / `hot_keys` of the facts are, which are fewer than `hot_keys`. Facts with those keys,
+    or with none, need nothing from the shuffle join and are scattered over all its tasks.
     """
+    return planned_look_up(facts, dimension, key, hot_keys)(facts)
+
+
+def planned_look_up(
+    all_facts: DataFrame, dimension: DataFrame, key: str, hot_keys: int = HOT_KEYS
+) -> Callable[[DataFrame], DataFrame]:
+    """`look_up` for `all_facts` or any part of them, having measured both sides once."""
     if fits_broadcast(dimension):
-        return facts.join(F.broadcast(dimension), key, "left")
+        return lambda facts: facts.join(F.broadcast(dimension), key, "left")
 
+    counts = all_facts.groupBy(key).agg(F.count("*").alias("_facts"))
+    commonest = checkpoint(counts.where(F.col("_facts") * hot_keys > counts.agg(F.sum("_facts")).scalar()).select(key))
     attributes = F.struct(*(name for name in dimension.columns if name != key))
-    commonest = checkpoint(facts.freqItems([key], 1 / hot_keys).select(F.explode(f"{key}_freqItems").alias(key)))
     known = dimension.join(F.broadcast(commonest), key, "left_semi").select(key, attributes.alias("_hot_row"))
     hot = commonest.join(F.broadcast(known), key, "left").withColumn("_hot", F.lit(True))
-
     is_settled = F.col("_hot").isNotNull() | F.col(key).isNull()
-    # The partition number parts identical rows. Unlike a random salt, it is the same when a task is retried.
-    scattered = F.hash(*facts.columns, F.spark_partition_id()).cast(facts.schema[key].dataType)
-    routed = facts.join(F.broadcast(hot), key, "left").withColumn(
-        "_route", F.when(is_settled, scattered).otherwise(F.col(key))
-    )
-    joined = routed.join(dimension.select(F.col(key).alias("_route"), attributes.alias("_row")), "_route", "left")
-    others = (name for name in facts.columns if name != key)
-    row = F.when(is_settled, F.col("_hot_row")).otherwise(F.col("_row"))
-    return joined.withColumn("_row", row).select(key, *others, "_row.*")
+
+    def join(facts: DataFrame) -> DataFrame:
+        # The partition number parts identical rows. Unlike a random salt, it is the same when a task is retried.
+        hashable = (f"`{name}`" for name, kind in facts.dtypes if "map<" not in kind and "variant" not in kind)
+        scattered = F.hash(*hashable, F.spark_partition_id()).cast(facts.schema[key].dataType)
+        routed = facts.join(F.broadcast(hot), key, "left").withColumn(
+            "_route", F.when(is_settled, scattered).otherwise(F.col(key))
+        )
+        joined = routed.join(dimension.select(F.col(key).alias("_route"), attributes.alias("_row")), "_route", "left")
+        others = (name for name in facts.columns if name != key)
+        row = F.when(is_settled, F.col("_hot_row")).otherwise(F.col("_row"))
+        return joined.withColumn("_row", row).select(key, *others, "_row.*")
+
+    return join
 
 
 def sharing_key(facts: DataFrame, others: DataFrame, key: str) -> DataFrame:
