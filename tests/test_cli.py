@@ -5,6 +5,7 @@ import shutil
 import pytest
 
 from tests import samples
+from tests.test_refresh import assert_same_tables
 from tillroll import schemas
 from tillroll.cli import BAD_INPUT, CHECKS_FAILED, OK, main
 from tillroll.sources.warehouse import TABLES, Warehouse
@@ -28,7 +29,7 @@ def feed(tmp_path) -> str:
 def digest_of(spark, folder) -> dict[tuple, float | str]:
     rows = spark.read.parquet(str(folder / "digest")).collect()
     figures = {(row.Section, row.Item, row.Figure): row.Text if row.Value is None else row.Value for row in rows}
-    assert len(figures) == len(rows)
+    assert len(figures) == len(rows) and all(row.Path == str(folder / row.Section) for row in rows)
     assert {section for section, _, _ in figures} | {"digest"} == {path.name for path in folder.iterdir()}
     return figures
 
@@ -66,6 +67,8 @@ def test_profile(spark, tillroll, log, tmp_path):
     assert figures["returns_summary", "", "ReturnedValue"] == 40
     assert figures["top_countries", "1", "Country"] == samples.HOME
     assert figures["description_conflicts", "", "Rows"] == 1
+    assert spark.read.parquet(f"{tmp_path}/out/concentration_curve").orderBy("Place").first()[:3] == (1, 300, 1)
+    assert "Fence" in spark.read.parquet(f"{tmp_path}/out/outlier_lines").columns
 
 
 def test_review(spark, tillroll, shop, tmp_path):
@@ -77,6 +80,8 @@ def test_review(spark, tillroll, shop, tmp_path):
     assert figures["country_segment_mix", f"{samples.HOME} / Champions", "CustomerPct"] == 50
     assert figures["retention_triangle", "2011-01", "Month_1"] == 66.7
     assert figures["concentration_curve", "", "Rows"] == 7
+    for section in ("segment_box_stats", "country_segment_mix", "product_segment_matrix"):
+        assert spark.read.parquet(f"{tmp_path}/{section}").orderBy("SortOrder").first().Segment == "Champions"
 
 
 def test_dashboard_of_one_segment(spark, tillroll, shop, tmp_path):
@@ -102,7 +107,8 @@ def test_one_segment_of_the_audience_can_be_read_alone(spark, tillroll, shop, tm
 
 
 def test_reconciliation_fails_once_a_fact_row_is_lost(spark, tillroll, shop, tmp_path):
-    assert tillroll(f"reconcile --warehouse {shop.root}") == OK
+    assert tillroll(f"reconcile --warehouse {shop.root} --output {tmp_path}") == OK
+    assert spark.read.parquet(f"{tmp_path}/fact_reconciliation").count() == 6
     copy = Warehouse(spark, shutil.copytree(shop.root, tmp_path / "copy"))
     copy.write("fact_returns", shop.read("fact_returns").limit(1))
     assert tillroll(f"reconcile --warehouse {copy.root}") == CHECKS_FAILED
@@ -116,9 +122,24 @@ def test_ingest_and_rejects(spark, tillroll, tmp_path):
     assert [row.Reason for row in spark.read.parquet(f"{tmp_path}/out/rejected_lines").collect()] == ["adjustment"]
 
 
-def test_load(spark, tillroll, log, feed, tmp_path):
-    assert tillroll(f"load --log {log} --feed {feed} --output {tmp_path}/out") == OK
-    assert spark.read.parquet(f"{tmp_path}/out/fact_sales").count() == 14
+def test_loaded_deliveries_reach_the_checks_and_the_dashboard(spark, tillroll, shop, tmp_path, capsys):
+    log = samples.write_parquet(tmp_path / "log.parquet", samples.SHOP[3:10], schemas.LOG)
+    rows = [row for number in range(120) for row in samples.delivery(number, [samples.SHOP[number % 15]])]
+    feed = samples.write_parquet(tmp_path / "feed.parquet", rows, schemas.FEED)
+    assert tillroll(f"refresh --log {log} --output {tmp_path}/out --min-rows 0") == OK
+    assert tillroll(f"load --feed {feed} --output {tmp_path}/out --min-rows 0 --max-rows 14") == CHECKS_FAILED
+    printed = capsys.readouterr().out
+    assert "1\t119\t1\t1\t0" in printed and "row_count\trows\t15" in printed
+    for report in ("load_report", "delivery_checks"):
+        assert spark.read.parquet(f"{tmp_path}/out/reports/{report}").count() == 120
+
+    assert_same_tables(Warehouse(spark, tmp_path / "out"), shop)
+    assert tillroll(f"validate --warehouse {tmp_path}/out --min-rows 0 --output {tmp_path}/checks") == OK
+    assert spark.read.parquet(f"{tmp_path}/checks/quality_report").count() == 28
+    assert tillroll(f"dashboard --warehouse {tmp_path}/out --output {tmp_path}/pages --month 2011-04") == OK
+    figures = digest_of(spark, tmp_path / "pages")
+    assert figures["kpi_summary", "", "NetRevenue"] == figures["kpi_cards", "2011-04", "NetRevenue"] == 230
+    assert figures["kpi_cards", "2011-04", "OrdersChangePct"] == -25
 
 
 @pytest.mark.parametrize(

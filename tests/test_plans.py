@@ -5,7 +5,16 @@ import re
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
+from tests import samples
+from tests.test_scale import largest_task_share
+from tillroll.operators import cleaning, quality
+from tillroll.plans import incremental, reports
 from tillroll.queries.catalog import QUERIES
+from tillroll.queries.dataset import Dataset
+from tillroll.scale.copies import without_crowds
+from tillroll.sources.inputs import Lookups
+from tillroll.sources.journal import Journal
+from tillroll.sources.warehouse import TABLES
 
 
 @pytest.fixture
@@ -62,3 +71,46 @@ def test_top_lists_are_cut_before_the_shuffle(plan_of):
 
 def test_an_export_record_is_split_only_once(plan_of):
     assert plan_of("ingest_file_audit").count("regexp_extract_all") == 1
+
+
+def test_the_clean_table_takes_one_shuffle(spark, data_root, capsys):
+    cleaning.clean_in_date_order(Dataset(spark, str(data_root / "sf0.001")).log).explain()
+    assert re.findall(r"Exchange (\w+)", capsys.readouterr().out) == ["rangepartitioning"]
+    assert not TABLES["clean_retail"].order
+
+
+def test_a_line_that_is_a_third_of_the_log_does_not_crowd_its_range(spark, configure):
+    configure("spark.sql.shuffle.partitions", "16")
+    lines = spark.range(30_000).selectExpr("IF(id % 3 = 0, 0, id) AS Line").selectExpr("Line div 10 AS Moment", "Line")
+    thinned = without_crowds(lines, "Moment")
+    assert largest_task_share(thinned.repartitionByRange("Moment", "Line")) < 0.1
+    assert thinned.count() == 20_001
+
+
+def test_a_month_of_the_dashboard_opens_only_its_folders(shop, capsys):
+    april = reports.stored_facts(shop, "2011-04")
+    april.explain("formatted")
+    assert len(re.findall(r"PartitionFilters: .*MonthYearKey#\d+ = 201104", capsys.readouterr().out)) == 2
+    assert april.count() == 4
+
+
+def test_the_checks_read_each_table_of_lines_once(shop, capsys):
+    quality.quality_report({name: shop.read(name) for name in TABLES}).explain("formatted")
+    scans = re.findall(r"Location: .*/(clean_retail|fact_\w+)", capsys.readouterr().out)
+    assert sorted(scans) == ["clean_retail", "fact_returns", "fact_sales"]
+
+
+def test_a_load_neither_shuffles_history_nor_reads_untouched_months(spark, tmp_path, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    journal = Journal(spark, tmp_path / "it's a journal")
+    loader = incremental.Loader(journal, samples.log(spark, samples.SHOP[1:]), Lookups(spark), [])
+    loader.load(samples.feed(spark, samples.delivery(1, samples.SHOP[:1])))
+    configure("spark.sql.shuffle.partitions", "7")
+    january = journal.read(incremental.SEEN_LINES).where("month(InvoiceDate) = 1").collect()
+
+    found = journal.matching(incremental.SEEN_LINES, samples.table(spark, january, incremental.SEEN_LINES.schema))
+    found.explain()
+    above_history, _, _ = capsys.readouterr().out.partition("FileScan")
+    assert "ShuffledHashJoin" in above_history and "Exchange" not in above_history
+    assert {path.split("/")[-2] for path in found.inputFiles()} == {f"part={2011 * 12}"}
+    assert found.count() == 3 and not [table for table in spark.catalog.listTables() if not table.isTemporary]

@@ -1,13 +1,15 @@
 """Running the refresh whole, in stages, again and after a stop."""
 
 import csv
+import os
+import shutil
 from pathlib import Path
 
 import pytest
 
 from tests import samples
 from tests.comparison import assert_same_rows
-from tillroll.errors import MissingTableError
+from tillroll.errors import MissingTableError, StaleTableError
 from tillroll.operators import model
 from tillroll.plans.refresh import Refresh, report_line_counts
 from tillroll.sources.inputs import Lookups
@@ -27,7 +29,7 @@ def assert_same_tables(found: Warehouse, expected: Warehouse) -> None:
 
 
 def files_of(warehouse: Warehouse, name: str) -> dict[Path, int]:
-    return {path: path.stat().st_mtime_ns for path in Path(warehouse.path(name)).iterdir()}
+    return {path: path.stat().st_mtime_ns for path in Path(warehouse.path(name)).rglob("*")}
 
 
 def csv_rows(warehouse: Warehouse, name: str) -> list[dict]:
@@ -76,6 +78,17 @@ def test_resuming_does_not_keep_tables_of_an_older_log(spark, shop, tmp_path):
     assert_same_tables(warehouse, shop)
 
 
+def test_changed_file_times_rebuild_nothing_and_a_stale_input_is_refused(spark, shop, tmp_path):
+    copy = Warehouse(spark, shutil.copytree(shop.root, tmp_path / "copy"))
+    os.utime(Path(copy.path("clean_retail"), "_SUCCESS"))
+    assert set(refresh(copy).run(resume=True).values()) == {"kept"}
+
+    refresh(copy, samples.SHOP[:5]).run(["clean"])
+    with pytest.raises(StaleTableError, match="stage model needs table customer_rfm, which is out of date"):
+        refresh(copy).run(["model"])
+    assert copy.read("fact_sales").count() == 13
+
+
 def test_a_stage_names_its_missing_input_and_then_runs_alone(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path)
     with pytest.raises(MissingTableError, match="no raw invoice log"):

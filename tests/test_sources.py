@@ -60,6 +60,27 @@ def test_a_value_that_does_not_convert_is_not_turned_into_a_guest(spark, tmp_pat
         read_log(spark, str(tmp_path / "log.csv"), "csv").collect()
 
 
+@pytest.mark.parametrize(("column", "value"), [("Quantity", 2.5), ("CustomerID", 7.5), ("UnitPrice", 0.0004)])
+def test_a_number_that_would_lose_digits_is_refused(spark, tmp_path, column, value):
+    log(spark, [line()]).withColumn(column, F.lit(value)).write.parquet(str(tmp_path / "log"))
+    with pytest.raises(Exception, match=f"{column} is not a"):
+        read_log(spark, str(tmp_path / "log")).collect()
+
+
+def test_floating_point_noise_is_not_a_loss(spark, tmp_path):
+    log(spark, [line()]).withColumn("UnitPrice", F.lit(0.1 + 0.2)).write.parquet(str(tmp_path / "log"))
+    assert read_log(spark, str(tmp_path / "log")).collect() == [line(price="0.3")]
+
+
+def test_a_csv_log_with_one_record_per_line_is_read_by_several_tasks(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "8k")
+    records = "".join(f'{n},10A,"6"" FRAME, OAK",1,2011-01-05 10:00:00,10,1,France\n' for n in range(1000))
+    (tmp_path / "log.csv").write_text(f"{HEADER}\n{records}")
+    found = read_log(spark, str(tmp_path / "log.csv"), "csv-lines")
+    assert found.select(F.spark_partition_id()).distinct().count() > 4
+    assert_same_rows(found.collect(), [line(n, name='6" FRAME, OAK') for n in range(1000)])
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
 def test_stored_values_come_back_unchanged(spark, tmp_path, file_format):
     lines = [line(text or "", text or "", text, country=text) for text in samples.AWKWARD_TEXTS * 2]
@@ -164,6 +185,16 @@ def test_a_keyed_table_is_read_from_its_last_compaction(spark, tmp_path, monkeyp
     assert sorted(journal.read(keyed, loads=3).collect()) == [(1, 0), (2, 1), (3, 2)]
 
 
+def test_a_tally_is_added_up_when_it_is_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillroll.sources.journal.COMPACT_EVERY", 2)
+    tally = JournalTable("tally", schemas.schema(n=schemas.LONG), add_up=lambda rows: rows.agg(F.sum("n").alias("n")))
+    journal = Journal(spark, tmp_path)
+    for count in (1, 10, 100, 1000):
+        with journal.new_load() as load:
+            load.write(tally, samples.table(spark, [(count,)], tally.schema))
+    assert sorted(journal.read(tally).collect()) == [(111,), (1000,)]
+
+
 def cluster_session(settings: dict[str, str]) -> SimpleNamespace:
     """Stands in for a session on a cluster, which a test cannot start."""
     chosen = [None]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import json
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
@@ -11,20 +12,19 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.errors import InputError
-from tillroll.operators import cleaning, deliveries, model
+from tillroll.operators import cleaning, model
 from tillroll.operators.dashboard import Slicers
 from tillroll.operators.quality import Limits
 from tillroll.plans import lists, reports
-from tillroll.plans.incremental import Loader
 from tillroll.plans.ingest import ingest
 from tillroll.plans.refresh import BUILT, RECIPES, STAGES, Refresh, inventory, report_line_counts
+from tillroll.plans.update import load_deliveries
 from tillroll.plans.validate import validate
 from tillroll.queries.catalog import QUERIES
 from tillroll.session import build_session
 from tillroll.sources import folders, formats
 from tillroll.sources.inputs import Lookups, read_feed, read_log
 from tillroll.sources.invoice_files import read_export_folder
-from tillroll.sources.journal import Journal
 from tillroll.sources.scratch import checkpoint
 from tillroll.sources.warehouse import Warehouse
 from tillroll.streaming.clean_table import keep_clean_table
@@ -35,11 +35,16 @@ from tillroll.streaming.deliveries import read_deliveries
 logger = logging.getLogger(__name__)
 
 OK, CHECKS_FAILED, BAD_INPUT = 0, 1, 2
-SHOWN_ROWS = 100
+# A refresh notes in this file where its log lies, so that the first load finds it.
+LOG_NOTE = "_log"
 
 _OPTIONS = {
     "--log": {"help": "the raw invoice log: a file or a folder"},
-    "--log-format": {"choices": formats.FORMATS, "default": "parquet"},
+    "--log-format": {
+        "choices": formats.INPUT_FORMATS,
+        "default": "parquet",
+        "help": "csv-lines is CSV without line breaks inside values, which many tasks can read at once",
+    },
     "--feed": {"help": "the Parquet file or folder of deliveries"},
     "--lookups": {"help": "folder of country_codes, service_codes and segment_catalog (default: built-in lists)"},
     "--output": {"help": "the folder in which each table gets a folder of its own"},
@@ -51,7 +56,7 @@ _OPTIONS = {
         "nargs": "+",
         "choices": [*STAGES, *RECIPES],
         "metavar": "STAGE",
-        "help": f"run only these stages ({', '.join(STAGES)}) or tables, without validating",
+        "help": f"run only these stages ({', '.join(STAGES)}) or tables",
     },
     "--resume": {"action": "store_true", "help": "keep the tables that an earlier run finished"},
     "--top-products": {"type": int, "default": Refresh.products_per_segment, "help": "products per segment"},
@@ -60,6 +65,7 @@ _OPTIONS = {
     "--data": {"help": "folder of the input tables, each as <name>.parquet"},
     "--segment": {"help": "only customers of this segment"},
     "--country": {"help": "only customers with this home country"},
+    "--preview": {"type": int, "default": 20, "help": "rows to show where there is no --output (%(default)s)"},
     "--month": {"help": "only this month, as yyyy-MM"},
 }
 
@@ -83,21 +89,25 @@ def _refresh(spark: SparkSession, options: Namespace) -> int:
     actions = job.run(options.stages or STAGES, options.resume)
     if actions.get("clean_retail") == BUILT:
         report_line_counts(log, warehouse)
+        note = json.dumps([folders.full_address(spark, options.log), options.log_format])
+        folders.write_text(spark, folders.join(warehouse.root, LOG_NOTE), note)
     _show(inventory(warehouse, actions))
-    return OK if options.stages else _check(warehouse, options)
+    return _check(warehouse, options) if all(map(warehouse.has, RECIPES)) else OK
 
 
 def _validate(spark: SparkSession, options: Namespace) -> int:
-    """Run the 28 checks on the tables of an earlier refresh."""
-    return _check(Warehouse(spark, options.warehouse), options)
+    """Run the 28 checks on the tables of an earlier refresh, and say why any of them fails."""
+    return _check(Warehouse(spark, options.warehouse), options, options.output)
 
 
 def _reconcile(spark: SparkSession, options: Namespace) -> int:
     """Set the stored facts against the clean table month by month. It fails if their rows differ in number."""
-    read = Warehouse(spark, options.warehouse).read
-    facts = model.stack_facts(read("fact_sales"), read("fact_returns"))
-    months = checkpoint(model.reconcile_facts(read("clean_retail"), facts))
-    _show(months.orderBy("Month", "TransactionType"))
+    warehouse = Warehouse(spark, options.warehouse)
+    months = checkpoint(model.reconcile_facts(warehouse.read("clean_retail"), reports.stored_facts(warehouse)))
+    in_order = months.orderBy("Month", "TransactionType")
+    if options.output:
+        formats.replace(in_order, folders.join(options.output, "fact_reconciliation"), options.format)
+    _show(in_order)
     return OK if months.where("CleanLines != FactRows").isEmpty() else CHECKS_FAILED
 
 
@@ -145,12 +155,13 @@ def _audience(spark: SparkSession, options: Namespace) -> int:
 
 
 def _load(spark: SparkSession, options: Namespace) -> int:
-    """Add deliveries to the facts, dimensions and cohort counts. The first run stores those of the log."""
-    log, feed = _log(spark, options), read_feed(spark, options.feed)
-    _show(deliveries.delivery_checks(feed).orderBy("DeliveryID"))
-    new_lines = Loader(Journal(spark, options.output), log, Lookups(spark, options.lookups)).load(feed)
-    _show(deliveries.load_report(feed, new_lines, log).orderBy("DeliveryID"))
-    return OK
+    """Carry deliveries through to the fourteen tables and validate them. Without a refresh before, give --log."""
+    file_format = Warehouse(spark, options.output).format_of("clean_retail") or options.format
+    warehouse = Warehouse(spark, options.output, file_format)
+    log = _log(spark, options) if options.log else _noted_log(warehouse)
+    job = Refresh(warehouse, Lookups(spark, options.lookups), log, options.top_products)
+    _show(load_deliveries(job, read_feed(spark, options.feed)).orderBy("DeliveryID"))
+    return _check(warehouse, options)
 
 
 def _stream_clean(spark: SparkSession, options: Namespace) -> int:
@@ -178,7 +189,7 @@ def _query(spark: SparkSession, options: Namespace) -> int:
     if options.output:
         formats.replace(result, folders.join(options.output, options.name), options.format)
     else:
-        _show(result)
+        result.show(options.preview, truncate=False)
     return OK
 
 
@@ -186,14 +197,33 @@ def _log(spark: SparkSession, options: Namespace) -> DataFrame:
     return read_log(spark, options.log, options.log_format)
 
 
-def _check(warehouse: Warehouse, options: Namespace) -> int:
+def _noted_log(warehouse: Warehouse) -> DataFrame | None:
+    """The log of the refresh, if it is still where it was."""
+    note = folders.read_text(warehouse.spark, folders.join(warehouse.root, LOG_NOTE))
+    if not note:
+        return None
+    path, file_format = json.loads(note)
+    return read_log(warehouse.spark, path, file_format) if folders.has_match(warehouse.spark, path) else None
+
+
+def _check(warehouse: Warehouse, options: Namespace, output: str | None = None) -> int:
     validation = validate(warehouse, Limits(options.min_rows, options.max_rows))
+    findings = validation.findings.orderBy("CheckName", "Subject")
     _show(validation.report)
+    if output:
+        formats.replace(validation.report, folders.join(output, "quality_report"), options.format)
+        formats.replace(findings, folders.join(output, "quality_findings"), options.format)
+    elif not validation.ok:
+        _show(findings)
     return OK if validation.ok else CHECKS_FAILED
 
 
 def _show(table: DataFrame) -> None:
-    table.show(SHOWN_ROWS, truncate=False)
+    """Print every row, with tabs between the values, holding one partition at a time."""
+    print(*table.columns, sep="\t")
+    for row in table.toLocalIterator():
+        print(*("" if value is None else value for value in row), sep="\t")
+    print()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -211,19 +241,19 @@ def _parser() -> argparse.ArgumentParser:
 
     bounds, source = "--min-rows --max-rows", "--log --log-format --lookups"
     command("refresh", _refresh, "--output", f"{source} --format --stages --resume --top-products {bounds}")
-    command("validate", _validate, "--warehouse", bounds)
-    command("reconcile", _reconcile, "--warehouse")
+    command("validate", _validate, "--warehouse", f"--output --format {bounds}")
+    command("reconcile", _reconcile, "--warehouse", "--output --format")
     command("ingest", _ingest, "--exports --output")
     command("rejects", _rejects, "--log --output", "--log-format --format")
     command("profile", _profile, "--log --output", "--log-format --lookups --format")
     command("review", _review, "--warehouse --output", "--lookups --format")
     command("dashboard", _dashboard, "--warehouse --output", "--segment --month --country --format")
     command("audience", _audience, "--warehouse --output", "--lookups --format")
-    command("load", _load, "--log --feed --output", "--log-format --lookups")
+    command("load", _load, "--feed --output", f"{source} --format --top-products {bounds}")
     command("stream-clean", _stream_clean, "--feed --output", "--every")
     command("stream-kpis", _stream_kpis, "--feed --output", "--every")
     command("stream-customers", _stream_customers, "--log --feed --output", "--log-format --every")
-    query = command("query", _query, "--data", "--output --format")
+    query = command("query", _query, "--data", "--output --format --preview")
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     query.epilog = "queries:\n" + "\n".join(f"  {name}: {function.__doc__}" for name, function in QUERIES.items())
     return parser

@@ -11,3 +11,7 @@ class MissingColumnsError(InputError):
 
 class MissingTableError(InputError):
     """A job needs a table that has not been written, or not to its end."""
+
+
+class StaleTableError(InputError):
+    """A job needs a table that was made from inputs which have changed since."""

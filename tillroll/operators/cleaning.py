@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import lines
 from tillroll.functions.lines import RETURN, SALE
+from tillroll.scale.copies import without_crowds
 from tillroll.scale.expansion import numbered_copies
+from tillroll.schemas import LINE_COLUMNS
+
+DATE_ORDER = tuple(dict.fromkeys(["InvoiceDate", *LINE_COLUMNS]))
 
 
 def drop_exact_duplicates(log: DataFrame) -> DataFrame:
@@ -37,7 +41,18 @@ def clean_transactions(log: DataFrame) -> DataFrame:
     Copies are judged on the raw values. Two lines that differ only in the spelling of their code
     were keyed in twice, not sent twice, and both stay. Further columns pass through.
     """
-    return log.transform(drop_exact_duplicates).transform(valid_transactions).transform(normalise_stock_codes)
+    return clean_distinct_lines(drop_exact_duplicates(log))
+
+
+def clean_distinct_lines(distinct: DataFrame) -> DataFrame:
+    """`clean_transactions` for raw lines that are known to have no copies."""
+    return normalise_stock_codes(valid_transactions(distinct))
+
+
+def clean_in_date_order(log: DataFrame) -> DataFrame:
+    """`clean_transactions` in `DATE_ORDER`. Copies fall in the same range, so one shuffle drops them and sorts."""
+    ranges = without_crowds(log, "InvoiceDate").repartitionByRange(*DATE_ORDER)
+    return clean_transactions(ranges).sortWithinPartitions(*DATE_ORDER)
 
 
 def sales(clean: DataFrame) -> DataFrame:

@@ -44,7 +44,11 @@ def cohort_cells(months: DataFrame) -> DataFrame:
 
 def cohort_counts(sales: DataFrame) -> DataFrame:
     """One row per cohort, with its active customers in Month_k for each distance k any cohort reached."""
-    cells = checkpoint(cohort_cells(active_months(sales)))
+    return counts_from_cells(checkpoint(cohort_cells(active_months(sales))))
+
+
+def counts_from_cells(cells: DataFrame) -> DataFrame:
+    """`cohort_counts` from stored `cohort_cells`."""
     distances = sorted(row[0] for row in cells.select("MonthsElapsed").distinct().collect())
     return _spread(cells, "ActiveCustomers", distances, "Month_{}").fillna(0)
 

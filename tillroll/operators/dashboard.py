@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.errors import InputError
-from tillroll.functions.dates import date_of_key, month_label, month_of_key
+from tillroll.functions.dates import date_of_key, month_label, month_of_key, month_of_label
 from tillroll.functions.exact import percent, ratio, total
 from tillroll.functions.lines import RETURN, SALE, has_type, signed_revenue
 from tillroll.functions.segments import ALL, UNKNOWN
@@ -92,6 +92,10 @@ def kpi_month_over_month(facts: DataFrame) -> DataFrame:
 
 def kpi_cards(facts: DataFrame, customers: DataFrame, slicers: Slicers = Slicers()) -> DataFrame:
     """The chosen month, or else the latest, against the month before, which the month slicer does not hide."""
+    if slicers.month:
+        # Of other months it only matters that they had trade, so their invoices need not be told apart.
+        is_compared = (month_of_label(F.lit(slicers.month)) - month_of_key("DateKey")).between(0, 1)
+        facts = facts.withColumn("InvoiceNo", F.when(is_compared, F.col("InvoiceNo")))
     months = kpi_month_over_month(replace(slicers, month=None).facts(facts, customers))
     return months.where(F.col("Month") == slicers.month if slicers.month else F.col("IsLatest"))
 
@@ -196,8 +200,7 @@ def model_totals(
     """Both facts totalled by month, segment and product type: every dimension joined, no row lost."""
     lines = _with_segment(facts.select("CustomerID", "StockCode", "DateKey", "TransactionType", "Revenue"), customers)
     typed = look_up(lines, products.select("StockCode", "ProductType"), "StockCode").fillna(UNLISTED, ["ProductType"])
-    # The calendar has one row per day, however large the log.
-    dated = typed.join(F.broadcast(calendar.select("DateKey", "MonthYearKey")), "DateKey", "left")
+    dated = look_up(typed, calendar.select("DateKey", "MonthYearKey"), "DateKey")
     key = ["MonthYearKey", "Segment", "ProductType"]
     figures = {
         "SaleLines": F.count_if(has_type(SALE)),

@@ -12,7 +12,6 @@ from tillroll import schemas
 from tillroll.functions import lines
 from tillroll.functions.exact import total
 from tillroll.operators.model import FACT_NAMES, FOREIGN_KEYS
-from tillroll.scale.joins import sharing_key
 from tillroll.schemas import LINE_COLUMNS
 from tillroll.sources.literals import literal_table
 
@@ -62,15 +61,6 @@ def first_arrivals(feed: DataFrame) -> DataFrame:
     return feed.groupBy(*LINE_COLUMNS).agg(F.min("DeliveryID").alias("DeliveryID"))
 
 
-def related_history(history: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The distinct lines of `history` that share an invoice with `arrivals`.
-
-    While the arriving invoice numbers are few enough to broadcast, the history is filtered as it is
-    scanned and hardly any of it is shuffled.
-    """
-    return sharing_key(history, arrivals, "InvoiceNo").distinct()
-
-
 def unseen_lines(arrivals: DataFrame, history: DataFrame) -> DataFrame:
     """The `arrivals` that equal no line of `history` in all eight columns, nulls included."""
     seen = history.select(*(F.col(name).alias(f"Seen{name}") for name in LINE_COLUMNS))

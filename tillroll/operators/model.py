@@ -151,11 +151,25 @@ def description_tally(clean: DataFrame) -> DataFrame:
     return described.groupBy("StockCode", "Description").agg(F.count("*").alias("Lines"))
 
 
+def add_description_tallies(tallies: DataFrame) -> DataFrame:
+    """Combine the stacked `description_tally` of several sets of lines into that of all of them."""
+    return tallies.groupBy("StockCode", "Description").agg(F.sum("Lines").alias("Lines"))
+
+
 def names_from_tally(tally: DataFrame) -> DataFrame:
     """`product_names` from a `description_tally`."""
     return tally.groupBy("StockCode").agg(_commonest("Description").alias("Description"))
 
 
+def product_totals(clean: DataFrame) -> DataFrame:
+    """The facts' Lines, Quantity and Revenue for each stock code, description and TransactionType."""
+    return clean.groupBy("StockCode", "Description", "TransactionType").agg(
+        F.count("*").alias("Lines"),
+        F.sum(F.abs("Quantity")).alias("Quantity"),
+        F.sum(booked_value().cast(schemas.CENTS)).alias("Revenue"),
+    )
+
+
 def with_product_type(products: DataFrame, service_codes: DataFrame) -> DataFrame:
     """Add ProductType: 'Gift Voucher', 'Postage & Fees' or 'Merchandise'."""
     services = service_codes.select("StockCode", F.lit(True).alias("IsService"))

@@ -10,7 +10,7 @@ from tillroll.functions.lines import has_customer, line_value, normalised
 from tillroll.operators.cleaning import without_services
 from tillroll.operators.segments import segment_grid
 from tillroll.scale.components import connected_components
-from tillroll.scale.joins import look_up
+from tillroll.scale.joins import look_up, planned_look_up
 from tillroll.scale.ordering import top, top_per_group
 from tillroll.sources.scratch import checkpoint
 
@@ -31,13 +31,13 @@ def product_affinity(sales: DataFrame, rfm: DataFrame, service_codes: DataFrame,
     """
     goods = without_services(_described(sales).where(has_customer()), service_codes)
     lines = goods.select("CustomerID", *_PRODUCT, "InvoiceNo", "Quantity", "UnitPrice")
-    segments = rfm.select("CustomerID", "Segment")
+    with_segment = planned_look_up(lines, rfm.select("CustomerID", "Segment"), "CustomerID")
     key = ["Segment", *_PRODUCT]
 
-    revenue = look_up(lines, segments, "CustomerID").groupBy(key).agg(F.sum(line_value()).alias("Revenue"))
+    revenue = with_segment(lines).groupBy(key).agg(F.sum(line_value()).alias("Revenue"))
     winners = F.broadcast(checkpoint(top_per_group(revenue, ["Segment"], [F.desc("Revenue"), *_PRODUCT], n)))
     return (
-        look_up(lines.join(winners, _PRODUCT, "left_semi"), segments, "CustomerID")
+        with_segment(lines.join(winners, _PRODUCT, "left_semi"))
         .join(winners, key)
         .groupBy(*key, "Revenue")
         .agg(

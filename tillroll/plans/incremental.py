@@ -1,8 +1,9 @@
 """Loading deliveries on top of the log, so that the tables equal a rebuild from both at once.
 
-The log is load 0 of a journal. A later load first finds the lines that neither the log nor an
-earlier load holds, and every table is then updated from those lines and from small running totals.
-Since the new lines are recorded in the same load, sending a delivery again changes nothing.
+The log is load 0 of a journal, which keeps every distinct line by month and in buckets. A later load
+searches only the months that it has lines in, and shuffles none of that history. Every table is then
+updated from the new lines and from running totals. Since the new lines are recorded in the same load,
+sending a delivery again changes nothing.
 """
 
 from __future__ import annotations
@@ -15,14 +16,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll import schemas
-from tillroll.functions.lines import has_customer, is_sale
+from tillroll.errors import MissingTableError
+from tillroll.functions.dates import month_number
+from tillroll.functions.lines import has_customer
 from tillroll.operators import cleaning, cohorts, deliveries, model, rfm
+from tillroll.scale.copies import without_crowds
 from tillroll.scale.joins import sharing_key
-from tillroll.scale.parallel import side_by_side, together
-from tillroll.schemas import INT, LINE_COLUMNS, LONG, MONEY, TEXT, WALL_CLOCK, schema
+from tillroll.scale.parallel import side_by_side, spread, together
+from tillroll.schemas import CENTS, FLAG, INT, LINE_COLUMNS, LONG, MONEY, TEXT, WALL_CLOCK, schema
 from tillroll.sources.inputs import Lookups
 from tillroll.sources.journal import Journal, JournalTable, Load
-from tillroll.sources.scratch import checkpoint, stored
+from tillroll.sources.literals import literal_table
+from tillroll.sources.scratch import checkpoint
 
 logger = logging.getLogger(__name__)
 
@@ -34,28 +39,47 @@ DIM_DATE = JournalTable("dim_date", schemas.DIM_DATE, snapshot=True)
 COHORT_CELLS = JournalTable(
     "cohort_cells", schema(CohortMonth=TEXT, MonthsElapsed=INT, ActiveCustomers=LONG), snapshot=True
 )
+_FAULTS = ("LineCount", "BadInvoices", "BadSaleSigns", "BadReturnSigns", "BadPrices", "LateLines")
+DELIVERY_CHECKS = JournalTable(
+    "delivery_checks", schema(LoadNo=INT, DeliveryID=LONG, **dict.fromkeys(_FAULTS, LONG), Passed=FLAG)
+)
+_FATES = ("Received", "Repeated", "Rejected", "SalesAdded", "ReturnsAdded", "BackDated")
+LOAD_REPORT = JournalTable(
+    "load_report", schema(LoadNo=INT, DeliveryID=LONG, **dict.fromkeys(_FATES, LONG), NetRevenueAdded=CENTS)
+)
 
 # What later loads need to know of earlier ones.
-DELIVERED_LINES = JournalTable("delivered_lines", schema(schemas.LOG, DeliveryID=LONG))
+SEEN_LINES = JournalTable(
+    "seen_lines",
+    schema(schemas.LOG, LineHash=LONG),
+    searched_by="LineHash",
+    part=lambda: F.coalesce(month_number("InvoiceDate"), F.lit(0)),
+)
+SEEN_ORDERS = JournalTable("seen_orders", schema(CustomerID=LONG, InvoiceNo=TEXT), searched_by="InvoiceNo")
+LOG_END = JournalTable("log_end", schema(InvoiceDate=WALL_CLOCK), snapshot=True)
 PURCHASE_TOTALS = JournalTable(
     "purchase_totals",
     schema(CustomerID=LONG, FirstPurchase=WALL_CLOCK, LastPurchase=WALL_CLOCK, Monetary=MONEY, Frequency=LONG),
     key=("CustomerID",),
 )
 COUNTRY_TALLY = JournalTable(
-    "country_tally", schema(CustomerID=LONG, Country=TEXT, Lines=LONG, FirstSale=WALL_CLOCK, LastSale=WALL_CLOCK)
+    "country_tally",
+    schema(CustomerID=LONG, Country=TEXT, Lines=LONG, FirstSale=WALL_CLOCK, LastSale=WALL_CLOCK),
+    add_up=model.add_country_tallies,
 )
-DESCRIPTION_TALLY = JournalTable("description_tally", schema(StockCode=TEXT, Description=TEXT, Lines=LONG))
-ACTIVE_MONTHS = JournalTable("active_months", schema(CustomerID=LONG, Month=INT))
+DESCRIPTION_TALLY = JournalTable(
+    "description_tally", schema(StockCode=TEXT, Description=TEXT, Lines=LONG), add_up=model.add_description_tallies
+)
+ACTIVE_MONTHS = JournalTable("active_months", schema(CustomerID=LONG, Month=INT), add_up=lambda months: months)
 
 
 @dataclass(frozen=True)
 class Increment:
-    """The raw lines `delivered` for the first time, the `clean` lines to add, and `earlier` lines of their invoices."""
+    """The `feed` as it came, its raw lines that were `delivered` for the first time, and the `clean` lines to add."""
 
+    feed: DataFrame
     delivered: DataFrame
     clean: DataFrame
-    earlier: DataFrame
     lookups: Lookups
 
 
@@ -82,15 +106,20 @@ def merge_purchase_totals(load: Load, new: Increment) -> None:
     """Insert or update the totals of the customers who have new sales."""
     sales = cleaning.sales(new.clean)
     totals = rfm.purchase_totals(sales)
+    order = SEEN_ORDERS.schema.names
+    orders = sales.where(has_customer()).select(order).distinct()
     if load.number > 0:
-        order = ["CustomerID", "InvoiceNo"]
-        counted = new.earlier.where(is_sale() & has_customer()).select(order).distinct()
-        continued = sales.select(order).distinct().join(counted, order, "left_semi")
+        continued = checkpoint(orders.join(load.journal.matching(SEEN_ORDERS, orders), order, "left_semi"))
+        orders = orders.join(continued, order, "left_anti")
         # An invoice that earlier lines have already counted is taken off again.
         corrections = continued.select("CustomerID", F.lit(-1).alias("Frequency"))
         so_far = load.before(PURCHASE_TOTALS).join(totals, "CustomerID", "left_semi")
         totals = rfm.add_purchase_totals(so_far.unionByName(totals).unionByName(corrections, allowMissingColumns=True))
-    load.write(PURCHASE_TOTALS, totals)
+    together(
+        sales.sparkSession,
+        lambda: load.write(PURCHASE_TOTALS, totals),
+        lambda: load.write(SEEN_ORDERS, spread(orders, "InvoiceNo")),
+    )
 
 
 def merge_customers(load: Load, new: Increment) -> None:
@@ -113,7 +142,7 @@ def merge_products(load: Load, new: Increment) -> None:
     added = checkpoint(model.description_tally(new.clean))
     load.write(DESCRIPTION_TALLY, added)
     so_far = sharing_key(load.before(DESCRIPTION_TALLY), added, "StockCode")
-    tally = so_far.unionByName(added).groupBy("StockCode", "Description").agg(F.sum("Lines").alias("Lines"))
+    tally = model.add_description_tallies(so_far.unionByName(added))
     load.write(DIM_PRODUCT, model.with_product_type(model.names_from_tally(tally), new.lookups.service_codes))
 
 
@@ -130,50 +159,61 @@ def restate_cohorts(load: Load, new: Increment) -> None:
     load.write(COHORT_CELLS, cells.where(F.col("ActiveCustomers") > 0))
 
 
+def report_deliveries(load: Load, new: Increment) -> None:
+    """Keep the source checks of each delivery, and an account of what it brought."""
+    dates = load.before(LOG_END) if load.number else load.after(SEEN_LINES)
+    load.write(LOG_END, dates.agg(F.max("InvoiceDate").alias("InvoiceDate")))
+    number = {"LoadNo": F.lit(load.number)}
+    load.write(DELIVERY_CHECKS, deliveries.delivery_checks(new.feed).withColumns(number))
+    load.write(LOAD_REPORT, deliveries.load_report(new.feed, new.delivered, load.after(LOG_END)).withColumns(number))
+
+
 ALL_UPDATES = (add_sales, add_returns, extend_calendar, merge_customers, merge_products, restate_cohorts)
 
 
 @dataclass(frozen=True)
 class Loader:
-    """Keeps the tables of `updates` in a journal. Every run on it needs the same `log` and `updates`."""
+    """Keeps the tables of `updates` in a journal. Every run needs the same `updates`, and the first the `log`."""
 
     journal: Journal
-    log: DataFrame
+    log: DataFrame | None
     lookups: Lookups
     updates: Sequence[Update] = ALL_UPDATES
 
     def start(self) -> None:
-        """Store the tables of the log, unless that is done."""
+        """Store the lines and the tables of the log, unless that is done."""
         if self.journal.load_count() > 0:
             return
-        clean = cleaning.clean_transactions(self.log)
-        if merge_customers in self.updates:
-            # The customers alone need the clean lines twice, and storing them is cheaper than cleaning again.
-            clean = stored(clean)
-        self._apply(Increment(self.journal.read(DELIVERED_LINES), clean, self.log.limit(0), self.lookups))
+        if self.log is None:
+            raise MissingTableError("the first load needs the raw invoice log, to know which lines are repeats")
+        no_feed = literal_table(self.journal.spark, [], schemas.FEED).limit(0)
+        with self.journal.new_load() as load:
+            load.write(SEEN_LINES, spread(_with_hash(without_crowds(self.log, "InvoiceDate")), "LineHash").distinct())
+            clean = cleaning.clean_distinct_lines(load.after(SEEN_LINES))
+            self._apply(load, self.updates, Increment(no_feed, no_feed, clean, self.lookups))
 
     def load(self, feed: DataFrame) -> DataFrame:
         """Add deliveries as one load, and return the raw lines that were new, each with its DeliveryID."""
-        _, new = together(self.journal.spark, self.start, lambda: self._increment(feed))
-        if new.delivered.isEmpty():
+        arrive = deliveries.first_arrivals
+        _, arrivals = together(self.journal.spark, self.start, lambda: checkpoint(_with_hash(arrive(feed))))
+        unseen = checkpoint(deliveries.unseen_lines(arrivals, self.journal.matching(SEEN_LINES, arrivals)))
+        if unseen.isEmpty():
             logger.info("no new lines for %s", self.journal.root)
         else:
-            self._apply(new)
-        return new.delivered
-
-    def _increment(self, feed: DataFrame) -> Increment:
-        arrivals = checkpoint(deliveries.first_arrivals(feed))
-        history = self.log.unionByName(self.journal.read(DELIVERED_LINES).select(*LINE_COLUMNS))
-        earlier = checkpoint(deliveries.related_history(history, arrivals))
-        unseen = checkpoint(deliveries.unseen_lines(arrivals, earlier))
-        clean = cleaning.normalise_stock_codes(cleaning.valid_transactions(unseen))
-        return Increment(unseen, clean, earlier, self.lookups)
-
-    def _apply(self, new: Increment) -> None:
-        with self.journal.new_load() as load:
-            side_by_side(self.journal.spark, lambda update: update(load, new), [*self.updates, _record_lines])
-        logger.info("finished load %d of %s", load.number, self.journal.root)
+            new = Increment(feed, unseen, cleaning.clean_distinct_lines(unseen), self.lookups)
+            with self.journal.new_load() as load:
+                self._apply(load, [*self.updates, _record_lines], new)
+        return unseen.drop("LineHash")
+
+    def _apply(self, load: Load, updates: Sequence[Update], new: Increment) -> None:
+        side_by_side(self.journal.spark, lambda update: update(load, new), updates)
+        logger.info("wrote load %d of %s", load.number, self.journal.root)
+
+
+def _with_hash(lines: DataFrame) -> DataFrame:
+    """The hash only says where to look. Lines are then compared in all their columns."""
+    return lines.withColumn("LineHash", F.xxhash64(*LINE_COLUMNS))
 
 
 def _record_lines(load: Load, new: Increment) -> None:
-    load.write(DELIVERED_LINES, new.delivered)
+    load.write(SEEN_LINES, new.delivered.repartition(load.journal.bucket_count(), "LineHash"))

@@ -7,18 +7,18 @@ be finished later, without the raw log once the clean table is there.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.errors import InputError, MissingTableError
+from tillroll.errors import InputError, MissingTableError, StaleTableError
 from tillroll.functions.exact import total
 from tillroll.functions.lines import RETURN, SALE, line_value
 from tillroll.operators import cohorts, geography, model, products, rfm
-from tillroll.operators.cleaning import clean_transactions, sales
+from tillroll.operators.cleaning import clean_in_date_order, sales
 from tillroll.scale.parallel import side_by_side
 from tillroll.sources.inputs import Lookups
 from tillroll.sources.warehouse import TABLES, Warehouse
@@ -42,7 +42,7 @@ _SCORED = ("clean_retail", "customer_rfm")
 _COUNTS = ("cohort_counts",)
 
 RECIPES = {
-    "clean_retail": Recipe("clean", (), lambda run: clean_transactions(run.log)),
+    "clean_retail": Recipe("clean", (), lambda run: clean_in_date_order(run.log)),
     "customer_rfm": Recipe("rfm", _CLEAN, lambda _, clean: rfm.customer_segments(sales(clean))),
     "country_revenue": Recipe("geography", _CLEAN, lambda _, clean: geography.country_revenue(sales(clean))),
     "segment_by_country": Recipe(
@@ -72,19 +72,23 @@ STAGES = tuple(dict.fromkeys(recipe.stage for recipe in RECIPES.values()))
 
 @dataclass(frozen=True)
 class Refresh:
-    """Builds the tables of a warehouse. Only the clean stage needs the raw `log`."""
+    """Builds the tables of a warehouse. Only the clean stage needs the raw `log`.
+
+    `shortcuts` give, by table, a cheaper way to the rows that its recipe would give.
+    """
 
     warehouse: Warehouse
     lookups: Lookups
     log: DataFrame | None = None
     products_per_segment: int = 10
+    shortcuts: Mapping[str, Callable[[], DataFrame]] = field(default_factory=dict)
 
     def run(self, stages: Sequence[str] = STAGES, resume: bool = False) -> dict[str, str]:
         """Write the tables of `stages` and say of each whether it was 'built' or 'kept'.
 
         A table's name can stand in for a stage, to write that table alone. With `resume`, a finished
-        table is kept unless one of its inputs has been replaced since. Missing inputs are reported
-        before anything is overwritten.
+        table is kept unless one of its inputs has changed since. An input that is missing, or is
+        itself out of date, is refused before anything is overwritten.
         """
         unknown = [stage for stage in stages if stage not in STAGES and stage not in RECIPES]
         if unknown:
@@ -93,7 +97,7 @@ class Refresh:
         for name, recipe in RECIPES.items():
             if recipe.stage in stages or name in stages:
                 is_outdated = BUILT in map(actions.get, recipe.inputs)
-                actions[name] = KEPT if resume and not is_outdated and self._is_current(name) else BUILT
+                actions[name] = KEPT if resume and not is_outdated and self.is_current(name) else BUILT
 
         waiting = [name for name, action in actions.items() if action == BUILT]
         self._require_inputs(waiting)
@@ -103,27 +107,29 @@ class Refresh:
             waiting = [name for name in waiting if name not in ready]
         return actions
 
-    def _is_current(self, name: str) -> bool:
-        written = self.warehouse.finished_at(name)
-        sources = map(self.warehouse.finished_at, RECIPES[name].inputs)
-        return written is not None and all(source is not None and source <= written for source in sources)
+    def is_current(self, name: str) -> bool:
+        """Whether a table is finished, and made from its inputs as they are now, and so are they."""
+        if not self.warehouse.has(name) or not all(map(self.is_current, RECIPES[name].inputs)):
+            return False
+        own = self.warehouse.build_of(name)
+        sources = {source: self.warehouse.build_of(source) for source in RECIPES[name].inputs}
+        return all((build.id, build.loads) == (own.inputs.get(source), own.loads) for source, build in sources.items())
 
     def _require_inputs(self, building: Sequence[str]) -> None:
         if "clean_retail" in building and self.log is None:
             raise MissingTableError("table clean_retail has to be built, but no raw invoice log was given")
-        for name in building:
-            for needed in RECIPES[name].inputs:
-                if needed in building:
-                    continue
-                if not self.warehouse.has(needed):
-                    stage, root = RECIPES[name].stage, self.warehouse.root
-                    raise MissingTableError(f"stage {stage} needs table {needed}, which is missing from {root}")
-                if not self._is_current(needed):
-                    logger.warning("%s is built from %s, which is older than its own inputs", name, needed)
+        needs = {needed: RECIPES[name].stage for name in reversed(building) for needed in RECIPES[name].inputs}
+        for needed in (name for name in RECIPES if name in needs and name not in building):
+            problem = f"stage {needs[needed]} needs table {needed}, which is"
+            if not self.warehouse.has(needed):
+                raise MissingTableError(f"{problem} missing from {self.warehouse.root}")
+            if not self.is_current(needed):
+                raise StaleTableError(f"{problem} out of date; run stage {RECIPES[needed].stage} as well")
 
     def _build(self, name: str) -> None:
-        recipe = RECIPES[name]
-        self.warehouse.write(name, recipe.build(self, *map(self.warehouse.read, recipe.inputs)))
+        recipe, shortcut = RECIPES[name], self.shortcuts.get(name)
+        rows = shortcut() if shortcut else recipe.build(self, *map(self.warehouse.read, recipe.inputs))
+        self.warehouse.write(name, rows, recipe.inputs)
         logger.info("wrote %s", self.warehouse.path(name))
 
 

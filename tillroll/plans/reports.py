@@ -1,14 +1,14 @@
 """Three reports: a profile of a raw log, a review of the scored customers, and the dashboard's pages.
 
 A report writes each of its sections as a table of its own, ready for charting, and a digest that
-lists the figures of all sections in one long table.
+lists the figures of all sections in one long table, each with the Path of its section.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +29,8 @@ from tillroll.operators import (
     trading,
 )
 from tillroll.operators.dashboard import Slicers
+from tillroll.plans.refresh import inventory
+from tillroll.plans.validate import validate
 from tillroll.scale.parallel import side_by_side, together
 from tillroll.sources import folders, formats
 from tillroll.sources.inputs import Lookups
@@ -61,6 +63,7 @@ def raw_profile(log: DataFrame, lookups: Lookups, output: str, file_format: str
     copies = stored(cleaning.count_copies(log))
     distinct = copies.drop("Copies")
     sales = distinct.where(is_sale())
+    spend = checkpoint(concentration.customer_spend(sales))
     one_row, by_place, by_bin = (), ("Place",), ("Bin",)
     sections = [
         _section("completeness", ("Stage", "ColumnName"), profiling.describe_columns, copies),
@@ -74,6 +77,7 @@ def raw_profile(log: DataFrame, lookups: Lookups, output: str, file_format: str
         _section("anomalies", one_row, profiling.price_anomalies, distinct),
         _section("anomalies", None, profiling.adjustment_invoices, distinct),
         _section("outliers", ("Measure",), trading.box_stats, sales),
+        _section("outliers", None, trading.outlier_lines, sales),
         _section("outliers", ("Measure", "Place"), trading.extreme_lines, distinct),
         _section("orders", ("Measure",), trading.order_statistics, distinct),
         _section("orders", one_row, trading.sales_overview, sales),
@@ -82,7 +86,8 @@ def raw_profile(log: DataFrame, lookups: Lookups, output: str, file_format: str
         _section("orders", by_bin, trading.order_value_distribution, sales),
         _section("buyers", ("BuyerType",), trading.repeat_buyers, sales),
         _section("buyers", by_bin, trading.orders_per_customer, sales),
-        _section("buyers", one_row, concentration.pareto_share, concentration.customer_spend(sales)),
+        _section("buyers", one_row, concentration.pareto_share, spend),
+        _section("buyers", None, concentration.concentration_curve, spend),
         _section("returns", one_row, profiling.returns_summary, distinct),
         _section("returns", by_place, profiling.top_returned_products, distinct),
         _section("products", by_place, products.top_products, sales),
@@ -98,7 +103,10 @@ def raw_profile(log: DataFrame, lookups: Lookups, output: str, file_format: str
 
 
 def segment_review(warehouse: Warehouse, lookups: Lookups, output: str, file_format: str = "parquet") -> DataFrame:
-    """Review the stored clean and score tables, write the sections below `output` and return the digest."""
+    """Review the stored clean and score tables, write the sections below `output` and return the digest.
+
+    Every section by segment has the catalogue's SortOrder, in which charts show the segments.
+    """
     sales, rfm = cleaning.sales(warehouse.read("clean_retail")), warehouse.read("customer_rfm")
     catalog, by_country = lookups.segment_catalog, geography.segment_by_country(sales, rfm)
     favourites, retention = together(
@@ -121,7 +129,8 @@ def segment_review(warehouse: Warehouse, lookups: Lookups, output: str, file_for
         _section("products", ("Description", "Segment"), products.product_segment_matrix, favourites),
         _section("cohorts", ("CohortMonth",), cohorts.retention_triangle, retention),
     ]
-    return _publish(warehouse.spark, sections, output, file_format)
+    ordered = [replace(section, build=partial(_with_sort_order, section.build, catalog)) for section in sections]
+    return _publish(warehouse.spark, ordered, output, file_format)
 
 
 def dashboard_pages(
@@ -129,8 +138,8 @@ def dashboard_pages(
 ) -> DataFrame:
     """Compute the dashboard from the stored model, write its tables below `output` and return the digest."""
     everyone, catalog, names = map(warehouse.read, ("dim_customer", "dim_segment", "dim_product"))
-    stacked = model.stack_facts(warehouse.read("fact_sales"), warehouse.read("fact_returns"))
-    facts, customers = slicers.facts(stacked, everyone), slicers.customers(everyone)
+    stacked = stored_facts(warehouse)
+    facts, customers = slicers.facts(stored_facts(warehouse, slicers.month), everyone), slicers.customers(everyone)
     scored = customers.where(F.col("RFM_Score").isNotNull())
     briefed = catalog.where(F.col("Segment") == slicers.segment) if slicers.segment else catalog
     by_segment = ("Segment",)
@@ -149,17 +158,45 @@ def dashboard_pages(
     return _publish(warehouse.spark, sections, output, file_format)
 
 
+def stored_facts(warehouse: Warehouse, month: str | None = None) -> DataFrame:
+    """Both facts in one table, reading only the folders of `month` if one is given."""
+    return model.stack_facts(*(warehouse.read(name, month) for name in model.FACT_NAMES.values()))
+
+
+def control_figures(warehouse: Warehouse) -> DataFrame:
+    """Section, Name and Value of what tells two states of a warehouse apart: sizes, totals, checks and KPIs."""
+    tables, kpis = checkpoint(inventory(warehouse)), dashboard.kpi_summary(stored_facts(warehouse))
+    parts = {
+        "rows": tables.select("TableName", "RowCount"),
+        "total": tables.select("TableName", "ControlTotal"),
+        "check": validate(warehouse).report.select("CheckName", "Violations"),
+        "kpi": kpis.unpivot([], kpis.columns, "Name", "Value"),
+    }
+    labelled = (
+        part.toDF("Name", "Value").select(F.lit(section).alias("Section"), "Name", F.col("Value").cast("double"))
+        for section, part in parts.items()
+    )
+    return checkpoint(reduce(DataFrame.union, labelled))
+
+
+def _with_sort_order(build: Callable[[], DataFrame], catalog: DataFrame) -> DataFrame:
+    table = build()
+    lacks_order = "Segment" in table.columns and "SortOrder" not in table.columns
+    return segments.with_catalog(table, catalog, "SortOrder") if lacks_order else table
+
+
 def _section(topic: str, key: tuple[str, ...] | None, operator: Callable[..., DataFrame], *inputs: object) -> Section:
     return Section(topic, operator.__name__, key, partial(operator, *inputs))
 
 
 def _publish(spark: SparkSession, sections: Sequence[Section], output: str, file_format: str) -> DataFrame:
     def write(section: Section) -> DataFrame:
-        return _figures(section, formats.publish(section.build(), folders.join(output, section.name), file_format))
+        path = folders.join(output, section.name)
+        return _figures(section, formats.publish(section.build(), path, file_format)).withColumn("Path", F.lit(path))
 
     digest = reduce(DataFrame.union, side_by_side(spark, write, sections))
     logger.info("wrote %d sections to %s", len(sections), output)
-    return formats.publish(digest.repartition(1), folders.join(output, DIGEST), file_format)
+    return formats.publish(digest.hint("rebalance"), folders.join(output, DIGEST), file_format)
 
 
 def _figures(section: Section, table: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions.lines import has_customer
 from tillroll.learning import clusters, propensity
-from tillroll.operators import cohorts, concentration, geography, migration, model, rfm, segments
+from tillroll.operators import cohorts, concentration, follow_ups, geography, migration, model, rfm, segments
 from tillroll.plans import lists, reports
 from tillroll.queries.dataset import Dataset, with_doubles
 from tillroll.sources.scratch import new_folder, stored
@@ -111,6 +111,11 @@ def cohort_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(cohorts.cohort_net_revenue(model.facts(Dataset(spark, data_dir).clean)))
 
 
+def time_to_second_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon first-time buyers order again, allowing for those who only just arrived."""
+    return follow_ups.time_to_second_order(Dataset(spark, data_dir).sales_with_copies)
+
+
 def rfm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five customer groups learned from recency, frequency and spend, beside the rule-based segments."""
     return with_doubles(clusters.rfm_clusters(Dataset(spark, data_dir).scores))

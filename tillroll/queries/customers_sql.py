@@ -142,3 +142,16 @@ REPURCHASE_OUTCOMES_SQL = with_views("""
         count(DISTINCT InvoiceNo) FILTER (InvoiceDate <= Cutoff) AS Frequency, max(InvoiceDate) > Cutoff AS Repurchased
     FROM (SELECT *, max(InvoiceDate) OVER () - INTERVAL 90 DAY AS Cutoff FROM customer_sales)
     GROUP BY CustomerID, Cutoff HAVING Frequency > 0""")
+
+TIME_TO_SECOND_ORDER_SQL = with_views("""
+    WITH timed AS (SELECT CustomerID, min(InvoiceDate) AS Placed FROM customer_sales GROUP BY CustomerID, InvoiceNo),
+    listed AS (SELECT list(epoch_us(Placed) ORDER BY Placed) AS Times FROM timed GROUP BY CustomerID),
+    waits AS (
+        SELECT (coalesce(Times[2], (SELECT epoch_us(max(InvoiceDate)) FROM customer_sales)) - Times[1]) // 86400000000
+            AS Days, len(Times) > 1 AS Again
+        FROM listed),
+    counted AS (
+        SELECT Days, (SELECT count(*) FROM waits longer WHERE longer.Days >= waits.Days) AS Waiting,
+            count(*) FILTER (Again) AS Reordered, count(*) FILTER (NOT Again) AS StillOpen
+        FROM waits GROUP BY Days)
+    SELECT *, 100 * (1 - product(1 - Reordered / Waiting) OVER (ORDER BY Days)) AS CumulativePct FROM counted""")

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import cleaning, deliveries, model
 from tillroll.operators.cohorts import CELL_KEY
-from tillroll.plans import incremental
+from tillroll.plans import incremental, reports
 from tillroll.plans.incremental import Loader, Update
+from tillroll.plans.refresh import STAGES, Refresh
+from tillroll.plans.update import load_deliveries
 from tillroll.queries.dataset import Dataset, with_doubles
 from tillroll.schemas import LINE_COLUMNS
 from tillroll.sources.journal import Journal, JournalTable
@@ -36,6 +38,15 @@ def incremental_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(deliveries.load_report(data.feed, new_lines, data.log))
 
 
+def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the deliveries through to all fourteen tables, and give sizes, totals, checks and KPIs before and after."""
+    data = Dataset(spark, data_dir)
+    warehouse = data.refreshed(*STAGES)
+    before = reports.control_figures(warehouse).withColumnRenamed("Value", "ValueBefore")
+    load_deliveries(Refresh(warehouse, data.lookups, data.log), data.feed)
+    return before.join(reports.control_figures(warehouse).withColumnRenamed("Value", "ValueAfter"), ["Section", "Name"])
+
+
 def dim_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the deliveries into the stored customer dimension, and show who is new or changed."""
     data = Dataset(spark, data_dir)

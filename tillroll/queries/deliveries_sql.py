@@ -6,10 +6,13 @@ from tillroll.queries.dataset_sql import (
     IS_SALE,
     KPI_COLUMNS,
     LINE,
+    LOG,
     LOG_AND_FEED,
     half_even,
+    percent,
     with_views,
 )
+from tillroll.queries.exports_sql import TABLE_FIGURES, checks_sql
 
 DELIVERY_CHECKS_SQL = """
     SELECT DeliveryID, count(*) AS LineCount,
@@ -84,3 +87,19 @@ STREAM_CUSTOMER_METRICS_SQL = with_views(
     "SELECT CustomerID, FirstPurchase, LastPurchase, Recency, Frequency, Monetary::DOUBLE AS Monetary FROM metrics",
     LOG_AND_FEED,
 )
+
+
+def _control_figures(source: str) -> str:
+    kpis = f"SELECT {KPI_COLUMNS}, {percent('ReturnedValue', 'GrossRevenue')} AS ReturnRatePct FROM facts"
+    figures = f"""
+        SELECT unnest(['rows', 'total']) AS Section, TableName AS Name, unnest([RowCount, ControlTotal]) AS Figure
+        FROM ({TABLE_FIGURES})
+        UNION ALL SELECT 'kpi', *
+        FROM (SELECT COLUMNS(*)::DOUBLE FROM ({kpis})) UNPIVOT INCLUDE NULLS (Figure FOR Name IN (COLUMNS(*)))"""
+    checks = f"SELECT 'check', CheckName, Violations FROM ({checks_sql(source)})"
+    return f"SELECT * FROM ({with_views(figures, source)}) UNION ALL {checks}"
+
+
+INCREMENTAL_REFRESH_SQL = f"""
+    SELECT Section, Name, earlier.Figure AS ValueBefore, later.Figure AS ValueAfter
+    FROM ({_control_figures(LOG)}) earlier JOIN ({_control_figures(LOG_AND_FEED)}) later USING (Section, Name)"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tillroll.queries.dataset_sql import LINE, percent, with_views
+from tillroll.queries.dataset_sql import LINE, LOG, percent, with_views
 
 CLEAN_TRANSACTIONS_SQL = with_views("SELECT * FROM clean_retail")
 
@@ -70,19 +70,19 @@ _INVENTORY = {
     "fact_sales": ("model", "fact_sales", 8, "Revenue"),
     "fact_returns": ("model", "fact_returns", 8, "Revenue"),
 }
-_TABLE_FIGURES = " UNION ALL ".join(
+TABLE_FIGURES = " UNION ALL ".join(
     f"""SELECT '{name}' AS TableName, '{stage}' AS Stage, count(*) AS RowCount, {columns}::INT AS ColumnCount,
         {f"coalesce(sum({amount}), 0)" if amount else "NULL"}::DOUBLE AS ControlTotal FROM {rows}"""
     for name, (stage, rows, columns, amount) in _INVENTORY.items()
 )
 
-FULL_REFRESH_SQL = with_views(f"SELECT * EXCLUDE (Stage) FROM ({_TABLE_FIGURES})")
+FULL_REFRESH_SQL = with_views(f"SELECT * EXCLUDE (Stage) FROM ({TABLE_FIGURES})")
 
 CSV_REFRESH_SQL = FULL_REFRESH_SQL
 
 RESUME_REFRESH_SQL = with_views(f"""
     SELECT TableName, Stage, if(Stage IN ('clean', 'rfm'), 'kept', 'built') AS Action, RowCount, ControlTotal
-    FROM ({_TABLE_FIGURES})""")
+    FROM ({TABLE_FIGURES})""")
 
 # Each check's violations, with the tables it reads as placeholders.
 _VIOLATIONS = {
@@ -130,7 +130,7 @@ _VIOLATIONS = {
 _CHECKED_VIEWS = (*_INVENTORY, "cohort_grid", "segment_catalog")
 
 
-def checks_sql(**replacements: str) -> str:
+def checks_sql(source: str = LOG, **replacements: str) -> str:
     """The 28 checks. A keyword checks the result of its statement in place of the view of that name."""
     tables = {name: f"({replacements[name]})" if name in replacements else name for name in _CHECKED_VIEWS}
     counts = " UNION ALL ".join(
@@ -138,7 +138,7 @@ def checks_sql(**replacements: str) -> str:
         for suite, checks in _VIOLATIONS.items()
         for name, count in checks.items()
     )
-    return with_views(f"SELECT Suite, CheckName, n = 0 AS Passed, n AS Violations FROM ({counts})")
+    return with_views(f"SELECT Suite, CheckName, n = 0 AS Passed, n AS Violations FROM ({counts})", source)
 
 
 QUALITY_REPORT_SQL = checks_sql()

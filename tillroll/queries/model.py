@@ -93,8 +93,9 @@ def segment_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returns against sales for every stock code."""
-    clean = stored(Dataset(spark, data_dir).clean.drop("Country"))
-    return with_doubles(dashboard.product_return_rates(model.facts(clean), model.product_names(clean)))
+    totals = checkpoint(model.product_totals(Dataset(spark, data_dir).clean))
+    names = model.names_from_tally(model.add_description_tallies(totals))
+    return with_doubles(dashboard.product_return_rates(totals, names))
 
 
 def _scores(data: Dataset) -> DataFrame:

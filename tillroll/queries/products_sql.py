@@ -44,3 +44,17 @@ BACK_TEST_PURCHASES_SQL = with_views("""
     SELECT CustomerID, StockCode, bool_or(InvoiceDate <= Cutoff) AS Owned, bool_or(InvoiceDate > Cutoff) AS Bought
     FROM (SELECT *, max(InvoiceDate) OVER () - INTERVAL 90 DAY AS Cutoff FROM customer_sales)
     WHERE StockCode NOT IN (SELECT StockCode FROM service_codes) GROUP BY CustomerID, StockCode""")
+
+RETURN_MATCHING_SQL = with_views("""
+    WITH returned AS (
+        SELECT row_number() OVER () AS LineNo, InvoiceNo, StockCode, CustomerID, InvoiceDate, -Quantity AS UnitsReturned
+        FROM clean_retail WHERE TransactionType = 'Return'),
+    matched AS (
+        SELECT r.*, s.InvoiceNo AS SaleInvoiceNo, max(s.InvoiceDate) AS SaleDate, sum(s.Quantity)::BIGINT AS UnitsSold
+        FROM returned r LEFT JOIN sales s
+            ON s.CustomerID = r.CustomerID AND s.StockCode = r.StockCode AND s.InvoiceDate <= r.InvoiceDate
+        GROUP BY ALL)
+    SELECT * EXCLUDE (LineNo), (epoch_us(InvoiceDate) - epoch_us(SaleDate)) // 86400000000 AS DaysToReturn, CASE
+        WHEN CustomerID IS NULL THEN 'guest' WHEN SaleDate IS NULL THEN 'unmatched'
+        ELSE ['partial', 'full', 'excess'][2 + sign(UnitsReturned - UnitsSold)] END AS Status
+    FROM matched QUALIFY row_number() OVER (PARTITION BY LineNo ORDER BY SaleDate DESC, SaleInvoiceNo) = 1""")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -14,10 +16,10 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return store.exists(target) and store.getFileStatus(target).isFile()
 
 
-def modified_at(spark: SparkSession, path: str) -> int | None:
-    """When a file was last written, in milliseconds; None if it does not exist."""
-    store, target = _resolve(spark, path)
-    return store.getFileStatus(target).getModificationTime() if store.exists(target) else None
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a glob pattern."""
+    store, target = _resolve(spark, pattern)
+    return bool(store.globStatus(target))
 
 
 def count_entries(spark: SparkSession, folder: str, pattern: str) -> int:
@@ -33,23 +35,44 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return store.makeQualified(target).toUri().getPath()
 
 
+def full_address(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and host, which means the same from any working folder."""
+    store, target = _resolve(spark, path)
+    return store.makeQualified(target).toString()
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it exists already."""
     store, target = _resolve(spark, path)
     store.create(target, False).close()
 
 
-def set_flag(spark: SparkSession, path: str, raised: bool) -> None:
-    """Keep a yes or no in a file, which is empty for no."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Keep a short text in a file, in place of an earlier one."""
     store, target = _resolve(spark, path)
-    flag = store.create(target, True)
-    flag.writeBytes("yes" if raised else "")
-    flag.close()
+    with closing(store.create(target, True)) as stream:
+        stream.write(text.encode())
 
 
-def is_flag_raised(spark: SparkSession, path: str) -> bool:
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The text of a short file; None if it does not exist."""
     store, target = _resolve(spark, path)
-    return store.exists(target) and store.getFileStatus(target).getLen() > 0
+    if not store.exists(target):
+        return None
+    with closing(store.open(target)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def move_data_files(spark: SparkSession, source: str, destination: str) -> None:
+    """Move the part files that Spark wrote below `source` to the same places below `destination`."""
+    store, folder = _resolve(spark, source)
+    prefix, listing, files = store.makeQualified(folder).toString(), store.listFiles(folder, True), []
+    while listing.hasNext():
+        files.append(listing.next().getPath())
+    for file in (file for file in files if file.getName().startswith("part-")):
+        _, target = _resolve(spark, destination + file.toString().removeprefix(prefix))
+        if not (store.mkdirs(target.getParent()) and store.rename(file, target)):
+            raise OSError(f"could not move {file} to {target}")
 
 
 def _resolve(spark: SparkSession, path: str):

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from tillroll.errors import InputError
 
 FORMATS = ("parquet", "csv")
+# A CSV file is read by one task, since any line break in it may lie inside a value. Naming its format
+# as "csv-lines" promises one record per line, and lets any number of tasks share the file.
+INPUT_FORMATS = (*FORMATS, "csv-lines")
 
 _CSV = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 _READ_OPTIONS = {
@@ -33,6 +36,8 @@ def checked(file_format: str) -> str:
 
 
 def reader(spark: SparkSession, file_format: str = "parquet") -> DataFrameReader:
+    if file_format == "csv-lines":
+        return reader(spark, "csv").option("multiLine", "false")
     return spark.read.format(checked(file_format)).options(**_READ_OPTIONS[file_format])
 
 

@@ -16,13 +16,15 @@ from tillroll.sources import defaults, folders, formats
 from tillroll.sources.literals import literal_table
 
 CODE_LIST_BYTES = 10 * 1024**2
+# The share by which a converted number may differ from the stored one, as 0.1 + 0.2 does from 0.3.
+FLOAT_NOISE = 1e-14
 
 
 def read_declared(spark: SparkSession, path: str, declared: StructType, file_format: str = "parquet") -> DataFrame:
     """Read the declared columns of a table, refusing one that lacks any.
 
     Columns are matched by name and others are ignored. A column stored in another type is
-    converted, and a value that does not convert fails the job instead of turning into a null.
+    converted. A value that does not convert, or would lose digits, fails the job.
     """
     found = {field.name: field.dataType for field in formats.reader(spark, file_format).load(path).schema}
     missing = [name for name in declared.names if name not in found]
@@ -92,5 +94,8 @@ def _converted(field: StructField) -> Column:
         # Tools that hold a nullable integer column as floats write 17850.0, and NaN for null.
         text = F.regexp_replace(text, r"\.0\z", "")
     value = F.coalesce(text.try_cast(field.dataType), F.col(field.name).try_cast(field.dataType))
+    if isinstance(field.dataType, NumericType):
+        as_stored = text.try_cast("double")
+        value = F.when(F.abs(value.cast("double") - as_stored) <= F.abs(as_stored) * FLOAT_NOISE, value)
     complaint = F.concat(F.lit(f"{field.name} is not a {field.dataType.simpleString()}: "), text)
     return F.when(~text.isin("", "NaN"), F.coalesce(value, F.raise_error(complaint)))

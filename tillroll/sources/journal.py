@@ -7,20 +7,21 @@ Nothing that was once visible is changed again. One job at a time may write to a
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillroll.sources import folders, formats
+from tillroll.scale.parallel import shuffle_partitions
+from tillroll.sources import buckets, folders, formats
 from tillroll.sources.literals import literal_table
 
-
-# Every so many loads a keyed table is written whole, so that reading it never merges more than these.
+# Every so many loads a keyed table or a tally is written whole, so that reading it never merges more than these.
 COMPACT_EVERY = 16
+MOST_BUCKETS = 2048
 
 
 @dataclass(frozen=True)
@@ -28,19 +29,25 @@ class JournalTable:
     """By default a load's rows are added to the earlier ones.
 
     With a `key`, they take the place of earlier rows with the same key. In a `snapshot` table they
-    take the place of all earlier rows.
+    take the place of all earlier rows. A tally has a function to `add_up` the rows of several loads.
+
+    A table that loads search is bucketed by the column they search it by, and may be split into one
+    folder for each value of a `part`.
     """
 
     name: str
     schema: StructType
     key: tuple[str, ...] = ()
     snapshot: bool = False
+    add_up: Callable[[DataFrame], DataFrame] | None = None
+    searched_by: str | None = None
+    part: Callable[[], Column] | None = None
 
     def first_needed(self, latest: int) -> int:
         """The earliest load that a reader of load `latest` needs. Those before it are only history."""
         if self.snapshot:
             return latest
-        return latest - latest % COMPACT_EVERY if self.key else 0
+        return latest - latest % COMPACT_EVERY if self.key or self.add_up else 0
 
 
 class Journal:
@@ -54,17 +61,40 @@ class Journal:
         """How many loads are finished. They are numbered from 0."""
         return folders.count_entries(self.spark, folders.join(self.root, "_loads"), "[0-9]*")
 
-    def read(self, table: JournalTable, loads: int | None = None) -> DataFrame:
-        """A table as it stands, or as it stood after the first `loads` loads."""
+    def read(self, table: JournalTable, loads: int | None = None, since: int = 0) -> DataFrame:
+        """A table as it stands, or as it stood after the first `loads` loads; optionally from load `since` on."""
         loads = self.load_count() if loads is None else loads
-        if loads == 0:
-            return literal_table(self.spark, [], table.schema).limit(0)
-        paths = [self.path(table, number) for number in range(table.first_needed(loads - 1), loads)]
+        if loads <= since:
+            return self._no_rows(table)
+        paths = [self.path(table, number) for number in range(max(since, table.first_needed(loads - 1)), loads)]
         reader = self.spark.read.schema(table.schema).option("basePath", folders.join(self.root, table.name))
         rows = reader.parquet(*paths)
         return (_newest(rows, table.key) if table.key and len(paths) > 1 else rows).select(table.schema.names)
 
-    def path(self, table: JournalTable, load: int) -> str:
+    def matching(self, table: JournalTable, wanted: DataFrame) -> DataFrame:
+        """The rows of a table that agree with any of `wanted` in the column that it is searched by.
+
+        Only the parts that `wanted` falls in are read, and they are not shuffled: each bucket streams
+        past its share of `wanted`.
+        """
+        pattern = self.path(table, _any_of(range(self.load_count())))
+        if table.part:
+            parts = (part for (part,) in wanted.select(table.part()).distinct().collect())
+            pattern = folders.join(pattern, f"part={_any_of(parts)}")
+        if not folders.has_match(self.spark, pattern):
+            return self._no_rows(table)
+        stored = buckets.read(self.spark, pattern, table.schema, table.searched_by, self.bucket_count())
+        return stored.join(wanted.select(table.searched_by).hint("shuffle_hash"), table.searched_by, "left_semi")
+
+    def bucket_count(self) -> int:
+        """Settled by the first load, as a divisor of its shuffle partitions so that each task fills one bucket."""
+        path = folders.join(self.root, "_buckets")
+        if not folders.read_text(self.spark, path):
+            partitions = shuffle_partitions(self.spark)
+            folders.write_text(self.spark, path, str(max(n for n in range(1, MOST_BUCKETS + 1) if partitions % n == 0)))
+        return int(folders.read_text(self.spark, path))
+
+    def path(self, table: JournalTable, load: int | str) -> str:
         return folders.join(self.root, table.name, f"load={load}")
 
     @contextmanager
@@ -74,30 +104,45 @@ class Journal:
         yield load
         folders.create_marker(self.spark, folders.join(self.root, "_loads", str(load.number)))
 
+    def _no_rows(self, table: JournalTable) -> DataFrame:
+        return literal_table(self.spark, [], table.schema).limit(0)
+
 
 class Load:
     """A load being written. It has to write every table of its journal, if only with no rows."""
 
     def __init__(self, journal: Journal, number: int):
-        self._journal = journal
+        self.journal = journal
         self.number = number
 
     def before(self, table: JournalTable) -> DataFrame:
         """The table without this load."""
-        return self._journal.read(table, self.number)
+        return self.journal.read(table, self.number)
 
     def write(self, table: JournalTable, rows: DataFrame) -> None:
-        """Store this load's rows of a table."""
-        if table.key and 0 < self.number == table.first_needed(self.number):
-            earlier = self.before(table).withColumn("load", F.lit(0))
-            rows = _newest(rows.withColumn("load", F.lit(self.number)).unionByName(earlier), table.key)
-        formats.replace(rows.to(table.schema), self._journal.path(table, self.number))
+        """Store this load's rows of a table. Those of a searched table should come partitioned by that column."""
+        if 0 < self.number == table.first_needed(self.number):
+            if table.key:
+                earlier = self.before(table).withColumn("load", F.lit(0))
+                rows = _newest(rows.withColumn("load", F.lit(self.number)).unionByName(earlier), table.key)
+            elif table.add_up:
+                rows = table.add_up(rows.unionByName(self.before(table)))
+        rows, path = rows.to(table.schema), self.journal.path(table, self.number)
+        if table.searched_by:
+            parts = {"part": table.part()} if table.part else {}
+            buckets.replace(rows.withColumns(parts), path, table.searched_by, self.journal.bucket_count(), [*parts])
+        else:
+            formats.replace(rows, path)
 
     def after(self, table: JournalTable) -> DataFrame:
         """The table with what this load has written to it."""
-        return self._journal.read(table, self.number + 1)
+        return self.journal.read(table, self.number + 1)
 
 
 def _newest(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
     age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("load")))
     return rows.withColumn("_age", age).where(F.col("_age") == 1)
+
+
+def _any_of(numbers: Iterable[int]) -> str:
+    return f"{{{','.join(map(str, numbers))}}}"

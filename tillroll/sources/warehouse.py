@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+import uuid
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from tillroll import schemas
 from tillroll.errors import MissingTableError
+from tillroll.functions.exact import whole_quotient
 from tillroll.sources import folders, formats
 
+# The facts have a folder for each month, named by this column as yyyyMM. It is no column of the tables.
+MONTH_FOLDER = "MonthYearKey"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -22,18 +29,26 @@ class Table:
     order: tuple[str, ...] = ()
     # The type of the further columns of a wide table, whose names follow the data.
     cell_type: DataType | None = None
+    by_month: bool = False
 
     def schema_of(self, columns: list[str]) -> StructType:
-        declared = {field.name: field.dataType for field in self.schema}
+        declared = {column.name: column.dataType for column in self.schema}
         return schemas.schema(**{name: declared.get(name, self.cell_type or schemas.TEXT) for name in columns})
 
-    def sort_keys(self) -> list[Column]:
-        return [F.desc(name[1:]) if name.startswith("-") else F.asc(name) for name in self.order]
+    def store(self, df: DataFrame, path: str, file_format: str) -> None:
+        """Write `df` at `path` in the declared types, order and folders."""
+        rows = df.to(self.schema_of(df.columns) if self.cell_type else self.schema)
+        if self.order:
+            rows = rows.orderBy([F.desc(name[1:]) if name.startswith("-") else F.asc(name) for name in self.order])
+        if self.by_month:
+            rows = rows.withColumn(MONTH_FOLDER, whole_quotient(F.col("DateKey"), 100))
+        formats.replace(rows, path, file_format, [MONTH_FOLDER] if self.by_month else [])
 
 
 # Sort orders end in tie-breakers, which also let the sort split a crowded first key over tasks.
+# The clean lines come sorted from the shuffle that drops their copies.
 TABLES = {
-    "clean_retail": Table("clean", schemas.CLEAN, tuple(dict.fromkeys(["InvoiceDate", *schemas.LINE_COLUMNS]))),
+    "clean_retail": Table("clean", schemas.CLEAN),
     "customer_rfm": Table("exports", schemas.CUSTOMER_RFM, ("-RFM_Score", "CustomerID")),
     "country_revenue": Table("exports", schemas.COUNTRY_REVENUE, ("-Revenue", "Country")),
     "segment_by_country": Table("exports", schemas.SEGMENT_BY_COUNTRY, ("Country", "-Revenue", "Segment")),
@@ -45,18 +60,32 @@ TABLES = {
     "dim_customer": Table("model", schemas.DIM_CUSTOMER),
     "dim_segment": Table("model", schemas.SEGMENT_CATALOG),
     "dim_product": Table("model", schemas.DIM_PRODUCT),
-    "fact_sales": Table("model", schemas.FACT),
-    "fact_returns": Table("model", schemas.FACT),
+    "fact_sales": Table("model", schemas.FACT, by_month=True),
+    "fact_returns": Table("model", schemas.FACT, by_month=True),
 }
 MODEL_TABLES = tuple(name for name, table in TABLES.items() if table.folder == "model")
 
 
+@dataclass(frozen=True)
+class Build:
+    """Which write a table stems from, which writes its `inputs` stemmed from, and how many `loads` it includes.
+
+    A table that another tool put there has no id. `incoming` names files that are still to be moved in.
+    """
+
+    id: str | None = None
+    inputs: Mapping[str, str | None] = field(default_factory=dict)
+    loads: int = 0
+    incoming: str | None = None
+
+
 class Warehouse:
     """The tables below `root`. They are written as `file_format`, and read in whichever format they have.
 
     A table exists once Spark has put its _SUCCESS marker, which it writes last. Clearing an old table
-    is not atomic on every store and can leave the old marker behind, so a flag outside the table's
-    folder is raised while it is being replaced. Anything else is a write that stopped, and is ignored.
+    is not atomic on every store and can leave the old marker behind, so the table's `Build`, which is
+    kept outside its folder, is blank while it is being replaced. Anything else is a write that
+    stopped, and is ignored. No file's time is ever looked at, so a folder can be copied.
     """
 
     def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet"):
@@ -67,36 +96,67 @@ class Warehouse:
     def path(self, name: str) -> str:
         return folders.join(self.root, TABLES[name].folder, name)
 
-    def finished_at(self, name: str) -> int | None:
-        """When the table was finished, in milliseconds; None if it is absent or half-written."""
-        if folders.is_flag_raised(self.spark, self._replacing_flag(name)):
+    def build_of(self, name: str) -> Build | None:
+        """What a table was made from; None if it is absent or half-written."""
+        if not folders.is_file(self.spark, folders.join(self.path(name), "_SUCCESS")):
             return None
-        return folders.modified_at(self.spark, folders.join(self.path(name), "_SUCCESS"))
+        record = folders.read_text(self.spark, self._record_path(name))
+        if record is None:
+            return Build()
+        return Build(**json.loads(record)) if record.endswith("\n") else None
 
     def has(self, name: str) -> bool:
-        return self.finished_at(name) is not None
-
-    def write(self, name: str, df: DataFrame) -> None:
-        """Replace a table with `df`, in its declared types and order."""
-        table = TABLES[name]
-        rows = df.to(table.schema_of(df.columns) if table.cell_type else table.schema)
-        if table.order:
-            rows = rows.orderBy(table.sort_keys())
-        folders.set_flag(self.spark, self._replacing_flag(name), True)
-        formats.replace(rows, self.path(name), self.file_format)
-        folders.set_flag(self.spark, self._replacing_flag(name), False)
-
-    def read(self, name: str) -> DataFrame:
-        """A table with its declared schema. Wide tables take their column names from storage."""
-        table, reader, path = TABLES[name], self._reader(name), self.path(name)
+        return (build := self.build_of(name)) is not None and not build.incoming
+
+    def format_of(self, name: str) -> str | None:
+        """The format of a table's files; None if it has none."""
+        for file_format in formats.FORMATS:
+            if any(folders.has_match(self.spark, f"{self.path(name)}/{to}.{file_format}*") for to in ("*", "*=*/*")):
+                return file_format
+        return None
+
+    def write(self, name: str, df: DataFrame, inputs: Sequence[str] = ()) -> None:
+        """Replace a table with `df`, which was made from the stored tables `inputs`."""
+        sources = {source: self.build_of(source) for source in inputs}
+        loads = max((build.loads for build in sources.values()), default=0)
+        folders.write_text(self.spark, self._record_path(name), "")
+        TABLES[name].store(df, self.path(name), self.file_format)
+        self._record(name, Build(uuid.uuid4().hex, {source: build.id for source, build in sources.items()}, loads))
+
+    def append(self, name: str, df: DataFrame) -> None:
+        """Add the rows of the table's next load. After a stop, calling this again with the same rows finishes it.
+
+        The files are written aside and then moved in, and the table counts as half-written meanwhile.
+        """
+        build = self.build_of(name)
+        incoming = build.incoming or f"_incoming/{uuid.uuid4().hex}"
+        if not build.incoming:
+            TABLES[name].store(df, folders.join(self.root, incoming), self.format_of(name) or self.file_format)
+            self._record(name, replace(build, incoming=incoming))
+        folders.move_data_files(self.spark, folders.join(self.root, incoming), self.path(name))
+        self._record(name, replace(build, loads=build.loads + 1, incoming=None))
+
+    def read(self, name: str, month: str | None = None) -> DataFrame:
+        """A table with its declared schema. Wide tables take their column names from storage.
+
+        With a `month` (yyyy-MM), the facts' folders of other months are skipped.
+        """
+        table, path = TABLES[name], self.path(name)
+        reader = formats.own_reader(self.spark, self._finished_format(name) or self.file_format)
         declared = table.schema_of(reader.load(path).columns) if table.cell_type else table.schema
-        return reader.option("enforceSchema", "false").schema(declared).load(path)
+        rows = reader.option("enforceSchema", "false").schema(declared).load(path)
+        if not table.by_month or MONTH_FOLDER not in rows.columns:
+            return rows
+        return (rows.where(F.col(MONTH_FOLDER) == int(month.replace("-", ""))) if month else rows).drop(MONTH_FOLDER)
 
     def read_as_found(self, name: str) -> DataFrame:
         """A table that may be damaged: only the columns it really has, and null where a value lacks its type."""
-        found = self._reader(name).option("mode", "PERMISSIVE").load(self.path(name))
-        differing = (field for field in TABLES[name].schema_of(found.columns) if field != found.schema[field.name])
-        return found.withColumns({field.name: F.col(field.name).try_cast(field.dataType) for field in differing})
+        if (file_format := self._finished_format(name)) is None:
+            return self.read(name)
+        reader = formats.own_reader(self.spark, file_format).option("mode", "PERMISSIVE")
+        found = reader.load(self.path(name)).drop(*[MONTH_FOLDER] * TABLES[name].by_month)
+        differing = (column for column in TABLES[name].schema_of(found.columns) if column != found.schema[column.name])
+        return found.withColumns({column.name: F.col(column.name).try_cast(column.dataType) for column in differing})
 
     def register_views(self) -> list[str]:
         """Make every finished table available to Spark SQL under its own name, and list them."""
@@ -105,11 +165,13 @@ class Warehouse:
             self.read(name).createOrReplaceTempView(name)
         return finished
 
-    def _replacing_flag(self, name: str) -> str:
-        return folders.join(self.root, "_replacing", name)
+    def _record_path(self, name: str) -> str:
+        return folders.join(self.root, "_builds", name)
+
+    def _record(self, name: str, build: Build) -> None:
+        folders.write_text(self.spark, self._record_path(name), json.dumps(asdict(build)) + "\n")
 
-    def _reader(self, name: str) -> DataFrameReader:
+    def _finished_format(self, name: str) -> str | None:
         if not self.has(name):
             raise MissingTableError(f"table {name} is missing from {self.root}")
-        is_csv = folders.count_entries(self.spark, self.path(name), "*.csv*") > 0
-        return formats.own_reader(self.spark, "csv" if is_csv else "parquet")
+        return self.format_of(name)
