@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.errors import InputError
-from tillroll.llm.corpus import id_order, row_key, shuffle_partitions, whole_text
+from tillroll.llm.corpus import id_order, row_key, whole_text
 from tillroll.llm.hash_directory import Directory
 from tillroll.scale.joins import look_up
+from tillroll.scale.parallel import shuffle_partitions
 from tillroll.sources.scratch import stored
 
 PAGE_BYTES = 128 * 1024**2

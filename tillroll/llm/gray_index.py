@@ -55,10 +55,11 @@ class GrayIndex:
         common_roots = self._common_roots(roots)
         pending = [(len(self.levels) - 1, np.arange(count), np.zeros(count, np.intp), np.zeros(count, np.uint8))]
         while pending:
-            height, *visits = pending.pop()
-            if len(visits[0]) > VISITS_AT_ONCE:
-                pending.append((height, *(values[VISITS_AT_ONCE:] for values in visits)))
-            query, node, distance = (values[:VISITS_AT_ONCE] for values in visits)
+            height, query, node, distance = pending.pop()
+            if (parts := -(-len(query) // VISITS_AT_ONCE)) > 1:
+                # Every part takes a few visits of each query, so that the first links prune the other parts.
+                pending += [(height, query[n::parts], node[n::parts], distance[n::parts]) for n in range(parts)]
+                continue
 
             level = self.levels[height]
             differing = (self.fingerprints[query] ^ level.pattern[node]) & level.mask[node]

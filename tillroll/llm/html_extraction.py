@@ -59,7 +59,8 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     entry = F.struct("token", F.col("kind") == "text", *Content._fields)
     per_host = templates.where("kind != 'tag'").groupBy("host").agg(F.collect_list(entry).alias("known"))
     hosted = pages.select(F.col("page_id").cast("long"), "url", "html", host_of(F.col("url")).alias("host"))
-    return map_chunks(look_up(hosted, staged(per_host), "host"), extract, "page_id long, url string, text string", "html")
+    with_templates = look_up(hosted, staged(per_host), "host")
+    return map_chunks(with_templates, extract, "page_id long, url string, text string", "html")
 
 
 def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.2) -> DataFrame:

@@ -86,7 +86,7 @@ def leaf_budgets(leaves: DataFrame, recipe: Recipe) -> DataFrame:
     What a node cannot supply goes to its siblings, by their weights. Only what the whole family cannot
     supply is a shortage of the parent, and goes to the parent's siblings in turn.
     """
-    weights = {level: F.coalesce(_looked_up(recipe.weights.get(level, {}), F.col(level)), F.lit(1.0)) for level in LEVELS}
+    weights = {name: F.coalesce(_looked_up(recipe.weights.get(name, {}), F.col(name)), F.lit(1.0)) for name in LEVELS}
     capacity = F.sum(F.when(F.least(*weights.values()) > 0, F.col("supply") * recipe.max_epochs))
     supply = leaves.agg(F.sum("supply")).first()[0] or 0
     wanted = round(supply * recipe.share) if recipe.tokens is None else recipe.tokens

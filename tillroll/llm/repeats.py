@@ -26,10 +26,10 @@ from pyspark.sql import functions as F
 from tillroll.errors import InputError
 from tillroll.llm import fragments
 from tillroll.llm.arrays import let
-from tillroll.llm.corpus import row_key, shuffle_partitions, staged, whole_text
+from tillroll.llm.corpus import row_key, staged, whole_text
 from tillroll.llm.workers import map_chunks
 from tillroll.scale.joins import look_up
-from tillroll.scale.parallel import spread
+from tillroll.scale.parallel import shuffle_partitions, spread
 
 SHARD_FRAGMENTS = 65_536
 MERGED_AT_ONCE = 4 * 1024**2

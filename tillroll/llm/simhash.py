@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.errors import InputError
-from tillroll.llm.corpus import id_order, row_key, shuffle_partitions, whole_text
+from tillroll.llm.corpus import id_order, row_key, whole_text
 from tillroll.llm.gray_index import GrayIndex
 from tillroll.llm.workers import map_chunks, ship_library
 from tillroll.scale.components import connected_components
 from tillroll.scale.joins import look_up
+from tillroll.scale.parallel import shuffle_partitions
 from tillroll.sources.scratch import stored
 
 SHARD_ROWS = 500_000

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 from collections.abc import Container, Mapping, Sequence
 from typing import NamedTuple
 
-from tillroll.llm.markup import CONTAINERS, FURNITURE, HEADER, SUSPECT, Outline
+from tillroll.llm.markup import CONTAINERS, FURNITURE, HEADER, PARAGRAPHS, SUSPECT, Outline
 
 ARTICLES = ("article", "main")
 # An element is entered, leaving its siblings behind, if it holds this share of their text.
@@ -117,7 +117,7 @@ class Page:
             children[parent].append(index)
             holds_article[parent] |= holds_article[index]
         has_prose = {
-            block.element if self._elements[block.element].tag in CONTAINERS else self._elements[block.element].parent
+            self._elements[block.element].parent if self._elements[block.element].tag in PARAGRAPHS else block.element
             for block in self._blocks
             if block.token not in self._fixed and 2 * block.linked < len(block.text)
         }
@@ -126,8 +126,10 @@ class Page:
         while children[slot] and self._elements[slot].tag != "article":
             heaviest = max(children[slot], key=lambda child: contents[child].weight)
             element, weight = self._elements[heaviest], contents[heaviest].weight
-            leads = element.tag in CONTAINERS and weight > MAIN_SHARE * contents[slot].weight
-            stands_alone = repeats[element.role] == 1 and slot not in has_prose and (slot or -1 not in has_prose)
+            loose = self.contents[slot].weight - sum(self.contents[child].weight for child in children[slot])
+            whole = loose + sum(contents[child].weight for child in children[slot])
+            leads = element.tag in CONTAINERS and weight > MAIN_SHARE * whole
+            stands_alone = repeats[element.role] == 1 and slot not in has_prose
             if not (leads and (stands_alone or holds_article[heaviest])):
                 break
             slot = max(

@@ -95,7 +95,8 @@ class Search:
         self.compared += len(queries) * len(points)
         norms = self._squared_norms[queries, None] + np.square(points).sum(axis=1)
         at_least = norms * (1 - ROUNDING) - 2 * self._queries[queries] @ points.T
-        row, point = np.nonzero((at_least <= self.distances[queries, -1:] ** 2) & (self._query_ids[queries, None] != ids))
+        may_enter = at_least <= self.distances[queries, -1:] ** 2
+        row, point = np.nonzero(may_enter & (self._query_ids[queries, None] != ids))
         if len(row):
             self._merge(queries[row], ids[point], distances(self._queries[queries[row]], points[point]))
 
