@@ -13,7 +13,7 @@ from tests.samples import line, log
 from tillroll import schemas
 from tillroll.errors import MissingColumnsError, MissingTableError
 from tillroll.plans.ingest import ingest
-from tillroll.sources import scratch
+from tillroll.sources import folders, scratch
 from tillroll.sources.inputs import read_log
 from tillroll.sources.invoice_files import HEADER, parse_records, read_export_folder
 from tillroll.sources.journal import Journal, JournalTable
@@ -195,6 +195,13 @@ def test_a_tally_is_added_up_when_it_is_compacted(spark, tmp_path, monkeypatch):
     assert sorted(journal.read(tally).collect()) == [(111,), (1000,)]
 
 
+def test_a_tidied_job_deletes_its_own_scratch_tables_and_no_others(spark):
+    earlier = scratch.stored(spark.range(3))
+    with scratch.tidied(spark):
+        own = scratch.stored(earlier).inputFiles()
+    assert own and not any(folders.is_file(spark, path) for path in own) and earlier.count() == 3
+
+
 def cluster_session(settings: dict[str, str]) -> SimpleNamespace:
     """Stands in for a session on a cluster, which a test cannot start."""
     chosen = [None]

@@ -14,16 +14,16 @@ from tillroll.queries.catalog import QUERIES
 # two months, invoice 4 two customers, and customer 5 returns goods before their first sale.
 TRADE = [
     *[line(1, "A", "MUG", 2, "2011-01-31 23:30", "10", 1)] * 2,
-    line(1, "B", "LAMP", 1, "2011-02-01 00:10", "30", 1),
+    line(1, "L", "LAMP", 1, "2011-02-01 00:10", "30", 1),
     line(7, "A", "MUG", 1, "2011-04-08 09:00", "10", 1, "Spain"),
     line(8, "a ", "MUG", 3, "2011-04-08 09:30", "10", 1),
     line(2, "A", "MUG", 1, "2011-01-05 10:00", "10", 2),
     line(3, "C", "MUG", 4, "2011-01-06 10:00", "0.125", 3, None),
     line(4, "POST", "POSTAGE", 1, "2011-02-01 10:00", "5", 4, "Spain"),
-    line(4, "B", "LAMP", 2, "2011-02-01 10:00", "30", 5, "Spain"),
+    line(4, "L", "LAMP", 2, "2011-02-01 10:00", "30", 5, "Spain"),
     line(9, "E", None, 1, "2011-04-08 09:00", "1.005", None),
     line("C1", "A", "MUG", -1, "2011-04-09 12:00", "10", 1),
-    line("C2", "B", "LAMP", -4, "2011-01-20 12:00", "30", 5, "Spain"),
+    line("C2", "L", "LAMP", -4, "2011-01-20 12:00", "30", 5, "Spain"),
 ]
 BEST, LOST, ASLEEP, RISING, LOYAL = "Champions", "Lost", "Hibernating", "Potential Loyalists", "Loyal Customers"
 
@@ -97,7 +97,7 @@ OF_TRADE = {
     ],
     "product_return_rates": [
         ("A", "MUG", 7, 70.0, 1, 10.0, 100 / 7),
-        ("B", "LAMP", 3, 90.0, 4, 120.0, 400 / 3),
+        ("L", "LAMP", 3, 90.0, 4, 120.0, 400 / 3),
         ("C", "MUG", 4, 0.5, 0, 0.0, 0.0),
         ("E", None, 1, 1.0, 0, 0.0, 0.0),
         ("POST", "POSTAGE", 1, 5.0, 0, 0.0, 0.0),
@@ -120,8 +120,8 @@ OF_TRADE = {
     "order_value_distribution": bins(40, 0.5, 64.1, {1: 2, 6: 2, 19: 1, 32: 1, 40: 1}),
     "outlier_lines": [
         ("Quantity", "3", "C", 3, 4.0, 3.5),
-        ("UnitPrice", "1", "B", 1, 30.0, 17.5),
-        ("UnitPrice", "4", "B", 5, 30.0, 17.5),
+        ("UnitPrice", "1", "L", 1, 30.0, 17.5),
+        ("UnitPrice", "4", "L", 5, 30.0, 17.5),
     ],
     "extreme_lines": [
         ("Quantity", 1, "3", "MUG", 4, 0.125, 0.5),

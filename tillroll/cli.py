@@ -25,7 +25,7 @@ from tillroll.session import build_session
 from tillroll.sources import folders, formats
 from tillroll.sources.inputs import Lookups, read_feed, read_log
 from tillroll.sources.invoice_files import read_export_folder
-from tillroll.sources.scratch import checkpoint
+from tillroll.sources.scratch import checkpoint, tidied
 from tillroll.sources.warehouse import Warehouse
 from tillroll.streaming.clean_table import keep_clean_table
 from tillroll.streaming.customer_metrics import keep_customer_metrics
@@ -35,8 +35,8 @@ from tillroll.streaming.deliveries import read_deliveries
 logger = logging.getLogger(__name__)
 
 OK, CHECKS_FAILED, BAD_INPUT = 0, 1, 2
-# A refresh notes in this file where its log lies, so that the first load finds it.
-LOG_NOTE = "_log"
+# A refresh notes its log, lookups and top products in this file, so that a load need not be told again.
+SETTINGS_NOTE = "_settings"
 
 _OPTIONS = {
     "--log": {"help": "the raw invoice log: a file or a folder"},
@@ -59,7 +59,7 @@ _OPTIONS = {
         "help": f"run only these stages ({', '.join(STAGES)}) or tables",
     },
     "--resume": {"action": "store_true", "help": "keep the tables that an earlier run finished"},
-    "--top-products": {"type": int, "default": Refresh.products_per_segment, "help": "products per segment"},
+    "--top-products": {"type": int, "help": f"products per segment ({Refresh.products_per_segment})"},
     "--exports": {"help": "the folder of CSV exports"},
     "--every": {"help": "keep running at this interval, such as '5 minutes' (default: stop when caught up)"},
     "--data": {"help": "folder of the input tables, each as <name>.parquet"},
@@ -75,7 +75,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillroll").setLevel(logging.INFO)
     try:
-        return options.run(spark or build_session(options.master), options)
+        with tidied(spark := spark or build_session(options.master)):
+            return options.run(spark, options)
     except (InputError, AnalysisException) as problem:
         logger.error("%s", problem)
         return BAD_INPUT
@@ -84,13 +85,11 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 def _refresh(spark: SparkSession, options: Namespace) -> int:
     """Build the fourteen tables from a raw log and validate them. They stay in place if a check fails."""
     warehouse = Warehouse(spark, options.output, options.format)
-    log = _log(spark, options) if options.log else None
-    job = Refresh(warehouse, Lookups(spark, options.lookups), log, options.top_products)
+    job = _refresh_job(warehouse, options)
     actions = job.run(options.stages or STAGES, options.resume)
     if actions.get("clean_retail") == BUILT:
-        report_line_counts(log, warehouse)
-        note = json.dumps([folders.full_address(spark, options.log), options.log_format])
-        folders.write_text(spark, folders.join(warehouse.root, LOG_NOTE), note)
+        report_line_counts(job.log, warehouse)
+        _note_settings(warehouse, options)
     _show(inventory(warehouse, actions))
     return _check(warehouse, options) if all(map(warehouse.has, RECIPES)) else OK
 
@@ -158,8 +157,7 @@ def _load(spark: SparkSession, options: Namespace) -> int:
     """Carry deliveries through to the fourteen tables and validate them. Without a refresh before, give --log."""
     file_format = Warehouse(spark, options.output).format_of("clean_retail") or options.format
     warehouse = Warehouse(spark, options.output, file_format)
-    log = _log(spark, options) if options.log else _noted_log(warehouse)
-    job = Refresh(warehouse, Lookups(spark, options.lookups), log, options.top_products)
+    job = _refresh_job(warehouse, _with_noted_settings(warehouse, options))
     _show(load_deliveries(job, read_feed(spark, options.feed)).orderBy("DeliveryID"))
     return _check(warehouse, options)
 
@@ -197,13 +195,26 @@ def _log(spark: SparkSession, options: Namespace) -> DataFrame:
     return read_log(spark, options.log, options.log_format)
 
 
-def _noted_log(warehouse: Warehouse) -> DataFrame | None:
-    """The log of the refresh, if it is still where it was."""
-    note = folders.read_text(warehouse.spark, folders.join(warehouse.root, LOG_NOTE))
-    if not note:
-        return None
-    path, file_format = json.loads(note)
-    return read_log(warehouse.spark, path, file_format) if folders.has_match(warehouse.spark, path) else None
+def _refresh_job(warehouse: Warehouse, options: Namespace) -> Refresh:
+    log = _log(warehouse.spark, options) if options.log else None
+    top_products = Refresh.products_per_segment if options.top_products is None else options.top_products
+    return Refresh(warehouse, Lookups(warehouse.spark, options.lookups), log, top_products)
+
+
+def _note_settings(warehouse: Warehouse, options: Namespace) -> None:
+    spark = warehouse.spark
+    log, lookups = (path and folders.full_address(spark, path) for path in (options.log, options.lookups))
+    settings = {"log": log, "log_format": options.log_format, "lookups": lookups, "top_products": options.top_products}
+    folders.write_text(spark, folders.join(warehouse.root, SETTINGS_NOTE), json.dumps(settings))
+
+
+def _with_noted_settings(warehouse: Warehouse, options: Namespace) -> Namespace:
+    """The options, with those of the refresh for any not given. Its log may be gone, as only a first load needs it."""
+    noted = json.loads(folders.read_text(warehouse.spark, folders.join(warehouse.root, SETTINGS_NOTE)) or "{}")
+    inherited = {name: noted.get(name) for name in ("lookups", "top_products") if getattr(options, name) is None}
+    if not options.log and noted and folders.has_match(warehouse.spark, noted["log"]):
+        inherited |= {"log": noted["log"], "log_format": noted["log_format"]}
+    return Namespace(**(vars(options) | inherited))
 
 
 def _check(warehouse: Warehouse, options: Namespace, output: str | None = None) -> int:

@@ -75,6 +75,12 @@ def move_data_files(spark: SparkSession, source: str, destination: str) -> None:
             raise OSError(f"could not move {file} to {target}")
 
 
+def delete(spark: SparkSession, folder: str) -> None:
+    """Remove a scratch folder that this run has made."""
+    store, target = _resolve(spark, folder)
+    store.delete(target, True)
+
+
 def _resolve(spark: SparkSession, path: str):
     target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

@@ -7,6 +7,8 @@ import posixpath
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +20,8 @@ from tillroll.sources import folders
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _choosing_folder = threading.Lock()
+# For each open `tidied` block, the tables written since it began.
+_written: list[list[str]] = []
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,9 +53,22 @@ def stored(df: DataFrame) -> DataFrame:
     """Write `df` as Parquet and read it back. For line-level tables, whose readers prune columns."""
     path = new_folder(df.sparkSession, "table")
     df.write.parquet(path)
+    if _written:
+        _written[-1].append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def tidied(spark: SparkSession) -> Iterator[None]:
+    """Around a whole job: when it ends, delete the tables that `stored` has made for it, and nothing else."""
+    _written.append([])
+    try:
+        yield
+    finally:
+        for path in _written.pop():
+            folders.delete(spark, path)
+
+
 def _is_below(folder: str, parent: str) -> bool:
     return posixpath.dirname(folder).endswith(posixpath.normpath(urlsplit(parent).path).lstrip("./"))
 
