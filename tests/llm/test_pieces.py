@@ -16,7 +16,8 @@ from tillroll.llm import queries, settings
 from tillroll.llm.lattice import sample_segmentations
 from tillroll.llm.pieces import decode, sample_encodings
 
-ODD_TEXTS = ["", " ", "  two  spaces ", "line\nbreak\t\0", "😀 𐍈 漢字", "<s> <0x41> <unk>", "a" * 3000, prose(1, 40_000)]
+ODD_TEXTS = ["", " ", "  two  spaces ", "line\nbreak\t\0", "😀 𐍈 漢字", "<s> <0x41> <unk>"]
+ODD_TEXTS += ["a" * 200_000 + "\N{CYRILLIC SMALL LETTER EN}" * 2000, prose(1, 40_000)]
 
 
 @pytest.fixture(scope="module")

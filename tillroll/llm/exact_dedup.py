@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.errors import InputError
 from tillroll.llm.corpus import id_order, row_key, whole_text
-from tillroll.llm.hash_directory import Directory
+from tillroll.llm.hash_directory import MAX_DEPTH, Directory
 from tillroll.scale.joins import look_up
 from tillroll.scale.parallel import shuffle_partitions
 from tillroll.sources.scratch import stored
@@ -34,8 +34,8 @@ def exact_duplicates(docs: DataFrame, page_bytes: int = PAGE_BYTES, key_bits: in
 
     Texts are equal if they are the same once `normalised`; null counts as empty, and texts of any
     length are compared whole. Exactly one row of each group is `kept`, the one with the smallest
-    doc_id, even if that row is repeated. A null id sorts last. Neither `page_bytes`, the most text that
-    one task sorts, nor `key_bits` changes the result, since equal keys never stand in for equal bytes.
+    doc_id, even if that row is repeated. A null id sorts last. Neither `page_bytes`, the text that one
+    task sorts, nor `key_bits` changes the result, since equal keys never stand in for equal bytes.
     """
     index = build_index(docs, page_bytes, key_bits)
     heads = index.where(F.col("overflow_text").isNotNull())
@@ -93,14 +93,14 @@ def _with_pages(keyed: DataFrame, page_bytes: int, key_bits: int) -> tuple[DataF
     spark = keyed.sparkSession
     loads = stored(keyed.groupBy("key").agg(F.sum(F.length("bytes") + ENTRY_BYTES).alias("load")))
     total = loads.agg(F.sum("load")).first()[0] or 0
-    capacity = min(page_bytes, 2 * total // shuffle_partitions(spark) + ENTRY_BYTES)
+    capacity = max(min(page_bytes, 2 * total // shuffle_partitions(spark)), total >> MAX_DEPTH) + ENTRY_BYTES
 
     is_heavy = F.col("load") > capacity // 2
     directory = Directory(key_bits)
     directory.grow(loads.where(~is_heavy), total, capacity)
     buckets = len(directory.buckets)
 
-    # There are at most two heavy keys per page of text, so this window is as short as the directory.
+    # Pages grow once the directory cannot, so there are at most two heavy keys for each slot it can have.
     heavy = loads.where(is_heavy).select("key", F.ceil(F.col("load") / capacity).alias("pages"))
     overflow = stored(heavy.withColumn("last_page", F.sum("pages").over(Window.orderBy("key")) + (buckets - 1)))
     pages = buckets + (overflow.agg(F.sum("pages")).first()[0] or 0)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The directory is broadcast, and has at most two to this power of slots.
-MAX_DEPTH = 22
+MAX_DEPTH = 20
 # A pass over the keys measures loads this many bits more finely than even keys would need.
 SPARE_BITS = 3
 

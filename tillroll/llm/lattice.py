@@ -23,6 +23,8 @@ from tillroll.llm.workers import binary_array, flat_bytes
 
 # This byte is in no UTF-8 text, so no piece runs over it.
 END_OF_WORD = 0xFF
+# A word is walked byte by byte, so a longer run without any break gets one after every so many bytes.
+LONGEST_WORD = 1024
 
 
 class Sample(NamedTuple):
@@ -85,6 +87,9 @@ class Lattice:
         parts = np.ones(len(data) + 1, bool)
         parts[1:-1] = ~self._tables.joined[data[:-1].astype(np.uint16) << 8 | data[1:]]
         parts[bounds] = True
+        breaks = np.flatnonzero(parts)
+        for run in np.flatnonzero(np.diff(breaks) > LONGEST_WORD):
+            parts[breaks[run] : breaks[run + 1] : LONGEST_WORD] = True
         self._word_bounds = np.flatnonzero(parts)
         self._words_per_text = np.diff(np.searchsorted(self._word_bounds, bounds))
 

@@ -53,7 +53,7 @@ _ASCII_FOLDED = bytes(
     for code in range(256)
 )
 _NOT_LATIN = re.compile(r"[^\x00-\x7FÀ-ÖØ-öø-ÿ]+")
-_NUMBER = re.compile(r"[0-9](?<![\w@].)(?<!\w\$.)[0-9]*+(?![\w@$])")
+_NUMBER = re.compile(r"[0-9@$](?<![\w@$].)[0-9@$]*+(?!\w)")
 _STROKE_IN_WORD = re.compile(r"[!|](?<=\w.)(?=\w)")
 
 
@@ -92,9 +92,12 @@ class Lexicon:
         """How often each term occurs outside the exceptions in a folded text, normalised by its length."""
         if not len(self._automaton):
             return {}
-        matches, excused = [], []
-        for end, (length, terms, is_exception) in self._automaton.iter(f" {folded} "):
-            (excused if is_exception else matches).append((end - length, end, terms))
+        padded, matches, excused = f" {folded} ", [], []
+        for end, (length, terms, is_exception) in self._automaton.iter(padded):
+            if is_exception:
+                excused.append((end - length, padded.index(" ", end)))
+            else:
+                matches.append((end - length, end, terms))
         if excused:
             excused.sort()
             starts, reach = [span[0] for span in excused], [-1, *accumulate((span[1] for span in excused), max)]

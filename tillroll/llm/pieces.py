@@ -29,7 +29,8 @@ def sample_encodings(docs: DataFrame, vocabulary: Vocabulary, samples: int = 1,
     partitioning gives the same ids, and so does a repeated row.
 
     A text with fewer segmentations gives them all, each with inclusion 1. A null or empty text has one,
-    without pieces. Null ids pass through.
+    without pieces. Texts of any length are encoded whole; only within an unbroken run of more than
+    `lattice.LONGEST_WORD` bytes is a piece made to end that often. Null ids pass through.
     """
     if samples < 1:
         raise InputError("samples must be at least 1")

@@ -79,7 +79,9 @@ def learn_lexicon(
         return [chunk["row_key"], chunk["toxic"], terms, [list(evidence.values()) for evidence in found]]
 
     layout = "row_key long, toxic boolean, terms array<int>, amounts array<double>"
-    bias, *weights = _fit(map_chunks(sample, match_terms, layout).toArrow().sort_by("row_key"), len(candidates))
+    # The bound is applied again because any number of rows may share a labelled id.
+    matches = map_chunks(sample, match_terms, layout).orderBy("row_key").limit(max_labelled)
+    bias, *weights = _fit(matches.toArrow(), len(candidates))
     return Lexicon({term: weight for term, weight in zip(candidates, weights) if weight > 0}, bias, tuple(exceptions))
 
 
