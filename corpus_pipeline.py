@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillroll.llm import exact_dedup, mixing, pieces, queries, settings, simhash, toxicity
 from tillroll.llm.corpus import DOCUMENT_COLUMNS, keep_rows, staged
 from tillroll.session import build_session
+from tillroll.sources.scratch import tidied
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,7 +68,8 @@ def main() -> None:
     parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="a new folder for the encoded mixture")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data_dir).write.parquet(arguments.output)
+    with tidied(spark := build_session()):
+        run(spark, arguments.data_dir).write.parquet(arguments.output)
 
 
 if __name__ == "__main__":
