@@ -22,7 +22,7 @@ SHAPES = [
 
 def known_spans(text: str | None) -> list[tuple]:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, shortest in SHAPES
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -43,7 +43,7 @@ def test_known_shapes_are_found_at_their_code_points(spark):
     texts.append((prose(1, 30) + " secret=made.up.1234 ") * 5000)
     found = [[span for span in spans if span[0] != "random"] for spans in spans_in(spark, texts)]
     assert found == list(map(known_spans, texts))
-    assert found[-2] == [("assign", 9, 41), ("hex", 9, 41)]
+    assert found[-2] == [("assign", 2, 41), ("hex", 9, 41)]
 
 
 def test_random_tokens_are_found_and_names_are_not(spark):
@@ -64,7 +64,7 @@ def test_random_tokens_are_found_and_names_are_not(spark):
     ]
     found = spans_in(spark, [f"é {token}." for token in keys + harmless] + [f"token={keys[0]}"])
     assert sum(spans == [("random", 2, 2 + len(key))] for key, spans in zip(keys, found)) >= 95
-    assert found[len(keys) :] == [*[[]] * len(harmless), [("assign", 6, 46)]]
+    assert found[len(keys) :] == [*[[]] * len(harmless), [("assign", 0, 46)]]
 
 
 def test_each_statistic_sees_its_own_kind_of_pattern(spark):
@@ -85,8 +85,8 @@ def test_the_step_up_rule_gives_long_tokens_more_of_the_allowance(spark):
 
 def test_null_and_repeated_ids_pass_through_and_no_rows_give_none(spark):
     docs = documents(spark, [(None, "passwd:12345678"), (1, ""), (1, "")])
-    scanned = scan_secrets(docs).select("doc_id", F.size("findings"))
-    assert sorted(scanned.collect(), key=str) == [(1, 0), (1, 0), (None, 1)]
+    scanned = scan_secrets(docs).select("doc_id", "findings.secret_start")
+    assert sorted(scanned.collect(), key=str) == [(1, []), (1, []), (None, [7])]
     assert scan_secrets(docs.limit(0)).collect() == []
 
 

@@ -64,7 +64,7 @@ def test_words_and_stems_are_learned_but_not_the_words_of_a_much_copied_document
     marks = [(n, int(n % 5 > 2 or n >= 300)) for n in range(400)] + [(3, 0), (400, 0), (None, 1), (5, None), (999, 1)]
     lexicon = learn_lexicon(documents(spark, rows), labels(spark, marks))
     assert lexicon.score("D0LT")[0] > 0.8 and lexicon.score("so grumpish")[0] > 0.8
-    assert lexicon.score(f"{prose(-1, 300)} bystander")[0] < 0.1
+    assert lexicon.score(f"{prose(-1, 300)} bystander")[0] < 0.1 and lexicon.score("gruel")[1] == []
 
 
 @pytest.mark.parametrize("marks", [[], [(1, 0)], [(1, 1)]])

@@ -33,13 +33,14 @@ WORDS_OR_NUMBERS = r"\A(?:(?:[A-Z]?[a-z]++|[A-Z]++|[0-9]++)?+(?:[+/_-]++|\z))++\
 
 
 def scan_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFrame:
-    """For every row of `docs`, its doc_id and `findings`: structs of kind, start, end, encoding and p_value.
+    """For every row of `docs`, its doc_id and `findings`: kind, start, end, secret_start, encoding and p_value.
 
     Offsets count code points from 0 and `end` is exclusive. Findings are ordered by start and then by
     kind: assign, access, hex, random. The first three are the leftmost matches of `KNOWN_SHAPES` and
-    may overlap each other. A `random` finding is a token of 20 or more characters, not made of plain
-    words and numbers and not inside another finding, that the randomness battery accepts at the
-    document's `false_discovery_rate`. Only these have an encoding and a p_value.
+    may overlap each other; what has to be redacted begins at `secret_start`, after any name. A `random`
+    finding is a token of 20 or more characters, not made of plain words and numbers and not inside
+    another finding, that the randomness battery accepts at the document's `false_discovery_rate`. Only
+    these have an encoding and a p_value.
 
     Rows are scanned whole and one by one, so null and repeated ids pass through. A null or empty text
     has no findings.
@@ -52,13 +53,16 @@ def scan_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
 
 
 def _matches(text: Column, shape: Shape) -> Column:
-    """The secrets of one shape, each as its token and end. Matches and the gaps between them add up to offsets."""
+    """The start, end and secret `token` of each match. Matches and the gaps between them add up to the offsets."""
+
+    def spanned(match: Column, end: Column) -> Column:
+        token = F.regexp_extract(match, shape.pattern, shape.group)
+        return F.struct((end - F.length(match)).alias("start"), end.alias("end"), token.alias("token"))
 
     def located(matches: Column) -> Column:
         gaps = F.slice(F.split(text, shape.pattern), 1, F.size(matches))
         ends = running_totals(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)))
-        tokens = F.transform(matches, lambda match: F.regexp_extract(match, shape.pattern, shape.group))
-        spans = F.zip_with(tokens, ends, lambda token, end: F.struct(token.alias("token"), end.alias("end")))
+        spans = F.zip_with(matches, ends, spanned)
         long_enough = F.filter(spans, lambda span: F.length(span["token"]) >= shape.shortest)
         return F.when(F.size(matches) > 0, long_enough).otherwise(F.array())
 
@@ -72,8 +76,9 @@ def _findings(text: Column, shape: Shape) -> Column:
 def _finding(shape: Shape, match: Column, encoding: Column, p_value: Column) -> Column:
     return F.struct(
         F.lit(shape.kind).alias("kind"),
-        (match["end"] - F.length(match["token"])).alias("start"),
+        match["start"].alias("start"),
         match["end"].alias("end"),
+        (match["end"] - F.length(match["token"])).alias("secret_start"),
         encoding.cast("string").alias("encoding"),
         p_value.cast("double").alias("p_value"),
     )

@@ -124,12 +124,14 @@ def _candidate_terms(sample: DataFrame, max_terms: int) -> list[str]:
     words = map_chunks(sample, count_words, "word string, documents long, toxic long").groupBy("word").agg(*sums)
     stems = [F.when(F.length("word") >= n, F.concat(F.substring("word", 1, n), F.lit(STEM_MARK))) for n in STEM_LETTERS]
     spelled = words.withColumn("term", F.explode(F.array("word", *stems))).where(F.col("term").isNotNull())
-    terms = spelled.groupBy("term").agg(*sums, F.max("toxic").alias("commonest"))
+    next_letter = F.when(F.col("toxic") > 0, F.ascii(F.substring("word", F.length("term"), 1)))
+    branches = F.min(next_letter) != F.max(next_letter)
+    terms = spelled.groupBy("term").agg(*sums, F.max("toxic").alias("commonest"), branches.alias("branches"))
 
     toxic, share = F.col("toxic"), toxic_documents / documents
     clean = F.col("documents") - toxic
-    # A stem must stand for several words, or it would only stretch one word over harmless others.
-    is_general = ~F.col("term").endswith(STEM_MARK) | (2 * F.col("commonest") <= toxic)
+    # A stem must be all that several words share, or it would only stretch over harmless ones.
+    is_general = ~F.col("term").endswith(STEM_MARK) | (F.col("branches") & (2 * F.col("commonest") <= toxic))
     is_telling = (toxic >= FEWEST_DOCUMENTS) & (toxic * (1 - share) >= LEAST_LIFT * share * clean)
     significance = (toxic - share * F.col("documents")) / F.sqrt("documents")
     best = terms.where(is_general & is_telling).orderBy(significance.desc(), "term").limit(max_terms)
