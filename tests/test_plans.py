@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
 from tests import samples
@@ -11,7 +12,7 @@ from tillroll.operators import cleaning, quality
 from tillroll.plans import incremental, reports
 from tillroll.queries.catalog import QUERIES
 from tillroll.queries.dataset import Dataset
-from tillroll.scale.copies import without_crowds
+from tillroll.scale.copies import ColumnSample
 from tillroll.sources.inputs import Lookups
 from tillroll.sources.journal import Journal
 from tillroll.sources.warehouse import TABLES
@@ -74,17 +75,19 @@ def test_an_export_record_is_split_only_once(plan_of):
 
 
 def test_the_clean_table_takes_one_shuffle(spark, data_root, capsys):
-    cleaning.clean_in_date_order(Dataset(spark, str(data_root / "sf0.001")).log).explain()
-    assert re.findall(r"Exchange (\w+)", capsys.readouterr().out) == ["rangepartitioning"]
+    cleaning.clean_in_date_order(Dataset(spark, str(data_root / "sf0.01")).log).explain()
+    assert re.findall("Exchange|FileScan", capsys.readouterr().out) == ["Exchange", "FileScan"]
     assert not TABLES["clean_retail"].order
 
 
-def test_a_line_that_is_a_third_of_the_log_does_not_crowd_its_range(spark, configure):
+def test_neither_a_repeated_line_nor_a_busy_moment_crowds_a_range(spark, configure):
     configure("spark.sql.shuffle.partitions", "16")
-    lines = spark.range(30_000).selectExpr("IF(id % 3 = 0, 0, id) AS Line").selectExpr("Line div 10 AS Moment", "Line")
-    thinned = without_crowds(lines, "Moment")
-    assert largest_task_share(thinned.repartitionByRange("Moment", "Line")) < 0.1
-    assert thinned.count() == 20_001
+    lines = spark.range(450_000).selectExpr("array(7, 9000, id)[id % 3] AS Moment", "IF(id % 3 = 0, 0, id) AS Line")
+    ranges = ColumnSample(lines, "Moment").in_ranges()
+    assert largest_task_share(ranges) < 0.13 and ranges.count() == 300_001
+    spans = sorted(ranges.groupBy(F.spark_partition_id()).agg(F.min("Moment"), F.max("Moment")).collect())
+    edges = [edge for _, *span in spans for edge in span]
+    assert edges == sorted(edges)
 
 
 def test_a_month_of_the_dashboard_opens_only_its_folders(shop, capsys):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import lines
 from tillroll.functions.lines import RETURN, SALE
-from tillroll.scale.copies import without_crowds
+from tillroll.scale.copies import ColumnSample
 from tillroll.scale.expansion import numbered_copies
 from tillroll.schemas import LINE_COLUMNS
 
@@ -50,9 +50,9 @@ def clean_distinct_lines(distinct: DataFrame) -> DataFrame:
 
 
 def clean_in_date_order(log: DataFrame) -> DataFrame:
-    """`clean_transactions` in `DATE_ORDER`. Copies fall in the same range, so one shuffle drops them and sorts."""
-    ranges = without_crowds(log, "InvoiceDate").repartitionByRange(*DATE_ORDER)
-    return clean_transactions(ranges).sortWithinPartitions(*DATE_ORDER)
+    """`clean_transactions` by InvoiceDate. Copies fall in the same range, so one shuffle drops them and sorts."""
+    ranges = ColumnSample(log, "InvoiceDate").in_ranges()
+    return clean_transactions(ranges).drop("_range").sortWithinPartitions(*DATE_ORDER)
 
 
 def sales(clean: DataFrame) -> DataFrame:

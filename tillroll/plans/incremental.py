@@ -20,7 +20,7 @@ from tillroll.errors import MissingTableError
 from tillroll.functions.dates import month_number
 from tillroll.functions.lines import has_customer
 from tillroll.operators import cleaning, cohorts, deliveries, model, rfm
-from tillroll.scale.copies import without_crowds
+from tillroll.scale.copies import ColumnSample
 from tillroll.scale.joins import sharing_key
 from tillroll.scale.parallel import side_by_side, spread, together
 from tillroll.schemas import CENTS, FLAG, INT, LINE_COLUMNS, LONG, MONEY, TEXT, WALL_CLOCK, schema
@@ -188,7 +188,8 @@ class Loader:
             raise MissingTableError("the first load needs the raw invoice log, to know which lines are repeats")
         no_feed = literal_table(self.journal.spark, [], schemas.FEED).limit(0)
         with self.journal.new_load() as load:
-            load.write(SEEN_LINES, spread(_with_hash(without_crowds(self.log, "InvoiceDate")), "LineHash").distinct())
+            lines = _with_hash(ColumnSample(self.log, "InvoiceDate").without_crowds())
+            load.write(SEEN_LINES, spread(lines, "LineHash").distinct())
             clean = cleaning.clean_distinct_lines(load.after(SEEN_LINES))
             self._apply(load, self.updates, Increment(no_feed, no_feed, clean, self.lookups))
 

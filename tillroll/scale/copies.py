@@ -1,29 +1,64 @@
-"""Dropping copies in a shuffle that is needed anyway."""
+"""Dropping copies in a shuffle that is needed anyway.
+
+A `distinct` that follows a repartitioning needs no shuffle of its own, but then nothing combines the
+copies of a row before they reach their task. Copies agree in every column, so a sample of one column
+shows where they could be too many. The sample decides only which task gets which rows.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+import math
+from collections import Counter
+from collections.abc import Sequence
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tillroll.scale.parallel import shuffle_partitions
 
-# So few equal rows never burden a task.
-HARMLESS_COPIES = 1000
-
-
-def without_crowds(df: DataFrame, witness: str) -> DataFrame:
-    """`df` with enough copies dropped that no row has more of them than one task's fair share of all rows.
-
-    A `distinct` that follows a repartitioning needs no shuffle of its own, but then nothing combines
-    the copies of a row before they reach their task. Copies agree in the `witness` column, which alone
-    is read here. Only the rows with one of its crowded values, if any, are made distinct beforehand.
-    """
-    tasks = shuffle_partitions(df.sparkSession)
-    digest = F.xxhash64(witness)
-    tally = df.select(digest.alias("Value")).rollup("Value").count()
-    commonest = dict(tally.where(F.col("count") > HARMLESS_COPIES).orderBy(F.desc("count")).limit(tasks + 1).collect())
-    fair_share = commonest.pop(None, 0) / tasks
-    crowded = [value for value, count in commonest.items() if count > fair_share]
-    if not crowded:
-        return df
-    return df.where(~digest.isin(crowded)).union(df.where(digest.isin(crowded)).distinct())
+FEWEST_ROWS_PER_TASK = 20_000
+SAMPLES_PER_TASK = 100
+
+
+class ColumnSample:
+    """How the rows of `df` are spread over the values of one `column` of times or whole numbers."""
+
+    def __init__(self, df: DataFrame, column: str):
+        self._df, self._column = df, column
+        rows = max(df.count(), 1)
+        self._tasks = min(shuffle_partitions(df.sparkSession), math.ceil(rows / FEWEST_ROWS_PER_TASK))
+        drawn = df.select(column).sample(min(1.0, SAMPLES_PER_TASK * self._tasks / rows), seed=0).toArrow()
+        self._values = drawn[column].drop_null().sort().cast(pa.string()).to_pylist()
+
+    def without_crowds(self) -> DataFrame:
+        """The rows, of which those with a value that fills more than half a task are made distinct."""
+        crowded = [value for value, count in Counter(self._values).items() if 2 * count > SAMPLES_PER_TASK]
+        if not crowded:
+            return self._df
+        is_crowded = F.array_contains(self._literal(crowded), F.col(self._column)).eqNullSafe(True)
+        return self._df.where(~is_crowded).union(self._df.where(is_crowded).distinct())
+
+    def in_ranges(self) -> DataFrame:
+        """`without_crowds`, shuffled into consecutive ranges of the column that are numbered in `_range`.
+
+        Equal rows share a range. Spark's own range partitioning would read every column twice to draw its sample.
+        """
+        bounds = [self._values[n * len(self._values) // self._tasks] for n in range(1, self._tasks) if self._values]
+        value, place = F.col(self._column), F.col("_range")
+        rows = self.without_crowds().withColumn("_range", F.lit(0))
+        for step in (1 << bit for bit in reversed(range(len(bounds).bit_length()))):
+            is_beyond = F.get(self._literal(bounds), place + (step - 1)) < value
+            rows = rows.withColumn("_range", place + F.when(is_beyond, step).otherwise(0))
+
+        # The rows of a value that is a bound are dealt over all the ranges that it touches.
+        touched = [count + 1 for count in map(Counter(bounds).get, bounds)]
+        dealt = F.pmod(F.hash(*self._df.columns), F.get(F.from_json(F.lit(json.dumps(touched)), "array<int>"), place))
+        further = F.when(F.get(self._literal(bounds), place) == value, dealt).otherwise(0)
+        return rows.withColumn("_range", place + further).repartitionById(self._tasks, place)
+
+    def _literal(self, values: Sequence[str]) -> Column:
+        texts = F.from_json(F.lit(json.dumps(values)), "array<string>")
+        return texts.cast(ArrayType(self._df.schema[self._column].dataType))
