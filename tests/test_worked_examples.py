@@ -55,7 +55,8 @@ def bins(count: int, low: float, cap: float, filled: dict[int, int]) -> list[tup
     return [(n, low + (n - 1) * width, low + n * width, filled.get(n, 0)) for n in range(1, count + 1)]
 
 
-FAVOURITES = {"MUG": {BEST: 60.0, LOST: 10.0, ASLEEP: 0.5}, "LAMP": {BEST: 30.0, LOYAL: 60.0}, "POSTAGE": {RISING: 5.0}}
+# Postage is no product, so the segment that bought nothing else has no favourites.
+FAVOURITES = {"MUG": {BEST: 60.0, LOST: 10.0, ASLEEP: 0.5}, "LAMP": {BEST: 30.0, LOYAL: 60.0}}
 OF_TRADE = {
     "segment_scatter": [
         (1, BEST, 1, 0, 3, 90.0),
@@ -147,7 +148,7 @@ OF_TRADE = {
     "product_segment_matrix": [
         (name, segment, revenue.get(segment, 0.0))
         for name, revenue in FAVOURITES.items()
-        for segment in (BEST, LOST, ASLEEP, RISING, LOYAL)
+        for segment in (BEST, LOST, ASLEEP, LOYAL)
     ],
     "time_to_second_order": [
         (65, 5, 0, 2, 0.0),
