@@ -3,7 +3,6 @@
 import math
 
 import numpy as np
-import pytest
 
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import with_clashes
