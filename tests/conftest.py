@@ -71,6 +71,12 @@ def join_strategy(request, configure) -> None:
     configure("spark.sql.autoBroadcastJoinThreshold", request.param)
 
 
+@pytest.fixture
+def many_buckets(monkeypatch) -> None:
+    """Deal even a tiny log over all tasks, and so over several buckets."""
+    monkeypatch.setattr("tillroll.scale.copies.FEWEST_ROWS_PER_TASK", 1)
+
+
 @pytest.fixture(scope="session")
 def shop(spark, tmp_path_factory) -> Warehouse:
     """The refreshed tables of the small shop whose figures were worked out by hand. Not to be changed."""

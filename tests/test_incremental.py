@@ -20,7 +20,7 @@ def loader_of(spark, folder, lines, updates=incremental.ALL_UPDATES) -> Loader:
     return Loader(Journal(spark, folder), samples.log(spark, lines), Lookups(spark), updates)
 
 
-def test_loads_in_any_order_equal_a_rebuild(spark, tmp_path, join_strategy):
+def test_loads_in_any_order_equal_a_rebuild(spark, tmp_path, join_strategy, many_buckets):
     # The lines are shuffled, so invoices are split between the log and the deliveries, and many are late.
     lines = [*samples.odd_lines(500, seed=9), line(at="2009-06-30"), line(at="2013-01-01")]
     loader = loader_of(spark, tmp_path, lines[:250])

@@ -103,7 +103,7 @@ def test_the_checks_read_each_table_of_lines_once(shop, capsys):
     assert sorted(scans) == ["clean_retail", "fact_returns", "fact_sales"]
 
 
-def test_a_load_neither_shuffles_history_nor_reads_untouched_months(spark, tmp_path, configure, capsys):
+def test_a_load_neither_shuffles_history_nor_reads_untouched_months(spark, tmp_path, configure, capsys, many_buckets):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     journal = Journal(spark, tmp_path / "it's a journal")
     loader = incremental.Loader(journal, samples.log(spark, samples.SHOP[1:]), Lookups(spark), [])

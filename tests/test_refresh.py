@@ -37,7 +37,7 @@ def csv_rows(warehouse: Warehouse, name: str) -> list[dict]:
     return [row for part in parts for row in csv.DictReader(part.read_text().splitlines())]
 
 
-def test_a_second_run_replaces_the_first_and_csv_holds_the_same_tables(spark, shop, tmp_path):
+def test_a_second_run_replaces_the_first_and_csv_holds_the_same_tables(spark, shop, tmp_path, many_buckets):
     warehouse = Warehouse(spark, tmp_path, "csv")
     refresh(warehouse, samples.odd_lines(100, seed=3)).run()
     refresh(warehouse, samples.SHOP).run()

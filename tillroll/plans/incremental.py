@@ -22,7 +22,7 @@ from tillroll.functions.lines import has_customer
 from tillroll.operators import cleaning, cohorts, deliveries, model, rfm
 from tillroll.scale.copies import ColumnSample
 from tillroll.scale.joins import sharing_key
-from tillroll.scale.parallel import side_by_side, spread, together
+from tillroll.scale.parallel import side_by_side, together
 from tillroll.schemas import CENTS, FLAG, INT, LINE_COLUMNS, LONG, MONEY, TEXT, WALL_CLOCK, schema
 from tillroll.sources.inputs import Lookups
 from tillroll.sources.journal import Journal, JournalTable, Load
@@ -118,7 +118,7 @@ def merge_purchase_totals(load: Load, new: Increment) -> None:
     together(
         sales.sparkSession,
         lambda: load.write(PURCHASE_TOTALS, totals),
-        lambda: load.write(SEEN_ORDERS, spread(orders, "InvoiceNo")),
+        lambda: load.write(SEEN_ORDERS, orders.repartition(load.journal.bucket_count(), "InvoiceNo")),
     )
 
 
@@ -187,9 +187,11 @@ class Loader:
         if self.log is None:
             raise MissingTableError("the first load needs the raw invoice log, to know which lines are repeats")
         no_feed = literal_table(self.journal.spark, [], schemas.FEED).limit(0)
+        dates = ColumnSample(self.log, "InvoiceDate")
+        # With a multiple of the buckets as tasks, the shuffle that drops copies also gives each task one bucket.
+        tasks = dates.tasks - dates.tasks % self.journal.settle_buckets(dates.tasks)
         with self.journal.new_load() as load:
-            lines = _with_hash(ColumnSample(self.log, "InvoiceDate").without_crowds())
-            load.write(SEEN_LINES, spread(lines, "LineHash").distinct())
+            load.write(SEEN_LINES, _with_hash(dates.without_crowds()).repartition(tasks, "LineHash").distinct())
             clean = cleaning.clean_distinct_lines(load.after(SEEN_LINES))
             self._apply(load, self.updates, Increment(no_feed, no_feed, clean, self.lookups))
 

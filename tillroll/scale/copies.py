@@ -24,13 +24,16 @@ SAMPLES_PER_TASK = 100
 
 
 class ColumnSample:
-    """How the rows of `df` are spread over the values of one `column` of times or whole numbers."""
+    """How the rows of `df` are spread over the values of one `column` of times or whole numbers.
+
+    `tasks` is how many tasks the rows are worth, at most the session's shuffle partitions.
+    """
 
     def __init__(self, df: DataFrame, column: str):
         self._df, self._column = df, column
         rows = max(df.count(), 1)
-        self._tasks = min(shuffle_partitions(df.sparkSession), math.ceil(rows / FEWEST_ROWS_PER_TASK))
-        drawn = df.select(column).sample(min(1.0, SAMPLES_PER_TASK * self._tasks / rows), seed=0).toArrow()
+        self.tasks = min(shuffle_partitions(df.sparkSession), math.ceil(rows / FEWEST_ROWS_PER_TASK))
+        drawn = df.select(column).sample(min(1.0, SAMPLES_PER_TASK * self.tasks / rows), seed=0).toArrow()
         self._values = drawn[column].drop_null().sort().cast(pa.string()).to_pylist()
 
     def without_crowds(self) -> DataFrame:
@@ -46,7 +49,7 @@ class ColumnSample:
 
         Equal rows share a range. Spark's own range partitioning would read every column twice to draw its sample.
         """
-        bounds = [self._values[n * len(self._values) // self._tasks] for n in range(1, self._tasks) if self._values]
+        bounds = [self._values[n * len(self._values) // self.tasks] for n in range(1, self.tasks) if self._values]
         value, place = F.col(self._column), F.col("_range")
         rows = self.without_crowds().withColumn("_range", F.lit(0))
         for step in (1 << bit for bit in reversed(range(len(bounds).bit_length()))):
@@ -57,7 +60,7 @@ class ColumnSample:
         touched = [count + 1 for count in map(Counter(bounds).get, bounds)]
         dealt = F.pmod(F.hash(*self._df.columns), F.get(F.from_json(F.lit(json.dumps(touched)), "array<int>"), place))
         further = F.when(F.get(self._literal(bounds), place) == value, dealt).otherwise(0)
-        return rows.withColumn("_range", place + further).repartitionById(self._tasks, place)
+        return rows.withColumn("_range", place + further).repartitionById(self.tasks, place)
 
     def _literal(self, values: Sequence[str]) -> Column:
         texts = F.from_json(F.lit(json.dumps(values)), "array<string>")

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillroll.scale.parallel import shuffle_partitions
 from tillroll.sources import buckets, folders, formats
 from tillroll.sources.literals import literal_table
 
@@ -84,15 +83,16 @@ class Journal:
         if not folders.has_match(self.spark, pattern):
             return self._no_rows(table)
         stored = buckets.read(self.spark, pattern, table.schema, table.searched_by, self.bucket_count())
-        return stored.join(wanted.select(table.searched_by).hint("shuffle_hash"), table.searched_by, "left_semi")
+        keys = wanted.select(table.searched_by).distinct().repartition(self.bucket_count(), table.searched_by)
+        return stored.join(keys.hint("shuffle_hash"), table.searched_by, "left_semi")
+
+    def settle_buckets(self, wanted: int) -> int:
+        """Fix how many buckets the searched tables have, before the first load, and return that."""
+        folders.write_text(self.spark, folders.join(self.root, "_buckets"), str(min(wanted, MOST_BUCKETS)))
+        return self.bucket_count()
 
     def bucket_count(self) -> int:
-        """Settled by the first load, as a divisor of its shuffle partitions so that each task fills one bucket."""
-        path = folders.join(self.root, "_buckets")
-        if not folders.read_text(self.spark, path):
-            partitions = shuffle_partitions(self.spark)
-            folders.write_text(self.spark, path, str(max(n for n in range(1, MOST_BUCKETS + 1) if partitions % n == 0)))
-        return int(folders.read_text(self.spark, path))
+        return int(folders.read_text(self.spark, folders.join(self.root, "_buckets")))
 
     def path(self, table: JournalTable, load: int | str) -> str:
         return folders.join(self.root, table.name, f"load={load}")
