@@ -67,6 +67,16 @@ def test_random_tokens_are_found_and_names_are_not(spark):
     assert found[len(keys) :] == [*[[]] * len(harmless), [("assign", 0, 46)]]
 
 
+def test_a_long_list_of_keys_has_each_once(spark):
+    dice = random.Random(3)
+    keys = [base64.b32encode(dice.randbytes(25)).decode() if n % 3 else dice.randbytes(20).hex() for n in range(12_000)]
+    lines = [f"token={key}" if n % 3 == 1 else f"item: {key}" for n, key in enumerate(keys)]
+    (spans,) = spans_in(spark, [text := "\n".join(lines)])
+    assert [span for span in spans if span[0] != "random"] == known_spans(text)
+    tokens = {text[start:end] for kind, start, end in spans if kind == "random"}
+    assert tokens <= set(keys[2::3]) and len(tokens) >= 0.95 * len(keys[2::3])
+
+
 def test_each_statistic_sees_its_own_kind_of_pattern(spark):
     tokens = ["0" * 16 + "f" * 16, "08" * 16, "0123456789abcdef" * 2]
     tests = randomness.battery(F.col("token"), F.lit(randomness.ENCODINGS["hex"]))

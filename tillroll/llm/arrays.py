@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -18,11 +19,14 @@ def total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
 
 
-def running_totals(values: Column) -> Column:
-    """The prefix sums of an array that is not empty, in log n passes. Appending one by one would be quadratic."""
+def running(values: Column, combine: Callable[[Column, Column], Column] = operator.add) -> Column:
+    """The prefix sums of an array, in log n passes. Appending one by one would be quadratic.
+
+    `combine` may be any associative function that 0 is neutral to. An empty array gives null.
+    """
 
     def add_earlier(sums: Column, step: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), step)
-        return F.transform(sums, lambda value, place: value + F.coalesce(F.get(sums, place - reach), F.lit(0)))
+        return F.transform(sums, lambda value, place: combine(value, F.coalesce(F.get(sums, place - reach), F.lit(0))))
 
     return let(values, lambda v: F.aggregate(F.sequence(F.lit(0), F.log2(F.size(v)).cast("int")), v, add_earlier))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm import randomness
-from tillroll.llm.arrays import let, running_totals
+from tillroll.llm.arrays import let, running
 
 
 class Shape(NamedTuple):
@@ -46,10 +46,10 @@ def scan_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
     has no findings.
     """
     text = F.col("text")
-    known = F.concat(*(_findings(text, shape) for shape in KNOWN_SHAPES))
-    found = let(known, lambda spans: F.concat(spans, _random_findings(text, spans, false_discovery_rate)))
+    found = F.concat(*(_findings(text, shape) for shape in KNOWN_SHAPES), _random_findings(text, false_discovery_rate))
     # The sort is stable, so findings that start together stay in the order of their kinds.
-    return docs.select("doc_id", F.array_sort(found, lambda a, b: a["start"] - b["start"]).alias("findings"))
+    ordered = F.array_sort(found, lambda a, b: a["start"] - b["start"])
+    return docs.select("doc_id", let(ordered, _without_covered_tokens).alias("findings"))
 
 
 def _matches(text: Column, shape: Shape) -> Column:
@@ -61,7 +61,7 @@ def _matches(text: Column, shape: Shape) -> Column:
 
     def located(matches: Column) -> Column:
         gaps = F.slice(F.split(text, shape.pattern), 1, F.size(matches))
-        ends = running_totals(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)))
+        ends = running(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)))
         spans = F.zip_with(matches, ends, spanned)
         long_enough = F.filter(spans, lambda span: F.length(span["token"]) >= shape.shortest)
         return F.when(F.size(matches) > 0, long_enough).otherwise(F.array())
@@ -84,7 +84,7 @@ def _finding(shape: Shape, match: Column, encoding: Column, p_value: Column) ->
     )
 
 
-def _random_findings(text: Column, known: Column, rate: float) -> Column:
+def _random_findings(text: Column, rate: float) -> Column:
     def tested(match: Column) -> Column:
         token, length = match["token"], F.length(match["token"])
 
@@ -96,8 +96,7 @@ def _random_findings(text: Column, known: Column, rate: float) -> Column:
         return let(randomness.inferred_encoding(token), under)
 
     candidates = F.filter(_matches(text, CANDIDATE), lambda match: ~match["token"].rlike(WORDS_OR_NUMBERS))
-    accepted = let(F.array_compact(F.transform(candidates, tested)), lambda spans: _accepted(spans, rate))
-    return let(accepted, lambda spans: F.when(F.size(spans) > 0, _outside(spans, known)).otherwise(spans))
+    return let(F.array_compact(F.transform(candidates, tested)), lambda spans: _accepted(spans, rate))
 
 
 def _accepted(spans: Column, rate: float) -> Column:
@@ -106,8 +105,14 @@ def _accepted(spans: Column, rate: float) -> Column:
     return F.transform(accepted, lambda span: span.dropFields("length"))
 
 
-def _outside(spans: Column, known: Column) -> Column:
-    def is_covered(span: Column) -> Column:
-        return F.exists(known, lambda other: (other["start"] <= span["start"]) & (other["end"] >= span["end"]))
+def _without_covered_tokens(ordered: Column) -> Column:
+    """Drop the random tokens that end no further than a finding of known shape before them does."""
 
-    return F.filter(spans, lambda span: ~is_covered(span))
+    def is_known(finding: Column) -> Column:
+        return finding["kind"] != CANDIDATE.kind
+
+    def uncovered(reach: Column) -> Column:
+        return F.filter(ordered, lambda finding, place: is_known(finding) | (finding["end"] > reach[place]))
+
+    known_ends = F.transform(ordered, lambda finding: F.when(is_known(finding), finding["end"]).otherwise(0))
+    return let(running(known_ends, F.greatest), uncovered)
