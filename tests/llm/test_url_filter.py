@@ -1,19 +1,36 @@
 """URL rules, and how blocks travel along redirects and canonical links. All addresses are made up."""
 
+import random
+
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
-from tests.llm.corpora import assert_matches_statement, pages
+from tests.llm.corpora import assert_matches_statement, pages, with_clashes
 from tests.samples import table
 from tillroll.llm import queries, queries_sql
 from tillroll.llm.settings import URL_RULES
-from tillroll.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls
+from tillroll.llm.url_filter import filter_urls
+from tillroll.llm.url_rules import ALLOW, BLOCK, Rule, matcher
 
 
 def canonical(target: str) -> str:
     return f'<link href="{target}" rel="canonical">'
 
 
+def rule_table(spark, rules):
+    return with_clashes(table(spark, rules, "verdict string, site string, prefix string")).withColumns(
+        {"host": F.col("site"), "path": F.col("prefix")}
+    )
+
+
+def deciding_rule(rules, host: str, path: str) -> tuple | None:
+    spelled = [(verdict, site.lower(), prefix or "") for verdict, site, prefix in rules]
+    fitting = [rule for rule in spelled if f".{host}".endswith(f".{rule[1]}") and path.startswith(rule[2])]
+    best = min(fitting, key=lambda rule: (-len(rule[1] + rule[2]), rule[0] == BLOCK, rule), default=None)
+    return best and (best[1] + best[2], best[0])
+
+
 def test_the_longest_rule_that_fits_decides(spark):
     cases = [
         ("http://A.Example.COM/en/1?x#y", "a.example.com", "/en/1", "example.com/en/", BLOCK),
@@ -52,13 +69,47 @@ def test_a_block_reaches_all_aliases_but_those_that_a_rule_allows(spark, join_st
     assert [row[-2:] for row in sorted(found.collect())] == [(BLOCK if by else ALLOW, by) for *_, by in cases]
 
 
+def test_listed_and_tabled_rules_equal_brute_force(spark, join_strategy):
+    dice = random.Random(4)
+
+    def address(longest: int) -> tuple[str, str]:
+        host = ".".join(dice.choices(["a", "b", "ab", "c"], k=dice.randint(1, longest)))
+        return host, "".join(dice.choices("/xé", k=dice.randint(1, longest)))
+
+    rules = [Rule(dice.choice([ALLOW, BLOCK]), *address(3)) for _ in range(80)]
+    rules += [*rules[:5], Rule(BLOCK, "A.B", None), Rule(ALLOW, "a.b", ""), Rule(BLOCK, "a", "b/")]
+    urls = [*(address(4) for _ in range(400)), ("", ""), ("a.b", ""), ("a." * 50_000 + "b", "/" * 50_000)] * 2
+    expected = [(*url, deciding_rule(rules, *url)) for url in urls]
+    for given in (rules, rule_table(spark, rules)):
+        found = matcher(given)(table(spark, urls, "host string, path string")).collect()
+        assert sorted((host, path, fit and tuple(fit)) for host, path, fit in found) == sorted(expected)
+
+
+def test_a_long_blocklist_with_a_crowded_host_reaches_aliases_too(spark):
+    site = "IF(id % 3 = 0, 'forum.org', concat('site', id, '.org')) AS host"
+    rules = spark.range(300_000).selectExpr("'block' AS verdict", site, "IF(id % 3 = 0, '/' || id || '/', NULL) path")
+    urls = ["http://forum.org/9/x", "http://forum.org/10/x", "http://www.site7.org", "http://site9.org/"]
+    rows = [*((n, url, None) for n, url in enumerate(urls)), (4, "http://mirror.org/", canonical("//site8.org/a"))]
+    assert [row[3:] for row in sorted(filter_urls(pages(spark, rows), rules).collect())] == [
+        ("forum.org/9/", BLOCK, None),
+        (None, ALLOW, None),
+        ("site7.org", BLOCK, None),
+        (None, ALLOW, None),
+        (None, BLOCK, "site8.org/a"),
+    ]
+
+
 def test_no_pages_and_no_rules(spark):
     assert filter_urls(pages(spark, []), []).collect() == []
+    urls = table(spark, [("a.org", "/")], "host string, path string")
+    assert matcher(rule_table(spark, []))(urls).collect() == [("a.org", "/", None)]
 
 
 def test_a_rule_needs_a_verdict(spark):
     with pytest.raises(ValueError, match="verdict"):
         filter_urls(pages(spark, []), [Rule("maybe", "org")])
+    with pytest.raises(ValueError, match="verdict"):
+        filter_urls(pages(spark, []), rule_table(spark, [(None, "org", "/")]))
 
 
 def test_the_query_equals_its_statement(spark, data_root):

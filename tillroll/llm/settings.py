@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from tillroll.llm.mixing import Recipe
-from tillroll.llm.url_filter import ALLOW, BLOCK, Rule
+from tillroll.llm.url_rules import ALLOW, BLOCK, Rule
 
 REPEAT_BYTES = 100
 SHINGLE_WORDS = 4

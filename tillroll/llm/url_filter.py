@@ -5,55 +5,45 @@ from __future__ import annotations
 import contextlib
 import re
 from collections.abc import Sequence
-from typing import NamedTuple
 from urllib.parse import urljoin
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.errors import InputError
 from tillroll.llm.markup import MARKUP, attributes_of
+from tillroll.llm.url_rules import ALLOW, BLOCK, Matcher, Rule, matcher
 from tillroll.llm.urls import address_of, host_of, path_of
 from tillroll.llm.workers import map_chunks
 from tillroll.scale.components import connected_components
 from tillroll.scale.joins import look_up
 from tillroll.sources.scratch import stored
 
-ALLOW, BLOCK = "allow", "block"
 REFRESH_TARGET = re.compile(r"""\s*[\d.]*\s*[;,]\s*(?:url\s*=\s*)?["']?([^"']*)""", re.IGNORECASE)
 
 
-class Rule(NamedTuple):
-    """A verdict for the URLs on `host` and its subdomains whose path starts with `path`."""
-
-    verdict: str
-    host: str
-    path: str = "/"
-
-
-def filter_urls(pages: DataFrame, rules: Sequence[Rule], redirects: DataFrame | None = None) -> DataFrame:
+def filter_urls(pages: DataFrame, rules: Sequence[Rule] | DataFrame, redirects: DataFrame | None = None) -> DataFrame:
     """For every row of `pages`: page_id, host, path, rule, verdict, and the alias that it is `blocked_by`.
 
     The longest of the `rules` that fit a URL decides, and allow wins a tie. A page that no rule fits is
     blocked if a chain of links, in either direction, leads to a URL that a rule blocks, and otherwise
     allowed. So a page that a rule allows stays allowed whatever its aliases are. Links are the pages'
     canonical links and refresh redirects, and `redirects` (url, target) as a crawler logged them. They
-    may lead through URLs that were never fetched. The rules travel in the query plan.
+    may lead through URLs that were never fetched. A list of rules travels in the query plan; pass a long
+    one as a table (verdict, host, path) instead.
 
     A null or malformed URL has an empty host and path, no rule and no aliases, and is allowed. Null html
     has no links, and html of any length is read whole. Null and repeated ids pass through.
     """
-    if any(rule.verdict not in (ALLOW, BLOCK) or not rule.host for rule in rules):
-        raise InputError(f"a rule needs a host and the verdict {ALLOW} or {BLOCK}")
+    with_fit = matcher(rules)
     links = alias_links(pages)
     if redirects is not None:
         links = links.unionByName(redirects.select("url", "target"))
-    blocked = _blocked_aliases(links.select(*(address_of(F.col(end)).alias(end) for end in links.columns)), rules)
+    blocked = _blocked_aliases(links.select(*(address_of(F.col(end)).alias(end) for end in links.columns)), with_fit)
 
     url = F.col("url")
     parsed = pages.select("page_id", address_of(url).alias("address"), *_host_and_path(url))
-    judged = look_up(parsed, blocked, "address").withColumn("fit", _deciding_rule(rules))
+    judged = with_fit(look_up(parsed, blocked, "address"))
     inherited = F.when(F.col("fit").isNull(), F.col("blocked_by"))
     verdict = F.coalesce("fit.verdict", F.when(inherited.isNull(), ALLOW).otherwise(BLOCK))
     return judged.select("page_id", "host", "path", "fit.rule", verdict.alias("verdict"), inherited.alias("blocked_by"))
@@ -91,28 +81,15 @@ def _targets(url: str, html: str) -> list[str]:
     return targets
 
 
-def _blocked_aliases(links: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def _blocked_aliases(links: DataFrame, with_fit: Matcher) -> DataFrame:
     """Each `address` that is connected to a blocked one, with the first of those as `blocked_by`."""
     others = connected_components(links).toDF("address", "root")
     members = others.unionByName(others.select(F.col("root").alias("address"), "root").distinct())
     parsed = members.select("*", *_host_and_path(F.concat(F.lit("://"), "address")))
-    causes = parsed.where(_deciding_rule(rules)["verdict"] == BLOCK).groupBy("root").agg(F.min("address"))
+    causes = with_fit(parsed).where(F.col("fit.verdict") == BLOCK).groupBy("root").agg(F.min("address"))
     inherited = look_up(members, stored(causes.toDF("root", "blocked_by")), "root")
     return stored(inherited.where(F.col("blocked_by").isNotNull()).drop("root"))
 
 
 def _host_and_path(url: Column) -> list[Column]:
     return [host_of(url).alias("host"), path_of(url).alias("path")]
-
-
-def _deciding_rule(rules: Sequence[Rule]) -> Column:
-    """The `rule` and `verdict` of the longest rule that fits `host` and `path`, or null."""
-    longest_first = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != ALLOW, rule))
-    fits = [
-        F.when(
-            F.concat(F.lit("."), "host").endswith(f".{host.lower()}") & F.col("path").startswith(path),
-            F.struct(F.lit(host + path).alias("rule"), F.lit(verdict).alias("verdict")),
-        )
-        for verdict, host, path in longest_first
-    ]
-    return F.coalesce(*fits, F.lit(None).cast("struct<rule: string, verdict: string>"))

@@ -12,7 +12,7 @@ _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 
 def host_of(url: Column) -> Column:
     """What follows the first `://` up to `/`, `?` or `#`, with A-Z in lower case."""
-    return F.translate(_part(url, 1), ascii_uppercase, ascii_lowercase)
+    return lower_ascii(_part(url, 1))
 
 
 def path_of(url: Column) -> Column:
@@ -26,5 +26,10 @@ def address_of(url: Column) -> Column:
     return F.concat(F.nullif(host_of(url), F.lit("")), path, _part(url, 3))
 
 
+def lower_ascii(host: Column) -> Column:
+    """A-Z in lower case, and all other letters as they are."""
+    return F.translate(host, ascii_uppercase, ascii_lowercase)
+
+
 def _part(url: Column, group: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _PARTS, group)
