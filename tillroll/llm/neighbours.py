@@ -1,29 +1,33 @@
 """Nearest neighbours of embeddings, from one vantage-point tree per shard.
 
 Rows are dealt to shards by id, so neither a cluster nor a repeated vector can crowd one. Queries visit
-every shard in blocks, and each query's best from all shards are merged.
+every shard in blocks, and each query's best from all shards are merged. A block is finished before the
+next begins, so the shuffle files on disk stay in proportion to the index however many queries there are.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillroll.errors import InputError
 from tillroll.llm import vantage_tree
+from tillroll.llm.corpus import staged
 from tillroll.llm.workers import ship_library
 from tillroll.scale.ordering import top_per_group
 from tillroll.scale.parallel import spread
-from tillroll.sources.scratch import stored
 
 SHARD_VALUES = 4 * 1024**2
 MIN_SHARDS = 8
 QUERIES_AT_ONCE = 1024
+TREE = ["dimensions", "shard"]
 
 
 class Index(NamedTuple):
@@ -49,8 +53,8 @@ def build_index(embeddings: DataFrame, shard_values: int = SHARD_VALUES) -> Inde
     ship_library(embeddings.sparkSession)
     rows, shards = _dealt(embeddings, "shard", shard_values, MIN_SHARDS)
     layout = f"{rows.schema.toNullable().toDDL()}, place long, radius double"
-    trees = spread(rows, "dimensions", "shard").groupBy("dimensions", "shard").applyInArrow(plant_tree, layout)
-    return Index(stored(trees), shards)
+    trees = spread(rows, *TREE).groupBy(*TREE).applyInArrow(plant_tree, layout)
+    return Index(staged(trees), shards)
 
 
 def nearest_neighbours(
@@ -84,13 +88,16 @@ def nearest_neighbours(
             results.append(pa.table([*asked.columns, search.ids[found], search.distances[found]], schema=layout))
         return pa.concat_tables(results)
 
-    asked, blocks = _dealt(queries, "block", block_values, 1)
-    tile = ["dimensions", "shard", "block"]
-    trees = spread(index.trees.withColumn("block", _each_of(blocks)), *tile).groupBy(*tile)
-    visits = spread(asked.withColumn("shard", _each_of(index.shards)), *tile).groupBy(*tile)
-    found = trees.cogroup(visits).applyInArrow(search_shard, "query_id long, variant long, vec_id long, score double")
-    best = top_per_group(found, ["query_id", "variant"], ["score", "vec_id"], k)
-    return best.select("query_id", F.col("Place").alias("rank"), "vec_id", "score")
+    def answer(block: DataFrame) -> DataFrame:
+        trees = spread(index.trees, *TREE).groupBy(*TREE)
+        visits = spread(block.withColumn("shard", _each_of(index.shards)), *TREE).groupBy(*TREE)
+        found = trees.cogroup(visits).applyInArrow(search_shard, from_arrow_schema(layout))
+        best = top_per_group(found, ["query_id", "variant"], ["score", "vec_id"], k)
+        return staged(best.select("query_id", F.col("Place").alias("rank"), "vec_id", "score"))
+
+    dealt, blocks = _dealt(queries, "block", block_values, 1)
+    waiting = staged(dealt)
+    return reduce(DataFrame.unionByName, (answer(waiting.where(F.col("block") == n)) for n in range(blocks)))
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
