@@ -39,12 +39,13 @@ def exact_duplicates(docs: DataFrame, page_bytes: int = PAGE_BYTES, key_bits: in
     """
     index = build_index(docs, page_bytes, key_bits)
     heads = index.where(F.col("overflow_text").isNotNull())
-    same_text = Window.partitionBy("key", "overflow_text")
-    merged = heads.select(
-        "overflow_chain",
-        F.min("first").over(same_text).alias("merged_first"),
-        F.sum("size").over(same_text).alias("merged_size"),
+    # A text has at most one link on each overflow page, so its list is no longer than the directory allows.
+    texts = heads.groupBy("key", "overflow_text").agg(
+        F.collect_list("overflow_chain").alias("links"),
+        F.min("first").alias("merged_first"),
+        F.sum("size").alias("merged_size"),
     )
+    merged = texts.select(F.explode("links").alias("overflow_chain"), "merged_first", "merged_size")
     first = F.coalesce("merged_first", "first")
     return look_up(index.drop("overflow_text"), stored(merged), "overflow_chain").select(
         "doc_id",
