@@ -17,18 +17,18 @@ SECONDS_BETWEEN_LOSSES = 0.15
 
 @contextmanager
 def losing_shuffles(spark: SparkSession) -> Iterator[set[int]]:
-    """Forget all shuffle output again and again, as Spark does that of a lost executor. Yields the jobs struck.
+    """Keep telling the scheduler that the machine with all shuffle output is lost. Yields the jobs struck.
 
     No job is struck twice, since Spark gives up a stage that fails several times in a row.
     """
     context, finished, struck = spark.sparkContext, Event(), set()
-    outputs = context._jsc.sc().env().mapOutputTracker()
+    scheduler, host = context._jsc.sc().dagScheduler(), context._jsc.sc().env().blockManager().blockManagerId().host()
 
     def strike() -> None:
         while not finished.wait(SECONDS_BETWEEN_LOSSES):
             running = context.statusTracker().getActiveJobsIds()
             if running and struck.isdisjoint(running):
-                outputs.removeOutputsOnExecutor(context.getConf().get("spark.executor.id"))
+                scheduler.workerRemoved("worker", host, "lost for the test")
                 struck.update(running)
 
     with ThreadPoolExecutor(1) as pool:
