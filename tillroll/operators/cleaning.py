@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import lines
 from tillroll.functions.lines import RETURN, SALE
-from tillroll.scale.copies import ColumnSample
+from tillroll.scale.copies import ColumnSample, merge_copies
 from tillroll.scale.expansion import numbered_copies
 from tillroll.schemas import LINE_COLUMNS
 
@@ -16,12 +16,12 @@ DATE_ORDER = tuple(dict.fromkeys(["InvoiceDate", *LINE_COLUMNS]))
 
 def drop_exact_duplicates(log: DataFrame) -> DataFrame:
     """Keep one of each set of rows that are equal in every column, nulls included."""
-    return log.distinct()
+    return merge_copies(log, "InvoiceNo", lambda rows: rows.distinct())
 
 
 def count_copies(log: DataFrame) -> DataFrame:
     """The distinct rows of a log, each with the number of its Copies."""
-    return log.groupBy(log.columns).agg(F.count("*").alias("Copies"))
+    return merge_copies(log, "InvoiceNo", lambda rows: rows.groupBy(log.columns).agg(F.count("*").alias("Copies")))
 
 
 def valid_transactions(log: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def clean_distinct_lines(distinct: DataFrame) -> DataFrame:
 def clean_in_date_order(log: DataFrame) -> DataFrame:
     """`clean_transactions` by InvoiceDate. Copies fall in the same range, so one shuffle drops them and sorts."""
     ranges = ColumnSample(log, "InvoiceDate").in_ranges()
-    return clean_transactions(ranges).drop("_range").sortWithinPartitions(*DATE_ORDER)
+    return clean_distinct_lines(ranges.distinct()).drop("_range").sortWithinPartitions(*DATE_ORDER)
 
 
 def sales(clean: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Dropping copies in a shuffle that is needed anyway.
+"""Dropping copies in tasks of bounded size, or in a shuffle that is needed anyway.
 
 A `distinct` that follows a repartitioning needs no shuffle of its own, but then nothing combines the
 copies of a row before they reach their task. Copies agree in every column, so a sample of one column
@@ -10,7 +10,8 @@ from __future__ import annotations
 import json
 import math
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,39 @@ from tillroll.scale.parallel import shuffle_partitions
 
 FEWEST_ROWS_PER_TASK = 20_000
 SAMPLES_PER_TASK = 100
+ROWS_PER_TASK, MOST_ROWS_PER_TASK = 300_000, 2_000_000
+# Up to this many partitions, Spark by default writes a shuffle without holding its rows in memory.
+UNBUFFERED_TASKS = 200
+
+
+def tasks_to_hold(rows: int) -> int:
+    """How many tasks it takes to keep `rows` lines in memory, a share each."""
+    return max(min(math.ceil(rows / ROWS_PER_TASK), UNBUFFERED_TASKS), math.ceil(rows / MOST_ROWS_PER_TASK))
+
+
+def merge_copies(df: DataFrame, key: str, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply `merge`, which groups by all columns, in tasks of bounded size. `df` should be cheap to count.
+
+    Left alone, Spark groups each input split before the shuffle. Where copies are rare, that holds the
+    whole split unpacked in memory and saves nothing. Here the rows are shuffled first, by `key`, which
+    also serves later groupings by it. The rows of a crowded key are dealt by all their columns, and only
+    those that are still crowded, being many copies of a few, are merged before they move.
+    """
+    rows = 0 if df.isStreaming else df.count()
+    if rows <= ROWS_PER_TASK:
+        return merge(df)
+    tasks = max(tasks_to_hold(rows), df.sparkSession.sparkContext.defaultParallelism)
+    parts = []
+    for route in (F.col(key), F.xxhash64(*(f"`{name}`" for name in df.columns))):
+        drawn = df.select(F.xxhash64(route).alias("Tag")).sample(min(1.0, SAMPLES_PER_TASK * tasks / rows), seed=0)
+        crowded = drawn.groupBy("Tag").count().where(2 * F.col("count") > SAMPLES_PER_TASK).collect()
+        if not crowded:
+            df = df.repartition(tasks, route)
+            break
+        is_crowded = F.xxhash64(route).isin([row.Tag for row in crowded])
+        parts.append(df.where(~is_crowded).repartition(tasks, route))
+        df = df.where(is_crowded)
+    return reduce(DataFrame.union, map(merge, [*parts, df]))
 
 
 class ColumnSample:
