@@ -196,3 +196,12 @@ def test_side_by_side_finishes_the_other_jobs_before_it_fails(spark):
     with pytest.raises(ZeroDivisionError):
         side_by_side(spark, job, range(20))
     assert len(finished) == 19
+
+
+def test_more_batches_of_work_do_not_send_a_basket_to_more_stripes(spark, monkeypatch):
+    sent = []
+    monkeypatch.setattr("tillroll.scale.cooccurrence.spread", lambda stripes, *_: sent.append(stripes) or stripes)
+    members = spark.range(8_000).selectExpr("id div 200 AS Basket", "id % 200 AS Item")
+    found = top_companions(members, 1, stripe_work=7_000)
+    assert_same_rows(found.groupBy("Companion", "Shared").count().collect(), [(0, 40, 199), (1, 40, 1)])
+    assert sent[0].count() <= 40 * max(8, 4 * spark.sparkContext.defaultParallelism)

@@ -2,7 +2,8 @@
 
 The counts are the item-by-basket matrix times its transpose, computed in stripes. Items are cut into
 runs of equal work; a run's task receives the baskets that hold its items as arrays, counts in
-memory and returns only the leading companions. Two things would still unbalance that:
+memory and returns only the leading companions. A basket travels once for each stripe that it touches,
+so stripes are few and wide, and are counted batch by batch. Two things would still unbalance that:
 
 * An item in a large share of the baskets. Its baskets are dealt over several tasks, whose counts
   are then added up.
@@ -16,7 +17,8 @@ The tasks are closures, which are sent whole, so executors need not install this
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +36,10 @@ WORD_BITS = 64
 # What each word of bits adds to the cost of a counted pair, and what comparing it costs within a giant.
 WORD_COST_IN_STRIPES, WORD_COST_IN_GIANTS = 1 / 8, 1 / 64
 TILE_ITEMS, TILE_ROWS_AT_ONCE = 16_384, 16
+# A stripe holds this many batches of bare codes, and fewer where each code brings words of bits along.
+BATCHES_PER_STRIPE = 32
+# A row of a stripe takes the room of this many codes, however small its basket.
+ROW_WORK = 8
 
 _COUNTS = schemas.schema(Code=schemas.LONG, Other=schemas.LONG, Counted=schemas.LONG, InGiants=schemas.LONG)
 
@@ -43,19 +49,20 @@ def top_companions(members: DataFrame, n: int, large_basket: int = 2_000, stripe
 
     `members` holds distinct rows of Basket and Item, and is read several times. The result has Item,
     Place, Companion and four numbers of baskets: Shared, ItemBaskets, CompanionBaskets and AllBaskets.
-    `large_basket` and `stripe_work` bound the size of arrays and tasks; they never change the result.
+    `large_basket` and `stripe_work` bound the size of arrays, batches and tasks; they never change the result.
     """
     sizes = checkpoint(members.groupBy("Basket").agg(F.count("*").alias("Size")))
     giants = _giant_count(sizes, large_basket)
     words = math.ceil(giants / WORD_BITS)
     largest = top(sizes, [F.desc("Size"), "Basket"], giants).select("Basket", (F.col("Place") - 1).alias("Giant"))
     sized = stored(look_up(look_up(members, sizes, "Basket"), checkpoint(largest), "Basket"))
-    items = _numbered_items(sized, words, stripe_work)
+    items = _numbered_items(sized, words, stripe_work * max(1, BATCHES_PER_STRIPE // (1 + 3 * words)))
 
     ordinary = sized.where(F.col("Giant").isNull() & (F.col("Size") > 1))
-    stripes = _stripes(look_up(ordinary, items.drop("Baskets"), "Item"), words, large_basket)
+    code_type = "int" if items.count() < 2**31 else "long"
+    stripes = _stripes(look_up(ordinary, items.drop("Baskets"), "Item"), words, large_basket, code_type)
     # One more than n is kept, since an item is among its own companions until the end.
-    counter = _stripe_counter(words, n + 1)
+    counter = _stripe_counter(words, n + 1, stripe_work)
     counts = spread(stripes, "Stripe").groupBy("Stripe", "IsPartial").applyInArrow(counter, _COUNTS)
     if giants:
         counts = counts.unionByName(_giant_companions(items, sized, words, n + 1))
@@ -87,7 +94,7 @@ def _numbered_items(sized: DataFrame, words: int, stripe_work: int) -> DataFrame
     items = sized.groupBy("Item").agg(
         F.count("*").alias("Baskets"),
         F.array(*bits).cast("array<long>").alias("Bits"),
-        total("Size", F.col("Giant").isNull()).alias("Work"),
+        total(F.col("Size") + ROW_WORK, F.col("Giant").isNull()).alias("Work"),
     )
     cores = sized.sparkSession.sparkContext.defaultParallelism
     budget = F.least(F.lit(stripe_work), whole_quotient(F.col("Total"), 4 * cores) + 1)
@@ -105,7 +112,7 @@ def _numbered_items(sized: DataFrame, words: int, stripe_work: int) -> DataFrame
     )
 
 
-def _stripes(members: DataFrame, words: int, piece_size: int) -> DataFrame:
+def _stripes(members: DataFrame, words: int, piece_size: int, code_type: str) -> DataFrame:
     """One row per stripe and piece of a basket: the stripe's Items in the basket, and the piece's Others.
 
     In both lists, each item is its code followed by its words of bits.
@@ -113,7 +120,7 @@ def _stripes(members: DataFrame, words: int, piece_size: int) -> DataFrame:
 
     def listed(wanted: Column) -> Column:
         if not words:
-            return F.collect_list(F.when(wanted, F.col("Code")))
+            return F.collect_list(F.when(wanted, F.col("Code").cast(code_type)))
         return F.flatten(F.collect_list(F.when(wanted, F.array_prepend("Bits", F.col("Code")))))
 
     pieces = whole_quotient(F.col("Size") - 1, piece_size) + 1
@@ -136,34 +143,54 @@ def _stripes(members: DataFrame, words: int, piece_size: int) -> DataFrame:
     return per_stripe.select("Stripe", "IsPartial", "Items", whole_piece.alias("Others"))
 
 
-def _stripe_counter(words: int, keep: int) -> Callable[[tuple, pa.Table], pa.Table]:
+def _stripe_counter(words: int, keep: int, batch_work: int) -> Callable[[tuple, pa.Table], pa.Table]:
     def unpacked(lists: pa.ChunkedArray) -> tuple[np.ndarray, ...]:
-        """The length of each list, the distinct codes, their bits by word, and which of them each entry is."""
+        """The length of each list, the code of each entry, and the bits by word and code."""
         lists = lists.combine_chunks()
         entries = lists.flatten().to_numpy().reshape(-1, 1 + words)
-        codes, first, which = np.unique(entries[:, 0], return_index=True, return_inverse=True)
-        return lists.value_lengths().to_numpy().astype(np.int64) // (1 + words), codes, entries[first, 1:].T, which
+        codes = entries[:, 0]
+        bits = np.zeros((int(codes.max(initial=0)) + 1, words), np.int64)
+        if words:
+            bits[codes] = entries[:, 1:]
+        return lists.value_lengths().to_numpy().astype(np.int64) // (1 + words), codes, bits.T
+
+    def counted_cells(items: np.ndarray, ends: np.ndarray, runs: np.ndarray, others: np.ndarray, span: int) -> Iterator:
+        """Cells, numbered item * `span` + other, with their counts. Those of one item come in the same batch.
+
+        Every occurrence in the sorted `items` runs over as many `others` as `runs` says, up to its place in `ends`.
+        """
+        cuts = [0, *(np.flatnonzero(np.diff(runs.cumsum() // batch_work)) + 1), len(items)]
+        open_cells = open_counts = np.empty(0, np.int64)
+        for start, stop in pairwise(cuts):
+            some = runs[start:stop]
+            visited = np.repeat(ends[start:stop] - some.cumsum(), some) + np.arange(some.sum())
+            pairs = np.repeat(items[start:stop] * span, some) + others[visited]
+            cells, counted = np.unique(np.concatenate([open_cells, pairs]), return_counts=True)
+            counted[np.searchsorted(cells, open_cells)] += open_counts - 1
+            whole = np.searchsorted(cells, items[stop] * span) if stop < len(items) else len(cells)
+            open_cells, open_counts = cells[whole:], counted[whole:]
+            yield cells[:whole], counted[:whole]
 
     def count(key: tuple, stripe: pa.Table) -> pa.Table:
-        heights, items, item_bits, item_at = unpacked(stripe["Items"])
-        widths, others, other_bits, other_at = unpacked(stripe["Others"])
-
-        # Every occurrence of an item runs over the others of its row.
-        row = np.repeat(np.arange(len(widths)), heights)
-        runs = widths[row]
-        visited = np.repeat(widths.cumsum()[row] - runs.cumsum(), runs) + np.arange(runs.sum())
-        cells, counted = np.unique(np.repeat(item_at * len(others), runs) + other_at[visited], return_counts=True)
-        item, other = np.divmod(cells, max(len(others), 1))
-        in_giants = np.zeros_like(counted)
-        for item_word, other_word in zip(item_bits, other_bits):
-            in_giants += np.bitwise_count((item_word[item] & other_word[other]).view(np.uint64))
-
-        # An item that is dealt over several stripes can only be ranked once their counts are added.
-        found, (_, is_partial) = pa.table([items[item], others[other], counted, in_giants], _COUNTS.names), key
-        if is_partial.as_py():
-            return found
-        best_first = np.lexsort((-(counted + in_giants), item))
-        return found.take(best_first[np.arange(len(item)) - np.searchsorted(item, item) < keep])
+        heights, items, item_bits = unpacked(stripe["Items"])
+        widths, others, other_bits = unpacked(stripe["Others"])
+        by_item, span = np.argsort(items, kind="stable"), other_bits.shape[1]
+        items, row = items[by_item].astype(np.int64), np.repeat(np.arange(len(widths)), heights)[by_item]
+
+        found, (_, is_partial) = [], key
+        for cells, counted in counted_cells(items, widths.cumsum()[row], widths[row], others, span):
+            item, other = np.divmod(cells, span)
+            in_giants = np.zeros_like(counted)
+            for item_word, other_word in zip(item_bits, other_bits):
+                in_giants += np.bitwise_count((item_word[item] & other_word[other]).view(np.uint64))
+
+            # An item that is dealt over several stripes can only be ranked once their counts are added.
+            batch = pa.table([item, other, counted, in_giants], _COUNTS.names)
+            if not is_partial.as_py():
+                best_first = np.lexsort((-(counted + in_giants), item))
+                batch = batch.take(best_first[np.arange(len(item)) - np.searchsorted(item, item) < keep])
+            found.append(batch)
+        return pa.concat_tables(found).combine_chunks()
 
     return count
 
