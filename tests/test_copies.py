@@ -13,6 +13,7 @@ from tillroll.scale import copies
 
 QUERIES_THAT_DROP_COPIES = [
     "fact_sales",
+    "net_revenue_by_country",
 ]
 
 
