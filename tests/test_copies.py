@@ -14,6 +14,7 @@ from tillroll.scale import copies
 QUERIES_THAT_DROP_COPIES = [
     "fact_sales",
     "net_revenue_by_country",
+    "outlier_lines",
 ]
 
 
