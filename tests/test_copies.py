@@ -15,6 +15,7 @@ QUERIES_THAT_DROP_COPIES = [
     "fact_sales",
     "net_revenue_by_country",
     "outlier_lines",
+    "price_anomalies",
 ]
 
 
