@@ -16,6 +16,7 @@ QUERIES_THAT_DROP_COPIES = [
     "net_revenue_by_country",
     "outlier_lines",
     "price_anomalies",
+    "segment_top_products",
 ]
 
 
