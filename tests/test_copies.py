@@ -17,6 +17,7 @@ QUERIES_THAT_DROP_COPIES = [
     "outlier_lines",
     "price_anomalies",
     "segment_top_products",
+    "unit_price_distribution",
 ]
 
 
