@@ -18,6 +18,7 @@ QUERIES_THAT_DROP_COPIES = [
     "price_anomalies",
     "segment_top_products",
     "unit_price_distribution",
+    "kpi_slices",
 ]
 
 
