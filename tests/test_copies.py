@@ -19,6 +19,7 @@ QUERIES_THAT_DROP_COPIES = [
     "segment_top_products",
     "unit_price_distribution",
     "kpi_slices",
+    "duplicate_audit",
 ]
 
 
