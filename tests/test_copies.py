@@ -21,6 +21,7 @@ QUERIES_THAT_DROP_COPIES = [
     "kpi_slices",
     "duplicate_audit",
     "raw_profile_report",
+    "box_stats",
 ]
 
 
