@@ -22,6 +22,7 @@ QUERIES_THAT_DROP_COPIES = [
     "duplicate_audit",
     "raw_profile_report",
     "box_stats",
+    "top_products",
 ]
 
 
