@@ -24,6 +24,7 @@ QUERIES_THAT_DROP_COPIES = [
     "box_stats",
     "top_products",
     "approx_order_quantiles",
+    "daily_revenue_orders",
 ]
 
 
