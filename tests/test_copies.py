@@ -25,6 +25,7 @@ QUERIES_THAT_DROP_COPIES = [
     "top_products",
     "approx_order_quantiles",
     "daily_revenue_orders",
+    "kpi_summary",
 ]
 
 
