@@ -26,6 +26,7 @@ QUERIES_THAT_DROP_COPIES = [
     "approx_order_quantiles",
     "daily_revenue_orders",
     "kpi_summary",
+    "monthly_sales",
 ]
 
 
