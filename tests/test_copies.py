@@ -27,6 +27,7 @@ QUERIES_THAT_DROP_COPIES = [
     "daily_revenue_orders",
     "kpi_summary",
     "monthly_sales",
+    "units_per_order",
 ]
 
 
