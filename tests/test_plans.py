@@ -90,6 +90,12 @@ def test_neither_a_repeated_line_nor_a_busy_moment_crowds_a_range(spark, configu
     assert edges == sorted(edges)
 
 
+def test_a_session_with_few_partitions_still_sorts_in_ranges_that_fit_in_memory(spark, configure, monkeypatch):
+    configure("spark.sql.shuffle.partitions", "2")
+    monkeypatch.setattr("tillroll.scale.copies.ROWS_PER_TASK", 25_000)
+    assert largest_task_share(ColumnSample(spark.range(250_000), "id").in_ranges()) < 0.15
+
+
 def test_a_month_of_the_dashboard_opens_only_its_folders(shop, capsys):
     april = reports.stored_facts(shop, "2011-04")
     april.explain("formatted")
