@@ -213,7 +213,8 @@ def model_totals(
 
 
 def _with_segment(lines: DataFrame, customers: DataFrame) -> DataFrame:
-    return look_up(lines, customers.select("CustomerID", "Segment"), "CustomerID").fillna(UNKNOWN, ["Segment"])
+    segments = customers.select("CustomerID", "Segment")
+    return look_up(lines, segments, "CustomerID", streamed=True).fillna(UNKNOWN, ["Segment"])
 
 
 def _of_sales(column: str) -> Column:

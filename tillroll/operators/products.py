@@ -31,7 +31,7 @@ def product_affinity(sales: DataFrame, rfm: DataFrame, service_codes: DataFrame,
     """
     goods = without_services(_described(sales).where(has_customer()), service_codes)
     lines = goods.select("CustomerID", *_PRODUCT, "InvoiceNo", "Quantity", "UnitPrice")
-    with_segment = planned_look_up(lines, rfm.select("CustomerID", "Segment"), "CustomerID")
+    with_segment = planned_look_up(lines, rfm.select("CustomerID", "Segment"), "CustomerID", streamed=True)
     key = ["Segment", *_PRODUCT]
 
     revenue = with_segment(lines).groupBy(key).agg(F.sum(line_value()).alias("Revenue"))

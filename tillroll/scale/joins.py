@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from tillroll.scale.parallel import shuffle_partitions
 from tillroll.sources.scratch import checkpoint
 
 HOT_KEYS = 1000
+HASHED_BYTES_PER_TASK = 64 * 1024**2
 _VARYING_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
@@ -26,18 +28,23 @@ def fits_broadcast(df: DataFrame, limit: int | None = None) -> bool:
     return measured <= limit
 
 
-def look_up(facts: DataFrame, dimension: DataFrame, key: str, hot_keys: int = HOT_KEYS) -> DataFrame:
+def look_up(
+    facts: DataFrame, dimension: DataFrame, key: str, hot_keys: int = HOT_KEYS, streamed: bool = False
+) -> DataFrame:
     """Left-join `facts` to a `dimension` with one row per `key`. Both should be cheap to read twice.
 
     A dimension that is measured to be small is broadcast. Otherwise only the rows of the keys that hold
     more than 1 / `hot_keys` of the facts are, which are fewer than `hot_keys`. Facts with those keys,
     or with none, need nothing from the shuffle join and are scattered over all its tasks.
+
+    Facts that far outnumber the dimension's rows can be `streamed`: each task then holds its share of
+    the dimension, if that is measured to fit, instead of holding its facts to sort them.
     """
-    return planned_look_up(facts, dimension, key, hot_keys)(facts)
+    return planned_look_up(facts, dimension, key, hot_keys, streamed)(facts)
 
 
 def planned_look_up(
-    all_facts: DataFrame, dimension: DataFrame, key: str, hot_keys: int = HOT_KEYS
+    all_facts: DataFrame, dimension: DataFrame, key: str, hot_keys: int = HOT_KEYS, streamed: bool = False
 ) -> Callable[[DataFrame], DataFrame]:
     """`look_up` for `all_facts` or any part of them, having measured both sides once."""
     if fits_broadcast(dimension):
@@ -49,6 +56,9 @@ def planned_look_up(
     known = dimension.join(F.broadcast(commonest), key, "left_semi").select(key, attributes.alias("_hot_row"))
     hot = commonest.join(F.broadcast(known), key, "left").withColumn("_hot", F.lit(True))
     is_settled = F.col("_hot").isNotNull() | F.col(key).isNull()
+    rows = dimension.select(F.col(key).alias("_route"), attributes.alias("_row"))
+    if streamed and fits_broadcast(dimension, HASHED_BYTES_PER_TASK * shuffle_partitions(dimension.sparkSession)):
+        rows = rows.hint("shuffle_hash")
 
     def join(facts: DataFrame) -> DataFrame:
         # The partition number parts identical rows. Unlike a random salt, it is the same when a task is retried.
@@ -57,7 +67,7 @@ def planned_look_up(
         routed = facts.join(F.broadcast(hot), key, "left").withColumn(
             "_route", F.when(is_settled, scattered).otherwise(F.col(key))
         )
-        joined = routed.join(dimension.select(F.col(key).alias("_route"), attributes.alias("_row")), "_route", "left")
+        joined = routed.join(rows, "_route", "left")
         others = (name for name in facts.columns if name != key)
         row = F.when(is_settled, F.col("_hot_row")).otherwise(F.col("_row"))
         return joined.withColumn("_row", row).select(key, *others, "_row.*")
