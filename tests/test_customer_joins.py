@@ -36,3 +36,7 @@ def test_facts_are_streamed_only_past_a_dimension_that_fits(spark, shuffled_join
 def test_top_products_do_not_sort_the_lines_by_customer(shop, shuffled_joins):
     best = dashboard.segment_top_products(stored_facts(shop), shop.read("dim_customer"), shop.read("dim_product"))
     assert shuffled_joins(best) == ["ShuffledHashJoin"]
+
+
+def test_slices_do_not_sort_the_lines_by_customer(shop, shuffled_joins):
+    assert shuffled_joins(dashboard.kpi_slices(stored_facts(shop), shop.read("dim_customer"))) == ["ShuffledHashJoin"]

@@ -110,7 +110,7 @@ def kpi_slices(facts: DataFrame, customers: DataFrame) -> DataFrame:
     invoice = ["TransactionType", "InvoiceNo"]
     lines = facts.select("CustomerID", *invoice, "Revenue", month_of_key("DateKey").alias("Month"))
     parts = (
-        look_up(lines, customers.select("CustomerID", "Segment", "Country"), "CustomerID")
+        look_up(lines, customers.select("CustomerID", "Segment", "Country"), "CustomerID", streamed=True)
         .fillna(UNKNOWN, ["Segment", "Country"])
         .groupBy(*SLICERS, *invoice)
         .agg(F.sum("Revenue").alias("Revenue"))
