@@ -12,6 +12,7 @@ from tillroll import schemas
 from tillroll.functions import lines
 from tillroll.functions.exact import total
 from tillroll.operators.model import FACT_NAMES, FOREIGN_KEYS
+from tillroll.scale.copies import merge_copies
 from tillroll.schemas import LINE_COLUMNS
 from tillroll.sources.literals import literal_table
 
@@ -58,7 +59,11 @@ def orphan_check(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataF
 
 def first_arrivals(feed: DataFrame) -> DataFrame:
     """Each distinct line of some deliveries, with the lowest DeliveryID that holds it."""
-    return feed.groupBy(*LINE_COLUMNS).agg(F.min("DeliveryID").alias("DeliveryID"))
+
+    def earliest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*LINE_COLUMNS).agg(F.min("DeliveryID").alias("DeliveryID"))
+
+    return merge_copies(feed, "InvoiceNo", earliest, LINE_COLUMNS)
 
 
 def unseen_lines(arrivals: DataFrame, history: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ from tillroll.schemas import CENTS, FLAG, INT, LINE_COLUMNS, LONG, MONEY, TEXT,
 from tillroll.sources.inputs import Lookups
 from tillroll.sources.journal import Journal, JournalTable, Load
 from tillroll.sources.literals import literal_table
-from tillroll.sources.scratch import checkpoint
+from tillroll.sources.scratch import checkpoint, stored
 
 logger = logging.getLogger(__name__)
 
@@ -173,12 +173,16 @@ ALL_UPDATES = (add_sales, add_returns, extend_calendar, merge_customers, merge_p
 
 @dataclass(frozen=True)
 class Loader:
-    """Keeps the tables of `updates` in a journal. Every run needs the same `updates`, and the first the `log`."""
+    """Keeps the tables of `updates` in a journal. Every run needs the same `updates`, and the first the `log`.
+
+    Given the log's stored `clean` table, the first run totals that instead of cleaning the log again.
+    """
 
     journal: Journal
     log: DataFrame | None
     lookups: Lookups
     updates: Sequence[Update] = ALL_UPDATES
+    clean: DataFrame | None = None
 
     def start(self) -> None:
         """Store the lines and the tables of the log, unless that is done."""
@@ -190,16 +194,21 @@ class Loader:
         dates = ColumnSample(self.log, "InvoiceDate")
         # With a multiple of the buckets as tasks, the shuffle that drops copies also gives each task one bucket.
         tasks = dates.tasks - dates.tasks % self.journal.settle_buckets(dates.tasks)
+        lines = _with_hash(dates.without_crowds()).repartition(tasks, "LineHash")
         with self.journal.new_load() as load:
-            load.write(SEEN_LINES, _with_hash(dates.without_crowds()).repartition(tasks, "LineHash").distinct())
-            clean = cleaning.clean_distinct_lines(load.after(SEEN_LINES))
+            if (clean := self.clean) is None:
+                load.write(SEEN_LINES, lines.distinct())
+                clean = cleaning.clean_distinct_lines(load.after(SEEN_LINES))
+            else:
+                # These lines are then only searched, and a copy changes no search.
+                load.write(SEEN_LINES, lines)
             self._apply(load, self.updates, Increment(no_feed, no_feed, clean, self.lookups))
 
     def load(self, feed: DataFrame) -> DataFrame:
         """Add deliveries as one load, and return the raw lines that were new, each with its DeliveryID."""
         arrive = deliveries.first_arrivals
-        _, arrivals = together(self.journal.spark, self.start, lambda: checkpoint(_with_hash(arrive(feed))))
-        unseen = checkpoint(deliveries.unseen_lines(arrivals, self.journal.matching(SEEN_LINES, arrivals)))
+        _, arrivals = together(self.journal.spark, self.start, lambda: stored(_with_hash(arrive(feed))))
+        unseen = stored(deliveries.unseen_lines(arrivals, self.journal.matching(SEEN_LINES, arrivals)))
         if unseen.isEmpty():
             logger.info("no new lines for %s", self.journal.root)
         else:

@@ -165,11 +165,16 @@ def stored_facts(warehouse: Warehouse, month: str | None = None) -> DataFrame:
 
 def control_figures(warehouse: Warehouse) -> DataFrame:
     """Section, Name and Value of what tells two states of a warehouse apart: sizes, totals, checks and KPIs."""
-    tables, kpis = checkpoint(inventory(warehouse)), dashboard.kpi_summary(stored_facts(warehouse))
+    tables, checks, kpis = together(
+        warehouse.spark,
+        lambda: checkpoint(inventory(warehouse)),
+        lambda: validate(warehouse).report,
+        lambda: checkpoint(dashboard.kpi_summary(stored_facts(warehouse))),
+    )
     parts = {
         "rows": tables.select("TableName", "RowCount"),
         "total": tables.select("TableName", "ControlTotal"),
-        "check": validate(warehouse).report.select("CheckName", "Violations"),
+        "check": checks.select("CheckName", "Violations"),
         "kpi": kpis.unpivot([], kpis.columns, "Name", "Value"),
     }
     labelled = (

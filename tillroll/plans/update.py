@@ -48,9 +48,11 @@ def load_deliveries(refresh: Refresh, feed: DataFrame) -> DataFrame:
     if warehouse.build_of("clean_retail") is None:
         refresh.run(["clean"])
     # A clean table from another log starts another journal.
-    origin = warehouse.build_of("clean_retail").id or "foreign"
-    journal = Journal(warehouse.spark, folders.join(warehouse.root, "journal", origin))
-    loader = Loader(journal, refresh.log, refresh.lookups, UPDATES)
+    origin = warehouse.build_of("clean_retail")
+    journal = Journal(warehouse.spark, folders.join(warehouse.root, "journal", origin.id or "foreign"))
+    is_as_refreshed = origin.id and not origin.loads and not origin.incoming
+    clean = warehouse.read("clean_retail") if is_as_refreshed else None
+    loader = Loader(journal, refresh.log, refresh.lookups, UPDATES, clean)
     loader.start()
     earlier_loads = journal.load_count()
     loader.load(feed)

@@ -32,20 +32,23 @@ def tasks_to_hold(rows: int) -> int:
     return max(min(math.ceil(rows / ROWS_PER_TASK), UNBUFFERED_TASKS), math.ceil(rows / MOST_ROWS_PER_TASK))
 
 
-def merge_copies(df: DataFrame, key: str, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply `merge`, which groups by all columns, in tasks of bounded size. `df` should be cheap to count.
+def merge_copies(
+    df: DataFrame, key: str, merge: Callable[[DataFrame], DataFrame], compared: Sequence[str] = ()
+) -> DataFrame:
+    """Apply `merge`, which groups by the `compared` columns or else by all, in tasks of bounded size.
 
     Left alone, Spark groups each input split before the shuffle. Where copies are rare, that holds the
     whole split unpacked in memory and saves nothing. Here the rows are shuffled first, by `key`, which
-    also serves later groupings by it. The rows of a crowded key are dealt by all their columns, and only
+    also serves later groupings by it. The rows of a crowded key are dealt by all those columns, and only
     those that are still crowded, being many copies of a few, are merged before they move.
+    `df` should be cheap to count.
     """
     rows = 0 if df.isStreaming else df.count()
     if rows <= ROWS_PER_TASK:
         return merge(df)
     tasks = max(tasks_to_hold(rows), df.sparkSession.sparkContext.defaultParallelism)
     parts = []
-    for route in (F.col(key), F.xxhash64(*(f"`{name}`" for name in df.columns))):
+    for route in (F.col(key), F.xxhash64(*(f"`{name}`" for name in compared or df.columns))):
         drawn = df.select(F.xxhash64(route).alias("Tag")).sample(min(1.0, SAMPLES_PER_TASK * tasks / rows), seed=0)
         crowded = drawn.groupBy("Tag").count().where(2 * F.col("count") > SAMPLES_PER_TASK).collect()
         if not crowded:
