@@ -1,17 +1,59 @@
-"""A load repeats no cleaning that is already stored, and holds no whole split of its deliveries."""
+"""A load repeats no work that is already stored, and holds no whole split of its deliveries."""
+
+import re
+from collections.abc import Callable
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tests import samples
 from tests.comparison import assert_same_rows
 from tests.samples import delivery, line
-from tests.test_refresh import refresh
-from tillroll.operators import deliveries
-from tillroll.plans import update
+from tests.test_incremental import loader_of
+from tests.test_refresh import assert_same_tables, refresh
+from tillroll.operators import cleaning, cohorts, deliveries, model, rfm
+from tillroll.plans import incremental, update
 from tillroll.schemas import LINE_COLUMNS
 from tillroll.sources.warehouse import Warehouse
 
+# Made up for the tests: invoices that span countries, months and customers, with nulls, copies and a return.
+ODD_INVOICES = [
+    *(line(1, code=code, country="Spain") for code in "ABC"),
+    line(1, at="2011-03-01 09:00", country=None),
+    line(1, customer=2, name=None, country=None),
+    line(1, customer=None),
+    *[line(2, price="0.001")] * 2,
+    line("C3", quantity=-2),
+    line("C4", quantity=-1, customer=3),
+    line(5, price=None),
+    line(6, quantity=None, customer=4),
+]
+
+
+@pytest.fixture
+def scans_of(monkeypatch, configure) -> Callable[[str], int]:
+    """How often the plans that were written or checkpointed during a test scan the folders that end in a pattern."""
+    configure("spark.sql.maxMetadataStringLength", "2000")
+    locations = []
+
+    def watch(owner: type, name: str) -> None:
+        action = getattr(owner, name)
+
+        def noted(self, *arguments, **options):
+            df = self if owner is DataFrame else self._df
+            plan = df._jdf.queryExecution().sparkPlan().toString()
+            locations.extend(re.findall(r"Location: [^\[]*\[([^\]]*)", plan))
+            return action(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, name, noted)
+
+    watch(DataFrame, "checkpoint")
+    for name in ("save", "saveAsTable", "parquet"):
+        watch(DataFrameWriter, name)
+    return lambda pattern: sum(bool(re.search(f"{pattern}$", location)) for location in locations)
+
 
 def test_the_first_load_totals_the_stored_clean_table(spark, tmp_path, monkeypatch):
     run, files = refresh(Warehouse(spark, tmp_path), samples.SHOP), []
@@ -27,6 +69,45 @@ def test_the_first_load_totals_the_stored_clean_table(spark, tmp_path, monkeypat
     assert sorted(files) == sorted(run.warehouse.read("clean_retail").inputFiles())
 
 
+def test_the_tables_of_a_load_share_their_passes_over_the_lines(spark, shop, tmp_path, scans_of):
+    run = refresh(Warehouse(spark, tmp_path), samples.SHOP[1:9])
+    run.run(["clean", "rfm", "model"])
+    by_the_refresh = scans_of("clean_retail")
+    update.load_deliveries(run, samples.feed(spark, delivery(1, [samples.SHOP[0], *samples.SHOP[7:]])))
+    # Invoices and descriptions, then the two country exports and the two passes of the product export.
+    assert scans_of("clean_retail") - by_the_refresh == 6
+    assert (scans_of("seen_lines/load=0"), scans_of("seen_lines/load=1")) == (0, 1)
+    assert scans_of("country_tally/load=0") == 0
+    assert_same_tables(run.warehouse, shop)
+
+
+@pytest.mark.parametrize("logged", [ODD_INVOICES[::2], []], ids=["split invoices", "empty log"])
+def test_summed_invoices_give_what_their_lines_give(spark, tmp_path, logged):
+    summed = incremental.per_invoice(incremental.merge_customers, incremental.restate_cohorts)
+    loader = loader_of(spark, tmp_path, logged, [summed])
+    loader.load(samples.feed(spark, delivery(1, ODD_INVOICES)))
+
+    clean = cleaning.clean_transactions(samples.log(spark, ODD_INVOICES))
+    sales, codes = cleaning.sales(clean), loader.lookups.country_codes
+    rebuilt = [
+        (incremental.COUNTRY_TALLY, model.country_tally(clean)),
+        (incremental.PURCHASE_TOTALS, rfm.purchase_totals(sales)),
+        (incremental.DIM_CUSTOMER, model.dim_customer(clean, rfm.customer_segments(sales), codes)),
+        (incremental.COHORT_CELLS, cohorts.cohort_cells(cohorts.active_months(sales))),
+    ]
+    for table, expected in rebuilt:
+        rows = loader.journal.read(table)
+        assert_same_rows((table.add_up(rows) if table.add_up else rows).collect(), expected.collect())
+
+
+@pytest.mark.parametrize("logged", [[line(at="0800-01-01"), line(), line(at="2011-02-01", price=None)], []])
+def test_the_log_ends_with_its_latest_line_even_if_that_is_rejected(spark, tmp_path, logged):
+    loader = loader_of(spark, tmp_path, logged, [incremental.report_deliveries])
+    loader.start()
+    latest = max((row.InvoiceDate for row in logged), default=None)
+    assert loader.journal.read(incremental.LOG_END).collect() == [(latest,)]
+
+
 def test_deliveries_are_dealt_out_before_their_copies_are_merged(spark, monkeypatch, capsys):
     monkeypatch.setattr("tillroll.scale.copies.ROWS_PER_TASK", 200)
     lines = [*map(line, range(200)), *(line("huge", quantity=n, customer=None) for n in range(200)), *[line()] * 200]

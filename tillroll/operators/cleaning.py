@@ -65,6 +65,17 @@ def returns(clean: DataFrame) -> DataFrame:
     return clean.where(lines.has_type(RETURN) & (F.col("Quantity") < 0))
 
 
+def one_line_per_invoice(clean: DataFrame) -> DataFrame:
+    """Each invoice as one clean line without a product: one unit, sold or returned, at the value of all its Lines.
+
+    An invoice whose lines differ in time, customer or country gets a line for each.
+    """
+    invoices = clean.groupBy("InvoiceNo", "InvoiceDate", "CustomerID", "Country", "TransactionType").agg(
+        F.count("*").alias("Lines"), F.abs(F.sum(lines.line_value())).alias("UnitPrice")
+    )
+    return invoices.withColumn("Quantity", F.when(lines.has_type(SALE), 1).otherwise(-1))
+
+
 def without_services(clean: DataFrame, service_codes: DataFrame) -> DataFrame:
     """Leave out postage, fees and manual entries. Vouchers stay."""
     return clean.join(service_codes.select("StockCode"), "StockCode", "left_anti")

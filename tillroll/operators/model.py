@@ -104,13 +104,14 @@ def customer_labels(clean: DataFrame, segments: DataFrame) -> DataFrame:
     return _members(country_tally(clean), segments).select("CustomerID", "Segment", "Country")
 
 
-def country_tally(clean: DataFrame) -> DataFrame:
-    """Per account and country: its Lines, and its first and last sale."""
+def country_tally(clean: DataFrame, weight: str | None = None) -> DataFrame:
+    """Per account and country: its Lines, and its first and last sale. A row stands for `weight` lines, or for one."""
+    lines = F.sum(weight) if weight else F.count("*")
     sold_at = F.when(has_type(SALE), F.col("InvoiceDate"))
     return (
         clean.where(has_customer())
         .groupBy("CustomerID", "Country")
-        .agg(F.count("*").alias("Lines"), F.min(sold_at).alias("FirstSale"), F.max(sold_at).alias("LastSale"))
+        .agg(lines.alias("Lines"), F.min(sold_at).alias("FirstSale"), F.max(sold_at).alias("LastSale"))
     )
 
 

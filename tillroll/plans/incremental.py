@@ -9,8 +9,8 @@ sending a delivery again changes nothing.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -75,17 +75,34 @@ ACTIVE_MONTHS = JournalTable("active_months", schema(CustomerID=LONG, Month=INT)
 
 @dataclass(frozen=True)
 class Increment:
-    """The `feed` as it came, its raw lines that were `delivered` for the first time, and the `clean` lines to add."""
+    """The `feed` as it came, its raw lines that were `delivered` for the first time, and the `clean` lines to add.
+
+    `dimensions` has, by name, those that were already built with these lines. If the lines have been
+    summed, the column `weight` says for how many each row stands.
+    """
 
     feed: DataFrame
     delivered: DataFrame
     clean: DataFrame
     lookups: Lookups
+    dimensions: Mapping[str, DataFrame] = field(default_factory=dict)
+    weight: str | None = None
 
 
 Update = Callable[[Load, Increment], None]
 
 
+def per_invoice(*updates: Update) -> Update:
+    """Let `updates` that need neither products nor guests share one pass over the new lines, summed by invoice."""
+
+    def update_all(load: Load, new: Increment) -> None:
+        invoices = checkpoint(cleaning.one_line_per_invoice(new.clean.where(has_customer())))
+        summed = replace(new, clean=invoices, weight="Lines")
+        side_by_side(load.journal.spark, lambda update: update(load, summed), updates)
+
+    return update_all
+
+
 def add_sales(load: Load, new: Increment) -> None:
     """Append the new sale lines, each under the DateKey of its own invoice date."""
     load.write(FACT_SALES, model.fact_sales(new.clean))
@@ -98,8 +115,10 @@ def add_returns(load: Load, new: Increment) -> None:
 
 def extend_calendar(load: Load, new: Increment) -> None:
     """Stretch the calendar over the dates of the new lines."""
-    known_days = load.before(DIM_DATE).select(F.col("Date").cast(WALL_CLOCK))
-    load.write(DIM_DATE, model.dim_date(new.clean.select("InvoiceDate").union(known_days)))
+    if (calendar := new.dimensions.get(DIM_DATE.name)) is None:
+        known_days = load.before(DIM_DATE).select(F.col("Date").cast(WALL_CLOCK))
+        calendar = model.dim_date(new.clean.select("InvoiceDate").union(known_days))
+    load.write(DIM_DATE, calendar)
 
 
 def merge_purchase_totals(load: Load, new: Increment) -> None:
@@ -124,17 +143,16 @@ def merge_purchase_totals(load: Load, new: Increment) -> None:
 
 def merge_customers(load: Load, new: Increment) -> None:
     """Rescore everyone from their running totals: one new sale moves every recency and every rank."""
-
-    def rescore() -> DataFrame:
-        merge_purchase_totals(load, new)
-        return rfm.exact_scores(rfm.with_recency(checkpoint(load.after(PURCHASE_TOTALS))))
-
-    def count_countries() -> DataFrame:
-        load.write(COUNTRY_TALLY, model.country_tally(new.clean))
-        return model.add_country_tallies(load.after(COUNTRY_TALLY))
-
-    scores, tally = together(new.clean.sparkSession, rescore, count_countries)
-    load.write(DIM_CUSTOMER, model.customers_from_tally(tally, scores, new.lookups.country_codes))
+    together(
+        new.clean.sparkSession,
+        lambda: merge_purchase_totals(load, new),
+        lambda: load.write(COUNTRY_TALLY, model.country_tally(new.clean, new.weight)),
+    )
+    if (customers := new.dimensions.get(DIM_CUSTOMER.name)) is None:
+        scores = rfm.exact_scores(rfm.with_recency(checkpoint(load.after(PURCHASE_TOTALS))))
+        tally = model.add_country_tallies(load.after(COUNTRY_TALLY))
+        customers = model.customers_from_tally(tally, scores, new.lookups.country_codes)
+    load.write(DIM_CUSTOMER, customers)
 
 
 def merge_products(load: Load, new: Increment) -> None:
@@ -161,7 +179,7 @@ def restate_cohorts(load: Load, new: Increment) -> None:
 
 def report_deliveries(load: Load, new: Increment) -> None:
     """Keep the source checks of each delivery, and an account of what it brought."""
-    dates = load.before(LOG_END) if load.number else load.after(SEEN_LINES)
+    dates = load.before(LOG_END) if load.number else load.last_part(SEEN_LINES)
     load.write(LOG_END, dates.agg(F.max("InvoiceDate").alias("InvoiceDate")))
     number = {"LoadNo": F.lit(load.number)}
     load.write(DELIVERY_CHECKS, deliveries.delivery_checks(new.feed).withColumns(number))
@@ -176,6 +194,7 @@ class Loader:
     """Keeps the tables of `updates` in a journal. Every run needs the same `updates`, and the first the `log`.
 
     Given the log's stored `clean` table, the first run totals that instead of cleaning the log again.
+    It likewise takes over the log's `dim_customer` and `dim_date`, if they are among the `dimensions`.
     """
 
     journal: Journal
@@ -183,6 +202,7 @@ class Loader:
     lookups: Lookups
     updates: Sequence[Update] = ALL_UPDATES
     clean: DataFrame | None = None
+    dimensions: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def start(self) -> None:
         """Store the lines and the tables of the log, unless that is done."""
@@ -202,7 +222,7 @@ class Loader:
             else:
                 # These lines are then only searched, and a copy changes no search.
                 load.write(SEEN_LINES, lines)
-            self._apply(load, self.updates, Increment(no_feed, no_feed, clean, self.lookups))
+            self._apply(load, self.updates, Increment(no_feed, no_feed, clean, self.lookups, self.dimensions))
 
     def load(self, feed: DataFrame) -> DataFrame:
         """Add deliveries as one load, and return the raw lines that were new, each with its DeliveryID."""

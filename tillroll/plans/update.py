@@ -21,18 +21,14 @@ from tillroll.plans.refresh import Refresh
 from tillroll.scale.parallel import side_by_side
 from tillroll.sources import folders, formats
 from tillroll.sources.journal import Journal
+from tillroll.sources.scratch import checkpoint
 from tillroll.sources.warehouse import Warehouse
 
-LINE_TABLES = {
-    "clean_retail": lambda clean: clean.orderBy(*cleaning.DATE_ORDER),
-    "fact_sales": lambda clean: model.fact_sales(clean).orderBy("DateKey", "InvoiceNo", "StockCode"),
-    "fact_returns": lambda clean: model.fact_returns(clean).orderBy("DateKey", "InvoiceNo", "StockCode"),
-}
+LINE_TABLES = {"clean_retail": lambda clean: clean, "fact_sales": model.fact_sales, "fact_returns": model.fact_returns}
 UPDATES = (
     incremental.extend_calendar,
-    incremental.merge_customers,
+    incremental.per_invoice(incremental.merge_customers, incremental.restate_cohorts),
     incremental.merge_products,
-    incremental.restate_cohorts,
     incremental.report_deliveries,
 )
 
@@ -52,12 +48,14 @@ def load_deliveries(refresh: Refresh, feed: DataFrame) -> DataFrame:
     journal = Journal(warehouse.spark, folders.join(warehouse.root, "journal", origin.id or "foreign"))
     is_as_refreshed = origin.id and not origin.loads and not origin.incoming
     clean = warehouse.read("clean_retail") if is_as_refreshed else None
-    loader = Loader(journal, refresh.log, refresh.lookups, UPDATES, clean)
+    current = [name for name in ("dim_customer", "dim_date") if is_as_refreshed and refresh.is_current(name)]
+    dimensions = {name: warehouse.read(name) for name in current}
+    loader = Loader(journal, refresh.log, refresh.lookups, UPDATES, clean, dimensions)
     loader.start()
     earlier_loads = journal.load_count()
     loader.load(feed)
 
-    side_by_side(warehouse.spark, lambda name: _append_loads(warehouse, journal, name), LINE_TABLES)
+    _append_loads(warehouse, journal)
     if not all(map(refresh.is_current, ("customer_rfm", "dim_segment"))):
         for report in (incremental.DELIVERY_CHECKS, incremental.LOAD_REPORT):
             path = folders.join(warehouse.root, "reports", report.name)
@@ -73,9 +71,15 @@ def load_deliveries(refresh: Refresh, feed: DataFrame) -> DataFrame:
     return journal.read(incremental.LOAD_REPORT, since=earlier_loads)
 
 
-def _append_loads(warehouse: Warehouse, journal: Journal, name: str) -> None:
-    if (build := warehouse.build_of(name)) is None:
-        return
-    for number in range(build.loads + 1, journal.load_count()):
+def _append_loads(warehouse: Warehouse, journal: Journal) -> None:
+    """Each load is cleaned and sorted once, for all tables that lack it. As in a refresh, the facts keep that order."""
+    included = {name: build.loads for name in LINE_TABLES if (build := warehouse.build_of(name))}
+    for number in range(min(included.values()) + 1, journal.load_count()):
         lines = journal.read(incremental.SEEN_LINES, number + 1, since=number)
-        warehouse.append(name, LINE_TABLES[name](cleaning.clean_distinct_lines(lines)))
+        # Unlike a stored table, a checkpoint is read back in the same ranges, so each appended file is in order.
+        clean = checkpoint(cleaning.clean_distinct_lines(lines.drop("LineHash")).orderBy(*cleaning.DATE_ORDER))
+        _append_lines(warehouse, clean, [name for name, loads in included.items() if loads < number])
+
+
+def _append_lines(warehouse: Warehouse, clean: DataFrame, names: list[str]) -> None:
+    side_by_side(warehouse.spark, lambda name: warehouse.append(name, LINE_TABLES[name](clean)), names)

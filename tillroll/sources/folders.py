@@ -29,6 +29,12 @@ def count_entries(spark: SparkSession, folder: str, pattern: str) -> int:
     return len(store.listStatus(target, matching)) if store.exists(target) else 0
 
 
+def entry_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders in a folder."""
+    store, target = _resolve(spark, folder)
+    return [entry.getPath().getName() for entry in store.listStatus(target)]
+
+
 def absolute_path(spark: SparkSession, path: str) -> str:
     """The path from the root of its store, without scheme or host."""
     store, target = _resolve(spark, path)

@@ -138,6 +138,14 @@ class Load:
         """The table with what this load has written to it."""
         return self.journal.read(table, self.number + 1)
 
+    def last_part(self, table: JournalTable) -> DataFrame:
+        """The rows with the highest `part` among those that this load has written to a table."""
+        spark, path = self.journal.spark, self.journal.path(table, self.number)
+        names = folders.entry_names(spark, path)
+        if parts := [int(name.removeprefix("part=")) for name in names if name.startswith("part=")]:
+            path = folders.join(path, f"part={max(parts)}")
+        return spark.read.schema(table.schema).parquet(path)
+
 
 def _newest(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
     age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("load")))
