@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
 from tests import samples
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.samples import delivery, line
 from tests.test_incremental import loader_of
 from tests.test_refresh import assert_same_tables, refresh
 from tillroll.operators import cleaning, cohorts, deliveries, model, rfm
 from tillroll.plans import incremental, update
+from tillroll.queries import deliveries_sql
+from tillroll.queries.deliveries import dim_customer_upsert
 from tillroll.schemas import LINE_COLUMNS
 from tillroll.sources.warehouse import Warehouse
 
@@ -81,6 +83,13 @@ def test_the_tables_of_a_load_share_their_passes_over_the_lines(spark, shop, tmp
     assert_same_tables(run.warehouse, shop)
 
 
+def test_the_customer_upsert_totals_the_history_in_one_pass(spark, tmp_path, scans_of):
+    data_dir = samples.write_data_folder(tmp_path, ODD_INVOICES[::2], delivery(1, ODD_INVOICES))
+    merged = dim_customer_upsert(spark, data_dir)
+    assert scans_of("seen_lines/load=0") == 1
+    assert_matches_sql(merged, deliveries_sql.DIM_CUSTOMER_UPSERT_SQL, data_dir)
+
+
 @pytest.mark.parametrize("logged", [ODD_INVOICES[::2], []], ids=["split invoices", "empty log"])
 def test_summed_invoices_give_what_their_lines_give(spark, tmp_path, logged):
     summed = incremental.per_invoice(incremental.merge_customers, incremental.restate_cohorts)

dim_customer_upsert: total the lines in one pass

Symptom: The upsert read 51.5 million rows for 6.4 million lines of input.
Evidence: Spend, order numbers and country counts each scanned the whole stored history, and between them scanned the new lines six times.
Fix: The accounts' lines are summed by invoice once per load, and all three tables are made from those sums. The loader's default updates do the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1886 -> 1864 s, shuffle 9.07 -> 8.61 GB, spill 0.00 -> 0.00 GB, read 9.58 -> 5.71 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 226 -> 226 MB; at 6 GB of input CPU 7295 -> 6684 s, shuffle 56.31 -> 53.36 GB, spill 0.00 -> 0.00 GB, read 42.82 -> 29.24 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 1 GB of input CPU 1890 -> 1805 s, shuffle 8.83 -> 8.63 GB, spill 0.00 -> 0.00 GB, read 9.92 -> 5.88 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 226 -> 226 MB.

@@ -186,7 +186,7 @@ def report_deliveries(load: Load, new: Increment) -> None:
     load.write(LOAD_REPORT, deliveries.load_report(new.feed, new.delivered, load.after(LOG_END)).withColumns(number))
 
 
-ALL_UPDATES = (add_sales, add_returns, extend_calendar, merge_customers, merge_products, restate_cohorts)
+ALL_UPDATES = (add_sales, add_returns, extend_calendar, per_invoice(merge_customers, restate_cohorts), merge_products)
 
 
 @dataclass(frozen=True)

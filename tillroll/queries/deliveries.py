@@ -50,7 +50,8 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the deliveries into the stored customer dimension, and show who is new or changed."""
     data = Dataset(spark, data_dir)
-    versions = _before_and_after(_loader(data, incremental.merge_customers), data.feed, incremental.DIM_CUSTOMER)
+    loader = _loader(data, incremental.per_invoice(incremental.merge_customers))
+    versions = _before_and_after(loader, data.feed, incremental.DIM_CUSTOMER)
     return with_doubles(deliveries.merge_report(*versions, key="CustomerID", previous="Segment"))
 
 
