@@ -16,7 +16,7 @@ from tests.test_refresh import assert_same_tables, refresh
 from tillroll.operators import cleaning, cohorts, deliveries, model, rfm
 from tillroll.plans import incremental, update
 from tillroll.queries import deliveries_sql
-from tillroll.queries.deliveries import dim_customer_upsert
+from tillroll.queries.deliveries import dim_customer_upsert, stream_customer_metrics
 from tillroll.schemas import LINE_COLUMNS
 from tillroll.sources.warehouse import Warehouse
 
@@ -90,6 +90,18 @@ def test_the_customer_upsert_totals_the_history_in_one_pass(spark, tmp_path, sca
     assert_matches_sql(merged, deliveries_sql.DIM_CUSTOMER_UPSERT_SQL, data_dir)
 
 
+@pytest.mark.parametrize(
+    "delivered",
+    [ODD_INVOICES, [line(1, code="Z")], [line(9, customer=None)]],
+    ids=["odd invoices", "no new order", "only guests"],
+)
+def test_the_customer_stream_totals_the_history_in_one_pass(spark, tmp_path, scans_of, delivered):
+    data_dir = samples.write_data_folder(tmp_path, ODD_INVOICES[::3], delivery(1, delivered))
+    metrics = stream_customer_metrics(spark, data_dir)
+    assert scans_of("seen_lines/load=0") == 1
+    assert_matches_sql(metrics, deliveries_sql.STREAM_CUSTOMER_METRICS_SQL, data_dir)
+
+
 @pytest.mark.parametrize("logged", [ODD_INVOICES[::2], []], ids=["split invoices", "empty log"])
 def test_summed_invoices_give_what_their_lines_give(spark, tmp_path, logged):
     summed = incremental.per_invoice(incremental.merge_customers, incremental.restate_cohorts)

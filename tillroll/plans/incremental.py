@@ -124,21 +124,18 @@ def extend_calendar(load: Load, new: Increment) -> None:
 def merge_purchase_totals(load: Load, new: Increment) -> None:
     """Insert or update the totals of the customers who have new sales."""
     sales = cleaning.sales(new.clean)
-    totals = rfm.purchase_totals(sales)
+    totals = rfm.purchase_totals(sales).drop("Frequency")
     order = SEEN_ORDERS.schema.names
     orders = sales.where(has_customer()).select(order).distinct()
     if load.number > 0:
-        continued = checkpoint(orders.join(load.journal.matching(SEEN_ORDERS, orders), order, "left_semi"))
-        orders = orders.join(continued, order, "left_anti")
-        # An invoice that earlier lines have already counted is taken off again.
-        corrections = continued.select("CustomerID", F.lit(-1).alias("Frequency"))
+        orders = orders.join(load.journal.matching(SEEN_ORDERS, orders), order, "left_anti")
         so_far = load.before(PURCHASE_TOTALS).join(totals, "CustomerID", "left_semi")
-        totals = rfm.add_purchase_totals(so_far.unionByName(totals).unionByName(corrections, allowMissingColumns=True))
-    together(
-        sales.sparkSession,
-        lambda: load.write(PURCHASE_TOTALS, totals),
-        lambda: load.write(SEEN_ORDERS, orders.repartition(load.journal.bucket_count(), "InvoiceNo")),
-    )
+        totals = so_far.unionByName(totals, allowMissingColumns=True)
+    load.write(SEEN_ORDERS, orders.repartition(load.journal.bucket_count(), "InvoiceNo"))
+    # An order is recorded only by the load that brings its first line, so each record adds one to Frequency.
+    recorded = load.journal.read(SEEN_ORDERS, load.number + 1, since=load.number)
+    counted = recorded.select("CustomerID", F.lit(1).alias("Frequency"))
+    load.write(PURCHASE_TOTALS, rfm.add_purchase_totals(totals.unionByName(counted, allowMissingColumns=True)))
 
 
 def merge_customers(load: Load, new: Increment) -> None:

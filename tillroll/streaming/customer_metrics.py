@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.operators import cleaning
 from tillroll.operators.rfm import with_recency
-from tillroll.plans.incremental import PURCHASE_TOTALS, Loader, merge_purchase_totals
+from tillroll.plans.incremental import PURCHASE_TOTALS, Increment, Loader, merge_purchase_totals, per_invoice
 from tillroll.sources.inputs import Lookups
-from tillroll.sources.journal import Journal
+from tillroll.sources.journal import Journal, Load
 from tillroll.sources.scratch import checkpoint
 from tillroll.streaming.deliveries import start
 
@@ -22,7 +26,7 @@ def keep_customer_metrics(
     is therefore an incremental load, and a batch that is replayed after a crash has no new lines.
     """
     spark = deliveries.sparkSession
-    loader = Loader(Journal(spark, output), log, Lookups(spark), [merge_purchase_totals])
+    loader = Loader(Journal(spark, output), log, Lookups(spark), [_merge_sales])
     loader.start()
 
     def store(batch: DataFrame, _batch_id: int) -> None:
@@ -35,3 +39,9 @@ def read_customer_metrics(spark: SparkSession, output: str) -> DataFrame:
     """The current metrics. Recency is worked out on reading, as one new sale changes it for everyone."""
     metrics = with_recency(checkpoint(Journal(spark, output).read(PURCHASE_TOTALS)))
     return metrics.select("CustomerID", "FirstPurchase", "LastPurchase", "Recency", "Frequency", "Monetary")
+
+
+def _merge_sales(load: Load, new: Increment) -> None:
+    """The totals need neither returns nor countries, so those are left out before the lines are summed."""
+    sales = cleaning.sales(new.clean).withColumn("Country", F.lit(None).cast("string"))
+    per_invoice(merge_purchase_totals)(load, replace(new, clean=sales))
